@@ -1,0 +1 @@
+SELECT * FROM cluster_audit_report ORDER BY Cluster, extra NULLS FIRST, vcenter, EVC
