@@ -7,16 +7,26 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import queries as job_queries
+from fleetgauge.plans.capacity import queries as capacity_queries
 from fleetgauge.plans.compute import queries as compute_queries
 from fleetgauge.plans.compute import steps as compute_steps
+from fleetgauge.plans.history import queries as history_queries
+from fleetgauge.plans.models import queries as model_queries
+from fleetgauge.plans.quality import queries as quality_queries
 from fleetgauge.plans.storage import queries as storage_queries
 from fleetgauge.plans.storage import steps as storage_steps
+from fleetgauge.plans.zones import queries as zone_queries
 
 Report = Callable[[SparkSession, str], DataFrame]
 
 SUBJECTS = {
     "compute": compute_queries,
     "storage": storage_queries,
+    "fault zones": zone_queries,
+    "capacity": capacity_queries,
+    "data quality": quality_queries,
+    "history": history_queries,
+    "models": model_queries,
     "trial runs": job_queries,
     "compute steps": compute_steps,
     "storage steps": storage_steps,

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.dates import TRIAL_DATE
-from fleetgauge.jobs import backfill, compute, current, lake, storage
+from fleetgauge.jobs import backfill, compute, current, history, lake, storage
 from fleetgauge.operators.joins import stack
 from fleetgauge.plans.compute.feed import faults
 from fleetgauge.schemas import HOST_FILE, VM_FILE
@@ -77,6 +77,11 @@ def cluster_storage_backfill(spark: SparkSession, sources: str) -> DataFrame:
     return Store(spark, output).read(backfill.HISTORY)
 
 
+def storage_allocation_history(spark: SparkSession, sources: str) -> DataFrame:
+    """The daily snapshots condensed into a table of allocations with validity intervals."""
+    return history.run_history_job(Fleet.open(spark, sources), scratch_path(spark, "history"))
+
+
 def storage_current_merge(spark: SparkSession, sources: str) -> DataFrame:
     """The newest figures per host and array, merged from the fact loads in turn."""
     return current.run_merge_job(Fleet.open(spark, sources), scratch_path(spark, "current"))

@@ -7,6 +7,7 @@ none of them. A written table also has a known size, which lets Spark choose joi
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from threading import Lock
 from typing import TypeVar
 from uuid import uuid4
@@ -55,6 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent results side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
 def counted(rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
     """The rows, and a function that tells after they are written how many there were, or met ``counting``."""
     written = Observation()
