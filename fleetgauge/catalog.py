@@ -1,4 +1,4 @@
-"""Every report by name. Each is a function of a session and a settings file or folder of tables."""
+"""Every report and stream by name. A report is a function of a session and a settings file or folder."""
 
 import inspect
 from collections.abc import Callable
@@ -16,6 +16,7 @@ from fleetgauge.plans.quality import queries as quality_queries
 from fleetgauge.plans.storage import queries as storage_queries
 from fleetgauge.plans.storage import steps as storage_steps
 from fleetgauge.plans.zones import queries as zone_queries
+from fleetgauge.streaming import facts, feed, inventory, lake
 
 Report = Callable[[SparkSession, str], DataFrame]
 
@@ -32,6 +33,16 @@ SUBJECTS = {
     "storage steps": storage_steps,
 }
 
+STREAMS = {
+    "cluster_storage": facts.CLUSTER_STORAGE,
+    "array_daily_totals": facts.ARRAY_DAILY_TOTALS,
+    "load_sessions": facts.LOAD_SESSIONS,
+    "feed_latest": feed.FEED_LATEST,
+    "headroom_alerts": feed.HEADROOM_ALERTS,
+    "cluster_vm_counts": inventory.CLUSTER_VM_COUNTS,
+    "lake_ingest": lake.LAKE_INGEST,
+}
+
 
 def reports_in(module: ModuleType) -> dict[str, Report]:
     """The public functions that a module defines, in their order there."""

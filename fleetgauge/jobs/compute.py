@@ -9,7 +9,7 @@ from fleetgauge.fleet import Fleet
 from fleetgauge.plans.compute.feed import faulty_rows
 from fleetgauge.plans.compute.report import capacity_report
 from fleetgauge.sinks.store import Snapshot, Store, Table, Transaction
-from fleetgauge.workspace import concurrently, counted
+from fleetgauge.workspace import concurrently
 
 REPORT = Table("capacity_report")
 AUDIT = Table("cluster_audit")
@@ -51,8 +51,7 @@ def run_tag_export(fleet: Fleet, output: str) -> Snapshot:
 
 def quarantine_feed(fleet: Fleet, change: Transaction) -> DataFrame:
     """Replace the quarantine with the feed's faulty rows, whole and with their reasons, and warn of them."""
-    rows, count = counted(faulty_rows(fleet["capacity_feed"]))
-    written = change.replace(QUARANTINE, rows)
-    if count():
-        log.warning("%d feed rows lack a name or hold a malformed number; see %s", count(), QUARANTINE.name)
+    written = change.replace(QUARANTINE, faulty_rows(fleet["capacity_feed"]))
+    if count := written.count():
+        log.warning("%d feed rows lack a name or hold a malformed number; see %s", count, QUARANTINE.name)
     return written

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import lookup, stack
-from fleetgauge.workspace import materialize, materialize_counted
+from fleetgauge.workspace import materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     are expected to go each time, so the passes grow with the logarithm of the graph's size, however long its
     chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges, remaining = materialize_counted(_simple_edges(edges.toDF("a", "b")))
+    edges = materialize(_simple_edges(edges.toDF("a", "b")))
     passes: list[DataFrame] = []
-    while remaining:
+    while not edges.isEmpty():
         leaders = materialize(_elect_leaders(edges, seed=len(passes)))
-        edges, remaining = materialize_counted(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        edges = materialize(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
         passes.append(leaders)
 
     labelled = nodes.withColumn("component", F.col(node))
@@ -45,9 +45,9 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     memberships = memberships.toDF("member", "group")
     start = sources.toDF("member", "origin").withColumns({"hops": F.lit(0), "nearest": F.col("member")})
-    frontier, size = materialize_counted(start)
+    frontier = materialize(start)
     levels = [frontier]
-    while size:
+    while not frontier.isEmpty():
         groups = lookup(memberships, frontier, "member").groupBy("group", "origin")
         offers = lookup(memberships, groups.agg(F.min("nearest").alias("nearest")), "group")
         # Hops work both ways, so a member that was reached before lies in one of the last two levels.
@@ -56,7 +56,7 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
             .groupBy("member", "origin")
             .agg(F.min("hops").alias("hops"), F.min("nearest").alias("nearest"))
         )
-        frontier, size = materialize_counted(best.where(F.col("hops") == len(levels)))
+        frontier = materialize(best.where(F.col("hops") == len(levels)))
         levels.append(frontier)
     return stack(*levels)
 

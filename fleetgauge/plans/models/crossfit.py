@@ -1,5 +1,6 @@
 """Scoring every row with a model that was not trained on it."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import count
@@ -14,6 +15,7 @@ from fleetgauge.plans.models.features import standard_scores
 from fleetgauge.workspace import concurrently, materialize
 
 FOLDS = 5
+_UNLABELLED = FOLDS
 
 # Categories are hashed into this many features, so a model's size does not depend on the data.
 _FEATURES = 512
@@ -30,13 +32,13 @@ def cross_fit(
     categories: Sequence[str],
     measures: Mapping[str, Column],
     estimator: Callable[[], Estimator],
-    score: Column,
+    response: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add ``score``, an expression over the model's output, to rows that have a unique ``key``.
+    """Add ``score`` to rows with a unique ``key``: the ``response`` to a linear model's weighted sum.
 
     Labelled rows are divided into folds by a hash of the key, and each fold is scored by a model of the
     others. Rows whose label is null are scored by a model of all folds. The score is null where no other
-    row has a label.
+    row has a label. The models are fitted side by side, and all are applied in one pass.
     """
     rows = materialize(rows)
     scores = standard_scores(rows, measures)
@@ -44,21 +46,25 @@ def cross_fit(
     hasher = FeatureHasher(inputCols=[*categories, *bounded], outputCol="features", numFeatures=_FEATURES)
     examples, folds = _with_folds(hasher.transform(rows.withColumns({**bounded, "label": label})), key)
 
-    def score_fold(fold: int | None) -> DataFrame:
-        held_out = F.col("fold").eqNullSafe(fold)
+    def fit_without(fold: int) -> list[float] | None:
         if not folds - {fold}:
-            return examples.where(held_out).select(*rows.columns, F.lit(None).cast("double").alias("score"))
-        model = estimator().fit(examples.where(~held_out & F.isnotnull("label")))
-        return model.transform(examples.where(held_out)).select(*rows.columns, F.round(score, _DECIMALS).alias("score"))
+            return None
+        model = estimator().fit(examples.where(F.col("fold").isin(folds - {fold})))
+        return [*model.coefficients.toArray(), model.intercept]
 
-    return stack(*concurrently(rows.sparkSession, *(partial(score_fold, fold) for fold in [*sorted(folds), None])))
+    fitted = concurrently(rows.sparkSession, *(partial(fit_without, fold) for fold in range(_UNLABELLED + 1)))
+    weights = F.from_json(F.lit(json.dumps(fitted)), "array<array<double>>")[F.col("fold")]
+    sparse = F.unwrap_udt("features")
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda index, value: weights[index] * value)
+    weighted_sum = F.aggregate(terms, weights[_FEATURES], lambda total, term: total + term)
+    return examples.select(*rows.columns, F.round(response(weighted_sum), _DECIMALS).alias("score"))
 
 
 def _with_folds(examples: DataFrame, key: str) -> tuple[DataFrame, set[int]]:
     """Assign folds, trying another hash in the rare case that a handful of labelled rows all share one."""
     for seed in count():
         fold = F.when(F.isnotnull("label"), F.pmod(F.xxhash64(F.lit(seed), key), F.lit(FOLDS)))
-        folded = examples.withColumn("fold", fold)
-        sizes = dict(folded.where(F.isnotnull("fold")).groupBy("fold").count().collect())
+        folded = examples.withColumn("fold", fold.otherwise(_UNLABELLED))
+        sizes = dict(folded.where(F.isnotnull("label")).groupBy("fold").count().collect())
         if len(sizes) > 1 or sum(sizes.values()) <= 1:
             return folded, set(sizes)

@@ -7,7 +7,6 @@ shows up known values that are probably wrong.
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def classify_os(feed: DataFrame, hosts: DataFrame, labels: DataFrame) -> DataFra
         categories=["use", "model", "cpumodel"],
         measures={"density_level": _density_level(), "memory_level": F.asinh("memorysize")},
         estimator=partial(LogisticRegression, family="binomial", regParam=0.03, tol=1e-4),
-        score=vector_to_array(F.col("probability"))[1],
+        response=lambda log_odds: 1 / (1 + F.exp(-log_odds)),
     )
     chance = F.coalesce("score", F.lit(0.5))
     predicted = F.when(chance >= 0.5, WINDOWS).otherwise(LINUX)
@@ -56,7 +55,7 @@ def estimate_density(feed: DataFrame, hosts: DataFrame, vms: DataFrame) -> DataF
         categories=["use", "cpumodel"],
         measures={f"{name}_level": F.asinh(name) for name in ("vms_per_host", "busy_hosts", "memorysize")},
         estimator=partial(LinearRegression, solver="normal", regParam=0.01),
-        score=F.sinh("prediction"),
+        response=F.sinh,
     )
     return scored.select("cl_name", F.col("density").alias("known_density"), F.col("score").alias("estimated_density"))
 

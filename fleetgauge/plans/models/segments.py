@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.plans.compute.inventory import audited_clusters
 from fleetgauge.plans.models.features import standard_scores
-from fleetgauge.workspace import materialize, materialize_counted
+from fleetgauge.workspace import materialize
 
 _SIZES = ("host_count", "vm_count", "memorysize")
 _AXES = ("hosts_score", "vms_score", "memory_score")
@@ -35,8 +35,8 @@ def size_segments(audit: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
 
 def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:
     """Fit on the distinct sizes, weighted by their clusters: they grow far more slowly than the fleet."""
-    weighted = points.groupBy(*_SIZES, "features").agg(F.count("*").alias("clusters"))
-    distinct, count = materialize_counted(weighted)
+    distinct = materialize(points.groupBy(*_SIZES, "features").agg(F.count("*").alias("clusters")))
+    count = distinct.count()
     if count < 2:
         return points.withColumn("segment", F.lit(0))
 

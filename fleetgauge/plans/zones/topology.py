@@ -1,5 +1,7 @@
 """The graph of clusters that share arrays. It is walked through the arrays, never as pairs of clusters."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fleetgauge.operators.graph import nearest_sources, with_component
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.plans.zones.exposure import in_zone
 from fleetgauge.policy import FZ1, FZ2
-from fleetgauge.workspace import materialize, materialize_counted
+from fleetgauge.workspace import materialize
 
 _VOTES = {"fz1_votes": FZ1, "fz2_votes": FZ2}
 
@@ -70,13 +72,12 @@ def inferred_zones(links: DataFrame, zones: DataFrame) -> DataFrame:
     decided = F.isnotnull("round_no")
     lead = F.col("fz1_votes") - F.col("fz2_votes")
     winner = F.when(lead > 0, FZ1).when(lead < 0, FZ2)
-    ballot, newly_zoned = 0, 1
-    while newly_zoned:
-        ballot += 1
+    for ballot in count(1):
         counted = _add_votes(tally, open_links, voters)
-        closed = counted.withColumn("round_no", F.coalesce("round_no", F.when(lead != 0, ballot)))
-        tally, newly_zoned = materialize_counted(closed, F.col("round_no") == ballot)
+        tally = materialize(counted.withColumn("round_no", F.coalesce("round_no", F.when(lead != 0, ballot))))
         winners = tally.where(F.col("round_no") == ballot).select("cluster_name", winner.alias("zone_tag"))
+        if winners.isEmpty():
+            break
         voters = lookup(open_links, winners, "cluster_name")
 
     final_votes = (F.when(decided, F.col(votes)).alias(votes) for votes in _VOTES)

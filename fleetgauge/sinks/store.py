@@ -51,6 +51,11 @@ def bucket_of(column: str, buckets: int) -> str:
     return f"pmod(xxhash64({column}), {buckets})"
 
 
+def utc_day_of(column: str) -> str:
+    """A ``partition_by`` expression for the day of an instant, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))"
+
+
 class Snapshot:
     """The tables as of one commit. ``labels`` holds what writers noted, such as the last stream batch."""
 
@@ -81,10 +86,13 @@ class Snapshot:
         table = Table(table) if isinstance(table, str) else table
         if table.name not in self._tables and table.columns:
             return self._empty(table.columns)
-        schema, folders = self.schema(table.name), self.folders(table.name, partitions)
+        return self._load(table.name, self.folders(table.name, partitions))
+
+    def _load(self, name: str, folders: list[str]) -> DataFrame:
+        schema = self.schema(name)
         if not folders:
             return self._empty(schema)
-        if self._entry(table.name)["format"] == "csv":
+        if self._entry(name)["format"] == "csv":
             return read_csv(self.spark, folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -126,16 +134,18 @@ class Transaction(Snapshot):
         folders.update({value: [folder] for value, folder in written.items()})
         return self.read(table, written)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows to the table."""
-        folders = self._folders_of(table, rows.schema)
-        for value, folder in self._write(table, rows).items():
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add the rows to the table. Returns them as written."""
+        folders, written = self._folders_of(table, rows.schema), self._write(table, rows)
+        for value, folder in written.items():
             folders.setdefault(value, []).append(folder)
+        return self._load(table.name, [f"{self._root}/{folder}" for folder in written.values()])
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: ``combine`` reduces stored and new rows together. Only touched partitions are rewritten."""
+    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
+        """Upsert: ``combine`` reduces stored and new rows together. Returns the partitions that it rewrote."""
         touched = self.touched_by(table, rows)
         self.replace(table, combine(self.read(table, touched).unionByName(rows)), touched)
+        return touched
 
     def compact(self, name: str, max_folders: int = 1) -> None:
         """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
