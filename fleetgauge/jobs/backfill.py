@@ -18,6 +18,8 @@ HISTORY = Table(
     partition_by="snapshot_day",
 )
 
+DAYS_PER_COMMIT = 16
+
 # The label under which an unfinished run notes its range and the last day that it wrote.
 _PROGRESS = "backfill"
 
@@ -27,7 +29,7 @@ def run_backfill(
     output: str,
     first_day: date = date.min,
     last_day: date = date.max,
-    days_per_commit: int = 16,
+    days_per_commit: int = DAYS_PER_COMMIT,
     max_commits: int | None = None,
 ) -> list[date]:
     """Rewrite the history for the snapshot days in the range, and return the days written.

@@ -7,6 +7,8 @@ from fleetgauge.fleet import Fleet
 from fleetgauge.plans.storage.warehouse import PAIR, daily_facts
 from fleetgauge.sinks.store import DEFAULT_BUCKETS, Store, Table, bucket_of
 
+BATCHES = 3
+
 # What makes one fact newer than another, in order of importance. Null sorts lowest.
 _RECENCY = ("snapshot_day", "loadedat", "provisioned_mb", "used_mb")
 
@@ -32,7 +34,7 @@ def merge_load(facts: DataFrame, dates: DataFrame, store: Store, buckets: int =
         change.merge(current_table(buckets), load, _newest)
 
 
-def run_merge_job(fleet: Fleet, output: str, batches: int = 3, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge all of the warehouse's facts, in ``batches`` equal spans of load time, and return the table."""
     store, facts = Store(fleet.spark, output), fleet["chargeback_fact"]
     first, last = facts.agg(F.unix_micros(F.min("loadedat")), F.unix_micros(F.max("loadedat"))).first()

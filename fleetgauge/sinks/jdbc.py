@@ -1,17 +1,16 @@
 """All-or-nothing reload of a database table."""
 
-from collections.abc import Mapping
 from contextlib import closing, suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from fleetgauge.errors import LoadError
 from fleetgauge.sources.jdbc import JdbcSource
-from fleetgauge.workspace import materialize_counted
+from fleetgauge.workspace import materialize
 
 # Databases in which TRUNCATE can be rolled back. Elsewhere it commits at once, so rows are deleted instead.
 _TRANSACTIONAL_TRUNCATE = ("jdbc:postgresql:", "jdbc:sqlserver:")
@@ -26,29 +25,28 @@ class JdbcTarget:
     One database transaction then empties the target and copies the staged rows into it.
     """
 
-    spark: SparkSession
-    url: str = field(repr=False)
+    database: JdbcSource
     table: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
 
     def schema(self) -> StructType:
-        return self._query(f"SELECT * FROM {self.table}").schema
+        return self.database.query(f"SELECT * FROM {self.table}").schema
 
     def replace(self, rows: DataFrame) -> None:
-        rows, expected = materialize_counted(rows)
+        rows = materialize(rows)
+        expected = rows.count()
         if not any(self._load(rows, expected) for _ in range(_ATTEMPTS)):
             raise LoadError(f"The staging table never held exactly the {expected} rows written to it")
 
     def _load(self, rows: DataFrame, expected: int) -> bool:
         """False if rows were staged twice, as when an executor is lost just after its commit."""
         staging = f"{self.table}_{uuid4().hex[:8]}"
-        settings = {"batchsize": 10_000, **self.options, "numPartitions": self.connections}
+        url = self.database.url
+        settings = {"batchsize": 10_000, **self.database.options, "numPartitions": self.database.connections}
         try:
-            rows.write.format("jdbc").options(**settings, url=self.url, dbtable=staging).save()
-            if self._query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] != expected:
+            rows.write.format("jdbc").options(**settings, url=url, dbtable=staging).save()
+            if self.database.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] != expected:
                 return False
-            empty = "TRUNCATE TABLE" if self.url.startswith(_TRANSACTIONAL_TRUNCATE) else "DELETE FROM"
+            empty = "TRUNCATE TABLE" if url.startswith(_TRANSACTIONAL_TRUNCATE) else "DELETE FROM"
             self.execute(f"{empty} {self.table}", f"INSERT INTO {self.table} SELECT * FROM {staging}")
             return True
         finally:
@@ -58,11 +56,11 @@ class JdbcTarget:
 
     def execute(self, *statements: str) -> None:
         """Run statements in one database transaction."""
-        java = self.spark.sparkContext._jvm.java
+        java = self.database.spark.sparkContext._jvm.java
         properties = java.util.Properties()
-        for key, value in self.options.items():
+        for key, value in self.database.options.items():
             properties.setProperty(key, str(value))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(java.sql.DriverManager.getConnection(self.database.url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as cursor:
@@ -72,6 +70,3 @@ class JdbcTarget:
             except Exception:
                 connection.rollback()
                 raise
-
-    def _query(self, text: str) -> DataFrame:
-        return JdbcSource(self.spark, self.url, self.options).query(text)

@@ -1,5 +1,6 @@
 """What every source offers, and the check of its columns against the declared schema."""
 
+import re
 from collections.abc import Iterable
 from typing import Protocol
 
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 from fleetgauge.errors import SourceError
 from fleetgauge.schemas import OPTIONAL_COLUMNS, TABLES
 
+# Quoted text and comments are matched first, so that a semicolon inside them is left alone.
+_FINAL_SEMICOLON = re.compile(r"""('[^']*'|"[^"]*"|--.*)|;(?=(?:\s|(?:--|#).*$)*\Z)""", re.MULTILINE)
+
 
 class Source(Protocol):
     """A system that holds some of the declared tables."""
@@ -38,4 +42,5 @@ def conform(name: str, rows: DataFrame) -> DataFrame:
 
 def as_subquery(text: str) -> str:
     """A statement as a derived table. The line break keeps a closing comment from swallowing the bracket."""
-    return f"({text.strip().removesuffix(';')}\n) stored_query"
+    statement = _FINAL_SEMICOLON.sub(r"\1", text)
+    return f"({statement}\n) stored_query"

@@ -38,7 +38,8 @@ class FolderSource:
         found = location.parquet_columns()
         if found is None:
             raise SourceError(f"Table {name} has no files at {location}")
-        return reader.schema(checked_schema(name, found)).load(str(location))
+        schema = checked_schema(name, found)
+        return reader.schema(schema).load(str(location)).selectExpr(*schema.names)
 
     def query(self, text: str) -> DataFrame:
         """Run Spark SQL with the folder's tables bound to their names, for this statement only."""

@@ -52,6 +52,13 @@ class Settings:
         """The source of each system that has a section."""
         return {system: self._source(spark, system) for system in SYSTEMS if system in self._parser}
 
+    def database(self, spark: SparkSession, name: str) -> JdbcSource:
+        """The database that a section describes."""
+        source = self._source(spark, name)
+        if not isinstance(source, JdbcSource):
+            raise SourceError(f"[{name}] in {self._path} needs a url")
+        return source
+
     def policy(self) -> Policy:
         if "policy" not in self._parser:
             return Policy()

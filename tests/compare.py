@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,14 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().rpartition("\n+- == Initial Plan ==")[0] or printed.getvalue()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in TABLES:

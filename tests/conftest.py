@@ -48,3 +48,24 @@ def messy_fleet(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_fleet(tmp_path_factory) -> str:
     return write_fleet(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    original = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            original.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Make Spark treat small tables as it treats large ones: nothing is broadcast or put in one partition."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.policy import CLUSTER_ENTITY, HOST_ENTITY
 from fleetgauge.schemas import TABLES
+from tests.lake_files import ODD_FILES
 
 GIB = 1024**3
 MB_PER_TB = 1024**2
@@ -168,6 +169,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             (key, 1 if key in (2, 100) else mostly(0), FIRST_DAY + timedelta(days=day)) for key, day in days.items()
         ]
         + [(200, None, FIRST_DAY + timedelta(days=20))],
+        "lake_files": ODD_FILES,
         "vm_storage": with_repeats(
             [(mostly(vm.lower(), vm), mostly(rng.randrange(64) / 16)) for vm in rng.choices(vms, k=220)]
         ),
