@@ -16,7 +16,7 @@ from fleetgauge.schemas import HOST_FILE, SYSTEMS, VM_FILE
 from fleetgauge.session import build_session
 from fleetgauge.sinks.jdbc import JdbcTarget
 from fleetgauge.sinks.reload import StoreTarget, Target
-from fleetgauge.sinks.store import DEFAULT_BUCKETS, Store, Table
+from fleetgauge.sinks.store import Store, Table
 from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS
 from fleetgauge.sources.lake import read_lake
 from fleetgauge.sources.settings import Settings
@@ -82,7 +82,7 @@ def _history(args: argparse.Namespace) -> None:
 
 def _merge(args: argparse.Namespace) -> None:
     """Merge the warehouse's facts into the table of newest figures."""
-    current.run_merge_job(_fleet(args), args.output, args.batches, args.buckets)
+    current.run_merge_job(_fleet(args), args.output, args.batches)
 
 
 def _lake(args: argparse.Namespace) -> None:
@@ -175,9 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--days-per-commit", type=int, default=backfill.DAYS_PER_COMMIT)
     days.add_argument("--max-commits", type=int, help="stop early; the next run carries on")
     command(_history, reads, writes)
-    merge = command(_merge, reads, writes)
-    merge.add_argument("--batches", type=int, default=current.BATCHES)
-    merge.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="fixed by the table's first load")
+    command(_merge, reads, writes).add_argument("--batches", type=int, default=current.BATCHES)
 
     files = command(_lake, writes)
     files.add_argument("path", help="a file, a folder or a glob pattern")

@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
+import posixpath
 from contextlib import closing
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,17 +13,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: object):
         self._spark = spark
-        self._uri = str(uri).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._path = self._java("org.apache.hadoop.fs.Path")(str(uri))
-        self._system = self._path.getFileSystem(self._settings)
+        self._uri = str(uri)
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self._uri}/{name}")
+        return Location(self._spark, posixpath.join(self._uri, name))
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -47,7 +45,7 @@ class Location:
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Make a folder with a unique name inside this one."""
-        folder = OwnFolder(self._spark, f"{self._uri}/{prefix}-{uuid4().hex}")
+        folder = OwnFolder(self._spark, self / f"{prefix}-{uuid4().hex}")
         self._system.mkdirs(folder._path)
         return folder
 
@@ -71,8 +69,20 @@ class Location:
                 return file
         return None
 
+    @cached_property
+    def _settings(self):
+        return self._spark._jsparkSession.sessionState().newHadoopConf()
+
+    @cached_property
+    def _path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self._uri)
+
+    @cached_property
+    def _system(self):
+        return self._path.getFileSystem(self._settings)
+
     def _java(self, class_name: str):
-        return getattr(self._jvm, class_name)
+        return getattr(self._spark._jvm, class_name)
 
 
 class OwnFolder(Location):
@@ -80,7 +90,7 @@ class OwnFolder(Location):
 
     @property
     def name(self) -> str:
-        return self._uri.rpartition("/")[2]
+        return posixpath.basename(self._uri)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -10,7 +10,7 @@ from fleetgauge.errors import SourceError
 from fleetgauge.plans.compute import feed, inventory, tags
 from fleetgauge.plans.storage import report, warehouse
 from fleetgauge.plans.storage.warehouse import Warehouse
-from fleetgauge.policy import CLUSTER_ENTITY, DEFAULT_POLICY, HOST_ENTITY, REPORTED_TAGS, Policy
+from fleetgauge.policy import CLUSTER_ENTITY, DEFAULT_POLICY, HOST_ENTITY, REPORTED_TAGS, VM_ENTITY, Policy
 from fleetgauge.schemas import SYSTEMS
 from fleetgauge.sources.base import Source
 from fleetgauge.sources.folder import FolderSource
@@ -83,15 +83,25 @@ class Fleet:
         names = ("chargeback_fact", "host_dimension", "storage_dimension", "date_dimension")
         return Warehouse(*(self[name] for name in names))
 
+    @cached_property
+    def latest_snapshot(self) -> Warehouse:
+        """The warehouse with only the facts that are to be reported now."""
+        return self.warehouse.latest()
+
     @cached_property
     def host_storage(self) -> DataFrame:
         """Each host's volumes in the latest snapshot."""
-        return warehouse.host_storage(self.warehouse, self.policy)
+        return warehouse.host_storage(self.latest_snapshot, self.policy)
+
+    @cached_property
+    def clustered_hosts(self) -> DataFrame:
+        """The warehouse's hosts with the clusters in which the inventory places them."""
+        return report.clustered_hosts(self["vm_cluster"], self["host_dimension"])
 
     @cached_property
     def cluster_storage(self) -> DataFrame:
         """The distinct storage figures behind each cluster."""
-        return report.cluster_storage(self["vm_cluster"], self.host_storage)
+        return report.cluster_storage(self.latest_snapshot, self.clustered_hosts, self.policy)
 
     @cached_property
     def links(self) -> DataFrame:
@@ -107,7 +117,7 @@ class Fleet:
         if name == "vm_inv":
             return rows.withColumn("esxihost", F.lower("esxihost"))
         if name == "tag_assignment":
-            kind = _respelt("entitytype", (CLUSTER_ENTITY, HOST_ENTITY))
+            kind = _respelt("entitytype", (CLUSTER_ENTITY, HOST_ENTITY, VM_ENTITY))
             entity = F.when(kind == HOST_ENTITY, F.lower("entity")).otherwise(F.col("entity"))
             tag = _respelt("tagname", REPORTED_TAGS)
             return rows.withColumns({"entity": entity, "tagname": tag, "entitytype": kind})

@@ -53,6 +53,11 @@ def round_to_hundredths(value: Column) -> Column:
     return F.when(F.abs(value) < _COARSER_THAN_HUNDREDTHS, settled / 100 + 0.0).otherwise(value)
 
 
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The value, moved to the nearer bound if it lies outside them. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def exact_sum(amount: Column, decimals: int) -> Column:
     """Aggregate amounts that have at most ``decimals`` places; 0 if all are null.
 

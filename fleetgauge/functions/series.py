@@ -16,14 +16,14 @@ def array_median(values: Column) -> Column:
     return F.get(F.transform(F.array(F.sort_array(values)), middle), 0)
 
 
-def median_slope(days: str, values: str) -> Column:
+def median_slope(points: str, day: str, value: str) -> Column:
     """The Theil-Sen trend: the median change per day between any two points of a series.
 
-    ``days`` holds distinct day numbers and ``values`` the matching readings.
+    ``points`` is an array of structs with a distinct ``day`` number each, and a ``value``.
     """
-    x, y = F.col(days), F.col(values)
 
-    def slopes_up_to(day: Column, end: Column) -> Column:
-        return F.transform(F.slice(x, 1, end), lambda earlier, start: (y[end] - y[start]) / (day - earlier))
+    def slopes_up_to(end: Column, position: Column) -> Column:
+        earlier = F.slice(points, 1, position)
+        return F.transform(earlier, lambda start: (end[value] - start[value]) / (end[day] - start[day]))
 
-    return array_median(F.flatten(F.transform(x, slopes_up_to)))
+    return array_median(F.flatten(F.transform(points, slopes_up_to)))

@@ -2,14 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.operators.joins import keep_keys
 from fleetgauge.plans.storage.report import cluster_storage
-from fleetgauge.plans.storage.warehouse import daily_host_storage
 from fleetgauge.sinks.store import Store, Table
+from fleetgauge.workspace import materialize
 
 HISTORY = Table(
     "cluster_storage_history",
@@ -32,7 +30,7 @@ def run_backfill(
     days_per_commit: int = DAYS_PER_COMMIT,
     max_commits: int | None = None,
 ) -> list[date]:
-    """Rewrite the history for the snapshot days in the range, and return the days written.
+    """Rewrite the history for the snapshot days in the range, by today's host map. Returns the days written.
 
     Days are committed in groups, each whole or not at all, and other days stay as they are. If the previous
     run over the same range did not finish, this one carries on after its last commit. ``max_commits`` ends
@@ -46,9 +44,11 @@ def run_backfill(
         days = [day for day in days if day.isoformat() > progress["done"]] or days
 
     groups = [days[start : start + days_per_commit] for start in range(0, len(days), days_per_commit)]
+    hosts = materialize(fleet.clustered_hosts.select("hosttk", "cluster_name"))
     for group in groups[:max_commits]:
+        snapshots = fleet.warehouse.snapshots(F.col("fulldate").isin(group))
         with store.transaction() as change:
-            change.replace(HISTORY, storage_on(fleet, group), group)
+            change.replace(HISTORY, cluster_storage(snapshots, hosts, fleet.policy, by_day=True), group)
             finished = group is groups[-1]
             change.labels[_PROGRESS] = None if finished else {"range": span, "done": group[-1].isoformat()}
     return [day for group in groups[:max_commits] for day in group]
@@ -58,11 +58,3 @@ def snapshot_days(fleet: Fleet, first_day: date = date.min, last_day: date = dat
     """The calendar days in the range that have a snapshot, in order."""
     in_range = fleet["date_dimension"].where(F.col("fulldate").between(str(first_day), str(last_day)))
     return sorted(day for (day,) in in_range.select("fulldate").distinct().collect())
-
-
-def storage_on(fleet: Fleet, days: list[date]) -> DataFrame:
-    """The report as it stood on each of the days, by today's host map. Only their facts are read."""
-    warehouse = fleet.warehouse
-    keys = warehouse.dates.where(F.col("fulldate").isin(days)).select("tk")
-    chosen = warehouse._replace(facts=keep_keys(warehouse.facts, "datetk", keys))
-    return cluster_storage(fleet["vm_cluster"], daily_host_storage(chosen, fleet.policy), "snapshot_day")

@@ -5,25 +5,22 @@ from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.plans.storage.warehouse import PAIR, daily_facts
-from fleetgauge.sinks.store import DEFAULT_BUCKETS, Store, Table, bucket_of
+from fleetgauge.sinks.store import Store, Table, bucket_of
 
 BATCHES = 3
 
 # What makes one fact newer than another, in order of importance. Null sorts lowest.
 _RECENCY = ("snapshot_day", "loadedat", "provisioned_mb", "used_mb")
 
+# Facts are loaded array by array, so a late or restated load touches few buckets.
+CURRENT = Table(
+    "current_storage",
+    "hosttk bigint, storagetk bigint, snapshot_day date, loadedat timestamp, provisioned_mb bigint, used_mb bigint",
+    partition_by=bucket_of("storagetk"),
+)
 
-def current_table(buckets: int = DEFAULT_BUCKETS) -> Table:
-    """Facts are loaded array by array, so a late or restated load touches few buckets."""
-    return Table(
-        "current_storage",
-        "hosttk bigint, storagetk bigint, snapshot_day date, loadedat timestamp, "
-        "provisioned_mb bigint, used_mb bigint",
-        partition_by=bucket_of("storagetk", buckets),
-    )
 
-
-def merge_load(facts: DataFrame, dates: DataFrame, store: Store, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_load(facts: DataFrame, dates: DataFrame, store: Store) -> None:
     """Insert the load's new pairs and update known ones, in one commit.
 
     The newest fact wins wherever it came from, so loads may be merged in any order and more than once.
@@ -31,10 +28,10 @@ def merge_load(facts: DataFrame, dates: DataFrame, store: Store, buckets: int =
     amounts = {"provisionedcapacitymb": "provisioned_mb", "usedcapacitymb": "used_mb"}
     load = daily_facts(facts, dates).withColumnsRenamed(amounts).select(*PAIR, *_RECENCY)
     with store.transaction() as change:
-        change.merge(current_table(buckets), load, _newest)
+        change.merge(CURRENT, load, _newest)
 
 
-def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES) -> DataFrame:
     """Merge all of the warehouse's facts, in ``batches`` equal spans of load time, and return the table."""
     store, facts = Store(fleet.spark, output), fleet["chargeback_fact"]
     first, last = facts.agg(F.unix_micros(F.min("loadedat")), F.unix_micros(F.max("loadedat"))).first()
@@ -43,8 +40,8 @@ def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES, buckets: in
         cuts = [F.timestamp_micros(F.lit(first + span * step // batches)) for step in range(batches + 1)]
         for start, end in zip(cuts, cuts[1:]):
             load = facts.where((F.col("loadedat") >= start) & (F.col("loadedat") < end))
-            merge_load(load, fleet["date_dimension"], store, buckets)
-    return store.read(current_table(buckets))
+            merge_load(load, fleet["date_dimension"], store)
+    return store.read(CURRENT)
 
 
 def _newest(facts: DataFrame) -> DataFrame:

@@ -30,6 +30,15 @@ def group_sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def as_series(daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per key, with its other columns as an array of structs. The input has one row per key and day.
+
+    Collecting shrinks nothing, so the rows are shuffled as they are instead of as partial arrays.
+    """
+    point = F.struct(*(column for column in daily.columns if column not in keys))
+    return daily.repartition(*keys).groupBy(*keys).agg(F.collect_list(point).alias(name))
+
+
 def pivot_presence(rows: DataFrame, key: str, column: str, values: Sequence[str]) -> DataFrame:
     """One row per key and one column per value, holding that value if the key has it, else null.
 

@@ -51,15 +51,10 @@ def capacity_rollup(feed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 
 
 def zone_balance(feed: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per data centre: clusters and spare memory in each zone. A cluster counts with its lowest reading."""
-    clusters = (
-        feed.where(all_present("CL_NAME"))
-        .groupBy(F.col("DATACENTER").alias("datacenter"), F.col("CL_NAME").alias("cluster_name"))
-        .agg(F.greatest(F.min(MEMORY_GB), F.lit(0.0)).alias("spare_gb"))
-    )
+    """Per data centre: clusters and spare memory in each zone."""
     fz1, fz2 = (exact_sum(F.when(in_zone(zone), F.col("spare_gb")), GB_DECIMALS) for zone in (FZ1, FZ2))
     return (
-        lookup(clusters, zones, "cluster_name", "left")
+        lookup(_cluster_memory(feed), zones, "cluster_name", "left")
         .groupBy("datacenter")
         .agg(
             *zone_counts(),
@@ -70,6 +65,44 @@ def zone_balance(feed: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def failover_capacity(feed: DataFrame, hosts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per data centre and zone: the memory in use there, and whether the other zone could take it over.
+
+    A cluster uses what its hosts have installed, less what the feed calls allocable. Clusters for which
+    either is unknown add no use, and are counted as ``unmeasured_clusters``.
+    """
+    sized = hosts.where(all_present("fullname", "memorysize")).groupBy("cluster", "fullname")
+    installed = (
+        sized.agg(F.max("memorysize").alias("gb"))
+        .groupBy(F.col("cluster").alias("cluster_name"))
+        .agg(exact_sum(F.col("gb"), GB_DECIMALS).alias("installed_gb"))
+    )
+    clusters = lookup(lookup(_cluster_memory(feed), zones, "cluster_name"), installed, "cluster_name", "left")
+
+    used = F.col("installed_gb") - F.col("allocable_gb")
+    fails = F.col("zone_tag") == F.col("failed_zone")
+    scenarios = (
+        clusters.withColumn("failed_zone", F.explode(F.lit(list(ZONE_TAGS))))
+        .groupBy("datacenter", "failed_zone")
+        .agg(
+            F.count_if(fails).alias("clusters"),
+            F.count_if(fails & used.isNull()).alias("unmeasured_clusters"),
+            exact_sum(F.when(fails & (used > 0), used), GB_DECIMALS).alias("displaced_gb"),
+            exact_sum(F.when(~fails, F.col("spare_gb")), GB_DECIMALS).alias("surviving_spare_gb"),
+        )
+    )
+    return scenarios.withColumn("absorbed", F.col("displaced_gb") <= F.col("surviving_spare_gb"))
+
+
+def _cluster_memory(feed: DataFrame) -> DataFrame:
+    """Each cluster of each data centre with its lowest ``allocable_gb``, and as ``spare_gb`` at least 0."""
+    return (
+        feed.where(all_present("CL_NAME"))
+        .groupBy(F.col("DATACENTER").alias("datacenter"), F.col("CL_NAME").alias("cluster_name"))
+        .agg(F.min(MEMORY_GB).alias("allocable_gb"), F.greatest(F.min(MEMORY_GB), F.lit(0.0)).alias("spare_gb"))
+    )
+
+
 def placement_candidates(
     audit: DataFrame, feed: DataFrame, tags: DataFrame, count: int = 5, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -18,6 +18,12 @@ def zone_capacity_balance(spark: SparkSession, sources: str) -> DataFrame:
     return headroom.zone_balance(fleet.feed, fleet.zones)
 
 
+def zone_failover_capacity(spark: SparkSession, sources: str) -> DataFrame:
+    """Whether each data centre's surviving fault zone has the memory to take over from a failed one."""
+    fleet = Fleet.open(spark, sources)
+    return headroom.failover_capacity(fleet.feed, fleet["host_hw"], fleet.zones)
+
+
 def placement_candidates(spark: SparkSession, sources: str) -> DataFrame:
     """The five clusters with most spare hosts for each location, fault zone and operating system."""
     fleet = Fleet.open(spark, sources)

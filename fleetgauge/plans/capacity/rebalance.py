@@ -3,8 +3,9 @@
 A host moves only within its *pool*: to a cluster in the same fault zone and data centre whose usual
 configuration is the host's own. A cluster gives hosts away only if it keeps a spare host's worth of memory.
 
-1. Clusters without a spare host take hosts from their pool, smallest need first, which helps the most
-   clusters. They get other clusters' outliers first, then surplus hosts, those with fewest VMs first.
+1. Clusters that would have no spare host without their outliers take hosts from their pool. Overcommitted
+   ones go first, and small needs before large, which helps the most clusters. They get other clusters'
+   outliers first, then surplus hosts, those with fewest VMs first.
 2. Each cluster that can now afford it sheds its remaining outliers, to the tightest clusters of their pools.
 
 Clusters that are unzoned, out of scope or without a memory reading take no part, nor do hosts whose
@@ -92,7 +93,8 @@ def _cover_shortages(movable: DataFrame, clusters: DataFrame) -> DataFrame:
     offers = with_running_total(_offers(movable, clusters), _POOL, preference)
     short = lookup(clusters.where(F.col("surplus") < 0), group_sizes(offers, _POOL, "supply"), _POOL)
     needs = short.withColumn("need", -F.greatest("surplus", -F.col("supply")))
-    queue = with_running_total(needs, _POOL, [F.desc("surplus"), "allocable_gb", "cluster_name"], "need")
+    urgency = [F.col("allocable_gb") >= 0, F.desc("surplus"), "allocable_gb", "cluster_name"]
+    queue = with_running_total(needs, _POOL, urgency, "need")
 
     first, last = F.col("running") - F.col("need") + 1, F.least("running", "supply")
     claimed = F.explode(F.when(first <= last, F.sequence(first, last))).alias("running")

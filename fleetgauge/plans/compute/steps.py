@@ -68,7 +68,7 @@ def hosts_per_cluster(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def hosts_per_mode(spark: SparkSession, sources: str) -> DataFrame:
-    """The number of such hosts per cluster, vcenter and EVC mode, where all three are known."""
+    """The number of occupied hosts per cluster, vcenter and EVC mode, where all three are known."""
     return group_sizes(Fleet.open(spark, sources).occupied_hosts, ["cluster", *MODE], "hosts")
 
 
@@ -78,7 +78,7 @@ def cluster_configs(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def configs_by_power(spark: SparkSession, sources: str) -> DataFrame:
-    """Those configurations by descending CPU model and memory: the order that picks a representative."""
+    """The configurations by descending CPU model and memory: the order that picks a representative."""
     return cluster_configs(spark, sources).orderBy(F.desc("CPUModel"), F.desc("MemorySize"), "Model", "Cluster")
 
 
@@ -123,7 +123,7 @@ def reported_metrics(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def dated_metrics(spark: SparkSession, sources: str, run_date: date = TRIAL_DATE) -> DataFrame:
-    """Those columns with the two that the report derives without the inventory: location and run date."""
+    """The feed's reported columns with the two that need no inventory: location and run date."""
     fleet = Fleet.open(spark, sources)
     location = site_of("Cluster", fleet.policy.sites).alias("Location")
     return report.reported_metrics(fleet.feed).select("*", location, run_stamp(run_date, COMPUTE_STAMP))
@@ -153,7 +153,7 @@ def memory_headroom(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def whole_spare_hosts(spark: SparkSession, sources: str) -> DataFrame:
-    """That headroom rounded down to whole hosts."""
+    """The memory headroom rounded down to whole hosts."""
     return memory_headroom(spark, sources).withColumn("extra_hosts", spare_hosts(MEMORY_GB, "MemorySize"))
 
 
@@ -163,12 +163,12 @@ def cluster_tag_assignments(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def tag_matrix(spark: SparkSession, sources: str) -> DataFrame:
-    """Those assignments pivoted to one row per cluster."""
+    """The cluster tags pivoted to one row per cluster."""
     return tags.tag_matrix(Fleet.open(spark, sources)["tag_assignment"])
 
 
 def tag_extract(spark: SparkSession, sources: str) -> DataFrame:
-    """The same pivot from a stored query, run by the inventory source under its own collation."""
+    """The tag pivot from a stored query, run by the inventory source under its own collation."""
     return run_extract(Fleet.open(spark, sources).source("inventory"), "tagged_clusters")
 
 

@@ -1,17 +1,20 @@
-"""How the space provisioned to each host on each array changes from snapshot to snapshot."""
+"""How the space provisioned to each host on each array changes from snapshot to snapshot.
 
-from pyspark.sql import DataFrame, Window
+A pair's *allocation* on a day with facts is the sum of its different provisioned amounts.
+"""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import sum_or_zero
 from fleetgauge.functions.predicates import is_set
 from fleetgauge.operators.joins import keep_keys
 from fleetgauge.plans.storage.warehouse import PAIR, daily_facts
 
-
-def daily_allocations(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Each pair's ``allocated_mb`` per day with facts: the sum of its different provisioned amounts."""
-    allocated = F.coalesce(F.sum_distinct("provisionedcapacitymb"), F.lit(0)).alias("allocated_mb")
-    return daily_facts(facts, dates).groupBy(*PAIR, "snapshot_day").agg(allocated)
+# One bit of a 64-bit mask stays clear, to mark the end of an amount that lasts to the mask's final day.
+_DAYS_PER_MASK = 63
 
 
 def snapshot_diff(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -22,15 +25,16 @@ def snapshot_diff(facts: DataFrame, dates: DataFrame) -> DataFrame:
     new_day, old_day, *_ = [row.fulldate for row in last_two] + [None, None]
     compared = keep_keys(facts, "datetk", dates.where(day.isin(new_day, old_day)).select("tk"))
 
-    def on(chosen):
-        return F.max(F.when(F.col("snapshot_day") == chosen, F.col("allocated_mb")))
+    def on(chosen: date | None) -> Column:
+        return F.sum(F.when(F.col("snapshot_day") == chosen, F.zeroifnull("provisionedcapacitymb")))
 
-    pairs = daily_allocations(compared, dates).groupBy(*PAIR)
+    amounts = daily_facts(compared, dates).select(*PAIR, "snapshot_day", "provisionedcapacitymb").distinct()
     old, new = F.col("old_mb"), F.col("new_mb")
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("resized")
     change = F.zeroifnull(new) - F.zeroifnull(old)
     return (
-        pairs.agg(on(old_day).alias("old_mb"), on(new_day).alias("new_mb"))
+        amounts.groupBy(*PAIR)
+        .agg(on(old_day).alias("old_mb"), on(new_day).alias("new_mb"))
         .where(~old.eqNullSafe(new))
         .select(*PAIR, kind.alias("change_kind"), old, new, change.alias("change_mb"))
     )
@@ -39,15 +43,43 @@ def snapshot_diff(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def allocation_history(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """One version per run of days on which a pair's allocation is the same. Days without facts end none.
 
-    ``valid_to`` is exclusive, and null for the current version. All steps share one partitioning by pair.
+    ``valid_to`` is exclusive, and null for the current version. Allocations rarely change, so the work is
+    done on the changes: running sums over them give spans of days with one allocation each.
     """
-    days = Window.partitionBy(*PAIR).orderBy("snapshot_day")
-    changed = ~F.col("allocated_mb").eqNullSafe(F.lag("allocated_mb").over(days))
-    numbered = daily_allocations(facts, dates).withColumn("version", F.count_if(changed).over(days))
+    in_order = Window.partitionBy(*PAIR).orderBy("day")
+    spans = _amount_changes(daily_facts(facts, dates)).select(
+        *PAIR,
+        "day",
+        F.lead("day").over(in_order).alias("until"),
+        F.sum("amounts").over(in_order).alias("amounts"),
+        F.sum("change_mb").over(in_order).alias("allocated_mb"),
+    )
+    changed = F.col("allocated_mb") != F.lag("allocated_mb").over(in_order)
+    numbered = spans.where(F.col("amounts") > 0).withColumn("version", F.count_if(changed).over(in_order))
     versions = numbered.groupBy(*PAIR, "version", "allocated_mb").agg(
-        F.min("snapshot_day").alias("valid_from"),
-        F.max("snapshot_day").alias("last_seen"),
-        F.count("*").alias("days_seen"),
+        F.min("day").alias("day"),
+        F.date_sub(F.max("until"), 1).alias("last_seen"),
+        F.sum(F.datediff("until", "day")).alias("days_seen"),
+    )
+    validity = (F.col("day").alias("valid_from"), F.lead("day").over(in_order).alias("valid_to"))
+    return versions.select(*PAIR, *validity, "last_seen", "days_seen", "allocated_mb")
+
+
+def _amount_changes(facts: DataFrame) -> DataFrame:
+    """Per pair and ``day``: how many different ``amounts`` appear or vanish, and their net ``change_mb``.
+
+    The one shuffle of the facts folds the days on which a pair reports an amount into a bit mask, which also
+    absorbs repeated rows. The amount comes or goes wherever two neighbouring bits differ.
+    """
+    day = F.unix_date("snapshot_day")
+    offset = F.pmod(day, F.lit(_DAYS_PER_MASK))
+    masks = facts.groupBy(*PAIR, "provisionedcapacitymb", (day - offset).alias("start")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).alias("mask")
+    )
+    bits = masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK))))
+    step = F.bit_get("mask", "bit") - F.bit_get(F.shiftleft("mask", 1), "bit")
+    return (
+        bits.where(step != 0)
+        .groupBy(*PAIR, F.date_from_unix_date(F.col("start") + F.col("bit")).alias("day"))
+        .agg(F.sum(step).alias("amounts"), sum_or_zero(step * F.col("provisionedcapacitymb")).alias("change_mb"))
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy(*PAIR).orderBy("valid_from"))
-    return versions.select(*PAIR, "valid_from", valid_to.alias("valid_to"), "last_seen", "days_seen", "allocated_mb")

@@ -7,10 +7,10 @@ from itertools import count
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.joins import stack
+from fleetgauge.functions.numbers import clamp
 from fleetgauge.plans.models.features import standard_scores
 from fleetgauge.workspace import concurrently, materialize
 
@@ -21,8 +21,6 @@ _UNLABELLED = FOLDS
 _FEATURES = 512
 # A measure counts as lying at most this many standard deviations from its mean.
 _MAX_SCORE = 5.0
-# Scores are rounded, because Spark adds up partial results in no fixed order.
-_DECIMALS = 6
 
 
 def cross_fit(
@@ -32,39 +30,48 @@ def cross_fit(
     categories: Sequence[str],
     measures: Mapping[str, Column],
     estimator: Callable[[], Estimator],
-    response: Callable[[Column], Column],
+    response: Callable[[Column], Column] = lambda weighted_sum: weighted_sum,
 ) -> DataFrame:
-    """Add ``score`` to rows with a unique ``key``: the ``response`` to a linear model's weighted sum.
+    """Add ``prediction`` to rows with a unique ``key``: the ``response`` to a linear model's weighted sum.
 
     Labelled rows are divided into folds by a hash of the key, and each fold is scored by a model of the
-    others. Rows whose label is null are scored by a model of all folds. The score is null where no other
-    row has a label. The models are fitted side by side, and all are applied in one pass.
+    others. Rows whose label is null are scored by a model of all folds. A prediction stays within the range
+    of its model's labels, and is null where no other row has one. The models are fitted side by side, and
+    all are applied in one pass.
     """
     rows = materialize(rows)
-    scores = standard_scores(rows, measures)
-    bounded = {name: F.greatest(F.least(z, F.lit(_MAX_SCORE)), F.lit(-_MAX_SCORE)) for name, z in scores.items()}
-    hasher = FeatureHasher(inputCols=[*categories, *bounded], outputCol="features", numFeatures=_FEATURES)
-    examples, folds = _with_folds(hasher.transform(rows.withColumns({**bounded, "label": label})), key)
+    scores = {name: clamp(z, -_MAX_SCORE, _MAX_SCORE) for name, z in standard_scores(rows, measures).items()}
+    hasher = FeatureHasher(inputCols=[*categories, *scores], outputCol="features", numFeatures=_FEATURES)
+    examples, folds = _with_folds(hasher.transform(rows.withColumns({**scores, "label": label})), key)
 
-    def fit_without(fold: int) -> list[float] | None:
-        if not folds - {fold}:
+    def fit_without(held_out: int) -> dict | None:
+        others = [fold for fold in folds if fold.fold != held_out]
+        if not others:
             return None
-        model = estimator().fit(examples.where(F.col("fold").isin(folds - {fold})))
-        return [*model.coefficients.toArray(), model.intercept]
+        fitted = estimator().fit(examples.where(F.col("fold").isin([fold.fold for fold in others])))
+        return {
+            "weights": fitted.coefficients.toArray().tolist(),
+            "intercept": fitted.intercept,
+            "lowest": min(fold.lowest for fold in others),
+            "highest": max(fold.highest for fold in others),
+        }
+
+    models = concurrently(rows.sparkSession, *(partial(fit_without, fold) for fold in range(_UNLABELLED + 1)))
+    layout = "array<struct<weights: array<double>, intercept: double, lowest: double, highest: double>>"
+    model = F.from_json(F.lit(json.dumps(models)), layout)[F.col("fold")]
 
-    fitted = concurrently(rows.sparkSession, *(partial(fit_without, fold) for fold in range(_UNLABELLED + 1)))
-    weights = F.from_json(F.lit(json.dumps(fitted)), "array<array<double>>")[F.col("fold")]
     sparse = F.unwrap_udt("features")
-    terms = F.zip_with(sparse["indices"], sparse["values"], lambda index, value: weights[index] * value)
-    weighted_sum = F.aggregate(terms, weights[_FEATURES], lambda total, term: total + term)
-    return examples.select(*rows.columns, F.round(response(weighted_sum), _DECIMALS).alias("score"))
+    terms = F.zip_with(sparse["indices"], sparse["values"], lambda index, value: model["weights"][index] * value)
+    predicted = response(F.aggregate(terms, model["intercept"], lambda total, term: total + term))
+    return examples.select(*rows.columns, clamp(predicted, model["lowest"], model["highest"]).alias("prediction"))
 
 
-def _with_folds(examples: DataFrame, key: str) -> tuple[DataFrame, set[int]]:
-    """Assign folds, trying another hash in the rare case that a handful of labelled rows all share one."""
+def _with_folds(examples: DataFrame, key: str) -> tuple[DataFrame, list[Row]]:
+    """Assign and describe the folds, trying another hash if a handful of labelled rows all share one."""
+    summary = (F.count("*").alias("size"), F.min("label").alias("lowest"), F.max("label").alias("highest"))
     for seed in count():
         fold = F.when(F.isnotnull("label"), F.pmod(F.xxhash64(F.lit(seed), key), F.lit(FOLDS)))
         folded = examples.withColumn("fold", fold.otherwise(_UNLABELLED))
-        sizes = dict(folded.where(F.isnotnull("label")).groupBy("fold").count().collect())
-        if len(sizes) > 1 or sum(sizes.values()) <= 1:
-            return folded, set(sizes)
+        folds = folded.where(F.isnotnull("label")).groupBy("fold").agg(*summary).collect()
+        if len(folds) != 1 or folds[0].size == 1:
+            return folded, folds

@@ -17,7 +17,8 @@ def feed_features(feed: DataFrame) -> DataFrame:
 
 def hardware_features(hosts: DataFrame) -> DataFrame:
     """One row per inventory cluster: the ``model``, ``cpumodel`` and ``memorysize`` of most of its hosts."""
-    kinds = hosts.groupBy(
+    described = hosts.where(all_present("model", "cpumodel") & (F.col("memorysize") > 0))
+    kinds = described.groupBy(
         F.col("cluster").alias("cl_name"), F.trim("model").alias("model"), "cpumodel", "memorysize"
     ).agg(F.count_distinct("fullname").alias("hosts"))
     commonest = F.max(F.struct("hosts", "model", "cpumodel", "memorysize")).alias("kind")
@@ -26,9 +27,7 @@ def hardware_features(hosts: DataFrame) -> DataFrame:
 
 def standard_scores(rows: DataFrame, measures: Mapping[str, Column]) -> dict[str, Column]:
     """Each measure scaled to mean 0 and standard deviation 1 over the rows; 0 if constant or missing."""
-    moments = rows.agg(
-        *(F.struct(F.avg(measure), F.stddev_pop(measure), F.min(measure) < F.max(measure)) for measure in measures.values())
-    ).first()
+    moments = rows.agg(*(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures.values())).first()
     return {
         name: F.coalesce((measure - mean) / deviation, F.lit(0.0)) if varies else F.lit(0.0)
         for (name, measure), (mean, deviation, varies) in zip(measures.items(), moments)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.dates import utc_day
 from fleetgauge.functions.predicates import is_set
 from fleetgauge.functions.series import median_slope
+from fleetgauge.operators.grouping import as_series
 from fleetgauge.plans.history.usage import MIN_DAYS, daily_array_use
 
 # A memory trend, in GiB per day, must be below this to count as falling.
@@ -40,18 +41,12 @@ def memory_exhaustion(readings: DataFrame) -> DataFrame:
     length of the history in days.
     """
     daily = readings.groupBy("cl_name", F.unix_date(utc_day("pulledat")).alias("day"))
-    series = (
-        daily.agg(F.min("memory_gb").alias("gb"))
-        .groupBy("cl_name")
-        .agg(F.sort_array(F.collect_list(F.struct("day", "gb"))).alias("points"))
-        .where(F.size("points") >= MIN_DAYS)
-        .select("cl_name", "points.day", "points.gb")
-    )
-    trends = series.select(
+    series = as_series(daily.agg(F.min("memory_gb").alias("gb")), ["cl_name"], "points")
+    trends = series.where(F.size("points") >= MIN_DAYS).select(
         "cl_name",
-        F.size("day").cast("bigint").alias("days_fitted"),
-        median_slope("day", "gb").alias("trend_gb_per_day"),
-        F.element_at("gb", -1).alias("last_gb"),
+        F.size("points").cast("bigint").alias("days_fitted"),
+        median_slope("points", "day", "gb").alias("trend_gb_per_day"),
+        F.array_max("points")["gb"].alias("last_gb"),
     )
     trend, last = F.col("trend_gb_per_day"), F.col("last_gb")
     return trends.withColumn("days_left", F.when(last <= 0, 0.0).when(trend < _FALLING, last / -trend))

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import clamp
 from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.capacity.hosts import cluster_members
 from fleetgauge.plans.compute.inventory import host_loads
@@ -20,6 +21,8 @@ from fleetgauge.policy import LINUX, WINDOWS
 
 # Far beyond any real number of vCPUs per core. It keeps a wild reading from bending the whole model.
 _DENSITY_LIMIT = 1_000.0
+# Results are rounded so that reruns agree, although Spark adds up partial sums in no fixed order.
+_DECIMALS = 4
 
 
 def classify_os(feed: DataFrame, hosts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def classify_os(feed: DataFrame, hosts: DataFrame, labels: DataFrame) -> DataFra
         estimator=partial(LogisticRegression, family="binomial", regParam=0.03, tol=1e-4),
         response=lambda log_odds: 1 / (1 + F.exp(-log_odds)),
     )
-    chance = F.coalesce("score", F.lit(0.5))
+    chance = F.coalesce(F.round("prediction", _DECIMALS), F.lit(0.5))
     predicted = F.when(chance >= 0.5, WINDOWS).otherwise(LINUX)
     return scored.select("cl_name", "known_os", chance.alias("p_windows"), predicted.alias("predicted_os"))
 
@@ -55,12 +58,11 @@ def estimate_density(feed: DataFrame, hosts: DataFrame, vms: DataFrame) -> DataF
         categories=["use", "cpumodel"],
         measures={f"{name}_level": F.asinh(name) for name in ("vms_per_host", "busy_hosts", "memorysize")},
         estimator=partial(LinearRegression, solver="normal", regParam=0.01),
-        response=F.sinh,
     )
-    return scored.select("cl_name", F.col("density").alias("known_density"), F.col("score").alias("estimated_density"))
+    estimate = F.round(F.sinh("prediction"), _DECIMALS)
+    return scored.select("cl_name", F.col("density").alias("known_density"), estimate.alias("estimated_density"))
 
 
 def _density_level() -> Column:
     """The density on a scale that is logarithmic for ordinary values, since its causes multiply."""
-    density = F.col("density")
-    return F.asinh(F.when(F.abs(density) > _DENSITY_LIMIT, F.signum(density) * _DENSITY_LIMIT).otherwise(density))
+    return F.asinh(clamp(F.col("density"), -_DENSITY_LIMIT, _DENSITY_LIMIT))

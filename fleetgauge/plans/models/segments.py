@@ -29,6 +29,7 @@ def size_segments(audit: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     grouped = _with_segment(points.withColumn("features", array_to_vector(F.array(*_AXES))), segments, seed)
     centres = grouped.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES))
+    # There is one centre per segment.
     measured = grouped.join(F.broadcast(centres), "segment")
     return measured.select("cluster_name", *_SIZES, "segment", distance.alias("centre_distance"))
 

@@ -1,16 +1,13 @@
-"""Faults in the host, VM and tag inventory."""
+"""Faults in the host and VM inventory."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.predicates import all_present, contains_none, holds, is_set
-from fleetgauge.operators.grouping import group_sizes, pivot_presence
-from fleetgauge.operators.joins import lookup, stack
+from fleetgauge.operators.grouping import group_sizes
+from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.compute.inventory import MODE, active_vms, hosts_in_scope
-from fleetgauge.plans.compute.tags import cluster_assignments
-from fleetgauge.policy import DEFAULT_POLICY, FZ1, FZ2, HOST_ENTITY, OS_TAGS, REPORTED_TAGS, ZONE_TAGS, Policy
+from fleetgauge.policy import DEFAULT_POLICY, Policy
 
 
 def duplicate_vms(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -84,36 +81,3 @@ def mode_conflicts(hosts: DataFrame) -> DataFrame:
         F.count_distinct("fullname").alias("hosts"),
         F.count_distinct(F.when(F.isnull("evcmodecluster"), F.col("fullname"))).alias("hosts_without_mode"),
     )
-
-
-def tag_audit(hosts: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Per inventory cluster: its zone and OS tags, its near-miss spellings, and hosts tagged otherwise."""
-    zone_tags = assignments.where((F.col("entitytype") == HOST_ENTITY) & F.col("tagname").isin(*ZONE_TAGS))
-    host_tags = pivot_presence(zone_tags, "entity", "tagname", ZONE_TAGS).withColumnRenamed("entity", "fullname")
-    members = hosts.where(all_present("cluster")).select(F.col("cluster").alias("entity"), "fullname").distinct()
-    tagged_members = lookup(members, host_tags, "fullname", "left").withColumn("is_host", F.lit(True))
-
-    tag = F.col("tagname")
-    folded = F.translate(F.trim(tag), ascii_uppercase, ascii_lowercase)
-    relevant = cluster_assignments(assignments).where(folded.isin([name.lower() for name in REPORTED_TAGS]))
-    clusters = (
-        stack(tagged_members, relevant.select("entity", "tagname").distinct())
-        .groupBy(F.col("entity").alias("cluster_name"))
-        .agg(
-            F.bool_or("is_host").alias("in_inventory"),
-            _pair_state(tag, ZONE_TAGS).alias("zone_tag"),
-            _pair_state(tag, OS_TAGS).alias("os_tag"),
-            F.count_if(~tag.isin(*REPORTED_TAGS)).alias("misspelt_tags"),
-            *(F.count(zone).alias(zone) for zone in ZONE_TAGS),
-        )
-    )
-    dissenting = F.when(F.col("zone_tag") == FZ1, F.col(FZ2)).when(F.col("zone_tag") == FZ2, F.col(FZ1))
-    return clusters.where("in_inventory").select(
-        "cluster_name", "zone_tag", "os_tag", "misspelt_tags", dissenting.alias("dissenting_hosts")
-    )
-
-
-def _pair_state(tag: Column, pair: tuple[str, str]) -> Column:
-    """Aggregate a cluster's tags to the one of the pair that it has, to ``both`` or to ``none``."""
-    first, second = (F.bool_or(tag == name) for name in pair)
-    return F.when(first & second, "both").when(first, pair[0]).when(second, pair[1]).otherwise("none")

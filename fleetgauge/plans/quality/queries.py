@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
-from fleetgauge.plans.quality import inventory, profile, reconcile, warehouse
+from fleetgauge.plans.quality import inventory, profile, reconcile, tags, warehouse
 
 # The tables on whose text the reports group and match.
 PROFILED_TABLES = (
@@ -43,7 +43,13 @@ def cluster_mode_conflicts(spark: SparkSession, sources: str) -> DataFrame:
 def cluster_tag_audit(spark: SparkSession, sources: str) -> DataFrame:
     """Cluster tags that are missing, contradictory, misspelt or at odds with the tags of their hosts."""
     fleet = Fleet.open(spark, sources)
-    return inventory.tag_audit(fleet["host_hw"], fleet["tag_assignment"])
+    return tags.tag_audit(fleet["host_hw"], fleet["tag_assignment"])
+
+
+def vm_os_mismatches(spark: SparkSession, sources: str) -> DataFrame:
+    """VMs that run in a cluster reserved for the other operating system."""
+    fleet = Fleet.open(spark, sources)
+    return tags.os_mismatches(fleet["vm_cluster"], fleet["tag_assignment"])
 
 
 def cluster_source_reconcile(spark: SparkSession, sources: str) -> DataFrame:
@@ -58,6 +64,12 @@ def host_source_reconcile(spark: SparkSession, sources: str) -> DataFrame:
     return reconcile.host_names(fleet["vm_cluster"], fleet["host_dimension"])
 
 
+def host_cluster_conflicts(spark: SparkSession, sources: str) -> DataFrame:
+    """Hosts that the host map and the hardware inventory place in different clusters."""
+    fleet = Fleet.open(spark, sources)
+    return reconcile.misplaced_hosts(fleet["vm_cluster"], fleet["host_hw"])
+
+
 def host_name_near_matches(spark: SparkSession, sources: str) -> DataFrame:
     """Warehouse hosts that an unmatched inventory host misses by one character."""
     fleet = Fleet.open(spark, sources)
@@ -72,7 +84,7 @@ def storage_fact_checks(spark: SparkSession, sources: str) -> DataFrame:
 def excluded_storage_report(spark: SparkSession, sources: str) -> DataFrame:
     """The space that the storage report leaves out, by array and reason."""
     fleet = Fleet.open(spark, sources)
-    return warehouse.excluded_storage(fleet.warehouse, fleet.policy)
+    return warehouse.excluded_storage(fleet.latest_snapshot, fleet.policy)
 
 
 def source_profile(spark: SparkSession, sources: str) -> DataFrame:

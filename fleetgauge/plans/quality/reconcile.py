@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.names import host_domain, short_host
 from fleetgauge.functions.numbers import sum_or_zero
 from fleetgauge.functions.predicates import all_present, is_filled
-from fleetgauge.operators.grouping import group_sizes
+from fleetgauge.operators.grouping import complete_rows, group_sizes
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.operators.spelling import one_edit_apart
 
@@ -57,6 +57,19 @@ def host_names(host_map: DataFrame, warehouse_hosts: DataFrame) -> DataFrame:
     return counts.withColumn("finding", finding)
 
 
+def misplaced_hosts(host_map: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Hosts that the host map puts in a cluster under which the hardware inventory does not list them.
+
+    Each credits that cluster with another's arrays, and can make an array seem to serve both zones.
+    """
+    pair = ["short_name", "cluster"]
+    mapped = group_sizes(host_map.withColumn("short_name", short_host("esxihost")), pair, "vm_rows")
+    listed = complete_rows(hosts, short_host("fullname").alias("short_name"), "cluster")
+    homes = listed.groupBy("short_name").agg(F.min("cluster").alias("listed_cluster"))
+    strays = lookup(lookup(mapped, listed, pair, "anti"), homes, "short_name")
+    return strays.select("short_name", F.col("cluster").alias("mapped_cluster"), "listed_cluster", "vm_rows")
+
+
 def near_matches(host_map: DataFrame, warehouse_hosts: DataFrame) -> DataFrame:
     """Pairs of an unmatched inventory host and an unmatched warehouse host that are one typing error apart."""
     inventory, warehouse = 1, 2

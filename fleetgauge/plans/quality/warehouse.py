@@ -9,9 +9,10 @@ from fleetgauge.functions.predicates import all_present, holds, is_set
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.plans.storage.warehouse import (
     Warehouse,
+    described_arrays,
     family_in_scope,
-    latest_facts,
     microcode_in_scope,
+    named_hosts,
     with_dimensions,
     with_snapshot_day,
 )
@@ -39,7 +40,7 @@ def fact_checks(warehouse: Warehouse) -> DataFrame:
     )
     known_arrays = arrays.select(F.col("tk").alias("storagetk"), F.lit(0).alias("unknown_array"))
     array_checks = lookup(per_array, known_arrays, "storagetk", "left")
-    orphans = facts.join(hosts.select(F.col("tk").alias("hosttk")), "hosttk", "anti")
+    orphans = facts.join(named_hosts(hosts), "hosttk", "anti")
 
     findings = stack(
         dates.select(F.col("tk").alias("datetk"), F.col("fulldate").alias("snapshot_day")),
@@ -55,14 +56,14 @@ def fact_checks(warehouse: Warehouse) -> DataFrame:
 
 
 def excluded_storage(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The latest facts that the storage report omits, by array and by the first reason that applies."""
+    """The facts that the storage report omits, by array and by the first reason that applies."""
     reason = (
         F.when(~holds(is_set("mappedbyvm")), "not_vm_mapped")
         .when(~family_in_scope(policy), "family")
         .when(~microcode_in_scope(policy), "microcode")
     )
-    latest = with_dimensions(latest_facts(warehouse.facts, warehouse.dates), warehouse.hosts, warehouse.arrays)
-    omitted = latest.withColumn("reason", reason).where(all_present("reason"))
+    facts = with_dimensions(warehouse.facts, named_hosts(warehouse.hosts), described_arrays(warehouse.arrays))
+    omitted = facts.withColumn("reason", reason).where(all_present("reason"))
     return omitted.groupBy("storagetk", "reason", F.col("Array").alias("array_alias")).agg(
         F.count("*").alias("facts"),
         F.count_distinct("hosttk").alias("hosts"),

@@ -50,3 +50,18 @@ def overcommit(allocated: DataFrame, host_storage: DataFrame) -> DataFrame:
         )
     )
     return hosts.withColumn("commit_ratio", F.try_divide("vm_tb", "array_tb"))
+
+
+def orphaned(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:
+    """The allocations that reach no VM of the host map, summed per stored name.
+
+    ``finding`` is ``wrong_case`` if the VM exists but the warehouse has not lowered its name. Otherwise it is
+    ``unknown_vm``, and the space may be free to reclaim.
+    """
+    names = vm_storage.groupBy("server").agg(
+        F.count("*").alias("allocations"), sum_or_zero("vmallocatedtb").alias("allocated_tb")
+    )
+    vms = host_map.select(F.lower("server").alias("lowered"), F.lit("wrong_case").alias("finding")).distinct()
+    matched = lookup(names.withColumn("lowered", F.lower("server")), vms, "lowered", "left")
+    missed = matched.where(F.isnull("finding") | (F.col("server") != F.col("lowered")))
+    return missed.drop("lowered").fillna({"finding": "unknown_vm"})

@@ -14,7 +14,7 @@ def host_storage_report(spark: SparkSession, sources: str) -> DataFrame:
 def filter_placeholder_names(spark: SparkSession, sources: str) -> DataFrame:
     """Host storage without the facts that are booked on placeholder hosts or arrays."""
     fleet = Fleet.open(spark, sources)
-    return warehouse.host_storage(warehouse.without_placeholders(fleet.warehouse, fleet.policy), fleet.policy)
+    return warehouse.host_storage(warehouse.without_placeholders(fleet.latest_snapshot, fleet.policy), fleet.policy)
 
 
 def sum_storage_by_array(spark: SparkSession, sources: str) -> DataFrame:
@@ -44,3 +44,9 @@ def host_storage_overcommit(spark: SparkSession, sources: str) -> DataFrame:
     fleet = Fleet.open(spark, sources)
     allocated = allocations.allocated_by_host(fleet["vm_cluster"], fleet["vm_storage"])
     return allocations.overcommit(allocated, fleet.host_storage)
+
+
+def orphaned_vm_storage(spark: SparkSession, sources: str) -> DataFrame:
+    """Storage allocations that reach no VM, because the VM is gone or its name is stored in the wrong case."""
+    fleet = Fleet.open(spark, sources)
+    return allocations.orphaned(fleet["vm_cluster"], fleet["vm_storage"])

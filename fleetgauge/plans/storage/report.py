@@ -16,6 +16,8 @@ from fleetgauge.functions.predicates import all_present
 from fleetgauge.functions.units import TB_DECIMALS
 from fleetgauge.operators.grouping import complete_rows
 from fleetgauge.operators.joins import lookup
+from fleetgauge.plans.storage.warehouse import Warehouse, named_hosts, volumes, with_snapshot_day
+from fleetgauge.policy import DEFAULT_POLICY, Policy
 
 AMOUNTS = ("AllocatedTB", "UsedTB")
 FIGURES = (*AMOUNTS, "Array", "Tier")
@@ -32,19 +34,25 @@ def host_arrays(host_storage: DataFrame) -> DataFrame:
     return complete_rows(host_storage, "ESXiHost", F.col("Array").alias("array_alias"))
 
 
-def volumes_with_clusters(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:
-    """Each host's distinct volumes with each of its clusters.
+def clustered_hosts(host_map: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Each warehouse host with each ``cluster_name`` under which the host map lists it.
 
-    The map has a row per VM. Both sides lose their repeats first, so VMs are never multiplied by facts.
+    The map has a row per VM. Reducing it to hosts and joining it to their dimension means that VMs are never
+    multiplied by facts, and that the clusters cost the facts no further join.
     """
-    return lookup(host_storage.distinct(), cluster_hosts(host_map), "ESXiHost")
+    return lookup(named_hosts(hosts), cluster_hosts(host_map), "ESXiHost")
 
 
-def cluster_storage(host_map: DataFrame, host_storage: DataFrame, *carried: str) -> DataFrame:
-    """The distinct figures behind each cluster, within each value of the ``carried`` columns."""
-    figures = volumes_with_clusters(host_map, host_storage).select(*carried, "cluster_name", *FIGURES).distinct()
+def cluster_storage(
+    warehouse: Warehouse, clustered: DataFrame, policy: Policy = DEFAULT_POLICY, by_day: bool = False
+) -> DataFrame:
+    """The distinct figures behind each cluster; with ``by_day``, those of each ``snapshot_day``."""
+    rows, days = volumes(warehouse.facts, clustered, warehouse.arrays, policy), []
+    if by_day:
+        rows, days = with_snapshot_day(rows, warehouse.dates), ["snapshot_day"]
+    figures = rows.select(*days, "cluster_name", *FIGURES).distinct()
     return figures.select(
-        *carried, base_name("cluster_name").alias("Cluster"), name_suffix("cluster_name").alias("extra"), *FIGURES
+        *days, base_name("cluster_name").alias("Cluster"), name_suffix("cluster_name").alias("extra"), *FIGURES
     )
 
 

@@ -20,8 +20,7 @@ def volume_extract(spark: SparkSession, sources: str) -> DataFrame:
 
 def latest_facts(spark: SparkSession, sources: str) -> DataFrame:
     """The facts of the snapshots that are flagged as latest."""
-    fleet = Fleet.open(spark, sources)
-    return warehouse.latest_facts(fleet["chargeback_fact"], fleet["date_dimension"])
+    return Fleet.open(spark, sources).latest_snapshot.facts
 
 
 def arrays_of_reported_families(spark: SparkSession, sources: str) -> DataFrame:
@@ -33,8 +32,8 @@ def arrays_of_reported_families(spark: SparkSession, sources: str) -> DataFrame:
 def described_facts(spark: SparkSession, sources: str) -> DataFrame:
     """Every fact that finds its day, its host and its array, joined to all three."""
     facts, hosts, arrays, dates = Fleet.open(spark, sources).warehouse
-    described = warehouse.with_dimensions(warehouse.with_snapshot_day(facts, dates), hosts, arrays)
-    return described.select(
+    dated = warehouse.with_snapshot_day(facts, dates)
+    return warehouse.with_dimensions(dated, warehouse.named_hosts(hosts), warehouse.described_arrays(arrays)).select(
         "snapshot_day", "ESXiHost", "Array", "Tier", "mappedbyvm", "provisionedcapacitymb", "usedcapacitymb"
     )
 
@@ -64,7 +63,9 @@ def host_name_parts(spark: SparkSession, sources: str) -> DataFrame:
 def volumes_with_clusters(spark: SparkSession, sources: str) -> DataFrame:
     """Each host's distinct volumes with each cluster in which the host map places it."""
     fleet = Fleet.open(spark, sources)
-    return report.volumes_with_clusters(fleet["vm_cluster"], fleet.host_storage)
+    latest = fleet.latest_snapshot
+    volumes = warehouse.volumes(latest.facts, fleet.clustered_hosts, latest.arrays, fleet.policy)
+    return volumes.select("ESXiHost", "Array", "Tier", *report.AMOUNTS, "cluster_name").distinct()
 
 
 def cluster_storage(spark: SparkSession, sources: str) -> DataFrame:
@@ -73,5 +74,5 @@ def cluster_storage(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def dated_cluster_storage(spark: SparkSession, sources: str, run_date: date = TRIAL_DATE) -> DataFrame:
-    """Those figures with the run date, as the storage job would stage them."""
+    """The clusters' figures with the run date, as the storage job would stage them."""
     return report.stamped(cluster_storage(spark, sources), run_date)

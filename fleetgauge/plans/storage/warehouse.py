@@ -23,6 +23,15 @@ class Warehouse(NamedTuple):
     arrays: DataFrame
     dates: DataFrame
 
+    def snapshots(self, condition: Column) -> "Warehouse":
+        """Only the snapshots whose date row meets the condition. The facts of others are not read."""
+        dates = self.dates.where(condition)
+        return self._replace(facts=keep_keys(self.facts, "datetk", dates.select("tk")), dates=dates)
+
+    def latest(self) -> "Warehouse":
+        """Only the snapshots flagged as latest. The flag decides, not the date."""
+        return self.snapshots(is_set("latest"))
+
 
 def family_in_scope(policy: Policy) -> Column:
     """The array's family is known and not excluded."""
@@ -40,11 +49,6 @@ def without_placeholders(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY)
     return warehouse._replace(hosts=warehouse.hosts.where(real), arrays=warehouse.arrays.where(real))
 
 
-def latest_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """The facts of the snapshots flagged as latest. The flag decides, not the date."""
-    return keep_keys(facts, "datetk", dates.where(is_set("latest")).select("tk"))
-
-
 def with_snapshot_day(facts: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
     """Facts with the ``snapshot_day`` of their date row."""
     days = dates.select(F.col("tk").alias("datetk"), F.col("fulldate").alias("snapshot_day"))
@@ -56,38 +60,36 @@ def daily_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return with_snapshot_day(facts.where(is_set("mappedbyvm") & all_present(*PAIR)), dates)
 
 
+def named_hosts(hosts: DataFrame) -> DataFrame:
+    """Each ``hosttk`` with its short name, ``ESXiHost``."""
+    return hosts.select(F.col("tk").alias("hosttk"), short_host("name").alias("ESXiHost"))
+
+
+def described_arrays(arrays: DataFrame) -> DataFrame:
+    """The array dimension under the facts' key and the reports' column names."""
+    return arrays.withColumnsRenamed({"tk": "storagetk", "alias": "Array", "tier": "Tier"})
+
+
+def reported_arrays(arrays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The described arrays that are in scope."""
+    return described_arrays(arrays.where(family_in_scope(policy) & microcode_in_scope(policy)))
+
+
 def with_dimensions(facts: DataFrame, hosts: DataFrame, arrays: DataFrame) -> DataFrame:
-    """Facts that find their host and their array, with the host's short name and the array's description."""
-    described = arrays.select(
-        F.col("tk").alias("storagetk"),
-        F.col("alias").alias("Array"),
-        F.col("tier").alias("Tier"),
-        "family",
-        "microcodeversion",
-    )
-    named = hosts.select(F.col("tk").alias("hosttk"), short_host("name").alias("ESXiHost"))
-    return lookup(facts.join(described, "storagetk"), named, "hosttk")
-
-
-def reported_volumes(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY, *carried: str) -> DataFrame:
-    """One row in TB per VM-mapped fact on an array in scope, with the fact's ``carried`` columns first."""
-    arrays = warehouse.arrays.where(family_in_scope(policy) & microcode_in_scope(policy))
-    return with_dimensions(warehouse.facts.where(is_set("mappedbyvm")), warehouse.hosts, arrays).select(
-        *carried,
-        "ESXiHost",
-        "Array",
-        "Tier",
-        mb_to_tb("provisionedcapacitymb").alias("AllocatedTB"),
-        mb_to_tb("usedcapacitymb").alias("UsedTB"),
-    )
+    """Facts joined to a table keyed by ``hosttk`` and to one keyed by ``storagetk``.
 
+    Both dimensions grow with the fleet, so neither is broadcast unless Spark finds it small.
+    """
+    return lookup(facts.join(arrays, "storagetk"), hosts, "hosttk")
 
-def host_storage(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each host's volumes in the latest snapshot. Repeated facts stay, and nothing is summed."""
-    return reported_volumes(warehouse._replace(facts=latest_facts(warehouse.facts, warehouse.dates)), policy)
+
+def volumes(facts: DataFrame, hosts: DataFrame, arrays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The VM-mapped facts on arrays in scope, in TB, with the columns of ``hosts`` for their ``hosttk``."""
+    mapped = with_dimensions(facts.where(is_set("mappedbyvm")), hosts, reported_arrays(arrays, policy))
+    return mapped.withColumns({"AllocatedTB": mb_to_tb("provisionedcapacitymb"), "UsedTB": mb_to_tb("usedcapacitymb")})
 
 
-def daily_host_storage(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each host's volumes on every ``snapshot_day``."""
-    dated = with_snapshot_day(warehouse.facts, warehouse.dates)
-    return reported_volumes(warehouse._replace(facts=dated), policy, "snapshot_day")
+def host_storage(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each host's volumes. Repeated facts stay, and nothing is summed."""
+    named = volumes(warehouse.facts, named_hosts(warehouse.hosts), warehouse.arrays, policy)
+    return named.select("ESXiHost", "Array", "Tier", "AllocatedTB", "UsedTB")

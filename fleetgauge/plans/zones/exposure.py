@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.names import short_host
 from fleetgauge.functions.numbers import sum_or_zero
-from fleetgauge.functions.predicates import all_present, holds
-from fleetgauge.operators.grouping import complete_rows, group_sizes
+from fleetgauge.functions.predicates import all_present, holds, is_set
+from fleetgauge.operators.grouping import group_sizes
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.operators.ordered import with_next
 from fleetgauge.plans.storage.report import cluster_hosts, host_arrays
-from fleetgauge.policy import FZ1, FZ2
+from fleetgauge.plans.storage.warehouse import Warehouse, named_hosts, reported_arrays, with_snapshot_day
+from fleetgauge.policy import DEFAULT_POLICY, FZ1, FZ2, ZONE_TAGS, Policy
 from fleetgauge.workspace import materialize
 
 
@@ -34,15 +35,25 @@ def array_exposure(links: DataFrame, zones: DataFrame) -> DataFrame:
     return counts.withColumn("serves_both", (F.col("fz1_clusters") > 0) & (F.col("fz2_clusters") > 0))
 
 
-def exposure_history(daily_storage: DataFrame, host_map: DataFrame, zones: DataFrame) -> DataFrame:
+def exposure_history(
+    host_map: DataFrame, warehouse: Warehouse, zones: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """For each array that ever served both zones: since when, until when and on how many of its days.
 
-    Only the zones behind a host matter here, so the facts meet one row per host instead of its clusters.
+    Only the zones behind a host matter here. So the facts meet two flags per host, and are reduced to one
+    row per array and snapshot before the other dimensions join them.
     """
     clustered = lookup(cluster_hosts(host_map).where(all_present("cluster_name")), zones, "cluster_name", "left")
-    host_zones = clustered.groupBy("ESXiHost").agg(*(F.bool_or(in_zone(zone)).alias(zone) for zone in (FZ1, FZ2)))
+    host_zones = clustered.groupBy("ESXiHost").agg(*(F.bool_or(in_zone(zone)).alias(zone) for zone in ZONE_TAGS))
+    hosts = materialize(lookup(named_hosts(warehouse.hosts), host_zones, "ESXiHost").drop("ESXiHost"))
+    served = (
+        lookup(warehouse.facts.where(is_set("mappedbyvm")), hosts, "hosttk")
+        .groupBy("storagetk", "datetk")
+        .agg(*(F.bool_or(zone).alias(zone) for zone in ZONE_TAGS))
+    )
     days = (
-        lookup(daily_storage.where(all_present("Array")), host_zones, "ESXiHost")
+        lookup(with_snapshot_day(served, warehouse.dates), reported_arrays(warehouse.arrays, policy), "storagetk")
+        .where(all_present("Array"))
         .groupBy(F.col("Array").alias("array_alias"), "snapshot_day")
         .agg(F.when(F.bool_or(FZ1) & F.bool_or(FZ2), F.col("snapshot_day")).alias("exposed_day"))
     )
@@ -56,41 +67,45 @@ def exposure_history(daily_storage: DataFrame, host_map: DataFrame, zones: DataF
 
 
 def blast_radius(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:
-    """Per array: the hosts, clusters and VMs on it, and the VMs whose host has no other array."""
+    """Per array: the hosts, clusters and VMs on it, and the VMs whose host has no other array.
+
+    Pairing every VM with every array of its host would explode on a busy host. Instead each VM is counted
+    at its main host, the one with most arrays, and only that count travels to the arrays.
+    """
     uses = materialize(host_arrays(host_storage))
-    spread = uses.groupBy("ESXiHost").agg(F.count("*").alias("arrays"), F.min("array_alias").alias("array_alias"))
-    vms = complete_rows(host_map, F.lower("server").alias("vm"), short_host("esxihost").alias("ESXiHost"))
-    placed = materialize(lookup(vms, spread, "ESXiHost"))
+    vms = host_map.select(F.lower("server").alias("vm"), short_host("esxihost").alias("ESXiHost"))
+    placed = lookup(vms.where(all_present("vm")), group_sizes(uses, ["ESXiHost"], "arrays"), "ESXiHost")
+
+    # Only the rare VM name that occurs on several hosts is kept; the others are just counted.
+    main = F.max(F.struct("arrays", "ESXiHost"))
+    roaming = F.when(F.min("ESXiHost") != F.max("ESXiHost"), F.col("vm"))
+    homes = placed.groupBy("vm").agg(main.alias("main"), roaming.alias("roaming")).select("main.*", "roaming")
+    homes = materialize(homes.groupBy(*homes.columns).agg(F.count("*").alias("vms")))
 
+    settled = F.when(F.isnull("roaming") & (F.col("arrays") == 1), F.col("vms"))
+    per_host = homes.groupBy("ESXiHost").agg(F.sum("vms").alias("vms"), F.sum(settled).alias("stranded_vms"))
     clusters = lookup(uses, cluster_hosts(host_map), "ESXiHost").groupBy("array_alias")
-    stranded = placed.where(F.col("arrays") == 1).groupBy("array_alias")
     counts = stack(
-        group_sizes(uses, ["array_alias"], "hosts"),
+        lookup(uses, per_host, "ESXiHost", "left").withColumn("hosts", F.lit(1)),
         clusters.agg(F.count_distinct("cluster_name").alias("clusters")),
-        _vm_counts(placed.drop("array_alias"), uses),
-        stranded.agg(F.count_distinct("vm").alias("stranded_vms")),
+        _roaming_counts(placed, homes, uses),
     )
     totals = (sum_or_zero(count).alias(count) for count in ("hosts", "clusters", "vms", "stranded_vms"))
     return counts.groupBy("array_alias").agg(*totals)
 
 
-def _vm_counts(placed: DataFrame, uses: DataFrame) -> DataFrame:
-    """Rows of ``(array_alias, vms)`` that add up to the different VMs on each array.
-
-    Pairing every VM with every array of its host would explode on a busy host. Instead each VM is counted
-    at its main host, the one with most arrays, and only that count travels. The rare name that also
-    occurs on other hosts adds the arrays that its main host lacks.
-    """
-    main = placed.groupBy("vm").agg(
-        F.max(F.struct("arrays", "ESXiHost"))["ESXiHost"].alias("main_host"), F.count("*").alias("hosts")
+def _roaming_counts(placed: DataFrame, homes: DataFrame, uses: DataFrame) -> DataFrame:
+    """What VMs on several hosts add: the arrays that their main host lacks, and those that strand them."""
+    mains = homes.select(F.col("roaming").alias("vm"), F.col("ESXiHost").alias("main_host"))
+    stranded = F.col("arrays") == 1
+    stays = lookup(placed, mains, "vm").where(stranded | (F.col("ESXiHost") != F.col("main_host"))).distinct()
+    reached = (
+        lookup(stays, uses, "ESXiHost")
+        .groupBy("vm", F.col("main_host").alias("ESXiHost"), "array_alias")
+        .agg(F.bool_or(stranded).cast("int").alias("stranded_vms"))
     )
-    main_uses = uses.withColumnRenamed("ESXiHost", "main_host")
-    at_main = lookup(main_uses, group_sizes(main, ["main_host"], "vms"), "main_host")
-
-    elsewhere = lookup(placed, main.where(F.col("hosts") > 1), "vm").where(F.col("ESXiHost") != F.col("main_host"))
-    reached = lookup(elsewhere, uses, "ESXiHost").select("vm", "main_host", "array_alias").distinct()
-    further = lookup(reached, main_uses, ["main_host", "array_alias"], "anti")
-    return stack(at_main.select("array_alias", "vms"), further.select("array_alias", F.lit(1).alias("vms")))
+    counted = uses.withColumn("vms", F.lit(0))
+    return lookup(reached, counted, ["ESXiHost", "array_alias"], "left").fillna({"vms": 1})
 
 
 def partial_mappings(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from fleetgauge.operators.ordered import with_next
 from fleetgauge.plans.compute.inventory import home_clusters
 from fleetgauge.plans.zones.exposure import in_zone
 from fleetgauge.policy import FZ1, FZ2
+from fleetgauge.workspace import materialize
 
 
 def cross_zone_moves(hosts: DataFrame, vms: DataFrame, zones: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def cross_zone_moves(hosts: DataFrame, vms: DataFrame, zones: DataFrame) -> Data
 
     Few VMs were ever in both zones, so a cheap aggregation finds them before any history is put in order.
     """
-    zoned_hosts = lookup(home_clusters(hosts), zones, "cluster_name")
+    zoned_hosts = materialize(lookup(home_clusters(hosts), zones, "cluster_name"))
     records = vms.select("vmuuid", "recordedat", F.col("esxihost").alias("fullname"))
     records = records.where(all_present(*records.columns))
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.plans.compute.tags import cluster_labels
-from fleetgauge.plans.storage.warehouse import daily_host_storage
 from fleetgauge.plans.zones import compliance, exposure, moves, remediation, topology
 
 
@@ -17,8 +16,7 @@ def array_zone_exposure(spark: SparkSession, sources: str) -> DataFrame:
 def array_exposure_history(spark: SparkSession, sources: str) -> DataFrame:
     """Since when, and on how many days, each array has served both fault zones."""
     fleet = Fleet.open(spark, sources)
-    daily = daily_host_storage(fleet.warehouse, fleet.policy)
-    return exposure.exposure_history(daily, fleet["vm_cluster"], fleet.zones)
+    return exposure.exposure_history(fleet["vm_cluster"], fleet.warehouse, fleet.zones, fleet.policy)
 
 
 def array_blast_radius(spark: SparkSession, sources: str) -> DataFrame:

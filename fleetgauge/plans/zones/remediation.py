@@ -91,7 +91,8 @@ def _array_zones(allocations: DataFrame) -> DataFrame:
         zone = F.when(F.col("array_alias") == cheapest, homeless[0]).otherwise(zone)
 
     staying = F.when(in_zone(FZ1), F.col(FZ1)).otherwise(F.col(FZ2)) + F.col("unzoned")
-    return arrays.withColumn("zone_tag", zone).select("array_alias", "tier", "site", "zone_tag", staying.alias("load_tb"))
+    zoned = arrays.withColumn("zone_tag", zone)
+    return zoned.select("array_alias", "tier", "site", "zone_tag", staying.alias("load_tb"))
 
 
 def _deal(moves: DataFrame, arrays: DataFrame) -> DataFrame:

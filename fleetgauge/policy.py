@@ -8,6 +8,7 @@ OS_TAGS = ("Linux", "Windows")
 REPORTED_TAGS = ZONE_TAGS + OS_TAGS
 CLUSTER_ENTITY = "ClusterComputeResource"
 HOST_ENTITY = "HostSystem"
+VM_ENTITY = "VirtualMachine"
 
 FZ1, FZ2 = ZONE_TAGS
 LINUX, WINDOWS = OS_TAGS

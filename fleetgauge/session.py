@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and graph passes repeat their plans; a larger cache keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -56,7 +56,7 @@ class JdbcTarget:
 
     def execute(self, *statements: str) -> None:
         """Run statements in one database transaction."""
-        java = self.database.spark.sparkContext._jvm.java
+        java = self.database.spark._jvm.java
         properties = java.util.Properties()
         for key, value in self.database.options.items():
             properties.setProperty(key, str(value))

@@ -18,7 +18,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,8 @@ from fleetgauge.errors import StoreError
 from fleetgauge.filesystem import Location, OwnFolder
 from fleetgauge.sinks.delimited import read_csv, write_csv
 
-DEFAULT_BUCKETS = 8
+# How many buckets a new store's keyed tables get. By default there is one per core of the cluster.
+BUCKETS_SETTING = "spark.fleetgauge.buckets"
 
 _PARTITION = "part"
 _UNPARTITIONED = ""
@@ -46,9 +47,9 @@ class Table:
     file_format: str = "parquet"
 
 
-def bucket_of(column: str, buckets: int) -> str:
-    """A ``partition_by`` expression that spreads a key over a fixed number of partitions."""
-    return f"pmod(xxhash64({column}), {buckets})"
+def bucket_of(column: str) -> str:
+    """A ``partition_by`` expression that spreads a key over buckets, whose number a store's first commit fixes."""
+    return f"pmod(xxhash64({column}), {{buckets}})"
 
 
 def utc_day_of(column: str) -> str:
@@ -79,7 +80,7 @@ class Snapshot:
         """Where the table's current files are, for tools that read them directly."""
         folders = self._entry(name)["folders"]
         chosen = folders.keys() if partitions is None else folders.keys() & set(map(str, partitions))
-        return [f"{self._root}/{folder}" for value in sorted(chosen) for folder in folders[value]]
+        return [str(self._root / folder) for value in sorted(chosen) for folder in folders[value]]
 
     def read(self, table: Table | str, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or only some of its partitions."""
@@ -113,24 +114,22 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: Location, manifest: dict, folder: OwnFolder):
         super().__init__(spark, root, manifest)
         self._folder = f"data/{folder.name}"
+        self._buckets = manifest["buckets"]
 
     def touched_by(self, table: Table, rows: DataFrame) -> list:
         """The partitions into which the rows fall: at most one value per day or bucket."""
-        return [value for (value,) in rows.selectExpr(table.partition_by).distinct().collect()]
+        return [value for (value,) in rows.select(self._partition(table)).distinct().collect()]
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> DataFrame:
         """Make the rows the whole table, or the whole of the given partitions. Returns them as written."""
+        written = self._write(table, rows)
         if partitions is None:
-            written = self._write(table, rows)
             self._tables.pop(table.name, None)
-            replaced = set()
-        else:
-            written, replaced = self._write(table, rows), set(map(str, partitions))
-            if stray := written.keys() - replaced:
-                raise StoreError(f"Rows for {table.name} fall outside the replaced partitions: {sorted(stray)}")
+        elif stray := written.keys() - set(map(str, partitions)):
+            raise StoreError(f"Rows for {table.name} fall outside the replaced partitions: {sorted(stray)}")
         folders = self._folders_of(table, rows.schema)
-        for value in replaced:
-            folders.pop(value, None)
+        for value in partitions or ():
+            folders.pop(str(value), None)
         folders.update({value: [folder] for value, folder in written.items()})
         return self.read(table, written)
 
@@ -139,7 +138,7 @@ class Transaction(Snapshot):
         folders, written = self._folders_of(table, rows.schema), self._write(table, rows)
         for value, folder in written.items():
             folders.setdefault(value, []).append(folder)
-        return self._load(table.name, [f"{self._root}/{folder}" for folder in written.values()])
+        return self._load(table.name, [str(self._root / folder) for folder in written.values()])
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert: ``combine`` reduces stored and new rows together. Returns the partitions that it rewrote."""
@@ -154,6 +153,9 @@ class Transaction(Snapshot):
             table = Table(name, partition_by=entry["partition_by"], file_format=entry["format"])
             self.replace(table, self.read(table, scattered), scattered)
 
+    def _partition(self, table: Table) -> Column:
+        return F.expr(table.partition_by.format(buckets=self._buckets))
+
     def _folders_of(self, table: Table, schema: StructType) -> dict[str, list[str]]:
         """The table's folders by partition, after making sure that new files will match the old."""
         layout = {"format": table.file_format, "partition_by": table.partition_by}
@@ -169,7 +171,7 @@ class Transaction(Snapshot):
         writer = rows.write
         if table.partition_by:
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
-            placed = rows.withColumn(_PARTITION, F.expr(table.partition_by)).hint("rebalance", _PARTITION)
+            placed = rows.withColumn(_PARTITION, self._partition(table)).hint("rebalance", _PARTITION)
             writer = placed.write.partitionBy(_PARTITION)
         if table.file_format == "csv":
             write_csv(writer, str(target))
@@ -229,7 +231,10 @@ class Store:
         return {folder for name in snapshot.names() for folder in snapshot.folders(name)}
 
     def _manifest(self, version: int) -> dict:
-        return json.loads(self._commit_file(version).read_text()) if version else {"labels": {}, "tables": {}}
+        if version:
+            return json.loads(self._commit_file(version).read_text())
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        return {"buckets": int(buckets), "labels": {}, "tables": {}}
 
     def _commit_file(self, version: int) -> Location:
         return self.root / f"commits/{version:08d}.json"

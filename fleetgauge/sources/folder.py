@@ -52,4 +52,4 @@ class FolderSource:
         return self.spark.sql(f"WITH {bindings} SELECT * FROM {statement}", **tables)
 
     def _location(self, name: str) -> Location:
-        return Location(self.spark, f"{str(self.folder).rstrip('/')}/{name}.{self.file_format}")
+        return Location(self.spark, self.folder) / f"{name}.{self.file_format}"

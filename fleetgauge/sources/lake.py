@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.errors import SourceError
+from fleetgauge.schemas import TEXT
 from fleetgauge.sources import delimited
 from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS
 
@@ -77,7 +78,8 @@ def scan_files(files: DataFrame, file_format: str = DEFAULT_FORMAT, schema: Stru
         schema = delimited.infer_schema(records.where(F.isnull("reason")), names)
 
     layout = list(zip(delimited.field_names(len(names)), schema))
-    bad_value = reduce(or_, (delimited.misfits(field, to.dataType) for field, to in layout))
+    checks = (delimited.misfits(field, to.dataType) for field, to in layout if to.dataType != TEXT)
+    bad_value = reduce(or_, checks, F.lit(False))
     return LakeScan(
         records.select(
             "filepath",
@@ -117,16 +119,14 @@ def _text_records(files: DataFrame, names: list[str], separator: str) -> DataFra
         F.posexplode_outer(body).alias("position", "record"),
     )
     # Filters cannot be pushed through a generator, so each record is split once and not once per condition.
-    split = records.withColumn("fields", F.explode(F.array(_fields(F.col("record"), separator))))
+    values = F.transform(_fields(F.col("record"), separator), delimited.without_missing)
+    split = records.withColumn("fields", F.explode(F.array(values)))
     return split.select(
         "filepath",
         (F.col("position") + 1).alias("record_no"),
         "record",
         F.when(F.size("fields") > len(names), "surplus_fields").otherwise(F.col("reason")).alias("reason"),
-        *(
-            delimited.without_missing(F.get("fields", position)).alias(field)
-            for position, field in enumerate(delimited.field_names(len(names)))
-        ),
+        *(F.get("fields", position).alias(field) for position, field in enumerate(delimited.field_names(len(names)))),
     )
 
 

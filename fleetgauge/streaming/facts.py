@@ -13,6 +13,7 @@ from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.storage.warehouse import with_snapshot_day
 from fleetgauge.sinks.store import Table, Transaction, utc_day_of
 from fleetgauge.streaming.runner import StreamJob
+from fleetgauge.workspace import materialize
 
 # A longer pause between two of an array's facts starts a new load run.
 SESSION_GAP = timedelta(minutes=30)
@@ -46,14 +47,21 @@ def add_cluster_figures(fleet: Fleet, change: Transaction) -> None:
     change.append(FIGURES, lookup(figures, change.read(FIGURES), figures.columns, "anti", match_nulls=True))
 
 
+def _hosts_only(host_map: DataFrame) -> DataFrame:
+    return host_map.select("cluster", "esxihost").distinct()
+
+
 def add_daily_totals(fleet: Fleet, change: Transaction) -> None:
     """Add the facts that were not delivered before to the totals of their array and snapshot day.
 
-    A redelivered fact repeats its load time, so it is looked for only among the facts of that load day.
+    A redelivered fact repeats its load time, so it is looked for only among the facts loaded in that minute.
     """
     mapped = fleet["chargeback_fact"].where(is_set("mappedbyvm") & all_present("storagetk"))
     facts = with_snapshot_day(mapped, fleet["date_dimension"]).drop("mappedbyvm")
-    seen = change.read(SEEN_FACTS, change.touched_by(SEEN_FACTS, facts))
+    minute = F.floor(F.unix_seconds("loadedat") / 60).alias("minute")
+    minutes = materialize(facts.groupBy(minute).agg(F.min("loadedat").alias("loadedat")))
+    same_days = change.read(SEEN_FACTS, change.touched_by(SEEN_FACTS, minutes))
+    seen = lookup(same_days.select("*", minute), minutes.select("minute"), "minute", "semi")
     fresh = change.append(SEEN_FACTS, lookup(facts.distinct(), seen, facts.columns, "anti", match_nulls=True))
 
     contributions = fresh.select(
@@ -118,6 +126,6 @@ def _fuse(spans: DataFrame) -> DataFrame:
     )
 
 
-CLUSTER_STORAGE = StreamJob("chargeback_fact", add_cluster_figures, FIGURES)
+CLUSTER_STORAGE = StreamJob("chargeback_fact", add_cluster_figures, FIGURES, reduced={"vm_cluster": _hosts_only})
 ARRAY_DAILY_TOTALS = StreamJob("chargeback_fact", add_daily_totals, TOTALS)
 LOAD_SESSIONS = StreamJob("chargeback_fact", extend_sessions, SESSIONS, bookkeeping=("datetk",))

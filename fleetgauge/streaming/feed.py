@@ -10,14 +10,14 @@ from fleetgauge.operators.grouping import top_per_group
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.operators.ordered import with_running_total
 from fleetgauge.plans.compute.feed import DENSITY, MEMORY_GB, STORAGE_GB, clean_feed, faulty_rows, memory_readings
-from fleetgauge.sinks.store import DEFAULT_BUCKETS, Table, Transaction, bucket_of, utc_day_of
+from fleetgauge.sinks.store import Table, Transaction, bucket_of, utc_day_of
 from fleetgauge.streaming.runner import StreamJob
 from fleetgauge.workspace import concurrently, materialize
 
 LATEST = Table(
     "feed_latest",
     "cl_name string, pulledat timestamp, memory_gb double, storage_gb double, vcpu_density double",
-    partition_by=bucket_of("cl_name", DEFAULT_BUCKETS),
+    partition_by=bucket_of("cl_name"),
 )
 QUARANTINE = Table("feed_quarantine")
 READINGS = Table(
@@ -26,7 +26,7 @@ READINGS = Table(
 ALERTS = Table(
     "headroom_alerts",
     "cl_name string, opened_at timestamp, closed_at timestamp, readings bigint, lowest_gb double",
-    partition_by=bucket_of("cl_name", DEFAULT_BUCKETS),
+    partition_by=bucket_of("cl_name"),
 )
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fleetgauge.fleet import Fleet
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.plans.compute.inventory import active_vms, hosts_in_scope
-from fleetgauge.sinks.store import DEFAULT_BUCKETS, Table, Transaction, bucket_of
+from fleetgauge.sinks.store import Table, Transaction, bucket_of
 from fleetgauge.streaming.runner import StreamJob
 from fleetgauge.workspace import materialize
 
-_BY_CLUSTER = bucket_of("cluster_name", DEFAULT_BUCKETS)
+_BY_CLUSTER = bucket_of("cluster_name")
 
 SIGHTINGS = Table("vm_sightings", "vmuuid string, copies bigint, place struct<cluster_name: string, fullname: string>")
 HOSTS = Table("host_vm_counts", "cluster_name string, fullname string, records bigint, vm_count bigint", _BY_CLUSTER)
@@ -25,11 +25,11 @@ def update_counts(fleet: Fleet, change: Transaction) -> None:
     """
     listings = hosts_in_scope(fleet["host_hw"], fleet.policy).groupBy("fullname")
     hosts = listings.agg(F.count("*").alias("copies"), F.min("cluster").alias("cluster_name"))
-    sightings = lookup(active_vms(fleet["vm_inv"]), hosts, "fullname").groupBy("vmuuid")
-    place = F.min(F.struct("cluster_name", "fullname")).alias("place")
+    sightings = lookup(active_vms(fleet["vm_inv"]), hosts, "fullname")
+    placed = sightings.withColumn("place", F.struct("cluster_name", "fullname"))
 
     earlier = change.read(SIGHTINGS)
-    arrived = change.append(SIGHTINGS, sightings.agg(F.sum("copies").alias("copies"), place))
+    arrived = change.append(SIGHTINGS, _by_identifier(placed))
     buckets = change.merge(HOSTS, materialize(_by_host(_changes(earlier, arrived))), _by_host)
 
     occupied = change.read(HOSTS, buckets).groupBy("cluster_name")
@@ -39,20 +39,17 @@ def update_counts(fleet: Fleet, change: Transaction) -> None:
 
 def _changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """+1 where an identifier is seen for the first time, -1 where one that was unique is so no longer."""
-    known = lookup(earlier, arrived.select("vmuuid"), "vmuuid", "semi", match_nulls=True)
-    identifiers = (
-        stack(arrived, known.toDF("vmuuid", "old_copies", "old_place"))
-        .groupBy("vmuuid")
-        .agg(
-            F.sum("old_copies").alias("before"),
-            F.sum("copies").alias("added"),
-            F.coalesce(F.min("old_place"), F.min("place")).alias("place"),
-        )
-    )
-    step = F.when(F.col("before") == 1, -1).when(F.isnull("before") & (F.col("added") == 1), 1).otherwise(0)
-    return identifiers.select(
-        "place.*", step.alias("records"), F.when(F.isnull("vmuuid"), 0).otherwise(step).alias("vm_count")
-    )
+    again = lookup(earlier, arrived.select("vmuuid"), "vmuuid", "semi", match_nulls=True)
+    known = materialize(_by_identifier(again))
+    new = lookup(arrived, known.select("vmuuid"), "vmuuid", "anti", match_nulls=True)
+    steps = stack(new.withColumn("records", F.lit(1)), known.withColumn("records", F.lit(-1)))
+    vm_count = F.when(F.isnull("vmuuid"), 0).otherwise(F.col("records"))
+    return steps.where(F.col("copies") == 1).select("place.*", "records", vm_count.alias("vm_count"))
+
+
+def _by_identifier(sightings: DataFrame) -> DataFrame:
+    """The place matters only for an identifier with a single copy, so any one will do."""
+    return sightings.groupBy("vmuuid").agg(F.sum("copies").alias("copies"), F.first("place").alias("place"))
 
 
 def _by_host(counts: DataFrame) -> DataFrame:

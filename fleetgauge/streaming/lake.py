@@ -12,7 +12,7 @@ from fleetgauge.schemas import HOST_FILE, VM_FILE
 from fleetgauge.sinks.store import Table, Transaction
 from fleetgauge.sources.lake import LakeScan, scan_files, unsupported_files
 from fleetgauge.streaming.runner import StreamJob
-from fleetgauge.workspace import concurrently, materialize_all
+from fleetgauge.workspace import concurrently, materialize, materialize_all
 
 HOSTS = Table("lake_hosts")
 VMS = Table("lake_vms")
@@ -26,7 +26,7 @@ def ingest_files(fleet: Fleet, change: Transaction) -> None:
     A path that the ledger already holds is passed over, so delivering a file again loads nothing.
     """
     unseen = lookup(fleet["lake_files"], change.read(LEDGER), "filepath", "anti")
-    files = top_per_group(unseen, ["filepath"], ["file_format", "filetext"])
+    files = materialize(top_per_group(unseen, ["filepath"], ["file_format", "filetext"]))
     scans = (scan_files(files, "tsv", HOST_FILE), scan_files(files, "csv", VM_FILE))
     hosts, vms = map(LakeScan, materialize_all(*(scan.entries for scan in scans)))
 

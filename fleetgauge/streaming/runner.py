@@ -1,7 +1,7 @@
 """Running a stream job so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +10,7 @@ from fleetgauge.errors import StoreError
 from fleetgauge.fleet import Fleet
 from fleetgauge.schemas import TABLES
 from fleetgauge.sinks.store import Store, Table, Transaction
+from fleetgauge.workspace import materialize, temporary_scratch
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
@@ -21,13 +22,15 @@ _POSITION = "stream"
 class StreamJob:
     """``step`` folds one batch into the store. It gets a fleet whose ``arriving`` table is that batch.
 
-    ``result`` is the table that users read, apart from its ``bookkeeping`` columns.
+    ``result`` is the table that users read, apart from its ``bookkeeping`` columns. The fleet's other tables
+    are opened afresh for each batch, except large ones that are ``reduced`` once, when the stream starts.
     """
 
     arriving: str
     step: Callable[[Fleet, Transaction], None]
     result: Table
     bookkeeping: tuple[str, ...] = ()
+    reduced: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     def read_result(self, spark: SparkSession, output: str) -> DataFrame:
         return Store(spark, output).read(self.result).drop(*self.bookkeeping)
@@ -47,6 +50,7 @@ def start_stream(
     the batch number is committed with the tables, and a batch that is already in them is skipped.
     """
     store = Store(fleet.spark, output)
+    standing = {table: materialize(shrink(fleet[table])) for table, shrink in job.reduced.items()}
 
     def apply(batch: DataFrame, number: int) -> None:
         position = {"id": fleet.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": number}
@@ -55,8 +59,8 @@ def start_stream(
             return
         if applied and applied["id"] != position["id"]:
             raise StoreError(f"{output} was filled under another checkpoint; reading on would count rows twice")
-        with store.transaction() as change:
-            job.step(fleet.reopened(**{job.arriving: batch}), change)
+        with temporary_scratch(fleet.spark), store.transaction() as change:
+            job.step(fleet.reopened(**standing, **{job.arriving: batch}), change)
             change.labels[_POSITION] = position
 
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", str(store.root / "checkpoint"))

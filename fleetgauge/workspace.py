@@ -5,8 +5,10 @@ none of them. A written table also has a known size, which lets Spark choose joi
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from threading import Lock
 from typing import TypeVar
@@ -23,6 +25,7 @@ Result = TypeVar("Result")
 
 _run_folders: dict[str, str] = {}
 _lock = Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,13 +42,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's own scratch folder, which goes away when the application ends."""
-    with _lock:
-        root = shared_root(spark)
-        if root not in _run_folders:
-            folder = Location(spark, root).new_folder("fleetgauge")
-            folder.remove_at_exit()
-            _run_folders[root] = str(folder)
-    return f"{_run_folders[root]}/{label}-{uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, so that an endless job does not pile them up."""
+    folder = Location(spark, _scratch_folder(spark)).new_folder("temporary")
+    outer = _temporary_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,5 +72,15 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    with _lock:
+        root = shared_root(spark)
+        if root not in _run_folders:
+            folder = Location(spark, root).new_folder("fleetgauge")
+            folder.remove_at_exit()
+            _run_folders[root] = str(folder)
+    return _temporary_folder.get() or _run_folders[root]

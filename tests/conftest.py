@@ -57,12 +57,15 @@ def configure(spark):
 
     def change(settings: dict[str, str]) -> None:
         for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key))
+            original.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in original.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetgauge.policy import CLUSTER_ENTITY, HOST_ENTITY
+from fleetgauge.policy import CLUSTER_ENTITY, HOST_ENTITY, VM_ENTITY
 from fleetgauge.schemas import TABLES
 from tests.lake_files import ODD_FILES
 
@@ -119,9 +119,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         )
         for host in rng.choices(hosts, k=300)
     ]
+    tagged = {CLUSTER_ENTITY: clusters + clusters[:5] + ["gone"], HOST_ENTITY: hosts[::2], VM_ENTITY: vms + vms[:40]}
     tag_assignment = [
         (mostly(entity), mostly(rng.choice(pair), "fz1", "FZ2 ", " linux", "Backup"), mostly(kind, "Folder"))
-        for kind, entities in ((CLUSTER_ENTITY, clusters + clusters[:5] + ["gone"]), (HOST_ENTITY, hosts[::2]))
+        for kind, entities in tagged.items()
         for entity in entities
         for pair in (("FZ1", "FZ2"), ("Linux", "Windows"))
     ]
@@ -142,7 +143,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     storage_dimension = [
         (
             key,
-            mostly(f"ARR{key}", "ARR0", "", 'A, "b"\\'),
+            mostly(f"ARR{key}" if key % 8 else None, "ARR1", "", 'A, "b"\\'),
             mostly(rng.choice(["Gold", "Silver"]), "", "gold", "NULL"),
             mostly("Basalt", "SVC", "svc"),
             mostly("8.2", "9 ONTAP b", "8 7-Mode", "ontap"),

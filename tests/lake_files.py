@@ -17,7 +17,8 @@ ODD_FILES = [
     ("crlf", "csv", f'\ufeff\r\n\r\n{VM_HEADER}\r\n\r\nvm,h,1,1,"end"\r\nvm,h,1,1,no line end'),
     ("plain", "csv", f'{VM_HEADER}\n vm ,C:\\dir\\,1,1,5" disk\n#vm, NA,1,1,\ufeff移行😀\n  \n,,,,\n'),
     ("lengths", "csv", f"{VM_HEADER}\nshort\nshort\nlong,h,1,1,x,y\nlong,h,1,1,x,\n"),
-    ("numbers", "csv", f"{VM_HEADER}\nok,h, +1 , -.5e1 \nok,h,nan,#N/A\nno,h,1.0\nno,h,{2**63}\nno,h,1,1e999\nno,h, \n"),
+    ("good numbers", "csv", f"{VM_HEADER}\nok,h, +1 , -.5e1 \nok,h,nan,#N/A\n"),
+    ("bad numbers", "csv", f"{VM_HEADER}\nno,h,1.0\nno,h,{2**63}\nno,h,1,1e999\nno,h, \n"),
     ("long field", "csv", VM_HEADER + '\nvm,h,1,1,"' + 'a ""b"",\n' * 9_000 + '"\n'),
     ("quoted header", "csv", ",".join(f'"{name}"' for name in VM_FILE.names) + "\nvm\n"),
     ("header again", "csv", f"{VM_HEADER}\n{VM_HEADER}\n"),

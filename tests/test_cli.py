@@ -37,7 +37,7 @@ def test_every_report_is_listed_once_with_its_purpose(run):
         (["compute", "--run-date", "2024-01-31"], "capacity_report", "cluster_capacity_report"),
         (["backfill"], "cluster_storage_history", "cluster_storage_backfill"),
         (["history"], "allocation_history", "storage_allocation_history"),
-        (["merge", "--batches", "1", "--buckets", "3"], "current_storage", "storage_current_merge"),
+        (["merge", "--batches", "1"], "current_storage", "storage_current_merge"),
         (["report", "idle_hosts"], "idle_hosts", "idle_hosts"),
     ],
 )

@@ -127,8 +127,8 @@ def test_series_statistics(spark):
     rng = random.Random(0)
     cases = [(sorted(rng.sample(range(60), n)), [rng.uniform(-9, 9) for _ in range(n)]) for n in range(2, 12)]
     slopes = [[(y2 - y1) / (x2 - x1) for (x1, y1), (x2, y2) in combinations(zip(x, y), 2)] for x, y in cases]
-    rows = frame(spark, cases, "x array<int>, y array<double>")
+    rows = frame(spark, cases, "x array<int>, y array<double>").withColumn("points", F.arrays_zip("x", "y"))
 
-    assert rows_of(rows.select(series.array_median(F.col("y")), series.median_slope("x", "y"))) == [
+    assert rows_of(rows.select(series.array_median(F.col("y")), series.median_slope("points", "x", "y"))) == [
         (statistics.median(y), statistics.median(pairwise)) for (_, y), pairwise in zip(cases, slopes)
     ]

@@ -130,4 +130,4 @@ def test_merge_ignores_order_replays_and_failures(spark, fleet, messy_fleet, tmp
         current.merge_load(load, dates, store)
     with pytest.raises(Exception, match="read failed"):
         current.merge_load(early.withColumn("usedcapacitymb", F.raise_error("read failed")), dates, store)
-    assert_matches_sql(store.read(current.current_table()), definition("storage_current_merge"), messy_fleet)
+    assert_matches_sql(store.read(current.CURRENT), definition("storage_current_merge"), messy_fleet)

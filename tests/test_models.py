@@ -58,7 +58,7 @@ def test_own_density_does_not_affect_an_estimate(spark, sample_fleet, estimates)
     density = F.when(F.col("CL_NAME") == chosen.cl_name, 1e300).otherwise(F.col("VCPU_DENSITY"))
     feed = fleet.feed.withColumn("VCPU_DENSITY", density)
 
-    changed = {name: estimate for name, _, estimate in rows_of(estimate_density(feed, fleet["host_hw"], fleet["vm_inv"]))}
+    changed = dict(rows_of(estimate_density(feed, fleet["host_hw"], fleet["vm_inv"]).drop("known_density")))
     assert changed[chosen.cl_name] == chosen.estimated_density
     assert changed != {row.cl_name: row.estimated_density for row in estimates}
 

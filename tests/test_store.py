@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.errors import StoreError
-from fleetgauge.sinks.store import Store, Table
+from fleetgauge.sinks.store import BUCKETS_SETTING, Store, Table, bucket_of
 from tests.compare import assert_rows
 from tests.fleets import frame
 
@@ -89,6 +89,16 @@ def test_merge_rewrites_only_touched_partitions(spark, store):
     assert store.snapshot().folders("by_day", [2, 3]) == untouched
 
 
+def test_first_commit_fixes_the_number_of_buckets(spark, tmp_path, configure):
+    store, keyed = Store(spark, tmp_path), Table("keyed", "id bigint", bucket_of("id"))
+    for buckets in ("3", "5"):
+        configure({BUCKETS_SETTING: buckets})
+        with store.transaction() as change:
+            change.merge(keyed, spark.range(100), lambda rows: rows.distinct())
+    assert store.snapshot().partitions("keyed") == ["0", "1", "2"]
+    assert store.read(keyed).count() == 100
+
+
 def test_compaction_keeps_the_rows(spark, store):
     with store.transaction() as change:
         change.append(BY_DAY, frame(spark, [(1, 10)], COLUMNS))

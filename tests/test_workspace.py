@@ -5,7 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from fleetgauge.workspace import concurrently, materialize, shared_root
+from fleetgauge.filesystem import Location
+from fleetgauge.workspace import concurrently, materialize, materialize_all, shared_root, temporary_scratch
 from tests.compare import assert_rows
 
 
@@ -38,6 +39,14 @@ def test_materialized_rows_come_from_the_shared_folder(spark):
     assert_rows(table, [(0,), (1,), (2,)])
 
 
+def test_temporary_scratch_removes_its_own_tables_only(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        files = [file for table in materialize_all(spark.range(1), spark.range(2)) for file in table.inputFiles()]
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
     assert concurrently(spark, spark.range(2).count, spark.range(5).count) == [2, 5]
     with pytest.raises(ZeroDivisionError):
