@@ -53,7 +53,7 @@ def _report(args: argparse.Namespace) -> None:
 
 def _extract(args: argparse.Namespace) -> None:
     """Run the query in a SQL file on one source system."""
-    _deliver(run_query_file(_fleet(args).source(args.system), args.file), "extract", args)
+    _deliver(run_query_file(_fleet(args).source(args.system), args.file, args.split_column), "extract", args)
 
 
 def _compute(args: argparse.Namespace) -> None:
@@ -160,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     extract = command(_extract, reads, delivers)
     extract.add_argument("system", choices=SYSTEMS)
     extract.add_argument("file")
+    extract.add_argument("--split-column", help="a result column on which to divide a database read")
 
     command(_compute, reads, writes, dated)
     reload = command(_storage, reads, dated)

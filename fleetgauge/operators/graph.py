@@ -3,7 +3,11 @@
 Each pass ends in a scratch table, which keeps plans short and bounds what a lost executor costs.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import lookup, stack
@@ -13,9 +17,9 @@ from fleetgauge.workspace import materialize
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: one member that stands for all the nodes connected to the row's ``node``.
 
-    ``edges`` has two columns of nodes. In each pass every node joins whichever of itself and its neighbours
-    draws the lowest pseudo-random priority, and edges move to these leaders. At least a quarter of the nodes
-    are expected to go each time, so the passes grow with the logarithm of the graph's size, however long its
+    ``edges`` has two columns of nodes. In each pass the nodes draw pseudo-random priorities, each joins the
+    best node in its vicinity, and the edges move to these leaders. At least a quarter of the nodes are
+    expected to go each time, so the passes grow with the logarithm of the graph's size, however long its
     chains are (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(_simple_edges(edges.toDF("a", "b")))
@@ -67,11 +71,35 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node"))
+    """Each node's leader: the best of the nodes that any one Arrow batch of edges connects it to.
+
+    That includes all of its neighbours. Once few edges are left it is its whole component, which saves a
+    long tail of tiny passes. A task never holds more than one batch.
+    """
 
-    votes = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("vote"))
-    return votes.groupBy("node").agg(F.min("vote")["node"].alias("leader"))
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            priority = np.empty(len(ends.dictionary), np.int64)
+            priority[ends.indices] = np.concatenate([batch["a_priority"], batch["b_priority"]])
+            by_priority = np.argsort(priority)
+            a, b = np.argsort(by_priority)[ends.indices].reshape(2, -1)
+
+            # Nodes are now numbered by priority. Hook each edge's worse root under the better, and flatten.
+            root = np.arange(len(by_priority))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+
+            leader = by_priority[root]
+            columns = [ends.dictionary.take(by_priority), priority[leader], ends.dictionary.take(leader)]
+            yield pa.record_batch(columns, names=["node", "priority", "leader"])
+
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in edges.columns})
+    votes = ranked.mapInArrow(vote, f"node {kind}, priority bigint, leader {kind}")
+    return votes.groupBy("node").agg(F.min_by("leader", "priority").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

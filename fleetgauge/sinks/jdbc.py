@@ -13,7 +13,7 @@ from fleetgauge.sources.jdbc import JdbcSource
 from fleetgauge.workspace import materialize
 
 # Databases in which TRUNCATE can be rolled back. Elsewhere it commits at once, so rows are deleted instead.
-_TRANSACTIONAL_TRUNCATE = ("jdbc:postgresql:", "jdbc:sqlserver:")
+_TRANSACTIONAL_TRUNCATE = ("postgresql", "sqlserver")
 _ATTEMPTS = 3
 
 
@@ -40,13 +40,12 @@ class JdbcTarget:
     def _load(self, rows: DataFrame, expected: int) -> bool:
         """False if rows were staged twice, as when an executor is lost just after its commit."""
         staging = f"{self.table}_{uuid4().hex[:8]}"
-        url = self.database.url
         settings = {"batchsize": 10_000, **self.database.options, "numPartitions": self.database.connections}
         try:
-            rows.write.format("jdbc").options(**settings, url=url, dbtable=staging).save()
+            rows.write.format("jdbc").options(**settings, url=self.database.url, dbtable=staging).save()
             if self.database.query(f"SELECT COUNT(*) AS staged FROM {staging}").first()[0] != expected:
                 return False
-            empty = "TRUNCATE TABLE" if url.startswith(_TRANSACTIONAL_TRUNCATE) else "DELETE FROM"
+            empty = "TRUNCATE TABLE" if self.database.dialect in _TRANSACTIONAL_TRUNCATE else "DELETE FROM"
             self.execute(f"{empty} {self.table}", f"INSERT INTO {self.table} SELECT * FROM {staging}")
             return True
         finally:

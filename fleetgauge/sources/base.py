@@ -20,8 +20,8 @@ class Source(Protocol):
     def table(self, name: str) -> DataFrame:
         """The table under its declared column names and types."""
 
-    def query(self, text: str) -> DataFrame:
-        """The result of one SELECT statement over the source's tables."""
+    def query(self, text: str, split_column: str | None = None) -> DataFrame:
+        """The result of one SELECT statement. A database delivers it in parallel, divided on ``split_column``."""
 
 
 def checked_schema(name: str, found: Iterable[str]) -> StructType:

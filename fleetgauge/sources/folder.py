@@ -41,8 +41,8 @@ class FolderSource:
         schema = checked_schema(name, found)
         return reader.schema(schema).load(str(location)).selectExpr(*schema.names)
 
-    def query(self, text: str) -> DataFrame:
-        """Run Spark SQL with the folder's tables bound to their names, for this statement only."""
+    def query(self, text: str, split_column: str | None = None) -> DataFrame:
+        """Run Spark SQL with the folder's tables bound to their names, for this statement only. Files need no split."""
         words = set(re.findall(r"\w+", text.lower()))
         tables = {name: self.table(name) for name in TABLES if name in words and self._location(name).exists()}
         if not tables:

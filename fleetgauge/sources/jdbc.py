@@ -4,15 +4,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from fleetgauge.sources.base import as_subquery, conform
 
-# Evenly spread columns on which the large tables can be cut into ranges for parallel reading.
+# Evenly spread columns on which the large tables are divided for parallel reading.
 SPLIT_COLUMNS = {
+    "host_hw": "fullname",
+    "vm_inv": "vmuuid",
+    "vm_cluster": "server",
+    "tag_assignment": "entity",
     "capacity_history": "pulledat",
     "chargeback_fact": "hosttk",
     "host_dimension": "tk",
     "storage_dimension": "tk",
+    "vm_storage": "server",
+}
+
+# How each kind of database turns a text into a share number.
+TEXT_SHARES = {
+    "mysql": "CRC32({column}) % {shares}",
+    "postgresql": "ABS(HASHTEXT({column}) % {shares})",
+    "sqlserver": "ABS(CHECKSUM({column}) % {shares})",
 }
 
 
@@ -21,8 +34,8 @@ class JdbcSource:
     """A database. Its JDBC jar must be on Spark's class path.
 
     ``options`` holds the credentials and any of Spark's JDBC options. ``tables`` maps declared table names
-    to those in the database where they differ. A table with an entry in ``split_columns`` is read over
-    ``connections`` parallel connections.
+    to those in the database where they differ. A split column spreads a read over ``connections`` tasks: by
+    range if it holds numbers or times, and by hash if it holds text and ``TEXT_SHARES`` knows the database.
     """
 
     spark: SparkSession
@@ -32,6 +45,10 @@ class JdbcSource:
     split_columns: Mapping[str, str] = field(default_factory=SPLIT_COLUMNS.copy)
     connections: int = 8
 
+    @property
+    def dialect(self) -> str:
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
     def table(self, name: str) -> DataFrame:
         return conform(name, self._read(self.tables.get(name, name), self.split_columns.get(name)))
 
@@ -40,21 +57,27 @@ class JdbcSource:
         return self._read(as_subquery(text), split_column)
 
     def _read(self, relation: str, split_column: str | None) -> DataFrame:
+        whole = self._load(relation)
         if not split_column or self.connections < 2:
+            return whole
+        (split,) = whole.select(split_column).schema
+        parallel = self._by_hash if isinstance(split.dataType, StringType) else self._by_range
+        return parallel(relation, split_column)
+
+    def _by_hash(self, relation: str, column: str) -> DataFrame:
+        if self.dialect not in TEXT_SHARES:
             return self._load(relation)
-        bounds = f"SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {relation}"
-        lowest, highest = self._load(as_subquery(bounds)).first()
-        if lowest is None:
+        share = TEXT_SHARES[self.dialect].format(column=column, shares=self.connections)
+        return self._load(relation, [f"COALESCE({share}, 0) = {number}" for number in range(self.connections)])
+
+    def _by_range(self, relation: str, column: str) -> DataFrame:
+        """The outer ranges are open and the first takes the nulls, so the bounds never lose a row."""
+        low, high = self.query(f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {relation}").first()
+        if low is None:
             return self._load(relation)
-        # The outer ranges are open and the first takes the nulls, so the bounds never lose a row.
-        return self._load(
-            relation,
-            partitionColumn=split_column,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
-
-    def _load(self, relation: str, **partitioning: object) -> DataFrame:
-        settings = {"fetchsize": 10_000, **self.options, **partitioning, "url": self.url, "dbtable": relation}
-        return self.spark.read.format("jdbc").options(**settings).load()
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._load(relation, **ranges)
+
+    def _load(self, relation: str, predicates: list[str] | None = None, **ranges: object) -> DataFrame:
+        settings = {key: str(value) for key, value in {"fetchsize": 10_000, **self.options, **ranges}.items()}
+        return self.spark.read.jdbc(self.url, relation, predicates=predicates, properties=settings)

@@ -13,7 +13,7 @@ or a database::
     user = reporting
     connections = 16
     table.host_hw = dbo.hardware
-    split.vm_inv = recordedat
+    split.vm_inv = esxihost
 
 Other keys go to Spark's reader. ``[policy]`` overrides fields of ``Policy``, with one list item per line.
 """

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.sources.base import Source
 
+# The statements in the extracts folder, each with the result column that spreads its rows best.
+EXTRACTS = {"active_vms": "VMUuid", "latest_volumes": "host_name", "tagged_clusters": "cluster_name"}
 
-def run_query_file(source: Source, path: str | PathLike) -> DataFrame:
+
+def run_query_file(source: Source, path: str | PathLike, split_column: str | None = None) -> DataFrame:
     """Run the one SELECT statement in a file. It may end in a semicolon or a line comment."""
-    return source.query(Path(path).read_text(encoding="utf-8-sig"))
+    return source.query(Path(path).read_text(encoding="utf-8-sig"), split_column)
 
 
 def run_extract(source: Source, name: str) -> DataFrame:
     """Run one of the portable statements that ship in the ``extracts`` folder."""
-    return source.query((files(__package__) / "extracts" / f"{name}.sql").read_text(encoding="utf-8"))
+    statement = files(__package__) / "extracts" / f"{name}.sql"
+    return source.query(statement.read_text(encoding="utf-8"), EXTRACTS[name])

@@ -9,7 +9,7 @@ from fleetgauge import Fleet, Store
 from fleetgauge.errors import LoadError
 from fleetgauge.jobs.storage import load_staged_report, stage_report
 from fleetgauge.sinks.jdbc import JdbcTarget
-from fleetgauge.sources.jdbc import JdbcSource
+from fleetgauge.sources.jdbc import TEXT_SHARES, JdbcSource
 from fleetgauge.sources.stored import run_extract
 from tests.compare import assert_rows, executed_plan, rows_of
 from tests.fleets import frame, write_fleet
@@ -90,6 +90,15 @@ def test_large_tables_are_read_in_parallel_with_pushed_filters(database):
     assert "EqualTo(MAPPEDBYVM,1)" in plan
 
 
+def test_reads_divided_on_text_keep_every_row(database, files, monkeypatch):
+    monkeypatch.setitem(TEXT_SHARES, "derby", "MOD(LENGTH({column}), {shares})")
+    vms, extract = database.table("vm_inv"), run_extract(database, "active_vms")
+
+    assert "numPartitions=3" in executed_plan(vms) and "numPartitions=3" in executed_plan(extract)
+    assert_rows(vms, TABLES["vm_inv"])
+    assert_rows(extract, rows_of(run_extract(files.source("inventory"), "active_vms")))
+
+
 def test_failed_read_is_an_error(database):
     with pytest.raises(Exception, match="does not exist"):
         database.table("vm_storage")

@@ -97,7 +97,9 @@ def test_exact_median_across_slices(skewed):
     assert_rows(medians, [(key, float(statistics.median(values))) for key, values in groups.items()])
 
 
-def test_components_of_long_chains_take_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("edges_per_batch", ["7", "10000"])
+def test_components_of_long_chains_take_few_passes(spark, configure, monkeypatch, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     chains = [(node, node + 1) for node in range(999) if node != 499]
     star = [(2000, leaf) for leaf in range(2001, 2100)]
     edges = frame(spark, [*chains, *star, *star, (3000, 3000), (None, 5)], "a bigint, b bigint")
