@@ -3,6 +3,7 @@
 import posixpath
 from contextlib import closing
 from functools import cached_property
+from os import PathLike
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, given as a path or as a URI such as ``hdfs://`` or ``abfss://``."""
 
-    def __init__(self, spark: SparkSession, uri: object):
+    def __init__(self, spark: SparkSession, uri: str | PathLike):
         self._spark = spark
         self._uri = str(uri)
 
@@ -45,7 +46,7 @@ class Location:
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Make a folder with a unique name inside this one."""
-        folder = OwnFolder(self._spark, self / f"{prefix}-{uuid4().hex}")
+        folder = OwnFolder(self._spark, posixpath.join(self._uri, f"{prefix}-{uuid4().hex}"))
         self._system.mkdirs(folder._path)
         return folder
 

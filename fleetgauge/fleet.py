@@ -26,7 +26,8 @@ class Fleet:
         self.spark = spark
         self.policy = policy
         self._sources = sources
-        self._tables: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, sources: str) -> "Fleet":
@@ -36,10 +37,10 @@ class Fleet:
             return cls(spark, settings.sources(spark), settings.policy())
         return cls(spark, dict.fromkeys(SYSTEMS, FolderSource(spark, str(sources))))
 
-    def reopened(self, **tables: DataFrame) -> "Fleet":
-        """The same sources, read afresh, with the given rows in place of some tables."""
+    def with_tables(self, **tables: DataFrame) -> "Fleet":
+        """A fleet with the given rows in place of some tables, which opens the others afresh."""
         fleet = Fleet(self.spark, self._sources, self.policy)
-        fleet._tables = {name: self._normalized(name, rows) for name, rows in tables.items()}
+        fleet._given = {**self._given, **tables}
         return fleet
 
     def source(self, system: str) -> Source:
@@ -48,9 +49,10 @@ class Fleet:
         return self._sources[system]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = self._normalized(name, self.source(_OWNERS[name]).table(name))
-        return self._tables[name]
+        if name not in self._opened:
+            rows = self._given[name] if name in self._given else self.source(_OWNERS[name]).table(name)
+            self._opened[name] = self._normalized(name, rows)
+        return self._opened[name]
 
     @cached_property
     def occupied_hosts(self) -> DataFrame:

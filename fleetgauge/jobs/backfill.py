@@ -11,8 +11,7 @@ from fleetgauge.workspace import materialize
 
 HISTORY = Table(
     "cluster_storage_history",
-    "snapshot_day date, Cluster string, extra string, AllocatedTB double, UsedTB double, "
-    "Array string, Tier string",
+    "snapshot_day date, Cluster string, extra string, AllocatedTB double, UsedTB double, Array string, Tier string",
     partition_by="snapshot_day",
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.predicates import all_present
 
 MAX_PUSHED_KEYS = 1_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def lookup(
@@ -47,6 +48,11 @@ def keep_keys(rows: DataFrame, column: str, keys: DataFrame, max_pushed: int = M
     return rows.where(F.col(column).isin(first))
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast after counting it. Spark cannot estimate one that is in a database."""
+    return F.broadcast(table) if table.offset(max_rows).isEmpty() else table
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, with null in the columns that a table lacks.
 

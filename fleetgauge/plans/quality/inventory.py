@@ -4,28 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.predicates import all_present, contains_none, holds, is_set
-from fleetgauge.operators.grouping import group_sizes
+from fleetgauge.operators.grouping import complete_rows, group_sizes
 from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.compute.inventory import MODE, active_vms, hosts_in_scope
 from fleetgauge.policy import DEFAULT_POLICY, Policy
+from fleetgauge.workspace import materialize
 
 
 def duplicate_vms(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each identifier that the audit removes as repeated, with its copies and where they are.
 
-    Repeats on both sides are counted before the join and multiplied after it.
+    Copies are counted first, by a sum that needs no detail. Only the few repeated identifiers are then traced.
     """
-    listings = group_sizes(hosts_in_scope(hosts, policy), ["fullname", "cluster"], "listings")
-    records = active_vms(vms).groupBy("vmuuid", "fullname").agg(F.count("*").alias("records"))
+    listed = hosts_in_scope(hosts, policy)
+    identifiers = lookup(active_vms(vms), group_sizes(listed, ["fullname"], "listings"), "fullname").groupBy("vmuuid")
+    repeated = materialize(identifiers.agg(F.sum("listings").alias("copies")).where(F.col("copies") > 1))
 
-    per_host = listings.groupBy("fullname").agg(F.sum("listings").alias("listings"))
-    identifiers = lookup(records, per_host, "fullname").groupBy("vmuuid")
-    repeated = identifiers.agg(
-        F.sum(F.col("records") * F.col("listings")).alias("copies"), F.count("*").alias("hosts")
-    ).where(F.col("copies") > 1)
-
-    copies = lookup(lookup(records, repeated, "vmuuid", match_nulls=True), listings, "fullname")
-    return copies.groupBy("vmuuid", "copies", "hosts").agg(
+    traced = lookup(active_vms(vms), repeated, "vmuuid", match_nulls=True).distinct()
+    placed = lookup(traced, complete_rows(listed, "fullname", "cluster"), "fullname")
+    return placed.groupBy("vmuuid", "copies").agg(
+        F.count_distinct("fullname").alias("hosts"),
         F.count_distinct("cluster").alias("clusters"),
         F.min("cluster").alias("first_cluster"),
         F.max("cluster").alias("last_cluster"),

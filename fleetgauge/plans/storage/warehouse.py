@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.names import short_host
 from fleetgauge.functions.predicates import all_present, contains_none, equals_none, is_set
 from fleetgauge.functions.units import mb_to_tb
-from fleetgauge.operators.joins import keep_keys, lookup
+from fleetgauge.operators.joins import broadcast_if_small, keep_keys, lookup
 from fleetgauge.policy import DEFAULT_POLICY, Policy
 
 # A host and an array. A pair can have several facts on one day, one per volume.
@@ -52,7 +52,7 @@ def without_placeholders(warehouse: Warehouse, policy: Policy = DEFAULT_POLICY)
 def with_snapshot_day(facts: DataFrame, dates: DataFrame, how: str = "inner") -> DataFrame:
     """Facts with the ``snapshot_day`` of their date row."""
     days = dates.select(F.col("tk").alias("datetk"), F.col("fulldate").alias("snapshot_day"))
-    return facts.join(days, "datetk", how)
+    return facts.join(broadcast_if_small(days), "datetk", how)
 
 
 def daily_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:

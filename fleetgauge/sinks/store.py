@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,10 +147,10 @@ class Transaction(Snapshot):
         self.replace(table, combine(self.read(table, touched).unionByName(rows)), touched)
         return touched
 
-    def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite each partition that appends have spread over more than ``max_folders`` folders."""
+    def compact(self, name: str) -> None:
+        """Rewrite each partition that appends have spread over several folders."""
         entry = self._entry(name)
-        if scattered := [value for value, folders in entry["folders"].items() if len(folders) > max_folders]:
+        if scattered := [value for value, folders in entry["folders"].items() if len(folders) > 1]:
             table = Table(name, partition_by=entry["partition_by"], file_format=entry["format"])
             self.replace(table, self.read(table, scattered), scattered)
 
@@ -187,7 +188,7 @@ class Transaction(Snapshot):
 class Store:
     """The published tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: str | PathLike):
         self.spark = spark
         self.root = Location(spark, root)
 

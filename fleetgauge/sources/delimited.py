@@ -16,8 +16,14 @@ DEFAULT_FORMAT = "tsv"
 # Ways in which exported files spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 
-# Quotes are escaped by doubling, so a backslash is ordinary text, and outer spaces belong to the value.
-DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are escaped by doubling and by nothing else, and outer spaces belong to the value.
+DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def separator_of(file_format: str) -> str:

@@ -60,7 +60,7 @@ def start_stream(
         if applied and applied["id"] != position["id"]:
             raise StoreError(f"{output} was filled under another checkpoint; reading on would count rows twice")
         with temporary_scratch(fleet.spark), store.transaction() as change:
-            job.step(fleet.reopened(**standing, **{job.arriving: batch}), change)
+            job.step(fleet.with_tables(**standing, **{job.arriving: batch}), change)
             change.labels[_POSITION] = position
 
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", str(store.root / "checkpoint"))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from fleetgauge.session import build_session
-from tests.fleets import messy_tables, write_fleet
+from tests.fleets import messy_tables, with_hot_keys, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,11 @@ def messy_fleet(tmp_path_factory) -> str:
     return write_fleet(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def skewed_fleet(tmp_path_factory) -> str:
+    return write_fleet(tmp_path_factory.mktemp("skewed"), **with_hot_keys(messy_tables(seed=2), seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_fleet(tmp_path_factory) -> str:
     return write_fleet(tmp_path_factory.mktemp("empty"))

@@ -61,6 +61,26 @@ def linked_tables(links: list[tuple], zones: dict[str, str], tiers: dict[str, st
     }
 
 
+def with_hot_keys(tables: dict[str, list[tuple]], seed: int) -> dict[str, list[tuple]]:
+    """The same tables with a third of the rows under one value of each column that reports join or group on."""
+    rng = random.Random(seed)
+    hot_values = {
+        "host_hw": {"cluster": "KC1-prod"},
+        "vm_inv": {"vmuuid": "clone", "esxihost": "hv1.dc.example"},
+        "vm_cluster": {"cluster": "KC1-prod", "esxihost": "hv1", "server": "Vm1"},
+        "capacity_feed": {"cl_name": "KC1-prod"},
+        "capacity_history": {"cl_name": "KC1-prod"},
+        "chargeback_fact": {"hosttk": 1, "storagetk": 1},
+        "vm_storage": {"server": "vm1"},
+    }
+
+    def heated(table, row):
+        hot = {column: value for column, value in hot_values[table].items() if rng.random() < 1 / 3}
+        return tuple(hot.get(column, value) for column, value in zip(TABLES[table].names, row))
+
+    return tables | {table: [heated(table, row) for row in tables[table]] for table in hot_values}
+
+
 def messy_tables(seed: int) -> dict[str, list[tuple]]:
     """A random fleet, dense with nulls, blanks, repeats, ties, dangling keys and malformed numbers."""
     rng = random.Random(seed)

@@ -23,11 +23,11 @@ def fleet(spark, messy_fleet):
 
 def failing(fleet, table, where="true"):
     """The fleet with a table whose read breaks down in the executors."""
-    return fleet.reopened(**{table: fleet[table].where(f"if({where}, raise_error('read failed'), true)")})
+    return fleet.with_tables(**{table: fleet[table].where(f"if({where}, raise_error('read failed'), true)")})
 
 
 def emptied(fleet, *tables):
-    return fleet.reopened(**{table: fleet[table].limit(0) for table in tables})
+    return fleet.with_tables(**{table: fleet[table].limit(0) for table in tables})
 
 
 def test_compute_job_publishes_everything_in_one_commit(spark, fleet, tmp_path, caplog):
@@ -98,7 +98,7 @@ def test_backfill_resumes_after_a_failure(spark, fleet, messy_fleet, tmp_path):
         broken = fleet["chargeback_fact"].withColumn(
             "usedcapacitymb", F.expr("if(datetk = 2, raise_error('read failed'), usedcapacitymb)")
         )
-        backfill.run_backfill(fleet.reopened(chargeback_fact=broken), tmp_path, days_per_commit=7)
+        backfill.run_backfill(fleet.with_tables(chargeback_fact=broken), tmp_path, days_per_commit=7)
     assert Store(spark, tmp_path).snapshot().partitions(backfill.HISTORY.name) == [str(day) for day in days[:7]]
 
     assert backfill.run_backfill(fleet, tmp_path) == days[7:]

@@ -61,6 +61,13 @@ def test_keep_keys_gives_the_same_rows_by_filter_or_join(spark, keys, max_pushed
     assert_rows(kept, [(1,), (1,), (3,)] if keys else [])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(5, True), (6, False)])
+def test_only_a_table_within_the_limit_is_broadcast(spark, rows, is_broadcast):
+    joined = spark.range(100).join(joins.broadcast_if_small(spark.range(rows), max_rows=5), "id")
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
+
+
 def test_drop_repeated_keeps_no_copy(spark):
     rows = frame(spark, [("a", 1), ("a", 1), (None, 1), (None, 3), ("", 1), ("b", 2)], "key string, n int")
     assert_rows(grouping.drop_repeated(rows, ["key"]), [("", 1), ("b", 2)])

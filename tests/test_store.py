@@ -133,7 +133,7 @@ def test_latest_of_many_commits_is_found(spark, tmp_path):
 
 
 def test_text_survives_the_csv_round_trip(spark, tmp_path):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "NULL", "é😀", "\ufeff"]
+    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\r\n", "\t", "#", "NULL", "é😀", "\ufeff", "\0", "\u2028"]
     texts = sorted({"".join(parts) for parts in product(pieces, repeat=3)}) + [None]
     rows = [(text, 0.0001, text) for text in texts]
     with Store(spark, tmp_path).transaction() as change:
