@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.plans.compute.feed import faulty_rows
+from fleetgauge.plans.compute.inventory import in_report_order
 from fleetgauge.plans.compute.report import capacity_report
 from fleetgauge.sinks.store import Snapshot, Store, Table, Transaction
-from fleetgauge.workspace import concurrently
+from fleetgauge.workspace import concurrently, materialize
 
 REPORT = Table("capacity_report")
 AUDIT = Table("cluster_audit")
@@ -23,15 +24,14 @@ log = logging.getLogger(__name__)
 def run_compute_job(fleet: Fleet, output: str, run_date: date | None = None) -> Snapshot:
     """Replace report, audit, cleaned feed, feed quarantine and tag export in ``output``, in one commit."""
     with Store(fleet.spark, output).transaction() as change:
-        audit, feed, *_ = concurrently(
+        audit, feed, tags, _ = concurrently(
             fleet.spark,
-            lambda: change.replace(AUDIT, fleet.audit.orderBy("Cluster", "extra", "vcenter")),
+            lambda: change.replace(AUDIT, in_report_order(fleet.audit)),
             lambda: change.replace(FEED, fleet.feed),
-            lambda: change.replace(TAGS, fleet.tags),
+            lambda: export_tags(fleet, change),
             lambda: quarantine_feed(fleet, change),
         )
-        # The tags are not read back, because their CSV cannot tell an empty name from a missing one.
-        change.replace(REPORT, capacity_report(feed, audit, fleet.tags, run_date or date.today(), fleet.policy))
+        change.replace(REPORT, capacity_report(feed, audit, tags, run_date or date.today(), fleet.policy))
     return change
 
 
@@ -42,11 +42,11 @@ def run_feed_job(fleet: Fleet, output: str) -> Snapshot:
     return change
 
 
-def run_tag_export(fleet: Fleet, output: str) -> Snapshot:
-    """Replace only the CSV export of the cluster tags."""
-    with Store(fleet.spark, output).transaction() as change:
-        change.replace(TAGS, fleet.tags)
-    return change
+def export_tags(fleet: Fleet, change: Transaction) -> DataFrame:
+    """Replace the CSV export of the cluster tags. Unlike the CSV, the returned rows tell blank from null."""
+    tags = materialize(fleet.tags)
+    change.replace(TAGS, tags)
+    return tags
 
 
 def quarantine_feed(fleet: Fleet, change: Transaction) -> DataFrame:

@@ -45,14 +45,15 @@ def capacity_feed_rejects(spark: SparkSession, sources: str) -> DataFrame:
 
 def cluster_tags_report(spark: SparkSession, sources: str) -> DataFrame:
     """Each tagged cluster's fault-zone and operating-system tags, which are also exported as CSV."""
-    fleet = Fleet.open(spark, sources)
-    compute.run_tag_export(fleet, scratch_path(spark, "tags"))
-    return fleet.tags
+    with Store(spark, scratch_path(spark, "tags")).transaction() as change:
+        return compute.export_tags(Fleet.open(spark, sources), change)
 
 
 def exported_tags(spark: SparkSession, sources: str) -> DataFrame:
     """The tag export as a reader of the CSV files sees it."""
-    return compute.run_tag_export(Fleet.open(spark, sources), scratch_path(spark, "tags")).read(compute.TAGS)
+    with Store(spark, scratch_path(spark, "tags")).transaction() as change:
+        compute.export_tags(Fleet.open(spark, sources), change)
+    return change.read(compute.TAGS)
 
 
 def cluster_storage_report(spark: SparkSession, sources: str, run_date: date = TRIAL_DATE) -> DataFrame:

@@ -130,6 +130,11 @@ def cluster_audit(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POL
     )
 
 
+def in_report_order(audit: DataFrame) -> DataFrame:
+    """The audit by base name. Breaking the ties lets a base name with very many rows span partitions."""
+    return audit.orderBy("Cluster", "extra", "vcenter", "EVC")
+
+
 def audited_clusters(audit: DataFrame) -> DataFrame:
     """The audit with one row per cluster, under its raw ``cluster_name``."""
     figures = ("cluster_audit", "MemorySize", "host_count", "vm_count")

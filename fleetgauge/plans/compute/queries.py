@@ -12,7 +12,7 @@ PREVIEW_ROWS = 5
 
 def cluster_audit_report(spark: SparkSession, sources: str) -> DataFrame:
     """Each cluster's size and hardware uniformity, sorted by base name."""
-    return Fleet.open(spark, sources).audit.orderBy("Cluster")
+    return inventory.in_report_order(Fleet.open(spark, sources).audit)
 
 
 def inventory_extract(spark: SparkSession, sources: str) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetgauge.functions.dates import COMPUTE_STAMP, run_stamp
 from fleetgauge.functions.names import site_of
 from fleetgauge.functions.units import spare_hosts
 from fleetgauge.operators.grouping import complete_rows
-from fleetgauge.operators.joins import lookup
+from fleetgauge.operators.joins import left_join_many, lookup
 from fleetgauge.plans.compute.feed import DENSITY, MEMORY_GB, STORAGE_GB
 from fleetgauge.policy import DEFAULT_POLICY, OS_TAGS, ZONE_TAGS, Policy
 
@@ -26,12 +26,12 @@ def reported_metrics(feed: DataFrame) -> DataFrame:
 
 def feed_with_audit(feed: DataFrame, audit: DataFrame) -> DataFrame:
     """Every feed row with the audit rows of its base name. Clusters that the feed lacks drop out."""
-    return lookup(reported_metrics(feed), audit, "Cluster", "left")
+    return left_join_many(reported_metrics(feed), audit, "Cluster")
 
 
 def with_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Every row with the tag rows of its base name."""
-    return lookup(rows, tags, "Cluster", "left")
+    return left_join_many(rows, tags, "Cluster")
 
 
 def capacity_report(

@@ -97,9 +97,9 @@ def cluster_metrics(spark: SparkSession, sources: str) -> DataFrame:
     return inventory.cluster_metrics(Fleet.open(spark, sources).occupied_hosts)
 
 
-def audit_in_order(spark: SparkSession, sources: str) -> DataFrame:
-    """The audit by base name with all ties broken, so that two runs can be compared line by line."""
-    return Fleet.open(spark, sources).audit.orderBy("Cluster", "extra", "vcenter", "EVC")
+def clusters_by_base_name(spark: SparkSession, sources: str) -> DataFrame:
+    """The audited clusters once each, sorted so that those which share a base name stand together."""
+    return inventory.audited_clusters(Fleet.open(spark, sources).audit).orderBy("Cluster", "cluster_name")
 
 
 def feed_as_exported(spark: SparkSession, sources: str) -> DataFrame:

@@ -7,21 +7,12 @@ from fleetgauge.functions.names import short_host
 from fleetgauge.functions.numbers import exact_sum, sum_or_zero
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.functions.units import TB_DECIMALS
-from fleetgauge.operators.joins import lookup, stack
+from fleetgauge.operators.joins import left_join_many, lookup, stack
 
 
 def vm_allocations(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:
-    """Each VM of the host map with each of its allocations, or with null if it has none.
-
-    The warehouse keeps VM names in lower case, so only the map's names are lowered.
-    """
-    vms = host_map.select(
-        F.col("cluster").alias("Cluster"),
-        short_host("esxihost").alias("ESXiHost"),
-        F.lower("server").alias("Server"),
-    )
-    amounts = vm_storage.select(F.col("server").alias("Server"), F.col("vmallocatedtb").alias("VMAllocatedTB"))
-    return lookup(vms, amounts, "Server", "left")
+    """Each VM of the host map with each of its allocations, or with null if it has none."""
+    return left_join_many(_vms(host_map), _amounts(vm_storage), "Server")
 
 
 def allocated_by_host(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:
@@ -29,8 +20,8 @@ def allocated_by_host(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:
 
     Allocations are summed per VM name before the join, so a name that repeats on both sides adds no rows.
     """
-    per_name = vm_storage.groupBy("server").agg(F.sum("vmallocatedtb").alias("vmallocatedtb"))
-    vms = vm_allocations(host_map.where(all_present("cluster", "esxihost")), per_name)
+    per_name = _amounts(vm_storage).groupBy("Server").agg(F.sum("VMAllocatedTB").alias("VMAllocatedTB"))
+    vms = lookup(_vms(host_map.where(all_present("cluster", "esxihost"))), per_name, "Server", "left")
     return vms.groupBy("Cluster", "ESXiHost").agg(sum_or_zero("VMAllocatedTB").alias("VMAllocatedTB"))
 
 
@@ -65,3 +56,14 @@ def orphaned(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:
     matched = lookup(names.withColumn("lowered", F.lower("server")), vms, "lowered", "left")
     missed = matched.where(F.isnull("finding") | (F.col("server") != F.col("lowered")))
     return missed.drop("lowered").fillna({"finding": "unknown_vm"})
+
+
+def _vms(host_map: DataFrame) -> DataFrame:
+    """The warehouse keeps VM names in lower case, so only the map's names are lowered."""
+    return host_map.select(
+        F.col("cluster").alias("Cluster"), short_host("esxihost").alias("ESXiHost"), F.lower("server").alias("Server")
+    )
+
+
+def _amounts(vm_storage: DataFrame) -> DataFrame:
+    return vm_storage.select(F.col("server").alias("Server"), F.col("vmallocatedtb").alias("VMAllocatedTB"))

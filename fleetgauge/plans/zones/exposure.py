@@ -115,7 +115,8 @@ def partial_mappings(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:
     directly follows, by name, a host that sees the array, so only those candidates are checked.
     """
     uses = materialize(host_arrays(host_storage))
-    members = lookup(cluster_hosts(host_map).where(all_present("cluster_name")), uses, "ESXiHost", "semi")
+    with_storage = uses.select("ESXiHost").distinct()
+    members = lookup(cluster_hosts(host_map).where(all_present("cluster_name")), with_storage, "ESXiHost")
     chained = with_next(members, ["cluster_name"], ["ESXiHost"])
     clusters = chained.groupBy("cluster_name").agg(
         F.count("*").alias("cluster_hosts"), F.min("ESXiHost").alias("first_host")

@@ -33,7 +33,15 @@ def test_lookup_equals_a_plain_join(spark, how, match_nulls):
     assert_rows(joins.lookup(rows, table, "key", how, match_nulls), rows_of(expected))
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
+def test_left_join_many_equals_a_plain_left_join(spark):
+    rows = frame(spark, [("a", 1), ("a", 1), (None, 3), ("b", 4), ("b", 4)], "key string, x int")
+    table = frame(spark, [("a", 5), ("a", 5), ("a", None), (None, 7), ("c", 8)], "key string, y int")
+    assert_rows(joins.left_join_many(rows, table, "key"), rows_of(rows.join(table, "key", "left")))
+
+
+@pytest.fixture
+def hot_rows(spark, configure):
+    """Rows of which one key holds a third, and settings under which that much counts as skew."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,14 +51,23 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):
             "spark.sql.shuffle.partitions": "64",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
-    sizes = rows.groupBy("key").count()
+    return spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+
+
+def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(hot_rows):
+    sizes = hot_rows.groupBy("key").count()
 
     def is_split(joined):
         return "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("x"), F.max("count")))
 
-    assert is_split(joins.lookup(rows, sizes, "key"))
-    assert not is_split(rows.join(sizes, "key"))
+    assert is_split(joins.lookup(hot_rows, sizes, "key"))
+    assert not is_split(hot_rows.join(sizes, "key"))
+
+
+def test_left_join_many_splits_a_hot_key_on_the_right(spark, hot_rows):
+    keys = spark.range(1000).toDF("key")
+    assert "skew=true" in executed_plan(joins.left_join_many(keys, hot_rows, "key"))
+    assert "skew=true" not in executed_plan(keys.join(hot_rows, "key", "left"))
 
 
 @pytest.mark.parametrize("max_pushed", [1, 1000])

@@ -53,7 +53,7 @@ def test_preview_is_a_top_k_and_not_a_sort(plan_of):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("name", "columns", "descending"),
-    [("cluster_audit_report", [1], False), ("audit_in_order", [1], False), ("configs_by_power", [2, 3], True)],
+    [("cluster_audit_report", [1], False), ("clusters_by_base_name", [1], False), ("configs_by_power", [2, 3], True)],
 )
 def test_sorted_reports_are_in_order_across_partitions(spark, sample_fleet, name, columns, descending):
     keys = [[row[column] for column in columns] for row in rows_of(REPORTS[name](spark, sample_fleet))]
