@@ -99,7 +99,7 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _tables(args: argparse.Namespace) -> None:
     """Show where the current files of each published table are."""
-    snapshot = Store(build_session(), args.folder).snapshot()
+    snapshot = _published(args).snapshot()
     for name in snapshot.names():
         for folder in snapshot.folders(name):
             print(f"{name}\t{folder}")
@@ -107,13 +107,13 @@ def _tables(args: argparse.Namespace) -> None:
 
 def _superseded(args: argparse.Namespace) -> None:
     """List the data folders that no published table uses any more."""
-    for folder in Store(build_session(), args.folder).superseded_folders():
+    for folder in _published(args).superseded_folders():
         print(folder)
 
 
 def _compact(args: argparse.Namespace) -> None:
     """Gather a table's many small appends into few files. Stop its stream first."""
-    with Store(build_session(), args.folder).transaction() as change:
+    with _published(args).transaction() as change:
         change.compact(args.table)
 
 
@@ -121,6 +121,13 @@ def _fleet(args: argparse.Namespace) -> Fleet:
     return Fleet.open(build_session(), args.sources)
 
 
+def _published(args: argparse.Namespace) -> Store:
+    store = Store(build_session(), args.folder)
+    if not store.version():
+        raise StoreError(f"Nothing has been published in {args.folder}")
+    return store
+
+
 def _target(args: argparse.Namespace) -> Target:
     if args.target_folder:
         return StoreTarget(Store(build_session(), args.target_folder), storage.REPORT_NAME)
@@ -137,6 +144,12 @@ def _deliver(rows: DataFrame, name: str, args: argparse.Namespace) -> None:
     print(*change.folders(name))
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"expected a whole number above 0, not {text!r}")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetgauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -173,10 +186,10 @@ def _parser() -> argparse.ArgumentParser:
     days = command(_backfill, reads, writes)
     days.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     days.add_argument("--last-day", type=date.fromisoformat, default=date.max)
-    days.add_argument("--days-per-commit", type=int, default=backfill.DAYS_PER_COMMIT)
-    days.add_argument("--max-commits", type=int, help="stop early; the next run carries on")
+    days.add_argument("--days-per-commit", type=_positive, default=backfill.DAYS_PER_COMMIT)
+    days.add_argument("--max-commits", type=_positive, help="stop early; the next run carries on")
     command(_history, reads, writes)
-    command(_merge, reads, writes).add_argument("--batches", type=int, default=current.BATCHES)
+    command(_merge, reads, writes).add_argument("--batches", type=_positive, default=current.BATCHES)
 
     files = command(_lake, writes)
     files.add_argument("path", help="a file, a folder or a glob pattern")
@@ -186,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which new files arrive")
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream stops once caught up")
-    stream.add_argument("--batch-bytes", type=int, default=DEFAULT_BATCH_BYTES, help="input per micro-batch")
+    stream.add_argument("--batch-bytes", type=_positive, default=DEFAULT_BATCH_BYTES, help="input per micro-batch")
 
     command(_tables, published)
     command(_superseded, published)

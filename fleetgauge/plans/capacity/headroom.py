@@ -13,8 +13,7 @@ from fleetgauge.operators.ordered import exact_median
 from fleetgauge.plans.compute.feed import DENSITY, MEMORY_GB, STORAGE_GB
 from fleetgauge.plans.compute.inventory import audited_clusters
 from fleetgauge.plans.compute.report import with_spare_hosts
-from fleetgauge.plans.compute.tags import sole_tag
-from fleetgauge.plans.zones.exposure import in_zone, zone_counts
+from fleetgauge.plans.compute.tags import in_zone, sole_tag, zone_counts
 from fleetgauge.policy import DEFAULT_POLICY, FZ1, FZ2, OS_TAGS, ZONE_TAGS, Policy
 from fleetgauge.workspace import materialize
 

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.names import base_name, name_suffix
-from fleetgauge.functions.predicates import all_present
+from fleetgauge.functions.predicates import all_present, holds
 from fleetgauge.operators.grouping import pivot_presence
-from fleetgauge.policy import CLUSTER_ENTITY, OS_TAGS, REPORTED_TAGS, ZONE_TAGS
+from fleetgauge.policy import CLUSTER_ENTITY, FZ1, FZ2, OS_TAGS, REPORTED_TAGS, ZONE_TAGS
 
 
 def cluster_assignments(assignments: DataFrame) -> DataFrame:
@@ -44,3 +44,17 @@ def cluster_labels(assignments: DataFrame) -> DataFrame:
 def cluster_zones(assignments: DataFrame) -> DataFrame:
     """The ``zone_tag`` of each zoned ``cluster_name``: one that has exactly one of the two zone tags."""
     return cluster_labels(assignments).select("cluster_name", "zone_tag").where(all_present("zone_tag"))
+
+
+def in_zone(zone: str) -> Column:
+    """The row's ``zone_tag`` is this zone. Never null."""
+    return holds(F.col("zone_tag") == zone)
+
+
+def zone_counts() -> list[Column]:
+    """Aggregates that count rows of clusters by their ``zone_tag``."""
+    return [
+        F.count_if(in_zone(FZ1)).alias("fz1_clusters"),
+        F.count_if(in_zone(FZ2)).alias("fz2_clusters"),
+        F.count_if(F.isnull("zone_tag")).alias("unzoned_clusters"),
+    ]

@@ -1,34 +1,17 @@
-"""What the failure of one array would touch."""
+"""Arrays that serve both fault zones, now and over time."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.names import short_host
-from fleetgauge.functions.numbers import sum_or_zero
-from fleetgauge.functions.predicates import all_present, holds, is_set
-from fleetgauge.operators.grouping import group_sizes
-from fleetgauge.operators.joins import lookup, stack
-from fleetgauge.operators.ordered import with_next
-from fleetgauge.plans.storage.report import cluster_hosts, host_arrays
+from fleetgauge.functions.predicates import all_present, is_set
+from fleetgauge.operators.joins import lookup
+from fleetgauge.plans.compute.tags import in_zone, zone_counts
+from fleetgauge.plans.storage.report import cluster_hosts
 from fleetgauge.plans.storage.warehouse import Warehouse, named_hosts, reported_arrays, with_snapshot_day
 from fleetgauge.policy import DEFAULT_POLICY, FZ1, FZ2, ZONE_TAGS, Policy
 from fleetgauge.workspace import materialize
 
 
-def in_zone(zone: str) -> Column:
-    """The row's ``zone_tag`` is this zone. Never null."""
-    return holds(F.col("zone_tag") == zone)
-
-
-def zone_counts() -> list[Column]:
-    """Aggregates that count rows of clusters by their ``zone_tag``."""
-    return [
-        F.count_if(in_zone(FZ1)).alias("fz1_clusters"),
-        F.count_if(in_zone(FZ2)).alias("fz2_clusters"),
-        F.count_if(F.isnull("zone_tag")).alias("unzoned_clusters"),
-    ]
-
-
 def array_exposure(links: DataFrame, zones: DataFrame) -> DataFrame:
     """Each array's clusters by zone, and whether it ``serves_both``."""
     counts = lookup(links, zones, "cluster_name", "left").groupBy("array_alias").agg(*zone_counts())
@@ -64,77 +47,3 @@ def exposure_history(
         F.count("*").alias("reported_days"),
     )
     return arrays.where(F.col("exposed_days") > 0)
-
-
-def blast_radius(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:
-    """Per array: the hosts, clusters and VMs on it, and the VMs whose host has no other array.
-
-    Pairing every VM with every array of its host would explode on a busy host. Instead each VM is counted
-    at its main host, the one with most arrays, and only that count travels to the arrays.
-    """
-    uses = materialize(host_arrays(host_storage))
-    vms = host_map.select(F.lower("server").alias("vm"), short_host("esxihost").alias("ESXiHost"))
-    placed = lookup(vms.where(all_present("vm")), group_sizes(uses, ["ESXiHost"], "arrays"), "ESXiHost")
-
-    # Only the rare VM name that occurs on several hosts is kept; the others are just counted.
-    main = F.max(F.struct("arrays", "ESXiHost"))
-    roaming = F.when(F.min("ESXiHost") != F.max("ESXiHost"), F.col("vm"))
-    homes = placed.groupBy("vm").agg(main.alias("main"), roaming.alias("roaming")).select("main.*", "roaming")
-    homes = materialize(homes.groupBy(*homes.columns).agg(F.count("*").alias("vms")))
-
-    settled = F.when(F.isnull("roaming") & (F.col("arrays") == 1), F.col("vms"))
-    per_host = homes.groupBy("ESXiHost").agg(F.sum("vms").alias("vms"), F.sum(settled).alias("stranded_vms"))
-    clusters = lookup(uses, cluster_hosts(host_map), "ESXiHost").groupBy("array_alias")
-    counts = stack(
-        lookup(uses, per_host, "ESXiHost", "left").withColumn("hosts", F.lit(1)),
-        clusters.agg(F.count_distinct("cluster_name").alias("clusters")),
-        _roaming_counts(placed, homes, uses),
-    )
-    totals = (sum_or_zero(count).alias(count) for count in ("hosts", "clusters", "vms", "stranded_vms"))
-    return counts.groupBy("array_alias").agg(*totals)
-
-
-def _roaming_counts(placed: DataFrame, homes: DataFrame, uses: DataFrame) -> DataFrame:
-    """What VMs on several hosts add: the arrays that their main host lacks, and those that strand them."""
-    mains = homes.select(F.col("roaming").alias("vm"), F.col("ESXiHost").alias("main_host"))
-    stranded = F.col("arrays") == 1
-    stays = lookup(placed, mains, "vm").where(stranded | (F.col("ESXiHost") != F.col("main_host"))).distinct()
-    reached = (
-        lookup(stays, uses, "ESXiHost")
-        .groupBy("vm", F.col("main_host").alias("ESXiHost"), "array_alias")
-        .agg(F.bool_or(stranded).cast("int").alias("stranded_vms"))
-    )
-    counted = uses.withColumn("vms", F.lit(0))
-    return lookup(reached, counted, ["ESXiHost", "array_alias"], "left").fillna({"vms": 1})
-
-
-def partial_mappings(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:
-    """The arrays that only some of a cluster's hosts see, with the first host that does not.
-
-    The hosts that miss an array are never listed. The first of them is either the cluster's first host or
-    directly follows, by name, a host that sees the array, so only those candidates are checked.
-    """
-    uses = materialize(host_arrays(host_storage))
-    with_storage = uses.select("ESXiHost").distinct()
-    members = lookup(cluster_hosts(host_map).where(all_present("cluster_name")), with_storage, "ESXiHost")
-    chained = with_next(members, ["cluster_name"], ["ESXiHost"])
-    clusters = chained.groupBy("cluster_name").agg(
-        F.count("*").alias("cluster_hosts"), F.min("ESXiHost").alias("first_host")
-    )
-
-    link = ["cluster_name", "array_alias"]
-    candidates = (
-        lookup(chained, uses, "ESXiHost")
-        .select(*link, F.posexplode(F.array("ESXiHost", "next.ESXiHost")).alias("step", "host"))
-        .groupBy(*link, "host")
-        .agg((F.min("step") == 0).alias("sees"))
-    )
-    sees, host = F.col("sees"), F.col("host")
-    links = candidates.groupBy(*link).agg(
-        F.count_if(sees).alias("mapped_hosts"),
-        F.min(host).alias("first_mapped"),
-        F.min(F.when(~sees, host)).alias("first_gap"),
-    )
-    missing = F.when(F.col("first_mapped") == F.col("first_host"), F.col("first_gap")).otherwise(F.col("first_host"))
-    partial = lookup(links, clusters, "cluster_name").where(F.col("mapped_hosts") < F.col("cluster_hosts"))
-    return partial.select(*link, "cluster_hosts", "mapped_hosts", missing.alias("first_missing_host"))

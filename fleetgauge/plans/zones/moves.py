@@ -7,7 +7,7 @@ from fleetgauge.functions.predicates import all_present
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.ordered import with_next
 from fleetgauge.plans.compute.inventory import home_clusters
-from fleetgauge.plans.zones.exposure import in_zone
+from fleetgauge.plans.compute.tags import in_zone
 from fleetgauge.policy import FZ1, FZ2
 from fleetgauge.workspace import materialize
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.plans.compute.tags import cluster_labels
-from fleetgauge.plans.zones import compliance, exposure, moves, remediation, topology
+from fleetgauge.plans.zones import compliance, exposure, moves, reach, remediation, topology
 
 
 def array_zone_exposure(spark: SparkSession, sources: str) -> DataFrame:
@@ -22,13 +22,13 @@ def array_exposure_history(spark: SparkSession, sources: str) -> DataFrame:
 def array_blast_radius(spark: SparkSession, sources: str) -> DataFrame:
     """The hosts, clusters and VMs that each array's failure would touch."""
     fleet = Fleet.open(spark, sources)
-    return exposure.blast_radius(fleet["vm_cluster"], fleet.host_storage)
+    return reach.blast_radius(fleet["vm_cluster"], fleet.host_storage)
 
 
 def partial_array_mappings(spark: SparkSession, sources: str) -> DataFrame:
     """Arrays that only some of a cluster's hosts can see, which blocks failover inside the cluster."""
     fleet = Fleet.open(spark, sources)
-    return exposure.partial_mappings(fleet["vm_cluster"], fleet.host_storage)
+    return reach.partial_mappings(fleet["vm_cluster"], fleet.host_storage)
 
 
 def cross_zone_vm_moves(spark: SparkSession, sources: str) -> DataFrame:

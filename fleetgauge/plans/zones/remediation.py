@@ -16,8 +16,8 @@ from fleetgauge.functions.predicates import all_present
 from fleetgauge.functions.units import TB_DECIMALS
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.operators.ordered import with_running_total
+from fleetgauge.plans.compute.tags import in_zone
 from fleetgauge.plans.storage.report import cluster_hosts
-from fleetgauge.plans.zones.exposure import in_zone
 from fleetgauge.policy import DEFAULT_POLICY, FZ1, FZ2, Policy
 from fleetgauge.workspace import materialize
 

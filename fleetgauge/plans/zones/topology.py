@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.operators.graph import nearest_sources, with_component
 from fleetgauge.operators.joins import lookup, stack
-from fleetgauge.plans.zones.exposure import in_zone
+from fleetgauge.plans.compute.tags import in_zone
 from fleetgauge.policy import FZ1, FZ2
 from fleetgauge.workspace import materialize
 

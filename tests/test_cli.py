@@ -93,3 +93,13 @@ def test_stream_and_its_upkeep(spark, run, messy_fleet, tmp_path):
 
 def test_a_missing_source_fails_with_a_message(run, tmp_path):
     assert "not found" in run("report", "idle_hosts", "--sources", tmp_path, status=1)
+
+
+def test_a_folder_without_tables_fails_with_a_message(run, tmp_path):
+    assert "Nothing has been published" in run("tables", tmp_path, status=1)
+
+
+def test_counts_must_be_positive(run, capsys, tmp_path):
+    with pytest.raises(SystemExit):
+        run("merge", "--sources", tmp_path, "--output", tmp_path, "--batches", "0")
+    assert "above 0" in capsys.readouterr().err
