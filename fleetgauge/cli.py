@@ -17,7 +17,7 @@ from fleetgauge.session import build_session
 from fleetgauge.sinks.jdbc import JdbcTarget
 from fleetgauge.sinks.reload import StoreTarget, Target
 from fleetgauge.sinks.store import Store, Table
-from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS
+from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS, read_delimited
 from fleetgauge.sources.lake import read_lake
 from fleetgauge.sources.settings import Settings
 from fleetgauge.sources.stored import run_query_file
@@ -56,11 +56,21 @@ def _extract(args: argparse.Namespace) -> None:
     _deliver(run_query_file(_fleet(args).source(args.system), args.file, args.split_column), "extract", args)
 
 
+def _read(args: argparse.Namespace) -> None:
+    """Read delimited files of any size and layout as one table, with inferred types."""
+    _deliver(read_delimited(build_session(), args.path, args.input_format), "rows", args)
+
+
 def _compute(args: argparse.Namespace) -> None:
     """Publish the capacity report with its audit, cleaned feed, feed quarantine and tag export."""
     compute.run_compute_job(_fleet(args), args.output, args.run_date)
 
 
+def _feed(args: argparse.Namespace) -> None:
+    """Publish only the cleaned feed and its quarantine."""
+    compute.run_feed_job(_fleet(args), args.output)
+
+
 def _storage(args: argparse.Namespace) -> None:
     """Stage the cluster storage report as CSV and reload the reporting table from it."""
     if args.load_only:
@@ -174,8 +184,12 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("system", choices=SYSTEMS)
     extract.add_argument("file")
     extract.add_argument("--split-column", help="a result column on which to divide a database read")
+    read = command(_read, delivers)
+    read.add_argument("path", help="a file, a folder or a glob pattern")
+    read.add_argument("--input-format", choices=SEPARATORS, default=DEFAULT_FORMAT)
 
     command(_compute, reads, writes, dated)
+    command(_feed, reads, writes)
     reload = command(_storage, reads, dated)
     reload.add_argument("--staging", required=True, help="the folder for the CSV files")
     reload.add_argument("--load-only", action="store_true", help="load the files that are already staged")

@@ -4,7 +4,7 @@ import logging
 
 from fleetgauge.sinks.store import Snapshot, Store, Table
 from fleetgauge.sources.lake import LakeScan
-from fleetgauge.workspace import concurrently
+from fleetgauge.workspace import concurrently, materialize
 
 ROWS = Table("lake_rows")
 REJECTS = Table("lake_rejects")
@@ -14,9 +14,9 @@ log = logging.getLogger(__name__)
 
 def run_lake_import(scan: LakeScan, output: str) -> Snapshot:
     """Replace the accepted rows and the list of refused files and records in ``output``, in one commit."""
-    spark = scan.entries.sparkSession
+    spark, parsed = scan.entries.sparkSession, LakeScan(materialize(scan.entries))
     with Store(spark, output).transaction() as change:
-        concurrently(spark, lambda: change.replace(ROWS, scan.rows), lambda: change.replace(REJECTS, scan.rejects))
+        concurrently(spark, lambda: change.replace(ROWS, parsed.rows), lambda: change.replace(REJECTS, parsed.rejects))
     if count := change.read(REJECTS).count():
         log.warning("%d lake files or records were refused; see %s", count, REJECTS.name)
     return change

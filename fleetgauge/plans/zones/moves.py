@@ -22,7 +22,8 @@ def cross_zone_moves(hosts: DataFrame, vms: DataFrame, zones: DataFrame) -> Data
     records = records.where(all_present(*records.columns))
 
     visited_both = (F.bool_or(in_zone(FZ1)) & F.bool_or(in_zone(FZ2))).alias("visited_both")
-    travellers = lookup(records, zoned_hosts, "fullname").groupBy("vmuuid").agg(visited_both).where("visited_both")
+    visits = lookup(records, zoned_hosts, "fullname").groupBy("vmuuid").agg(visited_both)
+    travellers = materialize(visits.where("visited_both").select("vmuuid"))
     placements = lookup(lookup(records, travellers, "vmuuid", "semi").distinct(), zoned_hosts, "fullname", "left")
 
     steps = with_next(placements, ["vmuuid"], ["recordedat", "fullname"])

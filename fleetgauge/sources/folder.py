@@ -29,11 +29,14 @@ class FolderSource:
         location = self._location(name)
         if not location.exists():
             raise SourceError(f"Table {name} not found at {location}")
+        strict = {"mode": "FAILFAST", **self.options}
         if self.file_format in delimited.SEPARATORS:
-            return conform(name, delimited.read_as_text(self.spark, location, self.file_format, **self.options))
+            return conform(name, delimited.read_as_text(self.spark, str(location), self.file_format, **strict))
+        if self.file_format == "json":
+            return conform(name, self.spark.read.options(**strict).json(str(location), primitivesAsString=True))
         reader = self.spark.read.format(self.file_format).options(**self.options)
         if self.file_format != "parquet":
-            return conform(name, reader.load(str(location), primitivesAsString=True))
+            return conform(name, reader.load(str(location)))
         # Under a declared schema Spark fills a missing column with nulls, so the names are checked first.
         found = location.parquet_columns()
         if found is None:

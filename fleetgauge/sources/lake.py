@@ -27,7 +27,7 @@ class LakeScan:
     """The outcome of reading files of one format.
 
     ``entries`` has a row for each record, numbered from 1 in ``record_no``, and one with a null number for
-    each file without usable records. ``reason`` says why the record or file is refused, or is null.
+    each file without usable records. What is refused has a ``reason``, and a refused ``record`` keeps its text.
     """
 
     entries: DataFrame
@@ -79,13 +79,13 @@ def scan_files(files: DataFrame, file_format: str = DEFAULT_FORMAT, schema: Stru
 
     layout = list(zip(delimited.field_names(len(names)), schema))
     checks = (delimited.misfits(field, to.dataType) for field, to in layout if to.dataType != TEXT)
-    bad_value = reduce(or_, checks, F.lit(False))
+    reason = F.coalesce("reason", F.when(reduce(or_, checks, F.lit(False)), "bad_value"))
     return LakeScan(
-        records.select(
+        records.withColumn("reason", reason).select(
             "filepath",
             "record_no",
-            "record",
-            F.coalesce("reason", F.when(bad_value, "bad_value")).alias("reason"),
+            "reason",
+            F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
             F.struct(*(delimited.typed(field, to.dataType).alias(to.name) for field, to in layout)).alias("parsed"),
         )
     )

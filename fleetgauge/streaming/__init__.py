@@ -1,6 +1,6 @@
 """Streams that keep published tables up to date as source rows arrive.
 
 No row may be dropped for being late, so no watermark could ever expire state. What a job must remember is
-therefore kept in Parquet tables beside its result, partitioned so that a batch reads and rewrites only what
-it can affect, and committed together with the result.
+therefore kept in Parquet tables and committed together with its result. Tables that grow with the stream are
+only appended to; of the others, a batch rewrites only the partitions that it affects.
 """

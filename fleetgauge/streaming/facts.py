@@ -98,11 +98,12 @@ def extend_sessions(fleet: Fleet, change: Transaction) -> None:
         "datetk",
         F.floor(F.unix_seconds("loadedat") / SESSION_GAP.total_seconds()).alias("span"),
     )
-    days = change.touched_by(SESSIONS, points)
+    slots = materialize(_fuse(points))
+    days = change.touched_by(SESSIONS, slots)
     if not days:
         return
     within_reach = [day for day in change.partitions(SESSIONS.name) if day >= str(min(days) - timedelta(days=1))]
-    spans = change.read(SESSIONS, within_reach).unionByName(_fuse(points))
+    spans = change.read(SESSIONS, within_reach).unionByName(slots)
 
     in_order = Window.partitionBy("storagetk").orderBy("first_loaded", "last_loaded")
     reach = F.max(F.unix_micros("last_loaded")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

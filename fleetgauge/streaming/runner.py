@@ -6,10 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.errors import StoreError
+from fleetgauge.errors import SourceError, StoreError
+from fleetgauge.filesystem import Location
 from fleetgauge.fleet import Fleet
 from fleetgauge.schemas import TABLES
 from fleetgauge.sinks.store import Store, Table, Transaction
+from fleetgauge.sources.base import checked_schema
 from fleetgauge.workspace import materialize, temporary_scratch
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -37,8 +39,15 @@ class StreamJob:
 
 
 def read_arrivals(spark: SparkSession, table: str, landing: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream under the table's declared schema."""
-    return spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(str(landing))
+    """The Parquet files that land in a folder, as a stream under the table's declared schema.
+
+    If files are there already, the first must have the declared columns.
+    """
+    folder = Location(spark, landing)
+    if not folder.exists():
+        raise SourceError(f"The landing folder {landing} does not exist")
+    schema = checked_schema(table, folder.parquet_columns() or TABLES[table].names)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(str(folder))
 
 
 def start_stream(

@@ -35,6 +35,7 @@ def test_every_report_is_listed_once_with_its_purpose(run):
     ("command", "table", "statement"),
     [
         (["compute", "--run-date", "2024-01-31"], "capacity_report", "cluster_capacity_report"),
+        (["feed"], "capacity_feed", "capacity_feed_clean"),
         (["backfill"], "cluster_storage_history", "cluster_storage_backfill"),
         (["history"], "allocation_history", "storage_allocation_history"),
         (["merge", "--batches", "1"], "current_storage", "storage_current_merge"),
@@ -78,6 +79,12 @@ def test_lake_import(spark, run, tmp_path):
     assert_rows(Store(spark, tmp_path / "output").read("lake_rows").drop("filepath"), [("r1", 42)])
 
 
+def test_reading_a_file_of_unknown_layout(run, tmp_path):
+    (tmp_path / "racks.tsv").write_text("rack\tunits\nr1\t42\nr2\tNA\n")
+    shown = run("read", tmp_path / "racks.tsv").replace(" ", "")
+    assert "|r1|42|" in shown and "|r2|NULL|" in shown
+
+
 def test_stream_and_its_upkeep(spark, run, messy_fleet, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     command = ["stream", "cluster_storage", "--sources", messy_fleet, "--landing", landing, "--output", output]

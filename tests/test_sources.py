@@ -40,6 +40,16 @@ def test_missing_column_is_an_error(spark, tmp_path, file_format):
         FolderSource(spark, tmp_path, file_format).table("capacity_feed")
 
 
+@pytest.mark.parametrize(
+    ("file_format", "start"), [("csv", ",".join(FEED_HEADER)), ("json", json.dumps(dict(zip(FEED_HEADER, FEED_ROW))))]
+)
+def test_export_that_breaks_off_is_an_error(spark, tmp_path, file_format, start):
+    # The last record is cut short on purpose.
+    (tmp_path / f"capacity_feed.{file_format}").write_text(f"{start}\n{start[:20]}")
+    with pytest.raises(Exception, match="MALFORMED"):
+        FolderSource(spark, tmp_path, file_format).table("capacity_feed").collect()
+
+
 def test_missing_table_or_files_are_errors(spark, tmp_path):
     source = FolderSource(spark, tmp_path)
     with pytest.raises(SourceError, match="not found"):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge import Fleet, Store
 from fleetgauge.catalog import STREAMS
+from fleetgauge.errors import SourceError
 from fleetgauge.plans.compute.feed import clean_feed, faulty_rows
 from fleetgauge.plans.compute.inventory import cluster_totals
 from fleetgauge.schemas import TABLES
@@ -157,7 +158,7 @@ def test_running_stream_takes_a_backlog_in_bounded_batches(spark, fleet, tmp_pat
         query.processAllAvailable()
     finally:
         query.stop()
-    assert stream.store.version() == 3
+    assert stream.store.snapshot().labels == {"stream": {"id": query.id, "batch": 2}}
     assert_rows(stream.job.read_result(spark, stream.output), [(1, at(), at(minutes=2), 3, False)])
 
 
@@ -169,6 +170,14 @@ def test_tables_filled_under_another_checkpoint_are_not_fed_again(fleet, tmp_pat
         stream.deliver([(1, 1, 1, 1, 0, 0, at())])
 
 
+def test_wrong_landing_folder_is_an_error(spark, fleet, tmp_path):
+    with pytest.raises(SourceError, match="does not exist"):
+        read_arrivals(spark, "vm_inv", tmp_path / "landing")
+    Stream(facts.LOAD_SESSIONS, fleet, tmp_path).land([])
+    with pytest.raises(SourceError, match="lacks the columns vmuuid"):
+        read_arrivals(spark, "vm_inv", tmp_path / "landing")
+
+
 def test_late_fact_bridges_two_load_runs_across_midnight(fleet, tmp_path):
     def fact(minutes, snapshot):
         return 1, 7, snapshot, 1, 0, 0, at(minutes=minutes)
