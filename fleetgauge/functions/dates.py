@@ -20,6 +20,11 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def day_literal(day: date | None) -> Column:
+    """The day as a constant. It travels as text, because ``lit`` refuses placeholder years such as 0001."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def run_stamp(run_date: date, layout: str) -> Column:
     """The ``date_update`` column of a report."""
     return F.lit(run_date.strftime(layout)).alias("date_update")

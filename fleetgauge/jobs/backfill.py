@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.functions.dates import day_literal
 from fleetgauge.plans.storage.report import cluster_storage
 from fleetgauge.sinks.store import Store, Table
 from fleetgauge.workspace import materialize
@@ -45,7 +46,7 @@ def run_backfill(
     groups = [days[start : start + days_per_commit] for start in range(0, len(days), days_per_commit)]
     hosts = materialize(fleet.clustered_hosts.select("hosttk", "cluster_name"))
     for group in groups[:max_commits]:
-        snapshots = fleet.warehouse.snapshots(F.col("fulldate").isin(group))
+        snapshots = fleet.warehouse.snapshots(F.col("fulldate").isin(*map(day_literal, group)))
         with store.transaction() as change:
             change.replace(HISTORY, cluster_storage(snapshots, hosts, fleet.policy, by_day=True), group)
             finished = group is groups[-1]
@@ -55,5 +56,5 @@ def run_backfill(
 
 def snapshot_days(fleet: Fleet, first_day: date = date.min, last_day: date = date.max) -> list[date]:
     """The calendar days in the range that have a snapshot, in order."""
-    in_range = fleet["date_dimension"].where(F.col("fulldate").between(str(first_day), str(last_day)))
+    in_range = fleet["date_dimension"].where(F.col("fulldate").between(day_literal(first_day), day_literal(last_day)))
     return sorted(day for (day,) in in_range.select("fulldate").distinct().collect())

@@ -3,11 +3,10 @@
 A pair's *allocation* on a day with facts is the sum of its different provisioned amounts.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.dates import day_literal
 from fleetgauge.functions.numbers import sum_or_zero
 from fleetgauge.functions.predicates import is_set
 from fleetgauge.operators.joins import keep_keys
@@ -22,10 +21,10 @@ def snapshot_diff(facts: DataFrame, dates: DataFrame) -> DataFrame:
     day = F.col("fulldate")
     latest = dates.where(is_set("latest")).agg(F.max(day)).scalar()
     last_two = dates.where(day <= latest).select(day).distinct().orderBy(day.desc()).take(2)
-    new_day, old_day, *_ = [row.fulldate for row in last_two] + [None, None]
+    new_day, old_day, *_ = map(day_literal, [row.fulldate for row in last_two] + [None, None])
     compared = keep_keys(facts, "datetk", dates.where(day.isin(new_day, old_day)).select("tk"))
 
-    def on(chosen: date | None) -> Column:
+    def on(chosen: Column) -> Column:
         return F.sum(F.when(F.col("snapshot_day") == chosen, F.zeroifnull("provisionedcapacitymb")))
 
     amounts = daily_facts(compared, dates).select(*PAIR, "snapshot_day", "provisionedcapacitymb").distinct()

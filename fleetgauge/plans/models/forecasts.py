@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.dates import utc_day
+from fleetgauge.functions.dates import day_literal, utc_day
 from fleetgauge.functions.predicates import is_set
 from fleetgauge.functions.series import median_slope
 from fleetgauge.operators.grouping import as_series
@@ -18,7 +18,7 @@ def array_growth(facts: DataFrame, dates: DataFrame, horizon_days: int = 30) ->
 
     The sums are exact decimals, so constant use has a slope of exactly zero under any partitioning.
     """
-    origin = F.lit(dates.where(is_set("latest")).agg(F.max("fulldate")).first()[0]).cast("date")
+    origin = day_literal(dates.where(is_set("latest")).agg(F.max("fulldate")).first()[0])
     use = daily_array_use(facts, dates.where(F.col("fulldate") <= origin))
 
     x, y, n = F.datediff("snapshot_day", origin).cast("bigint"), F.col("used_mb").cast("decimal(19)"), F.count("*")

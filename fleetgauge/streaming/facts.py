@@ -1,6 +1,6 @@
 """Jobs on the stream of warehouse facts."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +102,8 @@ def extend_sessions(fleet: Fleet, change: Transaction) -> None:
     days = change.touched_by(SESSIONS, slots)
     if not days:
         return
-    within_reach = [day for day in change.partitions(SESSIONS.name) if day >= str(min(days) - timedelta(days=1))]
+    stored_days = map(date.fromisoformat, change.partitions(SESSIONS.name))
+    within_reach = [day for day in stored_days if (min(days) - day).days <= 1]
     spans = change.read(SESSIONS, within_reach).unionByName(slots)
 
     in_order = Window.partitionBy("storagetk").orderBy("first_loaded", "last_loaded")

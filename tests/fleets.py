@@ -189,7 +189,7 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "date_dimension": [
             (key, 1 if key in (2, 100) else mostly(0), FIRST_DAY + timedelta(days=day)) for key, day in days.items()
         ]
-        + [(200, None, FIRST_DAY + timedelta(days=20))],
+        + [(200, None, FIRST_DAY + timedelta(days=20)), (-1, 0, date.min)],
         "lake_files": ODD_FILES,
         "vm_storage": with_repeats(
             [(mostly(vm.lower(), vm), mostly(rng.randrange(64) / 16)) for vm in rng.choices(vms, k=220)]

@@ -99,7 +99,8 @@ def test_backfill_resumes_after_a_failure(spark, fleet, messy_fleet, tmp_path):
             "usedcapacitymb", F.expr("if(datetk = 2, raise_error('read failed'), usedcapacitymb)")
         )
         backfill.run_backfill(fleet.with_tables(chargeback_fact=broken), tmp_path, days_per_commit=7)
-    assert Store(spark, tmp_path).snapshot().partitions(backfill.HISTORY.name) == [str(day) for day in days[:7]]
+    # The first day is a placeholder without facts.
+    assert Store(spark, tmp_path).snapshot().partitions(backfill.HISTORY.name) == [str(day) for day in days[1:7]]
 
     assert backfill.run_backfill(fleet, tmp_path) == days[7:]
     written = Store(spark, tmp_path).read(backfill.HISTORY)
