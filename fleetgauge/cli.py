@@ -40,10 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _list(args: argparse.Namespace) -> None:
     """List the reports."""
+    lines = []
     for subject, module in SUBJECTS.items():
-        print(subject)
-        for name, report in reports_in(module).items():
-            print(f"  {name:<30}{report.__doc__}")
+        lines += [subject, *(f"  {name:<30}{report.__doc__}" for name, report in reports_in(module).items())]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -92,7 +92,7 @@ def _history(args: argparse.Namespace) -> None:
 
 def _merge(args: argparse.Namespace) -> None:
     """Merge the warehouse's facts into the table of newest figures."""
-    current.run_merge_job(_fleet(args), args.output, args.batches)
+    current.run_merge_job(_fleet(args), args.output, args.batches, args.since)
 
 
 def _lake(args: argparse.Namespace) -> None:
@@ -203,7 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     days.add_argument("--days-per-commit", type=_positive, default=backfill.DAYS_PER_COMMIT)
     days.add_argument("--max-commits", type=_positive, help="stop early; the next run carries on")
     command(_history, reads, writes)
-    command(_merge, reads, writes).add_argument("--batches", type=_positive, default=current.BATCHES)
+    merge = command(_merge, reads, writes)
+    merge.add_argument("--batches", type=_positive, default=current.BATCHES)
+    merge.add_argument("--since", type=date.fromisoformat, help="only facts loaded on or after this UTC day")
 
     files = command(_lake, writes)
     files.add_argument("path", help="a file, a folder or a glob pattern")

@@ -20,7 +20,9 @@ class Location:
         return self._uri
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, posixpath.join(self._uri, name))
+        child = Location(self._spark, posixpath.join(self._uri, name))
+        child._settings, child._system = self._settings, self._system
+        return child
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -56,7 +58,8 @@ class Location:
         if file is None:
             return None
         opened = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(file, self._settings)
-        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+        options = self._java("org.apache.parquet.HadoopReadOptions").builder(self._settings, file.getPath()).build()
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(opened, options)) as reader:
             schema = reader.getFileMetaData().getSchema()
             stored = [schema.getFieldName(index) for index in range(schema.getFieldCount())]
         folders = file.getPath().getParent().toString().split("/")

@@ -1,5 +1,7 @@
 """The merge job: a table of the newest figures per host and array, kept up to date load by load."""
 
+from datetime import date, datetime, time, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +33,14 @@ def merge_load(facts: DataFrame, dates: DataFrame, store: Store) -> None:
         change.merge(CURRENT, load, _newest)
 
 
-def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES) -> DataFrame:
-    """Merge all of the warehouse's facts, in ``batches`` equal spans of load time, and return the table."""
+def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES, since: date | None = None) -> DataFrame:
+    """Merge the warehouse's facts, in ``batches`` equal spans of load time, and return the table.
+
+    With ``since``, only facts loaded on or after that UTC day are read. Overlapping an earlier run is harmless.
+    """
     store, facts = Store(fleet.spark, output), fleet["chargeback_fact"]
+    if since:
+        facts = facts.where(F.col("loadedat") >= datetime.combine(since, time(), timezone.utc))
     first, last = facts.agg(F.unix_micros(F.min("loadedat")), F.unix_micros(F.max("loadedat"))).first()
     if first is not None:
         span = last + 1 - first

@@ -13,7 +13,7 @@ from fleetgauge.functions.dates import TRIAL_DATE
 from fleetgauge.jobs import backfill, compute, current, history, storage
 from fleetgauge.sinks.reload import StoreTarget
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.fleets import FIRST_DAY, frame
+from tests.fleets import FIRST_DAY, at, frame
 
 
 @pytest.fixture
@@ -132,3 +132,13 @@ def test_merge_ignores_order_replays_and_failures(spark, fleet, messy_fleet, tmp
     with pytest.raises(Exception, match="read failed"):
         current.merge_load(early.withColumn("usedcapacitymb", F.raise_error("read failed")), dates, store)
     assert_matches_sql(store.read(current.CURRENT), definition("storage_current_merge"), messy_fleet)
+
+
+def test_merge_job_can_take_only_recent_loads(fleet, messy_fleet, tmp_path):
+    since, facts = at(5), fleet["chargeback_fact"]
+    recent = current.run_merge_job(fleet, tmp_path, batches=1, since=since.date())
+    assert min(loaded for (loaded,) in rows_of(recent.select("loadedat"))) >= since
+
+    older = fleet.with_tables(chargeback_fact=facts.where(F.col("loadedat") < since))
+    whole = current.run_merge_job(older, tmp_path, batches=1)
+    assert_matches_sql(whole, definition("storage_current_merge"), messy_fleet)
