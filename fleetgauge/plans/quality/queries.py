@@ -47,7 +47,7 @@ def cluster_tag_audit(spark: SparkSession, sources: str) -> DataFrame:
 
 
 def vm_os_mismatches(spark: SparkSession, sources: str) -> DataFrame:
-    """VMs that run in a cluster reserved for the other operating system."""
+    """VMs that run in a cluster which is not reserved for their operating system."""
     fleet = Fleet.open(spark, sources)
     return tags.os_mismatches(fleet["vm_cluster"], fleet["tag_assignment"])
 

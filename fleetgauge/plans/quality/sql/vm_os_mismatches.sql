@@ -7,6 +7,6 @@ WITH systems AS (
 )
 SELECT DISTINCT cluster AS cluster_name, server, pool.os AS cluster_os, vm.os AS vm_os
 FROM vm_cluster
-JOIN systems pool ON pool.entity = cluster AND pool.entitytype = 'ClusterComputeResource'
 JOIN systems vm ON vm.entity = server AND vm.entitytype = 'VirtualMachine'
-WHERE pool.os <> vm.os
+LEFT JOIN systems pool ON pool.entity = cluster AND pool.entitytype = 'ClusterComputeResource'
+WHERE cluster IS NOT NULL AND pool.os IS DISTINCT FROM vm.os

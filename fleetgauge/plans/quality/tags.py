@@ -39,12 +39,12 @@ def tag_audit(hosts: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def os_mismatches(host_map: DataFrame, assignments: DataFrame) -> DataFrame:
-    """VMs tagged with one operating system that run in a cluster tagged with the other."""
+    """VMs tagged with one operating system whose ``cluster_os`` is the other, or null for both or neither."""
     matrix = _pair_matrix(assignments, VM_ENTITY, OS_TAGS)
-    vms = matrix.select(F.col("entity").alias("server"), sole_tag(OS_TAGS).alias("vm_os"))
-    placed = lookup(host_map.withColumnRenamed("cluster", "cluster_name"), vms, "server")
-    compared = lookup(placed, cluster_labels(assignments).withColumnRenamed("os_tag", "cluster_os"), "cluster_name")
-    differing = compared.where(F.col("vm_os") != F.col("cluster_os"))
+    vms = matrix.select(F.col("entity").alias("server"), sole_tag(OS_TAGS).alias("vm_os")).where(all_present("vm_os"))
+    placed = lookup(host_map.where(all_present("cluster")).withColumnRenamed("cluster", "cluster_name"), vms, "server")
+    clusters = cluster_labels(assignments).withColumnRenamed("os_tag", "cluster_os")
+    differing = lookup(placed, clusters, "cluster_name", "left").where(~F.equal_null("vm_os", "cluster_os"))
     return differing.select("cluster_name", "server", "cluster_os", "vm_os").distinct()
 
 

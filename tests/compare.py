@@ -42,11 +42,12 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     )
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The same column names, types and rows."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """The same column names, types and rows. Returns the number of rows."""
     actual, wanted = result.toArrow(), run_sql(statement, folder)
     assert _columns(actual) == _columns(wanted)
     assert_rows(actual, rows_of(wanted))
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
