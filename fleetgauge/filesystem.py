@@ -24,6 +24,10 @@ class Location:
         child._settings, child._system = self._settings, self._system
         return child
 
+    def qualified(self) -> str:
+        """The absolute form, with the scheme of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -36,11 +40,11 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, text: str) -> bool:
-        """Make the file appear with its whole text at once. False if it exists already."""
+    def create(self, content: str | bytes) -> bool:
+        """Make the file appear with its whole content at once. False if it exists already."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if not self.exists() and self._system.rename(draft, self._path):
             return True
         self._system.delete(draft, False)
@@ -96,6 +100,10 @@ class OwnFolder(Location):
     def name(self) -> str:
         return posixpath.basename(self._uri)
 
+    def rename_to(self, target: Location) -> bool:
+        """Make the folder appear at ``target`` with all its files at once. False if something is there already."""
+        return not target.exists() and self._system.rename(self._path, target._path)
+
     def remove(self) -> None:
         self._system.delete(self._path, True)
 
