@@ -24,7 +24,7 @@ class Decoded(NamedTuple):
 
 URL_ESCAPE = rb"%[0-9A-Fa-f]{2}"
 UNICODE_ESCAPE = (
-    rb"[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|\\[\\\"'/]"
+    rb"[\\%]u[0-9A-Fa-f]{4}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\}|\\x[0-9A-Fa-f]{2}|\\[\\\"'/nrt]"
     rb"|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[a-z]{2,8});"
     # In UTF-8: the full-width forms of ASCII, and invisible spaces, joiners and hyphens.
     rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad"
@@ -36,6 +36,7 @@ _URL_ESCAPE, _UNICODE_ESCAPE, _BASE64_RUN = map(re.compile, (URL_ESCAPE, UNICODE
 _FORM_ESCAPE = re.compile(URL_ESCAPE + rb"|\+")
 _BASE64_LINE_BREAK = re.compile(rb"\n(?<=[A-Za-z0-9+/]{60}\n)|\r\n(?<=[A-Za-z0-9+/]{60}\r\n)")
 _URL_SAFE_ALPHABET = bytes.maketrans(b"-_", b"+/")
+_CONTROL_LETTERS = bytes.maketrans(b"nrt", b"\n\r\t")
 _UTF16_RUN = re.compile(rb"(?:[\t-~]\x00){12,}")
 _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\A\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
@@ -103,7 +104,7 @@ def _unescape_character(escape: bytes) -> bytes:
     if not escape.isascii():
         return unicodedata.normalize("NFKC", escape.decode()).encode("ascii", "ignore")
     if len(escape) == 2:
-        return escape[1:]
+        return escape[1:].translate(_CONTROL_LETTERS)
     number = int(escape[2:].strip(b"{}"), 16)
     return bytes([number]) if escape.startswith(b"\\x") else chr(min(number, 0x10FFFF)).encode(errors="replace")
 
