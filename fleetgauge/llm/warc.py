@@ -148,15 +148,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def _shard_bounds(listing: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The ids at which shards begin: quantiles of pages drawn by hash, each with a chance that follows its size.
+    """The ids at which shards begin: evenly spaced among pages drawn by hash, with chances that follow their sizes.
 
     Spark's own range partitioning samples anew on each run, which would move pages between files.
     """
-    total = listing.agg(F.sum("size")).first()[0] or 1
-    shards = min(math.ceil(total / shard_bytes), MAX_SHARDS)
-    drawn = F.pmod(F.xxhash64("page_id"), F.lit(math.ceil(total / (shards * _SAMPLES_PER_SHARD)))) < F.col("size")
-    sample = np.sort(listing.where(drawn).select("page_id").dropna().distinct().toArrow()["page_id"].to_numpy())
-    return np.unique(sample[np.arange(1, shards) * len(sample) // shards]) if len(sample) else sample
+    total = listing.agg(F.sum("size")).first()[0] or 0
+    bytes_per_sample = math.ceil(max(shard_bytes, total / MAX_SHARDS) / _SAMPLES_PER_SHARD)
+    drawn = listing.where(F.pmod(F.xxhash64("page_id"), F.lit(bytes_per_sample)) < F.col("size"))
+    sample = np.sort(drawn.select("page_id").dropna().distinct().toArrow()["page_id"].to_numpy())
+    return sample[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD]
 
 
 def _shard_of(bounds: np.ndarray) -> Column:
