@@ -1,7 +1,7 @@
 """Batches of texts as flat arrays. Group ``i`` of such an array lies from ``offsets[i]`` to ``offsets[i + 1]``."""
 
 from collections.abc import Callable
-from itertools import pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,39 +68,30 @@ def scramble(values: np.ndarray) -> np.ndarray:
 class WordMemo:
     """Applies ``compute`` to words, and remembers its answers for the most used ones within ``max_bytes``."""
 
-    _ENTRY_BYTES = 150
-
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 96 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 16 << 20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._slots: dict[str | bytes, int] = {}
-        self._answers: pa.Array | None = None
-        self._uses = np.empty(0, np.int64)
-        self._sizes = np.empty(0, np.int64)
+        self._known: pa.RecordBatch | None = None
+        self._uses = np.empty(0, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        distinct, slots = encoded.dictionary, np.full(len(encoded.dictionary), -1)
+        if self._known is not None:
+            # Looking the known words up among the batch's keeps the hash table small enough for the processor's cache.
+            place = pc.index_in(self._known["word"], distinct).fill_null(-1).to_numpy()
+            met = np.flatnonzero(place >= 0)
+            slots[place[met]] = met
 
         unknown = np.flatnonzero(slots < 0)
-        new_words = encoded.dictionary.take(unknown)
-        answers = self._compute(new_words)
-        slots[unknown] = len(self._slots) + np.arange(len(unknown))
-        self._slots.update(zip(distinct[unknown], slots[unknown].tolist()))
-        self._answers = answers if self._answers is None else pa.concat_arrays([self._answers, answers])
-        sizes = pc.binary_length(new_words).to_numpy() + answers.nbytes // max(len(answers), 1) + self._ENTRY_BYTES
-        self._sizes = np.concatenate([self._sizes, sizes])
+        slots[unknown] = len(self._uses) + np.arange(len(unknown))
+        new_words = distinct.take(unknown)
+        learnt = pa.record_batch({"word": new_words, "answer": self._compute(new_words)})
+        self._known = learnt if self._known is None else pa.concat_batches([self._known, learnt])
         self._uses = np.pad(self._uses, (0, len(unknown)))
         self._uses[slots] += 1
 
-        result = self._answers.take(slots).take(encoded.indices)
-        if self._sizes.sum() > self._max_bytes:
-            self._forget_half()
-        return result
-
-    def _forget_half(self) -> None:
-        by_use = np.argsort(-self._uses, kind="stable")
-        kept = by_use[np.cumsum(self._sizes[by_use]) <= self._max_bytes // 2]
-        words = list(self._slots)
-        self._slots = {words[old]: new for new, old in enumerate(kept.tolist())}
-        self._answers, self._uses, self._sizes = self._answers.take(kept), self._uses[kept], self._sizes[kept]
+        answers = self._known["answer"].take(slots).take(encoded.indices)
+        while self._known.nbytes > self._max_bytes and len(self._uses):
+            most_used = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) * 2 // 3])
+            self._known, self._uses = self._known.take(most_used), self._uses[most_used]
+        return answers

@@ -6,27 +6,31 @@ a store without it is unfinished. Row groups and pages are small and carry index
 stretch of the stream skips the rest, and a read without ``ids`` touches only the metadata columns.
 """
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain, pairwise
-from os import PathLike
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetgauge.llm.arrays import WordMemo, grouped, offsets_of, split_words
+from fleetgauge.llm.arrays import WordMemo, blocks, bytes_of, grouped, offsets_of, split_words
 from fleetgauge.llm.relational import if_few, whole_text
 from fleetgauge.llm.tasks import prepare_workers
 
 _TOKENS = "shard int, doc_id bigint, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"
-_WORDS_PER_CALL = 1_000
+_BYTES_PER_CALL = 2_000
+_SEPARATOR = "^"
+_IS_MARK = np.array([byte in b".,;:!?" for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -60,46 +64,57 @@ class Layout:
 class TextEncoder:
     """A tokenizer file of the ``tokenizers`` library, and the id that ends each document.
 
-    ``by_word`` declares that the tokenizer drops white space and never looks across it. Each distinct word is then
-    encoded once and remembered, which is many times faster.
+    ``by_word`` declares that the tokenizer drops white space, and looks neither across it nor from a letter to the
+    punctuation after it. Each distinct word is then encoded once and remembered, which is many times faster.
     """
 
-    def __init__(self, tokenizer_file: str | PathLike, end_id: int, by_word: bool = False):
+    def __init__(self, tokenizer_file: str | os.PathLike, end_id: int, by_word: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id, self._by_word = end_id, by_word
-        if by_word and not _ignores_white_space(Tokenizer.from_str(self._definition)):
-            raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
+        if by_word and not _works_by_word(Tokenizer.from_str(self._definition)):
+            raise ValueError(f"{tokenizer_file} looks beyond single words, so it cannot be applied word by word")
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if self._by_word:
-            words, word_offsets = split_words(texts)
+            words, word_offsets = split_words(_with_marks_apart(texts))
             encoded = self._memo(words)
             ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets]
         else:
-            rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            rows = [_ids_of(self._tokenizer, text) for text in texts.to_pylist()]
             ids, offsets = np.fromiter(chain.from_iterable(rows), np.int32), offsets_of([len(row) for row in rows])
         return grouped(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _separator_ids(self) -> list[int]:
+        return _ids_of(self._tokenizer, _SEPARATOR)
+
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        return WordMemo(self._encode_words, max_bytes=32 << 20)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         listed = words.to_numpy(zero_copy_only=False).tolist()
-        ids, counts = [], np.zeros(len(listed), np.int64)
-        for first in range(0, len(listed), _WORDS_PER_CALL):
-            some = listed[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        return grouped(np.array(ids, np.int32), offsets_of(counts))
+        parts = blocks(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL)
+        ids = np.concatenate([self._encode_together(listed[part]) for part in parts])
+        ends = np.flatnonzero(ids < 0)
+        return grouped(ids[ids >= 0], np.append(0, ends - np.arange(len(ends))))
+
+    def _encode_together(self, words: list[str]) -> np.ndarray:
+        """Each word's ids and then -1. A call costs more than a word, so many go into one, a rare word after each."""
+        ids = _ids_of(self._tokenizer, f" {_SEPARATOR} ".join([*words, ""]))
+        if len(self._separator_ids) == 1 and ids.count(self._separator_ids[0]) == len(words):
+            together = np.array(ids, np.int32)
+            return np.where(together == self._separator_ids[0], -1, together)
+        return np.array([token for word in words for token in (*_ids_of(self._tokenizer, word), -1)], np.int32)
 
 
 def write_tokens(
@@ -171,12 +186,23 @@ def ids_checksum(ids: Column | str) -> Column:
     return F.arrow_udf(checksum, "bigint")(ids)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a punctuation mark after it, so that a word has one spelling."""
+    data, offsets = bytes_of(texts)
+    marks = np.flatnonzero(_IS_MARK.take(data[1:])) + 1
+    cuts = marks[_IS_LETTER.take(data[marks - 1])]
+    buffers = [(offsets + np.searchsorted(cuts, offsets)).astype(np.int32), np.insert(data, cuts, ord(" "))]
+    return pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
 
-    probe = " Two  words,\tthen\r\nmore. "
-    return ids(probe) == [token for word in probe.split() for token in ids(word)]
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    probe = " Two  words,\tthen\r\nmore. a.b, c;d e:f g!? "
+    words = split_words(_with_marks_apart(pa.array([probe])))[0].to_pylist()
+    return _ids_of(tokenizer, probe) == [token for word in words for token in _ids_of(tokenizer, word)]
 
 
 def _tokens(spark: SparkSession, path: str) -> DataFrame:
