@@ -56,13 +56,15 @@ def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return lookup(_wrapped(docs), keys, DOCUMENT_KEY, how, match_nulls=True).select("document.*")
 
 
-def with_findings(docs: DataFrame, found: DataFrame, name: str, derive: Callable[[Column, Column], Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, found: DataFrame, name: str, derive: Callable[[Column, Column], Column]
+) -> DataFrame:
     """Add the column ``name``, derived from each text and its ``findings`` in ``found``, which may be null."""
     found = materialize(found)
     size = found.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     found = F.broadcast(found) if size <= MAX_BROADCAST_BYTES else found
     joined = lookup(_wrapped(docs.drop(name)), found, DOCUMENT_KEY, "left", match_nulls=True)
-    return joined.select("document.*", derive(F.col("document.text"), F.col("findings")).alias(name))
+    return joined.select("document.*", derive(joined["document"]["text"], joined["findings"]).alias(name))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
