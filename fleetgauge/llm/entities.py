@@ -76,6 +76,7 @@ def entity_spans(text: Column, kinds: Sequence[EntityKind] = PERSONAL_DATA) -> C
             return F.struct(fields[0], F.lit(rank).alias("rank"), entity.alias("entity"))
 
         searched = F.when(text.contains(kind.needs), text).otherwise("") if kind.needs else text
-        return F.transform(F.filter(match_spans(searched, kind.pattern), lambda span: kind.is_valid(span["value"])), ranked)
+        valid = F.filter(match_spans(searched, kind.pattern), lambda span: kind.is_valid(span["value"]))
+        return F.transform(valid, ranked)
 
     return F.sort_array(F.concat(*(of_kind(rank, kind) for rank, kind in enumerate(kinds))))["entity"]

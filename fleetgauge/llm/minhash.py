@@ -61,7 +61,8 @@ class CirculantMinHash:
         for first in range(0, len(values), _VALUES_AT_ONCE):
             part = slice(first, first + _VALUES_AT_ONCE)
             starts = np.flatnonzero(np.diff(owners[part], prepend=-1))
-            minima = [np.minimum.reduceat(self.order(scattered[part] - np.uint32(k)), starts) for k in range(coordinates)]
+            shifted = (self.order(scattered[part] - np.uint32(shift)) for shift in range(coordinates))
+            minima = [np.minimum.reduceat(ranks, starts) for ranks in shifted]
             sets = owners[part][starts]
             least[:, sets] = np.minimum(least[:, sets], minima)
         return least

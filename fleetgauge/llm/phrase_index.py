@@ -25,8 +25,9 @@ def words_of(text: Column) -> Column:
 
 def term_of(word: Column) -> Column:
     # lower() is far quicker than translate(), but outside ASCII it would change more than A to Z.
-    lowered = F.when(F.octet_length(word) == F.length(word), F.lower(word))
-    return F.xxhash64(lowered.when(word.rlike("[A-Z]"), F.translate(word, _CAPITALS, _CAPITALS.lower())).otherwise(word))
+    is_ascii = F.octet_length(word) == F.length(word)
+    translated = F.translate(word, _CAPITALS, _CAPITALS.lower())
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).when(word.rlike("[A-Z]"), translated).otherwise(word))
 
 
 @dataclass(frozen=True)
@@ -77,13 +78,17 @@ class PhraseIndex:
 
     def _ranked_terms(self, phrases: DataFrame) -> DataFrame:
         """The ``term`` at each ``offset`` of each phrase, and its ``rank`` there from the rarest in the corpus."""
-        words = phrases.select("phrase_id", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+        placed = F.posexplode("words").alias("offset", "word")
+        words = phrases.select("phrase_id", F.size("words").alias("length"), placed)
         terms = materialize(words.withColumn("term", term_of(F.col("word"))).drop("word"))
         frequencies = narrowed(self.postings, "term", terms).groupBy("term").count()
         by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        return lookup(terms, frequencies, "term", "left").withColumn("rank", F.row_number().over(by_rarity)).drop("count")
+        counted = lookup(terms, frequencies, "term", "left")
+        return counted.withColumn("rank", F.row_number().over(by_rarity)).drop("count")
 
-    def _intersect(self, found: DataFrame, terms: DataFrame, first_rank: int, last_rank: Column, slop: int) -> DataFrame:
+    def _intersect(
+        self, found: DataFrame, terms: DataFrame, first_rank: int, last_rank: Column, slop: int
+    ) -> DataFrame:
         """The candidates that have all of their phrase's terms of these ranks in place."""
         due = terms.where(F.col("rank").between(first_rank, last_rank)).select("phrase_id", "offset", "term")
         expected = F.col("origin") + F.col("offset")

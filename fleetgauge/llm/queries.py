@@ -116,4 +116,5 @@ def _span_summary(docs: DataFrame, spans: Column, base_kinds: Sequence[str]) ->
 
     counts = (F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds)
     digest = F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256")
-    return docs.select("doc_id", spans.alias("spans")).select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+    found = docs.select("doc_id", spans.alias("spans"))
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))

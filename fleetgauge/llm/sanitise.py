@@ -68,7 +68,8 @@ def with_sanitised_text(
     by_document = occurrences.groupBy(*DOCUMENT_KEY).agg(F.collect_set(treatment).alias("findings"))
 
     marked = with_findings(docs, by_document, "spans", lambda text, found: _all_spans(whole_text(text), found, policy))
-    return marked.withColumn("sanitised", replace_spans(F.col("text"), F.col("spans"), lambda span: span["replacement"]))
+    sanitised = replace_spans(F.col("text"), F.col("spans"), lambda span: span["replacement"])
+    return marked.withColumn("sanitised", sanitised)
 
 
 def disclosing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -95,7 +96,8 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         return F.struct(entity.alias("entity"), F.array_distinct(terms).alias("terms"))
 
     def mentions(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, with_cutter(padded, lambda cut: F.transform(spans, lambda span: mention(span, cut))))
+        found = with_cutter(padded, lambda cut: F.transform(spans, lambda span: mention(span, cut)))
+        return F.when(F.size(spans) > 0, found)
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     return numbered.select(*DOCUMENT_KEY, "row", F.inline(let(entity_spans(F.col("text"), policy.kinds), mentions)))
@@ -143,7 +145,7 @@ def _all_spans(text: Column, treatments: Column, policy: DisclosurePolicy) -> Co
     """The spans of the entities, and those of the terms in ``treatments`` that no entity covers."""
 
     def placed(where: Column, order: Column, kind: Column, replacement: Column) -> Column:
-        fields = {"start": where["start"], "order": order, "end": where["end"], "kind": kind, "replacement": replacement}
+        fields = dict(start=where["start"], order=order, end=where["end"], kind=kind, replacement=replacement)
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def of_entity(entity: Column, index: Column) -> Column:

@@ -58,8 +58,9 @@ def with_secrets(docs: DataFrame, max_layer_bytes: int = MAX_LAYER_BYTES) -> Dat
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", max_layer_bytes: int = MAX_LAYER_BYTES) -> DataFrame:
-    """Put ``marker`` in place of every secret, once for spans that overlap. Other texts, and nulls, stay as they are."""
-    return docs.withColumn("text", replace_spans(F.col("text"), _secrets(docs, max_layer_bytes), lambda _: F.lit(marker)))
+    """Put ``marker`` in place of every secret, once for spans that overlap. Clean texts and nulls stay as is."""
+    redacted = replace_spans(F.col("text"), _secrets(docs, max_layer_bytes), lambda _: F.lit(marker))
+    return docs.withColumn("text", redacted)
 
 
 def find_secrets(text: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[tuple[str, int, int, tuple[str, ...]]]:
@@ -73,7 +74,8 @@ def find_secrets(text: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[tu
     cuts = sorted({0, *(offset for start, _, end in found for offset in (start, end))})
     lengths = (len(text[start:end].decode(errors="ignore")) for start, end in pairwise(cuts))
     position = dict(zip(cuts, accumulate(lengths, initial=0)))
-    return [(KINDS[kind], position[start], position[end], found[start, kind, end]) for start, kind, end in sorted(found)]
+    ordered = sorted(found.items())
+    return [(KINDS[kind], position[start], position[end], layers) for (start, kind, end), layers in ordered]
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,7 +36,8 @@ def match_spans(text: Column, pattern: str) -> Column:
     def locate(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
-        return F.zip_with(values, F.when(F.size(values) > 0, running(steps, lambda a, b: a + b)).otherwise(F.array()), span)
+        ends = F.when(F.size(values) > 0, running(steps, lambda a, b: a + b)).otherwise(F.array())
+        return F.zip_with(values, ends, span)
 
     def span(value: Column, end: Column) -> Column:
         return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
@@ -49,7 +50,8 @@ def with_cutter(text: Column, body: Callable[[Callable[[Column, Column], Column]
 
     def cut(wide: Column, start: Column, end: Column) -> Column:
         # The decoder takes a leading U+FEFF for a byte-order mark, so it gets one that is not part of the text.
-        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, start * 4 + 1, (end - start) * 4)), "UTF-32")
+        piece = F.substring(wide, start * 4 + 1, (end - start) * 4)
+        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
     return let(F.encode(text, "UTF-32"), lambda wide: body(lambda start, end: cut(wide, start, end)))
 

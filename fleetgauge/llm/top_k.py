@@ -49,7 +49,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     prepare_workers(vectors.sparkSession)
-    queries, vectors = (materialize(side.groupBy("vec_id").agg(F.max("vector").alias("vector"))) for side in (queries, vectors))
+    greatest = F.max("vector").alias("vector")
+    queries, vectors = (materialize(side.groupBy("vec_id").agg(greatest)) for side in (queries, vectors))
     query_blocks, shards = math.ceil(queries.count() / block_rows) or 1, math.ceil(vectors.count() / shard_rows) or 1
 
     asking = queries.withColumn("shard", _every(shards)).withColumn("block", _one_of(query_blocks))

@@ -93,7 +93,9 @@ def write_archive(pages: DataFrame, path: str, settings: ArchiveSettings = Archi
         raise WarcError(f"{path} already holds an archive")
 
     typed = pages.select(
-        F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").cast("binary").alias("payload")
+        F.col("page_id").cast("long"),
+        whole_text("url").alias("url"),
+        whole_text("html").cast("binary").alias("payload"),
     )
     records = typed.withColumn("content", F.unhex(F.sha1("payload")))
     size = (F.length("payload") + _HEADER_BYTES).alias("size")
@@ -143,7 +145,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = materialize(records)
     content = [name for name in ("payload_bytes", "payload") if name in records.columns]
     responses, revisits = (records.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
-    targets = responses.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *content)
+    targets = responses.select("record_id", "page_id", *content).toDF("refers_to_record", "refers_to", *content)
     return stack(responses, lookup(revisits.drop(*content), targets, "refers_to_record", "left"))
 
 

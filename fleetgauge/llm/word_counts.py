@@ -70,7 +70,8 @@ def add_one_scores(docs: DataFrame, counts: WordCounts, common_words: int = COMM
 
     results = ("n_tokens", "n_known", "base_score")
     others = F.struct("*", F.lit(0).alias("_placeholder")).dropFields("text", *results)
-    begun = materialize(docs.select(others.alias("others"), scored.alias("part"), F.monotonically_increasing_id().alias("row")))
+    row = F.monotonically_increasing_id().alias("row")
+    begun = materialize(docs.select(others.alias("others"), scored.alias("part"), row))
     rare = lookup(begun.select("row", F.explode("part.rare").alias("word")), counts.table, "word")
     rest = rare.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("weight"))
 
