@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from fleetgauge.catalog import REPORTS, STREAMS, SUBJECTS, reports_in
 from fleetgauge.errors import LoadError, SourceError, StoreError
 from fleetgauge.fleet import Fleet
-from fleetgauge.jobs import backfill, compute, current, history, lake, storage
+from fleetgauge.jobs import backfill, compute, current, daily, history, lake, storage
 from fleetgauge.schemas import HOST_FILE, SYSTEMS, VM_FILE
 from fleetgauge.session import build_session
 from fleetgauge.sinks.jdbc import JdbcTarget
 from fleetgauge.sinks.reload import StoreTarget, Target
 from fleetgauge.sinks.store import Store, Table
+from fleetgauge.sources.bulk import read_bulk
 from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS, read_delimited
 from fleetgauge.sources.lake import read_lake
 from fleetgauge.sources.settings import Settings
@@ -58,7 +59,17 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _read(args: argparse.Namespace) -> None:
     """Read delimited files of any size and layout as one table, with inferred types."""
-    _deliver(read_delimited(build_session(), args.path, args.input_format), "rows", args)
+    scan = read_delimited(build_session(), args.path, args.input_format)
+    _deliver(scan.rows, "rows", args)
+    if refused := scan.rejects.count():
+        print(f"fleetgauge: {refused} records were refused; see rejects", file=sys.stderr)
+    if refused or args.output:
+        _deliver(scan.rejects, "rejects", args)
+
+
+def _daily(args: argparse.Namespace) -> None:
+    """Publish the compute and storage outputs at fixed paths, for readers outside this library."""
+    daily.run_daily_job(_fleet(args), args.output, args.run_date)
 
 
 def _compute(args: argparse.Namespace) -> None:
@@ -100,11 +111,16 @@ def _lake(args: argparse.Namespace) -> None:
     lake.run_lake_import(read_lake(build_session(), args.path, args.format, _LAYOUTS.get(args.layout)), args.output)
 
 
+def _bulk(args: argparse.Namespace) -> None:
+    """Import one large delimited file in parallel, with a list of the lines that are refused."""
+    lake.run_lake_import(read_bulk(build_session(), args.path, args.format, _LAYOUTS.get(args.layout)), args.output)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a table up to date from Parquet files that land in a folder."""
     job, fleet = STREAMS[args.name], _fleet(args)
     arrivals = read_arrivals(fleet.spark, job.arriving, args.landing, args.batch_bytes)
-    start_stream(job, arrivals, fleet, args.output, args.interval).awaitTermination()
+    start_stream(job, arrivals, fleet, args.output, args.interval, args.landing).awaitTermination()
 
 
 def _tables(args: argparse.Namespace) -> None:
@@ -188,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("path", help="a file, a folder or a glob pattern")
     read.add_argument("--input-format", choices=SEPARATORS, default=DEFAULT_FORMAT)
 
+    command(_daily, reads, writes, dated)
     command(_compute, reads, writes, dated)
     command(_feed, reads, writes)
     reload = command(_storage, reads, dated)
@@ -207,10 +224,11 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--batches", type=_positive, default=current.BATCHES)
     merge.add_argument("--since", type=date.fromisoformat, help="only facts loaded on or after this UTC day")
 
-    files = command(_lake, writes)
-    files.add_argument("path", help="a file, a folder or a glob pattern")
-    files.add_argument("--format", choices=SEPARATORS, default=DEFAULT_FORMAT)
-    files.add_argument("--layout", choices=_LAYOUTS, help="inferred by default")
+    for importer, takes in ((_lake, "a file, a folder or a glob pattern"), (_bulk, "a file with one record per line")):
+        files = command(importer, writes)
+        files.add_argument("path", help=takes)
+        files.add_argument("--format", choices=SEPARATORS, default=DEFAULT_FORMAT)
+        files.add_argument("--layout", choices=_LAYOUTS, help="inferred by default")
     stream = command(_stream, reads, writes)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which new files arrive")

@@ -31,6 +31,13 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes of all files here."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """Names in this folder, without those that Spark treats as hidden."""
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
@@ -50,6 +57,10 @@ class Location:
         self._system.delete(draft, False)
         return False
 
+    def rename_to(self, target: "Location") -> bool:
+        """Make this appear at ``target`` with all its content at once. False if something is there already."""
+        return not target.exists() and self._system.rename(self._path, target._path)
+
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Make a folder with a unique name inside this one."""
         folder = OwnFolder(self._spark, posixpath.join(self._uri, f"{prefix}-{uuid4().hex}"))
@@ -100,10 +111,6 @@ class OwnFolder(Location):
     def name(self) -> str:
         return posixpath.basename(self._uri)
 
-    def rename_to(self, target: Location) -> bool:
-        """Make the folder appear at ``target`` with all its files at once. False if something is there already."""
-        return not target.exists() and self._system.rename(self._path, target._path)
-
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

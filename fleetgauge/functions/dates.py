@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # How the compute report and the storage report spell their run date.
 COMPUTE_STAMP = "%Y-%m-%d"
 STORAGE_STAMP = "%m.%d.%Y"
+# The latter as a pattern for Spark's parser.
+STORAGE_STAMP_PATTERN = "MM.dd.yyyy"
 
 # Trial runs are stamped with this date instead of today's, so that their results can be compared.
 TRIAL_DATE = date(2024, 1, 31)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.fleet import Fleet
 from fleetgauge.plans.storage.warehouse import PAIR, daily_facts
 from fleetgauge.sinks.store import Store, Table, bucket_of
+from fleetgauge.workspace import materialize
 
 BATCHES = 3
 
@@ -27,10 +28,7 @@ def merge_load(facts: DataFrame, dates: DataFrame, store: Store) -> None:
 
     The newest fact wins wherever it came from, so loads may be merged in any order and more than once.
     """
-    amounts = {"provisionedcapacitymb": "provisioned_mb", "usedcapacitymb": "used_mb"}
-    load = daily_facts(facts, dates).withColumnsRenamed(amounts).select(*PAIR, *_RECENCY)
-    with store.transaction() as change:
-        change.merge(CURRENT, load, _newest)
+    _merge(materialize(_newest(_readings(facts, dates))), store)
 
 
 def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES, since: date | None = None) -> DataFrame:
@@ -43,13 +41,24 @@ def run_merge_job(fleet: Fleet, output: str, batches: int = BATCHES, since: date
         facts = facts.where(F.col("loadedat") >= datetime.combine(since, time(), timezone.utc))
     first, last = facts.agg(F.unix_micros(F.min("loadedat")), F.unix_micros(F.max("loadedat"))).first()
     if first is not None:
-        span = last + 1 - first
-        cuts = [F.timestamp_micros(F.lit(first + span * step // batches)) for step in range(batches + 1)]
-        for start, end in zip(cuts, cuts[1:]):
-            load = facts.where((F.col("loadedat") >= start) & (F.col("loadedat") < end))
-            merge_load(load, fleet["date_dimension"], store)
+        batch = F.floor((F.unix_micros("loadedat") - first) / ((last - first) // batches + 1))
+        loads = materialize(_newest(_readings(facts, fleet["date_dimension"]).withColumn("batch", batch)))
+        for number in range(batches):
+            _merge(loads.where(F.col("batch") == number).drop("batch"), store)
     return store.read(CURRENT)
 
 
+def _readings(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    amounts = {"provisionedcapacitymb": "provisioned_mb", "usedcapacitymb": "used_mb"}
+    return daily_facts(facts, dates).withColumnsRenamed(amounts).select(*PAIR, *_RECENCY)
+
+
+def _merge(load: DataFrame, store: Store) -> None:
+    with store.transaction() as change:
+        change.merge(CURRENT, load, _newest)
+        change.upkeep()
+
+
 def _newest(facts: DataFrame) -> DataFrame:
-    return facts.groupBy(*PAIR).agg(F.max(F.struct(*_RECENCY)).alias("newest")).select(*PAIR, "newest.*")
+    keys = [column for column in facts.columns if column not in _RECENCY]
+    return facts.groupBy(*keys).agg(F.max(F.struct(*_RECENCY)).alias("newest")).select(*keys, "newest.*")

@@ -2,9 +2,10 @@
 
 import logging
 
+from pyspark.sql import functions as F
+
 from fleetgauge.sinks.store import Snapshot, Store, Table
-from fleetgauge.sources.lake import LakeScan
-from fleetgauge.workspace import concurrently, materialize
+from fleetgauge.sources.delimited import Scan
 
 ROWS = Table("lake_rows")
 REJECTS = Table("lake_rejects")
@@ -12,11 +13,16 @@ REJECTS = Table("lake_rejects")
 log = logging.getLogger(__name__)
 
 
-def run_lake_import(scan: LakeScan, output: str) -> Snapshot:
-    """Replace the accepted rows and the list of refused files and records in ``output``, in one commit."""
-    spark, parsed = scan.entries.sparkSession, LakeScan(materialize(scan.entries))
-    with Store(spark, output).transaction() as change:
-        concurrently(spark, lambda: change.replace(ROWS, parsed.rows), lambda: change.replace(REJECTS, parsed.rejects))
+def run_lake_import(scan: Scan, output: str) -> Snapshot:
+    """Replace the accepted rows and the list of refused files and records in ``output``, in one commit.
+
+    The text is parsed once and accepted rows are written once: the refused ones are set aside by the same write.
+    """
+    refused = F.isnotnull("reason")
+    reject = F.when(refused, F.struct(*scan.rejects.columns)).alias("_reject")
+    both = scan.entries.where(F.isnotnull("parsed") | refused).select(*scan.place, "parsed.*", reject)
+    with Store(both.sparkSession, output).transaction() as change:
+        change.replace(REJECTS, change.replace_sifted(ROWS, both, "_reject").select("_reject.*"))
     if count := change.read(REJECTS).count():
         log.warning("%d lake files or records were refused; see %s", count, REJECTS.name)
     return change

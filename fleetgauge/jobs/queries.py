@@ -1,6 +1,6 @@
 """Trial runs of the jobs: each does all of its work, publishes to scratch space and returns its main table."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.fleet import Fleet
 from fleetgauge.functions.dates import TRIAL_DATE
-from fleetgauge.jobs import backfill, compute, current, history, lake, storage
+from fleetgauge.functions.numbers import blank_to_null
+from fleetgauge.jobs import backfill, compute, current, daily, history, lake, storage
 from fleetgauge.operators.joins import stack
 from fleetgauge.plans.compute.feed import faults
 from fleetgauge.schemas import HOST_FILE, VM_FILE
+from fleetgauge.sinks.delimited import read_csv
 from fleetgauge.sinks.reload import StoreTarget
-from fleetgauge.sinks.store import Store
+from fleetgauge.sinks.store import Store, Table
 from fleetgauge.sources.lake import scan_files
 from fleetgauge.workspace import scratch_path
 
@@ -69,6 +71,22 @@ def reloaded_storage_table(spark: SparkSession, sources: str, run_date: date = T
     return target.store.read(target.name)
 
 
+def publish_current_reports(spark: SparkSession, sources: str, run_date: date = TRIAL_DATE) -> DataFrame:
+    """The rows per cluster and run date that an outside reader finds after the daily runs of two days."""
+    fleet, output = Fleet.open(spark, sources), scratch_path(spark, "daily")
+    for day in (run_date - timedelta(days=1), run_date):
+        daily.run_daily_job(fleet, output, day)
+
+    def as_found(table: Table) -> DataFrame:
+        path = f"{output}/{table.name}"
+        rows = read_csv(spark, [path]) if table.file_format == "csv" else spark.read.parquet(path)
+        stamp = [column for column in rows.columns if column == "date_update"]
+        return rows.select(F.lit(table.name).alias("dataset"), blank_to_null("Cluster").alias("Cluster"), *stamp)
+
+    found = stack(*map(as_found, daily.DATASETS))
+    return found.groupBy("dataset", "Cluster", "date_update").agg(F.count("*").alias("row_count"))
+
+
 def cluster_storage_backfill(spark: SparkSession, sources: str) -> DataFrame:
     """The storage report for every snapshot, from a backfill that stops halfway and is restarted."""
     fleet, output = Fleet.open(spark, sources), scratch_path(spark, "backfill")

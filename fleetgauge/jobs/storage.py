@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fleetgauge.fleet import Fleet
+from fleetgauge.functions.dates import STORAGE_STAMP_PATTERN
 from fleetgauge.plans.storage.report import stamped
 from fleetgauge.sinks.reload import Target, reload_from_csv
 from fleetgauge.sinks.store import Store, Table
@@ -32,4 +33,5 @@ def stage_report(report: DataFrame, staging: Store) -> None:
 def load_staged_report(staging: Store, target: Target) -> None:
     """Replace the target's rows with the staged ones. After a failed load this step alone can be repeated."""
     staged = staging.snapshot()
-    reload_from_csv(staging.spark, staged.folders(STAGED.name), staged.schema(STAGED.name), target)
+    files, fields = staged.folders(STAGED.name), staged.schema(STAGED.name)
+    reload_from_csv(staging.spark, files, fields, target, STORAGE_STAMP_PATTERN)

@@ -63,6 +63,10 @@ SYSTEMS = {
     "lake": {
         "lake_files": _columns(filepath=TEXT, file_format=TEXT, filetext=TEXT),
     },
+    "register": {
+        "array_capacity": _columns(storagetk=BIGINT, datacenter=TEXT, capacitytb=BIGINT),
+        "vm_sizing": _columns(vmuuid=TEXT, vcpus=T.IntegerType(), memorymb=BIGINT),
+    },
 }
 
 TABLES = {name: schema for tables in SYSTEMS.values() for name, schema in tables.items()}

@@ -16,6 +16,6 @@ def write_csv(writer: DataFrameWriter, path: str) -> None:
     writer.options(**_EXPORT, emptyValue="").csv(path)
 
 
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """Read exports into ``schema`` by position. Empty fields are null; a record that does not fit fails."""
-    return spark.read.schema(schema).options(**_EXPORT, multiLine=True, mode="FAILFAST").csv(list(paths))
+def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Read exports into ``schema`` by position, or as text. Empty fields are null; a record that does not fit fails."""
+    return spark.read.options(**_EXPORT, multiLine=True, mode="FAILFAST").csv(list(paths), schema)

@@ -4,12 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 from fleetgauge.errors import LoadError
+from fleetgauge.schemas import TEXT
 from fleetgauge.sinks.delimited import read_csv
 from fleetgauge.sinks.store import Store, Table
+from fleetgauge.sources.delimited import field_names, typed
 
 
 class Target(Protocol):
@@ -38,15 +41,31 @@ class StoreTarget:
             change.replace(Table(self.name), rows)
 
 
-def reload_from_csv(spark: SparkSession, paths: Sequence[str], staged: StructType, target: Target) -> None:
+def reload_from_csv(
+    spark: SparkSession, paths: Sequence[str], staged: StructType, target: Target, date_format: str = "yyyy-MM-dd"
+) -> None:
     """Load files with the fields ``staged`` into the target's columns, by position, in place of its rows.
 
-    Raises ``LoadError`` if anything fails; running it again is all the repair that is needed.
+    Each field's text is converted to its column's type. Decimals are rounded with ties away from zero, and days are
+    read in ``date_format``. A field that does not fit never becomes null: like any other failure it raises
+    ``LoadError`` and leaves the target as it was. Running the load again is all the repair that is needed.
     """
     try:
         columns = target.schema() or staged
         if len(columns) != len(staged):
             raise ValueError(f"the files have {len(staged)} fields but the table has {len(columns)} columns")
-        target.replace(read_csv(spark, paths, columns))
+        fields = field_names(len(columns))
+        text = read_csv(spark, paths, StructType([StructField(field, TEXT) for field in fields]))
+        target.replace(text.select(*(_converted(field, column, date_format) for field, column in zip(fields, columns))))
     except Exception as error:
         raise LoadError(f"The table was not reloaded: {error}") from error
+
+
+def _converted(field: str, column: StructField, date_format: str) -> Column:
+    kind = column.dataType
+    if isinstance(kind, (DateType, TimestampType, TimestampNTZType)):
+        value = F.try_to_date(field, date_format).cast(kind)
+    else:
+        value = typed(field, kind)
+    complaint = F.concat(F.lit(f"Column {column.name} ({kind.simpleString()}) cannot hold "), field)
+    return F.when(F.isnotnull(field) & value.isNull(), F.raise_error(complaint)).otherwise(value).alias(column.name)

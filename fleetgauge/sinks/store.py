@@ -13,13 +13,16 @@ writer at a time.
 """
 
 import json
+import math
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from os import PathLike
+from statistics import median_low
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +32,16 @@ from fleetgauge.sinks.delimited import read_csv, write_csv
 
 # How many buckets a new store's keyed tables get. By default there is one per core of the cluster.
 BUCKETS_SETTING = "spark.fleetgauge.buckets"
+# The size beyond which upkeep divides the buckets further.
+BUCKET_BYTES_SETTING = "spark.fleetgauge.bucketBytes"
+DEFAULT_BUCKET_BYTES = 64 * 1024**2
+# How many folders a partition may have after upkeep.
+MAX_FOLDERS = 12
 
 _PARTITION = "part"
+_SIFTED = "sifted_out"
 _UNPARTITIONED = ""
+_SAMPLED_BUCKETS = 5
 
 
 @dataclass(frozen=True)
@@ -49,7 +59,7 @@ class Table:
 
 
 def bucket_of(column: str) -> str:
-    """A ``partition_by`` expression that spreads a key over buckets, whose number a store's first commit fixes."""
+    """A ``partition_by`` expression that spreads a key over buckets, whose number grows with the store."""
     return f"pmod(xxhash64({column}), {{buckets}})"
 
 
@@ -58,6 +68,16 @@ def utc_day_of(column: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))"
 
 
+def write_files(writer: DataFrameWriter, table: Table, target: Location) -> None:
+    """Write a new folder in the table's format."""
+    if table.file_format == "csv":
+        write_csv(writer, str(target))
+    elif table.file_format == "parquet":
+        writer.parquet(str(target))
+    else:
+        raise StoreError(f"Unsupported format {table.file_format!r}; expected parquet or csv")
+
+
 class Snapshot:
     """The tables as of one commit. ``labels`` holds what writers noted, such as the last stream batch."""
 
@@ -115,7 +135,7 @@ class Transaction(Snapshot):
     def __init__(self, spark: SparkSession, root: Location, manifest: dict, folder: OwnFolder):
         super().__init__(spark, root, manifest)
         self._folder = f"data/{folder.name}"
-        self._buckets = manifest["buckets"]
+        self._manifest = manifest
 
     def touched_by(self, table: Table, rows: DataFrame) -> list:
         """The partitions into which the rows fall: at most one value per day or bucket."""
@@ -134,6 +154,17 @@ class Transaction(Snapshot):
         folders.update({value: [folder] for value, folder in written.items()})
         return self.read(table, written)
 
+    def replace_sifted(self, table: Table, rows: DataFrame, mark: str) -> DataFrame:
+        """Make the rows whose column ``mark`` is null the whole of a plain Parquet table, and return the others."""
+        folder = self._new_folder(table)
+        write_files(rows.withColumn(_SIFTED, F.isnotnull(mark)).write.partitionBy(_SIFTED), table, self._root / folder)
+        kept, others = f"{folder}/{_SIFTED}=false", self._root / f"{folder}/{_SIFTED}=true"
+        self._tables.pop(table.name, None)
+        folders = self._folders_of(table, rows.drop(mark).schema)
+        if (self._root / kept).exists():
+            folders[_UNPARTITIONED] = [kept]
+        return self.spark.read.schema(rows.schema).parquet(str(others)) if others.exists() else self._empty(rows.schema)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows to the table. Returns them as written."""
         folders, written = self._folders_of(table, rows.schema), self._write(table, rows)
@@ -149,13 +180,52 @@ class Transaction(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite each partition that appends have spread over several folders."""
+        self._gather(name, {value: 0 for value, folders in self._entry(name)["folders"].items() if len(folders) > 1})
+
+    def upkeep(self) -> None:
+        """Keep small changes cheap as the tables grow: buckets stay small, and partitions keep few folders.
+
+        Buckets at least double when they grow, and a folder is merged only with as many bytes of newer ones, so a
+        row is rewritten a logarithmic number of times.
+        """
+        keyed = [name for name in self.names() if "{buckets}" in (self._declared(name).partition_by or "")]
+        limit = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+        if (excess := max(map(self._typical_bucket_bytes, keyed), default=0) / limit) > 1:
+            self._manifest["buckets"] *= math.ceil(excess)
+            for name in keyed:
+                self.replace(self._declared(name), self.read(name))
+        for name in self.names():
+            partitions = self._entry(name)["folders"].items()
+            starts = {value: self._first_small(folders) for value, folders in partitions if len(folders) > MAX_FOLDERS}
+            self._gather(name, starts)
+
+    def _typical_bucket_bytes(self, name: str) -> int:
+        """The median of a few, so that one hot key does not count."""
+        sampled = (self.folders(name, [bucket]) for bucket in range(min(_SAMPLED_BUCKETS, self._manifest["buckets"])))
+        return median_low(sum(Location(self.spark, folder).size() for folder in folders) for folders in sampled)
+
+    def _first_small(self, folders: list[str]) -> int:
+        sizes = [(self._root / folder).size() for folder in folders]
+        return next((i for i in range(MAX_FOLDERS) if sizes[i] <= sum(sizes[i + 1 :])), MAX_FOLDERS - 1)
+
+    def _gather(self, name: str, starts: dict[str, int]) -> None:
+        """Rewrite the folders of each given partition as one, from the given position on."""
+        folders = self._entry(name)["folders"]
+        if paths := [str(self._root / folder) for value, start in starts.items() for folder in folders[value][start:]]:
+            written = self._write(self._declared(name), self._load(name, paths))
+            for value, start in starts.items():
+                folders[value][start:] = [written[value]]
+
+    def _declared(self, name: str) -> Table:
         entry = self._entry(name)
-        if scattered := [value for value, folders in entry["folders"].items() if len(folders) > 1]:
-            table = Table(name, partition_by=entry["partition_by"], file_format=entry["format"])
-            self.replace(table, self.read(table, scattered), scattered)
+        return Table(name, partition_by=entry["partition_by"], file_format=entry["format"])
+
+    def _new_folder(self, table: Table) -> str:
+        names = (f"{self._folder}/{table.name}{f'-{number}' if number else ''}" for number in count())
+        return next(name for name in names if not (self._root / name).exists())
 
     def _partition(self, table: Table) -> Column:
-        return F.expr(table.partition_by.format(buckets=self._buckets))
+        return F.expr(table.partition_by.format(buckets=self._manifest["buckets"]))
 
     def _folders_of(self, table: Table, schema: StructType) -> dict[str, list[str]]:
         """The table's folders by partition, after making sure that new files will match the old."""
@@ -167,19 +237,14 @@ class Transaction(Snapshot):
         return entry["folders"]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = f"{self._folder}/{table.name}"
+        folder = self._new_folder(table)
         target = self._root / folder
         writer = rows.write
         if table.partition_by:
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
             placed = rows.withColumn(_PARTITION, self._partition(table)).hint("rebalance", _PARTITION)
             writer = placed.write.partitionBy(_PARTITION)
-        if table.file_format == "csv":
-            write_csv(writer, str(target))
-        elif table.file_format == "parquet":
-            writer.parquet(str(target))
-        else:
-            raise StoreError(f"Unsupported format {table.file_format!r}; expected parquet or csv")
+        write_files(writer, table, target)
         if not table.partition_by:
             return {_UNPARTITIONED: folder}
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.children()}

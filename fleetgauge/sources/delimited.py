@@ -1,6 +1,9 @@
-"""Tab- and comma-separated files with a header, of any size, through Spark's CSV reader."""
+"""Tab- and comma-separated records with a header: splitting, typing, and an account of what is refused."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,28 @@ DIALECT = {
 }
 
 
+@dataclass(frozen=True)
+class Scan:
+    """The outcome of reading delimited text.
+
+    ``entries`` has a row for each record. An accepted one is ``parsed`` into a struct; a refused one has a ``reason``
+    and keeps its text in ``record``. The columns in ``place`` say where any entry stands, and those in ``detail`` say
+    more about a refused one.
+    """
+
+    entries: DataFrame
+    place: tuple[str, ...] = ("filepath",)
+    detail: tuple[str, ...] = ("record_no",)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.entries.where(F.isnull("reason") & F.isnotnull("parsed")).select(*self.place, "parsed.*")
+
+    @property
+    def rejects(self) -> DataFrame:
+        return self.entries.where(F.isnotnull("reason")).select(*self.place, *self.detail, "reason", "record")
+
+
 def separator_of(file_format: str) -> str:
     """The field separator of a supported format."""
     if file_format not in SEPARATORS:
@@ -33,19 +58,74 @@ def separator_of(file_format: str) -> str:
     return SEPARATORS[file_format]
 
 
-def read_as_text(spark: SparkSession, path: str, file_format: str = DEFAULT_FORMAT, **options) -> DataFrame:
+def read_as_text(
+    spark: SparkSession, path: str, file_format: str = DEFAULT_FORMAT, schema: StructType | None = None, **options
+) -> DataFrame:
     """Every field as text, named by the header. A file with another header than the rest is an error."""
     settings = {**DIALECT, "sep": separator_of(file_format), "multiLine": True, "enforceSchema": False}
-    return spark.read.options(**{**settings, **options}).csv(str(path))
-
-
-def read_delimited(spark: SparkSession, path: str, file_format: str = DEFAULT_FORMAT, **options) -> DataFrame:
-    """Files of unknown layout as a table: names from the header, types inferred from all of their values."""
-    text = read_as_text(spark, path, file_format, **options)
-    fields = field_names(len(text.columns))
-    values = text.toDF(*fields).select(*(without_missing(F.col(field)).alias(field) for field in fields))
-    schema = infer_schema(values, text.columns)
-    return values.select(*(typed(field, to.dataType).alias(to.name) for field, to in zip(fields, schema)))
+    # With pruned columns Spark would not notice that a record has the wrong number of fields.
+    return spark.read.options(**{**settings, **options}, columnPruning=False).csv(str(path), schema)
+
+
+def read_delimited(spark: SparkSession, path: str, file_format: str = DEFAULT_FORMAT, **options) -> Scan:
+    """Files of unknown layout: names from the header, types inferred from all accepted values.
+
+    A record with more fields than the header is refused as ``surplus_fields``; a short one ends in nulls. Files are
+    streamed, and quotes may span lines. If none do, ``multiLine=False`` lets several tasks share a file.
+    """
+    names = read_as_text(spark, path, file_format, **options).columns
+    if not names:
+        raise SourceError(f"{path} has no header")
+    uneven = "_" * max(map(len, names)) + "record"
+    schema = StructType([StructField(name, TEXT) for name in (*names, uneven)])
+    text = read_as_text(spark, path, file_format, schema, **options, columnNameOfCorruptRecord=uneven)
+
+    fields = field_names(len(names))
+    located = text.select("*", "_metadata.file_path").toDF(*fields, "record", "filepath")
+    short = F.isnull(fields[-1]) & (F.size(split_fields(F.col("record"), separator_of(file_format))) < len(names))
+    reason = F.when(F.isnotnull("record") & ~short, "surplus_fields")
+    records = located.withColumns({"reason": reason, **{field: without_missing(F.col(field)) for field in fields}})
+    return typed_scan(records, names, place=(), detail=("filepath",))
+
+
+def with_text_fields(records: DataFrame, count: int, separator: str) -> DataFrame:
+    """Split each ``record`` into ``count`` positional fields, and set ``reason`` if it has more."""
+    values = F.transform(split_fields(F.col("record"), separator), without_missing)
+    # Filters cannot be pushed through a generator, so each record is split once and not once per condition.
+    split = records.withColumn("fields", F.explode(F.array(values)))
+    reason = F.when(F.size("fields") > count, "surplus_fields").otherwise(F.col("reason"))
+    fields = {field: F.get("fields", position) for position, field in enumerate(field_names(count))}
+    return split.withColumns({"reason": reason, **fields}).drop("fields")
+
+
+def typed_scan(
+    records: DataFrame,
+    names: Sequence[str],
+    schema: StructType | None = None,
+    *,
+    place: tuple[str, ...],
+    detail: tuple[str, ...] = (),
+    misfit: str = "bad_value",
+) -> Scan:
+    """Give positional text fields their types, inferred without ``schema``, and refuse records that do not fit."""
+    layout = list(zip(field_names(len(names)), schema or infer_schema(records.where(F.isnull("reason")), names)))
+    checks = (misfits(field, to.dataType) for field, to in layout if to.dataType != TEXT)
+    judged = records.withColumn("reason", F.coalesce("reason", F.when(reduce(or_, checks, F.lit(False)), misfit)))
+    refused_text = F.when(F.isnotnull("reason"), F.col("record")).alias("record")
+    parsed = F.struct(*(typed(field, to.dataType).alias(to.name) for field, to in layout)).alias("parsed")
+    return Scan(judged.select(*place, *detail, "reason", refused_text, parsed), place, detail)
+
+
+def field_pattern(separator: str) -> str:
+    """An optional quoted part, then plain text. Possessive loops keep long fields off the regex stack."""
+    return rf'(?:"[^"]*+(?:""[^"]*+)*+")?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+
+
+def split_fields(record: Column, separator: str) -> Column:
+    """A record's fields without their quoting. Most records have no quote and need only a split."""
+    pattern = f"({field_pattern(separator)}){separator}"
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, separator))
 
 
 def field_names(count: int) -> list[str]:
@@ -81,3 +161,8 @@ def infer_schema(values: DataFrame, names: Sequence[str]) -> StructType:
     )
     widths = values.agg(*needed).first()
     return StructType([StructField(n, TEXT if w is None else types[w]) for n, w in zip(names, widths)])
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)

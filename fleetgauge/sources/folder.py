@@ -4,26 +4,31 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.errors import SourceError
 from fleetgauge.filesystem import Location
 from fleetgauge.schemas import TABLES
 from fleetgauge.sources import delimited
 from fleetgauge.sources.base import as_subquery, checked_schema, conform
+from fleetgauge.sources.complete import check_files, with_markers
 
 
 @dataclass(frozen=True)
 class FolderSource:
     """A folder in which each table is a file or a folder of files called ``<table>.<format>``.
 
-    The format is ``parquet``, ``orc``, ``json``, ``csv`` or ``tsv``. ``options`` go to Spark's reader.
+    The format is ``parquet``, ``orc``, ``json``, ``csv`` or ``tsv``. ``options`` go to Spark's reader. A column
+    that any one file lacks is an error. JSON cannot tell a missing column from a null that was left out, so every
+    record must name every column unless ``nulls_omitted`` says that the writer leaves nulls out, as Spark's does.
     """
 
     spark: SparkSession
     folder: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    nulls_omitted: bool = False
 
     def table(self, name: str) -> DataFrame:
         location = self._location(name)
@@ -33,16 +38,9 @@ class FolderSource:
         if self.file_format in delimited.SEPARATORS:
             return conform(name, delimited.read_as_text(self.spark, str(location), self.file_format, **strict))
         if self.file_format == "json":
-            return conform(name, self.spark.read.options(**strict).json(str(location), primitivesAsString=True))
-        reader = self.spark.read.format(self.file_format).options(**self.options)
-        if self.file_format != "parquet":
-            return conform(name, reader.load(str(location)))
-        # Under a declared schema Spark fills a missing column with nulls, so the names are checked first.
-        found = location.parquet_columns()
-        if found is None:
-            raise SourceError(f"Table {name} has no files at {location}")
-        schema = checked_schema(name, found)
-        return reader.schema(schema).load(str(location)).selectExpr(*schema.names)
+            records = self.spark.read.options(**strict, singleVariantColumn="record").json(str(location))
+            return self._from_json(name, records)
+        return read_columnar(self.spark, name, location, self.file_format, self.options)
 
     def query(self, text: str, split_column: str | None = None) -> DataFrame:
         """Run Spark SQL with the folder's tables bound to their names, for this statement only. Files need no split."""
@@ -54,5 +52,41 @@ class FolderSource:
         statement = as_subquery(text).replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {bindings} SELECT * FROM {statement}", **tables)
 
+    def _from_json(self, name: str, records: DataFrame) -> DataFrame:
+        """Take the declared columns, named in any case, from each record as text. Nothing is inferred."""
+        fields = F.col("fields")
+        by_name = F.transform_keys(F.col("record").cast("map<string, string>"), lambda key, _: F.lower(key))
+        rows, schema = records.select(by_name.alias("fields")), TABLES[name]
+        if not self.nulls_omitted and (first := rows.first()):
+            schema = checked_schema(name, first.fields or ())
+
+        def text(column: str) -> Column:
+            complaint = f"Table {name} lacks the columns {column} in a record"
+            lacking = None if self.nulls_omitted else F.raise_error(complaint)
+            return F.when(F.map_contains_key(fields, column), fields[column]).otherwise(lacking)
+
+        return conform(name, rows.select(*(text(column).alias(column) for column in schema.names)))
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.folder) / f"{name}.{self.file_format}"
+
+
+def read_columnar(
+    spark: SparkSession,
+    name: str,
+    location: Location,
+    file_format: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The Parquet or ORC files of a table under its declared schema, after checking that each has every column."""
+
+    def reader() -> DataFrameReader:
+        return spark.read.format(file_format).options(**options or {})
+
+    found = location.parquet_columns() if file_format == "parquet" else reader().load(str(location)).columns
+    if found is None:
+        raise SourceError(f"Table {name} has no files at {location}")
+    schema = checked_schema(name, found)
+    if not location.is_file():
+        check_files(name, reader().schema(with_markers(schema)).load(str(location)))
+    return reader().schema(schema).load(str(location)).selectExpr(*schema.names)

@@ -1,5 +1,6 @@
 """Tables and stored queries in SQL Server, MySQL, PostgreSQL or any other database reachable by JDBC."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -28,6 +29,8 @@ TEXT_SHARES = {
     "sqlserver": "ABS(CHECKSUM({column}) % {shares})",
 }
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class JdbcSource:
@@ -66,6 +69,7 @@ class JdbcSource:
 
     def _by_hash(self, relation: str, column: str) -> DataFrame:
         if self.dialect not in TEXT_SHARES:
+            log.warning("Reading over one connection: %s cannot be split on the text column %s", self.dialect, column)
             return self._load(relation)
         share = TEXT_SHARES[self.dialect].format(column=column, shares=self.connections)
         return self._load(relation, [f"COALESCE({share}, 0) = {number}" for number in range(self.connections)])

@@ -2,51 +2,24 @@
 
 Files come as rows of ``(filepath, file_format, filetext)``, either from a table that bundles them or from a
 folder through ``open_files``. Unlike Spark's CSV reader, this judges each file by its own header, tells
-short records from overlong ones, and carries on past a bad file. For single files too large to hold in one
-task's memory use ``delimited.read_delimited``.
+an empty file from a missing one, and carries on past a bad file. A task holds each file whole, so read a large
+one with ``bulk.read_bulk``, or with ``delimited.read_delimited`` if its quotes span lines.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.errors import SourceError
-from fleetgauge.schemas import TEXT
 from fleetgauge.sources import delimited
-from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS
+from fleetgauge.sources.delimited import DEFAULT_FORMAT, SEPARATORS, Scan
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-@dataclass(frozen=True)
-class LakeScan:
-    """The outcome of reading files of one format.
-
-    ``entries`` has a row for each record, numbered from 1 in ``record_no``, and one with a null number for
-    each file without usable records. What is refused has a ``reason``, and a refused ``record`` keeps its text.
-    """
-
-    entries: DataFrame
-
-    @property
-    def rows(self) -> DataFrame:
-        """The accepted records, typed, each with its ``filepath``."""
-        accepted = self.entries.where(F.isnotnull("record_no") & F.isnull("reason"))
-        return accepted.select("filepath", "parsed.*")
-
-    @property
-    def rejects(self) -> DataFrame:
-        """Refused files (``empty``, ``bad_header``) and records (``surplus_fields``, ``bad_value``)."""
-        return self.entries.where(F.isnotnull("reason")).select("filepath", "record_no", "reason", "record")
-
-
 def read_lake(
     spark: SparkSession, path: str, file_format: str = DEFAULT_FORMAT, schema: StructType | None = None
-) -> LakeScan:
+) -> Scan:
     """Scan a file, a folder tree or a glob pattern."""
     return scan_files(open_files(spark, path, file_format), file_format, schema)
 
@@ -62,33 +35,22 @@ def open_files(spark: SparkSession, path: str, file_format: str = DEFAULT_FORMAT
     )
 
 
-def scan_files(files: DataFrame, file_format: str = DEFAULT_FORMAT, schema: StructType | None = None) -> LakeScan:
+def scan_files(files: DataFrame, file_format: str = DEFAULT_FORMAT, schema: StructType | None = None) -> Scan:
     """Parse the files of one format. Their header must equal the names in ``schema``.
 
-    Without a schema the commonest header gives the names, and types are inferred from all values.
+    Without a schema the commonest header gives the names, and types are inferred from all values. Records are
+    numbered from 1 in ``record_no`` and refused for ``surplus_fields`` or a ``bad_value``. A file without records has
+    one entry with a null number, refused if the file is ``empty`` or has a ``bad_header``.
     """
     separator = delimited.separator_of(file_format)
     chosen = files.where(_format_of_file() == file_format)
     split = chosen.select("filepath", _records(F.col("filetext"), separator).alias("records"))
-    headed = split.withColumn("header", _fields(F.get("records", 0), separator))
+    headed = split.withColumn("header", delimited.split_fields(F.get("records", 0), separator))
 
     names = _commonest_header(headed) if schema is None else schema.names
-    records = _text_records(headed, names, separator)
-    if schema is None:
-        schema = delimited.infer_schema(records.where(F.isnull("reason")), names)
-
-    layout = list(zip(delimited.field_names(len(names)), schema))
-    checks = (delimited.misfits(field, to.dataType) for field, to in layout if to.dataType != TEXT)
-    reason = F.coalesce("reason", F.when(reduce(or_, checks, F.lit(False)), "bad_value"))
-    return LakeScan(
-        records.withColumn("reason", reason).select(
-            "filepath",
-            "record_no",
-            "reason",
-            F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
-            F.struct(*(delimited.typed(field, to.dataType).alias(to.name) for field, to in layout)).alias("parsed"),
-        )
-    )
+    records = delimited.with_text_fields(_after_header(headed, names), len(names), separator)
+    scan = delimited.typed_scan(records, names, schema, place=("filepath",), detail=("record_no",))
+    return Scan(scan.entries.withColumn("parsed", F.when(F.isnotnull("record_no"), F.col("parsed"))))
 
 
 def unsupported_files(files: DataFrame) -> DataFrame:
@@ -109,46 +71,19 @@ def _commonest_header(files: DataFrame) -> list[str]:
     return commonest.header
 
 
-def _text_records(files: DataFrame, names: list[str], separator: str) -> DataFrame:
-    """The records after the header, with their fields as text and any fault in their shape."""
+def _after_header(files: DataFrame, names: list[str]) -> DataFrame:
     fits = F.col("header") == F.lit(names)
     body = F.when(fits, F.slice("records", 2, F.size("records")))
     records = files.select(
         "filepath",
         F.when(F.isnull("header"), "empty").when(~fits, "bad_header").alias("reason"),
-        F.posexplode_outer(body).alias("position", "record"),
+        F.posexplode_outer(body).alias("record_no", "record"),
     )
-    values = F.transform(_fields(F.col("record"), separator), delimited.without_missing)
-    # Filters cannot be pushed through a generator, so each record is split once and not once per condition.
-    split = records.withColumn("fields", F.explode(F.array(values)))
-    return split.select(
-        "filepath",
-        (F.col("position") + 1).alias("record_no"),
-        "record",
-        F.when(F.size("fields") > len(names), "surplus_fields").otherwise(F.col("reason")).alias("reason"),
-        *(F.get("fields", position).alias(field) for position, field in enumerate(delimited.field_names(len(names)))),
-    )
-
-
-def _field_pattern(separator: str) -> str:
-    """An optional quoted part, then plain text. Possessive loops keep long fields off the regex stack."""
-    return rf'(?:"[^"]*+(?:""[^"]*+)*+")?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+    return records.withColumn("record_no", F.col("record_no") + 1)
 
 
 def _records(text: Column, separator: str) -> Column:
     """A file's non-empty records. Line ends inside quotes do not end one."""
-    field = _field_pattern(separator)
+    field = delimited.field_pattern(separator)
     pattern = rf"(?:\A{_BYTE_ORDER_MARK})?+({field}(?:{separator}{field})*+)(?:\r?\n|\z)"
     return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
-
-
-def _fields(record: Column, separator: str) -> Column:
-    """A record's fields without their quoting. Most records have no quote and need only a split."""
-    pattern = f"({_field_pattern(separator)}){separator}"
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, separator))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)

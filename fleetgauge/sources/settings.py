@@ -1,6 +1,6 @@
 """The settings file: where each source system is, and the site's scope rules.
 
-One INI section per system (``inventory``, ``feed``, ``warehouse``, ``lake``) gives either a folder::
+One INI section per system (``inventory``, ``feed``, ``warehouse``, ``lake``, ``register``) gives either a folder::
 
     [feed]
     path = abfss://exports@account.dfs.core.windows.net/capacity
@@ -15,7 +15,9 @@ or a database::
     table.host_hw = dbo.hardware
     split.vm_inv = esxihost
 
-Other keys go to Spark's reader. ``[policy]`` overrides fields of ``Policy``, with one list item per line.
+A JSON folder whose writer leaves out null fields needs ``nulls_omitted = true``. CSV files without quoted line
+breaks are read in parallel parts if ``multiLine = false``, which like all other keys goes to Spark's reader.
+``[policy]`` overrides fields of ``Policy``, with one list item per line.
 """
 
 from collections.abc import Mapping
@@ -83,7 +85,9 @@ class Settings:
             return JdbcSource(spark, url, options, _prefixed(section, "table."), split_columns, connections)
         if "path" in options:
             folder, file_format = options.pop("path"), options.pop("format", FolderSource.file_format)
-            return FolderSource(spark, folder, file_format, options)
+            options.pop("nulls_omitted", None)
+            nulls_omitted = self._parser[system].getboolean("nulls_omitted", FolderSource.nulls_omitted)
+            return FolderSource(spark, folder, file_format, options, nulls_omitted)
         raise SourceError(f"[{system}] in {self._path} needs a url or a path")
 
 

@@ -2,5 +2,6 @@
 
 No row may be dropped for being late, so no watermark could ever expire state. What a job must remember is
 therefore kept in Parquet tables and committed together with its result. Tables that grow with the stream are
-only appended to; of the others, a batch rewrites only the partitions that it affects.
+appended to, and a batch reads only the days or buckets in which its keys fall; of the others, it rewrites only the
+partitions that it affects. Buckets are divided and small folders merged as part of the batches.
 """

@@ -11,7 +11,7 @@ from fleetgauge.functions.numbers import sum_or_zero
 from fleetgauge.functions.predicates import all_present, holds, is_set
 from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.storage.warehouse import with_snapshot_day
-from fleetgauge.sinks.store import Table, Transaction, utc_day_of
+from fleetgauge.sinks.store import Table, Transaction, bucket_of, utc_day_of
 from fleetgauge.streaming.runner import StreamJob
 from fleetgauge.workspace import materialize
 
@@ -19,7 +19,10 @@ from fleetgauge.workspace import materialize
 SESSION_GAP = timedelta(minutes=30)
 
 FIGURES = Table(
-    "cluster_storage", "Cluster string, extra string, AllocatedTB double, UsedTB double, Array string, Tier string"
+    "cluster_storage",
+    "Cluster string, extra string, AllocatedTB double, UsedTB double, Array string, Tier string",
+    # Facts are loaded array by array.
+    partition_by=bucket_of("Array"),
 )
 SEEN_FACTS = Table(
     "seen_facts",
@@ -43,8 +46,13 @@ SESSIONS = Table(
 
 def add_cluster_figures(fleet: Fleet, change: Transaction) -> None:
     """Run the storage report on the batch, and add the rows that the table lacks."""
-    figures = fleet.cluster_storage
-    change.append(FIGURES, lookup(figures, change.read(FIGURES), figures.columns, "anti", match_nulls=True))
+    figures = materialize(fleet.cluster_storage)
+    stored = change.read(FIGURES, change.touched_by(FIGURES, figures))
+    change.append(FIGURES, lookup(figures, stored, figures.columns, "anti", match_nulls=True))
+
+
+def _flagged_snapshots(fleet: Fleet) -> list[int]:
+    return sorted(key for (key,) in fleet["date_dimension"].where(is_set("latest")).select("tk").collect())
 
 
 def _hosts_only(host_map: DataFrame) -> DataFrame:
@@ -128,6 +136,8 @@ def _fuse(spans: DataFrame) -> DataFrame:
     )
 
 
-CLUSTER_STORAGE = StreamJob("chargeback_fact", add_cluster_figures, FIGURES, reduced={"vm_cluster": _hosts_only})
+CLUSTER_STORAGE = StreamJob(
+    "chargeback_fact", add_cluster_figures, FIGURES, reduced={"vm_cluster": _hosts_only}, premise=_flagged_snapshots
+)
 ARRAY_DAILY_TOTALS = StreamJob("chargeback_fact", add_daily_totals, TOTALS)
 LOAD_SESSIONS = StreamJob("chargeback_fact", extend_sessions, SESSIONS, bookkeeping=("datetk",))

@@ -12,7 +12,11 @@ from fleetgauge.workspace import materialize
 
 _BY_CLUSTER = bucket_of("cluster_name")
 
-SIGHTINGS = Table("vm_sightings", "vmuuid string, copies bigint, place struct<cluster_name: string, fullname: string>")
+SIGHTINGS = Table(
+    "vm_sightings",
+    "vmuuid string, copies bigint, place struct<cluster_name: string, fullname: string>",
+    bucket_of("vmuuid"),
+)
 HOSTS = Table("host_vm_counts", "cluster_name string, fullname string, records bigint, vm_count bigint", _BY_CLUSTER)
 CLUSTERS = Table("cluster_vm_counts", "cluster_name string, vm_count bigint, host_count bigint", _BY_CLUSTER)
 
@@ -20,16 +24,17 @@ CLUSTERS = Table("cluster_vm_counts", "cluster_name string, vm_count bigint, hos
 def update_counts(fleet: Fleet, change: Transaction) -> None:
     """Count the batch's unique VMs, and withdraw earlier ones of which it brings a second copy.
 
-    The record of identifiers, by far the largest table, is only ever added to. Changes pass from it to the
-    counts per host, and from those to the counts per cluster.
+    The record of identifiers, by far the largest table, is only added to, and read only in the batch's buckets.
+    Changes pass from it to the counts per host, and from those to the counts per cluster.
     """
     listings = hosts_in_scope(fleet["host_hw"], fleet.policy).groupBy("fullname")
     hosts = listings.agg(F.count("*").alias("copies"), F.min("cluster").alias("cluster_name"))
     sightings = lookup(active_vms(fleet["vm_inv"]), hosts, "fullname")
     placed = sightings.withColumn("place", F.struct("cluster_name", "fullname"))
 
-    earlier = change.read(SIGHTINGS)
-    arrived = change.append(SIGHTINGS, _by_identifier(placed))
+    arrived = materialize(_by_identifier(placed))
+    earlier = change.read(SIGHTINGS, change.touched_by(SIGHTINGS, arrived))
+    change.append(SIGHTINGS, arrived)
     buckets = change.merge(HOSTS, materialize(_by_host(_changes(earlier, arrived))), _by_host)
 
     occupied = change.read(HOSTS, buckets).groupBy("cluster_name")

@@ -9,15 +9,18 @@ from fleetgauge.fleet import Fleet
 from fleetgauge.operators.grouping import top_per_group
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.schemas import HOST_FILE, VM_FILE
-from fleetgauge.sinks.store import Table, Transaction
-from fleetgauge.sources.lake import LakeScan, scan_files, unsupported_files
+from fleetgauge.sinks.store import Table, Transaction, bucket_of
+from fleetgauge.sources.delimited import Scan
+from fleetgauge.sources.lake import scan_files, unsupported_files
 from fleetgauge.streaming.runner import StreamJob
 from fleetgauge.workspace import concurrently, materialize, materialize_all
 
 HOSTS = Table("lake_hosts")
 VMS = Table("lake_vms")
 QUARANTINE = Table("lake_quarantine")
-LEDGER = Table("lake_ledger", "filepath string, outcome string, accepted bigint, rejected bigint")
+LEDGER = Table(
+    "lake_ledger", "filepath string, outcome string, accepted bigint, rejected bigint", bucket_of("filepath")
+)
 
 
 def ingest_files(fleet: Fleet, change: Transaction) -> None:
@@ -25,16 +28,26 @@ def ingest_files(fleet: Fleet, change: Transaction) -> None:
 
     A path that the ledger already holds is passed over, so delivering a file again loads nothing.
     """
-    unseen = lookup(fleet["lake_files"], change.read(LEDGER), "filepath", "anti")
-    files = materialize(top_per_group(unseen, ["filepath"], ["file_format", "filetext"]))
+    files = _new_files(materialize(fleet["lake_files"]), change)
     scans = (scan_files(files, "tsv", HOST_FILE), scan_files(files, "csv", VM_FILE))
-    hosts, vms = map(LakeScan, materialize_all(*(scan.entries for scan in scans)))
+    hosts, vms = map(Scan, materialize_all(*(scan.entries for scan in scans)))
 
     entries = stack(hosts.entries.drop("parsed"), vms.entries.drop("parsed"), unsupported_files(files))
-    additions = {HOSTS: hosts.rows, VMS: vms.rows, QUARANTINE: LakeScan(entries).rejects, LEDGER: _ledger(entries)}
+    additions = {HOSTS: hosts.rows, VMS: vms.rows, QUARANTINE: Scan(entries).rejects, LEDGER: _ledger(entries)}
     concurrently(fleet.spark, *(partial(change.append, table, rows) for table, rows in additions.items()))
 
 
+def _new_files(files: DataFrame, change: Transaction) -> DataFrame:
+    """One copy of each file that the ledger lacks. The exceptions are found from the paths, without their texts."""
+    paths = files.groupBy("filepath").count()
+    known = change.read(LEDGER, change.touched_by(LEDGER, files)).select("filepath", "outcome")
+    judged = paths.join(known, "filepath", "left")
+    exceptions = materialize(judged.where(F.isnotnull("outcome") | (F.col("count") > 1)))
+    repeated = lookup(files, exceptions.where(F.isnull("outcome")), "filepath", "semi")
+    one_copy = top_per_group(repeated, ["filepath"], ["file_format", "filetext"]).drop("place")
+    return stack(lookup(files, exceptions, "filepath", "anti"), one_copy)
+
+
 def _ledger(entries: DataFrame) -> DataFrame:
     is_record, refused = F.isnotnull("record_no"), F.isnotnull("reason")
     return entries.groupBy("filepath").agg(

@@ -12,12 +12,16 @@ from fleetgauge.fleet import Fleet
 from fleetgauge.schemas import TABLES
 from fleetgauge.sinks.store import Store, Table, Transaction
 from fleetgauge.sources.base import checked_schema
+from fleetgauge.sources.complete import fail_on_incomplete_files, with_markers
+from fleetgauge.sources.folder import read_columnar
 from fleetgauge.workspace import materialize, temporary_scratch
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
 # The label under which a store notes the stream that feeds it and the last batch applied.
 _POSITION = "stream"
+# The label under which it notes the premise of its rows.
+_PREMISE = "premise"
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,8 @@ class StreamJob:
 
     ``result`` is the table that users read, apart from its ``bookkeeping`` columns. The fleet's other tables
     are opened afresh for each batch, except large ones that are ``reduced`` once, when the stream starts.
+    A job with a ``premise`` names something in those tables on which all its rows depend. Its step must give the
+    same result if it sees rows twice.
     """
 
     arriving: str
@@ -33,6 +39,7 @@ class StreamJob:
     result: Table
     bookkeeping: tuple[str, ...] = ()
     reduced: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    premise: Callable[[Fleet], list] | None = None
 
     def read_result(self, spark: SparkSession, output: str) -> DataFrame:
         return Store(spark, output).read(self.result).drop(*self.bookkeeping)
@@ -41,42 +48,70 @@ class StreamJob:
 def read_arrivals(spark: SparkSession, table: str, landing: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The Parquet files that land in a folder, as a stream under the table's declared schema.
 
-    If files are there already, the first must have the declared columns.
+    A file that lacks a column is an error: at once if it is the first, and otherwise in its batch.
     """
     folder = Location(spark, landing)
     if not folder.exists():
         raise SourceError(f"The landing folder {landing} does not exist")
     schema = checked_schema(table, folder.parquet_columns() or TABLES[table].names)
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(str(folder))
+    reader = spark.readStream.schema(with_markers(schema)).option("maxBytesPerTrigger", batch_bytes)
+    return fail_on_incomplete_files(table, reader.parquet(str(folder)))
 
 
 def start_stream(
-    job: StreamJob, arrivals: DataFrame, fleet: Fleet, output: str, interval: str | None = None
+    job: StreamJob,
+    arrivals: DataFrame,
+    fleet: Fleet,
+    output: str,
+    interval: str | None = None,
+    landing: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the job. It polls every ``interval``, or without one stops when it has caught up.
 
     The stream's checkpoint lives in ``output`` too. Spark repeats a batch whose end it did not record, so
     the batch number is committed with the tables, and a batch that is already in them is skipped.
+
+    The job's premise is checked at the start and with each batch. If it has changed, the result is rebuilt from all
+    files in ``landing``; without that folder the stream stops with an error.
     """
-    store = Store(fleet.spark, output)
+    spark, store = fleet.spark, Store(fleet.spark, output)
     standing = {table: materialize(shrink(fleet[table])) for table, shrink in job.reduced.items()}
 
+    def renew(change: Transaction) -> None:
+        premise = job.premise(fleet.with_tables())
+        if change.labels.setdefault(_PREMISE, premise) == premise:
+            return
+        if landing is None:
+            raise StoreError(f"{output} must be rebuilt for {premise}; name the landing folder")
+        change.labels[_PREMISE] = premise
+        change.replace(job.result, change.read(job.result, []))
+        landed = read_columnar(spark, job.arriving, Location(spark, landing))
+        job.step(fleet.with_tables(**standing, **{job.arriving: landed}), change)
+
     def apply(batch: DataFrame, number: int) -> None:
-        position = {"id": fleet.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": number}
+        position = {"id": spark.sparkContext.getLocalProperty("sql.streaming.queryId"), "batch": number}
         applied = store.snapshot().labels.get(_POSITION)
         if applied == position:
             return
         if applied and applied["id"] != position["id"]:
             raise StoreError(f"{output} was filled under another checkpoint; reading on would count rows twice")
-        with temporary_scratch(fleet.spark), store.transaction() as change:
+        with temporary_scratch(spark), store.transaction() as change:
+            if job.premise:
+                renew(change)
             job.step(fleet.with_tables(**standing, **{job.arriving: batch}), change)
+            change.upkeep()
             change.labels[_POSITION] = position
 
+    noted = store.snapshot().labels.get(_PREMISE)
+    if job.premise and noted is not None and noted != job.premise(fleet.with_tables()):
+        with temporary_scratch(spark), store.transaction() as change:
+            renew(change)
     writer = arrivals.writeStream.foreachBatch(apply).option("checkpointLocation", str(store.root / "checkpoint"))
     return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def catch_up(job: StreamJob, landing: str, fleet: Fleet, output: str) -> DataFrame:
     """Process the files that have landed since the last run, and return the job's result."""
-    start_stream(job, read_arrivals(fleet.spark, job.arriving, landing), fleet, output).awaitTermination()
+    arrivals = read_arrivals(fleet.spark, job.arriving, landing)
+    start_stream(job, arrivals, fleet, output, landing=landing).awaitTermination()
     return job.read_result(fleet.spark, output)

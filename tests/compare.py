@@ -8,6 +8,7 @@ from io import StringIO
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetgauge.schemas import TABLES
 
@@ -18,6 +19,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def rows_per_task(result: DataFrame) -> list[int]:
+    """How many rows each of the tasks that produce any delivers."""
+    return [count for _, count in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     result.collect()

@@ -194,4 +194,8 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "vm_storage": with_repeats(
             [(mostly(vm.lower(), vm), mostly(rng.randrange(64) / 16)) for vm in rng.choices(vms, k=220)]
         ),
+        "vm_sizing": [
+            (f"u{number}", mostly(4, 0), mostly(mostly(2**16, 2**20), 2**16, 0, -1)) for number in range(690)
+        ],
+        "array_capacity": [(key, mostly("North", "NORTH"), mostly(rng.randrange(60), 0)) for key in range(3, 44)],
     }

@@ -9,6 +9,7 @@ from fleetgauge import Fleet, Store, cli
 from fleetgauge.catalog import REPORTS, SUBJECTS, reports_in
 from fleetgauge.definitions import definition
 from fleetgauge.sinks.jdbc import JdbcTarget
+from fleetgauge.sinks.store import BUCKETS_SETTING
 from fleetgauge.sources.jdbc import JdbcSource
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 
@@ -79,13 +80,20 @@ def test_lake_import(spark, run, tmp_path):
     assert_rows(Store(spark, tmp_path / "output").read("lake_rows").drop("filepath"), [("r1", 42)])
 
 
+def test_bulk_import(spark, run, tmp_path):
+    (tmp_path / "racks.tsv").write_text("rack\tunits\nr1\t42\n")
+    run("bulk", tmp_path / "racks.tsv", "--output", tmp_path / "output")
+    assert_rows(Store(spark, tmp_path / "output").read("lake_rows"), [(2, "r1", 42)])
+
+
 def test_reading_a_file_of_unknown_layout(run, tmp_path):
-    (tmp_path / "racks.tsv").write_text("rack\tunits\nr1\t42\nr2\tNA\n")
+    (tmp_path / "racks.tsv").write_text("rack\tunits\nr1\t42\nr2\tNA\nr3\t1\tsurplus\n")
     shown = run("read", tmp_path / "racks.tsv").replace(" ", "")
-    assert "|r1|42|" in shown and "|r2|NULL|" in shown
+    assert "|r1|42|" in shown and "|r2|NULL|" in shown and "1recordswererefused" in shown
 
 
-def test_stream_and_its_upkeep(spark, run, messy_fleet, tmp_path):
+def test_stream_and_its_upkeep(spark, run, messy_fleet, tmp_path, configure):
+    configure({BUCKETS_SETTING: "1"})
     landing, output = tmp_path / "landing", tmp_path / "output"
     command = ["stream", "cluster_storage", "--sources", messy_fleet, "--landing", landing, "--output", output]
     for condition in ("hosttk < 60", "hosttk >= 60"):

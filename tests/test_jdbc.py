@@ -99,6 +99,11 @@ def test_reads_divided_on_text_keep_every_row(database, files, monkeypatch):
     assert_rows(extract, rows_of(run_extract(files.source("inventory"), "active_vms")))
 
 
+def test_a_read_that_cannot_be_divided_warns(database, caplog):
+    assert_rows(database.table("vm_inv"), TABLES["vm_inv"])
+    assert "Reading over one connection" in caplog.text
+
+
 def test_failed_read_is_an_error(database):
     with pytest.raises(Exception, match="does not exist"):
         database.table("vm_storage")

@@ -1,16 +1,19 @@
 """Batch jobs: what they publish, and what a failure or a second run does to it."""
 
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge import Fleet, Store
 from fleetgauge.definitions import definition
-from fleetgauge.errors import LoadError, SourceError
+from fleetgauge.errors import LoadError, SourceError, StoreError
+from fleetgauge.filesystem import Location
 from fleetgauge.functions.dates import TRIAL_DATE
-from fleetgauge.jobs import backfill, compute, current, history, storage
+from fleetgauge.jobs import backfill, compute, current, daily, history, storage
 from fleetgauge.sinks.reload import StoreTarget
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.fleets import FIRST_DAY, at, frame
@@ -92,6 +95,48 @@ def test_reload_fills_the_columns_of_the_target_by_position(spark, tmp_path):
     assert target.store.read("report").first().asDict() == {"b": "first", "a": "second"}
 
 
+def test_reload_converts_each_field_or_refuses_the_load(spark, tmp_path):
+    staging, target = Store(spark, tmp_path / "staging"), StoreTarget(Store(spark, tmp_path / "reporting"), "report")
+    target.replace(frame(spark, [], "name string, size decimal(5,2), day date"))
+
+    def load(*rows):
+        storage.stage_report(frame(spark, list(rows), "a string, b double, c string"), staging)
+        storage.load_staged_report(staging, target)
+
+    load((" NULL", 1.005, "01.31.2024"), ("", -1.005, None), ("NULL", 0.0001, ""))
+    for misfit in (("x", 1.0, "02.30.2024"), ("x", 1000.0, "01.31.2024")):
+        with pytest.raises(LoadError):
+            load(misfit)
+    loaded = [(" NULL", Decimal("1.01"), TRIAL_DATE), (None, Decimal("-1.01"), None), ("NULL", Decimal("0.00"), None)]
+    assert_rows(target.store.read("report"), loaded)
+
+
+def test_daily_run_leaves_only_current_rows_at_fixed_paths(spark, fleet, messy_fleet, tmp_path, monkeypatch):
+    def stamps():
+        sources = (
+            f"read_parquet('{tmp_path}/cluster_capacity_report/*.parquet')",
+            f"read_csv('{tmp_path}/cluster_storage_report/*.csv', all_varchar=true)",
+        )
+        return [duckdb.sql(f"SELECT DISTINCT date_update FROM {source}").fetchall() for source in sources]
+
+    daily.run_daily_job(fleet, tmp_path, date(2023, 5, 6))
+    with pytest.raises(Exception, match="read failed"):
+        daily.run_daily_job(failing(fleet, "vm_cluster"), tmp_path, TRIAL_DATE)
+    assert stamps() == [[("2023-05-06",)], [("05.06.2023",)]]
+
+    # The run is stopped on purpose between its first two renames.
+    with monkeypatch.context() as patched, pytest.raises(StoreError):
+        rename = Location.rename_to
+        patched.setattr(Location, "rename_to", lambda old, new: "_previous" in str(new) and rename(old, new))
+        daily.run_daily_job(fleet, tmp_path, TRIAL_DATE)
+
+    daily.run_daily_job(fleet, tmp_path, TRIAL_DATE)
+    assert stamps() == [[("2024-01-31",)], [("01.31.2024",)]]
+    report = spark.read.parquet(str(tmp_path / "cluster_capacity_report"))
+    assert_matches_sql(report, definition("cluster_capacity_report"), messy_fleet)
+    assert len(list(tmp_path.glob("_previous/*/*"))) == len(daily.DATASETS)
+
+
 def test_backfill_resumes_after_a_failure(spark, fleet, messy_fleet, tmp_path):
     days = backfill.snapshot_days(fleet)
     with pytest.raises(Exception, match="read failed"):

@@ -12,8 +12,9 @@ from fleetgauge.errors import SourceError
 from fleetgauge.jobs import lake as lake_job
 from fleetgauge.jobs.queries import scan_csv, scan_tsv
 from fleetgauge.schemas import VM_FILE
+from fleetgauge.sources.bulk import read_bulk
 from fleetgauge.sources.lake import read_lake, scan_files
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, rows_per_task
 from tests.fleets import frame
 from tests.lake_files import VM_HEADER, read_slowly
 
@@ -78,6 +79,33 @@ def test_loose_files_take_names_from_the_header_and_infer_types(spark, tmp_path)
     assert_rows(scan.rejects.select("filepath", "reason"), [(f"file:{tmp_path}/c.tsv", "bad_header")])
 
 
+def test_one_large_file_is_read_by_many_tasks_with_every_line_accounted_for(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    # Every line but the first two kinds is faulty on purpose.
+    kinds = ['vm{},"h,""1""",1,.5', "vm{},a\rb", "vm{},h,1,1,x,", "vm{},h,one", "", 'vm{},"broken']
+    lines = {number: kinds[number % 6].format(number) for number in range(2, 3_002)}
+    text = "".join(line + ("\r\n" if number % 5 else "\n") for number, line in lines.items())
+    (tmp_path / "large.csv").write_bytes(f"\ufeff{VM_HEADER}\r\n{text}".encode())
+    scan = read_bulk(spark, tmp_path / "large.csv", "csv", VM_FILE)
+    published = lake_job.run_lake_import(scan, tmp_path / "output")
+
+    assert len(rows_per_task(scan.entries)) > 4
+    fields = {0: ('h,"1"', 1, 0.5, None), 1: ("a\rb", None, None, None), 5: ('"broken', None, None, None)}
+    assert_rows(published.read(lake_job.ROWS), [(n, f"vm{n}", *fields[n % 6]) for n in lines if n % 6 in fields])
+    reasons = {2: "surplus_fields", 3: "bad_number"}
+    assert_rows(published.read(lake_job.REJECTS), [(n, reasons[n % 6], lines[n]) for n in lines if n % 6 in reasons])
+
+
+def test_a_bulk_file_names_its_own_columns(spark, tmp_path):
+    (tmp_path / "racks.tsv").write_text("\nrack\tunits.used\nr1\t42")
+    (row,) = read_bulk(spark, tmp_path / "racks.tsv").rows.collect()
+    assert row.asDict() == {"line_no": 3, "rack": "r1", "units.used": 42}
+    with pytest.raises(SourceError, match="has the columns"):
+        read_bulk(spark, tmp_path / "racks.tsv", schema=VM_FILE)
+    with pytest.raises(SourceError, match="is not a file"):
+        read_bulk(spark, tmp_path)
+
+
 def test_unsupported_format_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="Unsupported file format 'xlsx'; expected tsv or csv"):
         read_lake(spark, tmp_path, "xlsx")

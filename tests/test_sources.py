@@ -12,7 +12,7 @@ from fleetgauge.sources.delimited import read_delimited
 from fleetgauge.sources.folder import FolderSource
 from fleetgauge.sources.stored import run_query_file
 from tests.compare import assert_rows, rows_of
-from tests.fleets import frame
+from tests.fleets import at, frame
 
 FEED_HEADER = [column.upper() for column in TABLES["capacity_feed"].names]
 FEED_ROW = ('KC1-lab, "blue"', " Web ", "1e3", "n/a", "2.5", "North")
@@ -40,6 +40,28 @@ def test_missing_column_is_an_error(spark, tmp_path, file_format):
         FolderSource(spark, tmp_path, file_format).table("capacity_feed")
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
+@pytest.mark.parametrize("lacking", ["a", "b"])
+@pytest.mark.parametrize("column", ["mem_capacity_allocable_c", "pulledat"])
+def test_column_missing_from_any_one_file_is_an_error(spark, tmp_path, file_format, lacking, column):
+    whole = frame(spark, [("KC1", *FEED_ROW[1:], at())], "capacity_history")
+    folder = tmp_path / f"capacity_history.{file_format}"
+    for name in "ab":
+        rows = whole.drop(column) if name == lacking else whole
+        rows.write.format(file_format).save(str(folder / name), header=True)
+    with pytest.raises(Exception, match=f"lacks the columns {column}|CSV header"):
+        FolderSource(spark, tmp_path, file_format, {"recursiveFileLookup": "true"}).table("capacity_history").collect()
+
+
+def test_json_nulls_may_be_written_or_declared_omitted(spark, tmp_path):
+    rows = [("KC1", "Web", "1", "2", None, "North")]
+    for name, omit in (("written", False), ("omitted", True)):
+        export = str(tmp_path / name / "capacity_feed.json")
+        frame(spark, rows, "capacity_feed").write.json(export, ignoreNullFields=omit)
+        (tmp_path / "site.ini").write_text(f"[feed]\npath = {tmp_path / name}\nformat = json\nnulls_omitted = {omit}")
+        assert_rows(Fleet.open(spark, tmp_path / "site.ini")["capacity_feed"], rows)
+
+
 @pytest.mark.parametrize(
     ("file_format", "start"), [("csv", ",".join(FEED_HEADER)), ("json", json.dumps(dict(zip(FEED_HEADER, FEED_ROW))))]
 )
@@ -124,11 +146,21 @@ def test_bad_settings_are_errors(spark, tmp_path, text, message):
 
 def test_delimited_files_of_unknown_layout(spark, tmp_path):
     (tmp_path / "any.tsv").write_text('id\tsize.gb\tday\tnote\n1\t2\t2024-01-02\t"a\tb\n""c"""\nNA\t1e-1\tnull\t x\\\n')
-    table = read_delimited(spark, tmp_path)
+    table = read_delimited(spark, tmp_path).rows
     assert table.dtypes == [("id", "bigint"), ("size.gb", "double"), ("day", "string"), ("note", "string")]
     assert_rows(table, [(1, 2.0, "2024-01-02", 'a\tb\n"c"'), (None, 0.1, None, " x\\")])
 
 
+@pytest.mark.parametrize("spanning", [True, False])
+def test_overlong_records_are_refused_whole_and_short_ones_padded(spark, tmp_path, spanning):
+    (tmp_path / "any.csv").write_text('a,b\n1,x\nwords,y,LOST\n3\n4,,\n5,"p,q"\n')
+    scan = read_delimited(spark, tmp_path, "csv", multiLine=spanning)
+    assert_rows(scan.rows, [(1, "x"), (3, None), (5, "p,q")])
+    assert_rows(scan.rows.select("a"), [(1,), (3,), (5,)])
+    assert_rows(scan.rejects.drop("filepath"), [("surplus_fields", "words,y,LOST"), ("surplus_fields", "4,,")])
+    assert scan.rejects.count() == 2
+
+
 def test_unsupported_delimited_format_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="Unsupported file format 'xlsx'"):
         read_delimited(spark, tmp_path, "xlsx")

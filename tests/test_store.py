@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.errors import StoreError
-from fleetgauge.sinks.store import BUCKETS_SETTING, Store, Table, bucket_of
+from fleetgauge.sinks.store import BUCKET_BYTES_SETTING, BUCKETS_SETTING, MAX_FOLDERS, Store, Table, bucket_of
 from tests.compare import assert_rows
 from tests.fleets import frame
 
@@ -109,6 +109,31 @@ def test_compaction_keeps_the_rows(spark, store):
     assert_rows(store.read(BY_DAY), [(1, 10), (1, 10), (2, 20), (3, 30)])
 
 
+def test_upkeep_bounds_the_folders_and_leaves_large_ones_alone(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for size in [200_000] + [1] * 30:
+        with store.transaction() as change:
+            change.append(PLAIN, spark.range(size, numPartitions=1))
+            change.upkeep()
+        if size > 1:
+            large = change.folders("plain")
+        assert len(change.folders("plain")) <= MAX_FOLDERS and change.folders("plain")[:1] == large
+    assert store.read(PLAIN).count() == 200_030
+
+
+def test_upkeep_divides_the_buckets_as_they_fill(spark, tmp_path, configure):
+    configure({BUCKETS_SETTING: "2", BUCKET_BYTES_SETTING: "20000"})
+    store, keyed = Store(spark, tmp_path), Table("keyed", "id bigint", bucket_of("id"))
+    counts = []
+    for size in (100, 50_000, 1):
+        with store.transaction() as change:
+            touched = change.merge(keyed, spark.range(size), lambda rows: rows.distinct())
+            change.upkeep()
+        counts.append(len(change.partitions("keyed")))
+    assert counts[0] == 2 and 8 <= counts[1] == counts[2] and len(touched) == 1
+    assert store.read(keyed).count() == 50_000
+
+
 @pytest.mark.parametrize(
     "mistake",
     [

@@ -11,14 +11,15 @@ from pyspark.errors import StreamingQueryException
 
 from fleetgauge import Fleet, Store
 from fleetgauge.catalog import STREAMS
-from fleetgauge.errors import SourceError
+from fleetgauge.errors import SourceError, StoreError
 from fleetgauge.plans.compute.feed import clean_feed, faulty_rows
 from fleetgauge.plans.compute.inventory import cluster_totals
 from fleetgauge.schemas import TABLES
+from fleetgauge.sinks.store import BUCKETS_SETTING, Transaction
 from fleetgauge.streaming import facts, feed, inventory, lake
 from fleetgauge.streaming.runner import catch_up, read_arrivals, start_stream
 from tests.compare import assert_rows, rows_of
-from tests.fleets import FIRST_DAY, GIB, arrow_table, at, write_fleet
+from tests.fleets import FIRST_DAY, GIB, MB_PER_TB, arrow_table, at, linked_tables, write_fleet
 from tests.lake_files import ODD_FILES, read_slowly
 
 
@@ -178,6 +179,52 @@ def test_wrong_landing_folder_is_an_error(spark, fleet, tmp_path):
         read_arrivals(spark, "vm_inv", tmp_path / "landing")
 
 
+def test_a_later_file_that_lacks_a_column_stops_the_stream(fleet, tmp_path):
+    stream, fact = Stream(facts.LOAD_SESSIONS, fleet, tmp_path), (1, 1, 1, 1, 0, 0, at())
+    stream.deliver([fact])
+    pq.write_table(arrow_table([fact], TABLES["chargeback_fact"]).drop_columns("datetk"), stream.landing / "1.parquet")
+    with pytest.raises((StreamingQueryException, SourceError), match="lacks the columns datetk"):
+        stream.run()
+    assert stream.store.version() == 1
+
+
+def test_a_moved_latest_flag_leaves_no_stale_figure(spark, tmp_path):
+    def flag(latest):
+        dates = [(key, int(key == latest), FIRST_DAY + timedelta(days=key)) for key in (1, 2)]
+        return write_fleet(tmp_path / "fleet", **linked_tables([("KC1", "ARR")], {}) | {"date_dimension": dates})
+
+    stream = Stream(facts.CLUSTER_STORAGE, Fleet.open(spark, flag(1)), tmp_path)
+    both_days = [(0, 0, key, 1, key * MB_PER_TB, 0, at(key)) for key in (1, 2)]
+    assert_rows(stream.deliver(both_days).select("AllocatedTB"), [(1.0,)])
+    flag(2)
+    with pytest.raises(StoreError, match="name the landing folder"):
+        start_stream(stream.job, read_arrivals(spark, "chargeback_fact", stream.landing), stream.fleet, stream.output)
+    assert_rows(stream.run().select("AllocatedTB"), [(2.0,)])
+
+
+@pytest.mark.parametrize(
+    ("name", "state", "row_of"),
+    [
+        ("cluster_storage", facts.FIGURES, lambda number: (0, number, 1, 1, MB_PER_TB, 0, at())),
+        ("cluster_vm_counts", inventory.SIGHTINGS, lambda number: (f"u{number}", "host", 1)),
+        ("lake_ingest", lake.LEDGER, lambda number: (f"file{number}",)),
+    ],
+)
+def test_a_small_batch_reads_a_small_part_of_the_state(spark, tmp_path, configure, monkeypatch, name, state, row_of):
+    configure({BUCKETS_SETTING: "16"})
+    tables = linked_tables([("KC1", f"ARR{number}") for number in range(200)], {})
+    fleet = Fleet.open(spark, write_fleet(tmp_path / "fleet", **tables, host_hw=[("vc", "KC1", "host")]))
+    stream = Stream(STREAMS[name], fleet, tmp_path)
+    stream.deliver([row_of(number) for number in range(200)])
+    stored, opened, load = set(stream.store.snapshot().folders(state.name)), set(), Transaction._load
+
+    monkeypatch.setattr(
+        Transaction, "_load", lambda change, table, paths: opened.update(paths) or load(change, table, paths)
+    )
+    stream.deliver([row_of(7)])
+    assert len(stored) == 16 and len(opened & stored) == 1
+
+
 def test_late_fact_bridges_two_load_runs_across_midnight(fleet, tmp_path):
     def fact(minutes, snapshot):
         return 1, 7, snapshot, 1, 0, 0, at(minutes=minutes)
