@@ -44,7 +44,8 @@ def join_many(
 
 
 def _join_all(sides: Sequence[DataFrame], keys: list[str], how: str) -> DataFrame:
-    return reduce(lambda joined, side: joined.join(side, keys, how), sides)
+    columns = dict.fromkeys(column for side in sides for column in side.columns)
+    return reduce(lambda joined, side: joined.join(side, keys, how), sides).select(*columns)
 
 
 def _crowded_keys(sides: Sequence[DataFrame], key: str, cell_rows: int) -> DataFrame:

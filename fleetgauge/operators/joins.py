@@ -23,7 +23,7 @@ def lookup(
     in a single task. A null-safe join on private copies of the keys passes both.
 
     Only an inner join can split ``table`` too, so for the other kinds it should have one row per key; else see
-    ``left_join_many``. Whether a side is small enough to broadcast is left to Spark, which measures it.
+    ``fanout.join_many``. Whether a side is small enough to broadcast is left to Spark, which measures it.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not match_nulls:
@@ -37,11 +37,6 @@ def lookup(
     return joined.drop(*ours, *theirs.values())
 
 
-def left_join_many(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join to a table that may have a hot key of its own: the matches, and then the rows without one."""
-    return stack(lookup(rows, table, key), lookup(rows, table.select(key).distinct(), key, "anti"))
-
-
 def keep_keys(rows: DataFrame, column: str, keys: DataFrame, max_pushed: int = MAX_PUSHED_KEYS) -> DataFrame:
     """Keep the rows whose ``column`` occurs in the one-column table ``keys``.
 

@@ -94,7 +94,4 @@ def _cut_into_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 
 def _with_carried(sliced: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if len(sliced.inputFiles()) == 1:
-        # A single slice has nothing to carry, and an empty side lets Spark drop the join.
-        carried = carried.limit(0)
     return lookup(sliced, F.broadcast(carried), [*keys, _SLICE], "left", match_nulls=True)

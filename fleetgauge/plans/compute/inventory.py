@@ -4,7 +4,7 @@ The audit trusts only VMs whose identifier occurs once, and sees a host only thr
 is by far the larger, so it is reduced to one row per host before any hardware column joins it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.names import base_name, name_suffix, raw_name
@@ -17,6 +17,9 @@ from fleetgauge.policy import DEFAULT_POLICY, Policy
 CONFIG = ("model", "cpumodel", "memorysize")
 MODE = ("vcenter", "evcmodecluster")
 
+# A 128-bit hash of the host's name. Spark can carry numbers through a hash aggregation, but must sort to carry text.
+_HOST_ID = ["host_high", "host_low"]
+
 # How the reports spell the inventory's columns.
 REPORT_NAMES = {
     "cluster": "Cluster",
@@ -62,21 +65,34 @@ def placements(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POLICY
 
 
 def unique_vms(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``vmuuid`` and ``fullname`` of the placements whose identifier occurs in no other.
-
-    A host that is listed twice doubles its VMs. The listings are counted rather than joined, so that they
-    do not multiply the rows.
-    """
-    listings = group_sizes(hosts_in_scope(hosts, policy), ["fullname"], "listings")
-    return drop_repeated(lookup(active_vms(vms), listings, "fullname"), ["vmuuid"], copies="listings")
+    """``vmuuid`` and ``fullname`` of the placements whose identifier occurs in no other."""
+    listed = hosts_in_scope(hosts, policy)
+    return lookup(_lone_records(listed, vms), _lone_listings(listed), _HOST_ID).select("vmuuid", "host.fullname")
 
 
 def occupied_hosts(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The hosts that the audit sees, one row each, with their ``vm_count``."""
+    listed = hosts_in_scope(hosts, policy)
     identified = F.sum(F.isnotnull("vmuuid").cast("bigint"))
-    counts = unique_vms(hosts, vms, policy).groupBy("fullname").agg(identified.alias("vm_count"))
+    counts = _lone_records(listed, vms).groupBy(*_HOST_ID).agg(identified.alias("vm_count"))
     # The filter keeps the count in every reader's plan, so that they all share one pass over the VMs.
-    return lookup(hosts_in_scope(hosts, policy), counts.where(all_present("vm_count")), "fullname")
+    return _lone_listings(listed).join(counts.where(all_present("vm_count")), _HOST_ID).select("host.*", "vm_count")
+
+
+def _lone_records(hosts: DataFrame, vms: DataFrame) -> DataFrame:
+    """The active records on these hosts whose identifier no other such record has."""
+    listed = _by_host_id(hosts).distinct()
+    return drop_repeated(lookup(_by_host_id(active_vms(vms), "vmuuid"), listed, _HOST_ID, "semi"), ["vmuuid"])
+
+
+def _lone_listings(hosts: DataFrame) -> DataFrame:
+    """Each ``host`` that is listed once. A second listing doubles a host's VMs, so none of them is unique."""
+    return drop_repeated(_by_host_id(hosts, F.struct("*").alias("host")), _HOST_ID)
+
+
+def _by_host_id(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    halves = (F.xxhash64(F.lit(half), "fullname").alias(half) for half in _HOST_ID)
+    return rows.where(all_present("fullname")).select(*halves, *columns)
 
 
 def hosts_per_config(occupied: DataFrame) -> DataFrame:
@@ -110,7 +126,7 @@ def cluster_totals(occupied: DataFrame) -> DataFrame:
 
 def cluster_metrics(occupied: DataFrame) -> DataFrame:
     """The whole cluster's totals, once for each vcenter and EVC mode under which it is known."""
-    return lookup(complete_rows(occupied, "cluster", *MODE), cluster_totals(occupied), "cluster")
+    return complete_rows(occupied, "cluster", *MODE).join(cluster_totals(occupied), "cluster")
 
 
 def cluster_audit(hosts: DataFrame, vms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

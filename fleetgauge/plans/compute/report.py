@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.dates import COMPUTE_STAMP, run_stamp
 from fleetgauge.functions.names import site_of
 from fleetgauge.functions.units import spare_hosts
+from fleetgauge.operators.fanout import join_many
 from fleetgauge.operators.grouping import complete_rows
-from fleetgauge.operators.joins import left_join_many, lookup
+from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.compute.feed import DENSITY, MEMORY_GB, STORAGE_GB
 from fleetgauge.policy import DEFAULT_POLICY, OS_TAGS, ZONE_TAGS, Policy
+from fleetgauge.workspace import materialize
 
 
 def reported_metrics(feed: DataFrame) -> DataFrame:
@@ -26,19 +28,19 @@ def reported_metrics(feed: DataFrame) -> DataFrame:
 
 def feed_with_audit(feed: DataFrame, audit: DataFrame) -> DataFrame:
     """Every feed row with the audit rows of its base name. Clusters that the feed lacks drop out."""
-    return left_join_many(reported_metrics(feed), audit, "Cluster")
+    return join_many(reported_metrics(feed), [materialize(audit)], "Cluster", "left")
 
 
 def with_tags(rows: DataFrame, tags: DataFrame) -> DataFrame:
     """Every row with the tag rows of its base name."""
-    return left_join_many(rows, tags, "Cluster")
+    return join_many(rows, [materialize(tags)], "Cluster", "left")
 
 
 def capacity_report(
     feed: DataFrame, audit: DataFrame, tags: DataFrame, run_date: date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Size, hardware, spare hosts, location and tags for each cluster in the feed."""
-    return with_tags(feed_with_audit(feed, audit), tags).select(
+    """Size, hardware, spare hosts, location and tags for each cluster in the feed. Each table is read twice."""
+    return join_many(reported_metrics(feed), [audit, tags], "Cluster", "left").select(
         site_of("Cluster", policy.sites).alias("Location"),
         "vcenter",
         "Cluster",

@@ -7,12 +7,13 @@ from fleetgauge.functions.names import short_host
 from fleetgauge.functions.numbers import exact_sum, sum_or_zero
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.functions.units import TB_DECIMALS
-from fleetgauge.operators.joins import left_join_many, lookup, stack
+from fleetgauge.operators.fanout import join_many
+from fleetgauge.operators.joins import lookup, stack
 
 
 def vm_allocations(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:
     """Each VM of the host map with each of its allocations, or with null if it has none."""
-    return left_join_many(_vms(host_map), _amounts(vm_storage), "Server")
+    return join_many(_vms(host_map), [_amounts(vm_storage)], "Server", "left")
 
 
 def allocated_by_host(host_map: DataFrame, vm_storage: DataFrame) -> DataFrame:

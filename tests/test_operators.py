@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import graph, grouping, joins, ordered, spelling
-from tests.compare import assert_rows, executed_plan, rows_of
+from fleetgauge.operators.fanout import join_many
+from tests.compare import assert_rows, executed_plan, rows_of, rows_per_task
 from tests.fleets import frame
 
 
@@ -33,10 +34,14 @@ def test_lookup_equals_a_plain_join(spark, how, match_nulls):
     assert_rows(joins.lookup(rows, table, "key", how, match_nulls), rows_of(expected))
 
 
-def test_left_join_many_equals_a_plain_left_join(spark):
-    rows = frame(spark, [("a", 1), ("a", 1), (None, 3), ("b", 4), ("b", 4)], "key string, x int")
-    table = frame(spark, [("a", 5), ("a", 5), ("a", None), (None, 7), ("c", 8)], "key string, y int")
-    assert_rows(joins.left_join_many(rows, table, "key"), rows_of(rows.join(table, "key", "left")))
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("cell_rows", [2, 20, 1000])
+def test_join_many_equals_plain_joins(spark, how, cell_rows):
+    rows = frame(spark, [("a", 1)] * 5 + [(None, 3), ("b", 4), ("c", 2)] * 3, "key string, x int")
+    table = frame(spark, [("a", 5), ("a", 5), ("a", None), (None, 7), ("c", 8), ("d", 9)] * 2, "key string, y int")
+    third = frame(spark, [("a", 1), ("a", 2), ("a", 3), ("b", 4)], "key string, z int")
+    expected = rows_of(rows.join(table, "key", how).join(third, "key", how))
+    assert_rows(join_many(rows, [table, third], "key", how, cell_rows), expected)
 
 
 @pytest.fixture
@@ -64,10 +69,10 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(hot_rows):
     assert not is_split(hot_rows.join(sizes, "key"))
 
 
-def test_left_join_many_splits_a_hot_key_on_the_right(spark, hot_rows):
+def test_join_many_splits_a_hot_key_on_the_right(spark, hot_rows):
     keys = spark.range(1000).toDF("key")
-    assert "skew=true" in executed_plan(joins.left_join_many(keys, hot_rows, "key"))
-    assert "skew=true" not in executed_plan(keys.join(hot_rows, "key", "left"))
+    assert max(rows_per_task(join_many(keys, [hot_rows], "key", "left", cell_rows=500))) < 4_000
+    assert max(rows_per_task(keys.join(hot_rows, "key", "left"))) >= 20_000
 
 
 @pytest.mark.parametrize("max_pushed", [1, 1000])

@@ -4,8 +4,14 @@ import re
 
 import pytest
 
+from fleetgauge import Fleet
 from fleetgauge.catalog import REPORTS
-from tests.compare import executed_plan, rows_of
+from fleetgauge.functions.dates import TRIAL_DATE
+from fleetgauge.plans.compute.report import capacity_report
+from fleetgauge.policy import CLUSTER_ENTITY
+from fleetgauge.workspace import materialize
+from tests.compare import executed_plan, rows_of, rows_per_task
+from tests.fleets import write_fleet
 
 
 @pytest.fixture
@@ -34,6 +40,32 @@ def test_audit_passes_over_the_vms_once_and_reads_three_columns(plan_of):
     assert len(re.findall(r"Aggregate\(keys?=\[vmuuid", plan)) == 2
 
 
+def test_audit_hashes_the_vms_and_shuffles_twelve_times_at_most(plan_of):
+    plan = plan_of("cluster_audit_report")
+    assert "SortAggregate(key=[vmuuid" not in plan
+    assert len(re.findall(r"- Exchange ", plan)) <= 12
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_products_of_repeated_keys_are_spread_over_tasks(spark, tmp_path, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    names = [f"KC1-{number}" for number in range(150)]
+    folder = write_fleet(
+        tmp_path,
+        host_hw=[("vc", name, name, "M", "C", 1.0, "evc") for name in names],
+        vm_inv=[(name, name, 1) for name in names],
+        capacity_feed=[(name,) for name in names],
+        tag_assignment=[(name, "FZ1", CLUSTER_ENTITY) for name in names],
+        vm_cluster=[("KC1", "host", "VM")] * 2_000,
+        vm_storage=[("vm", 1.0)] * 2_000,
+    )
+    fleet = Fleet.open(spark, folder)
+    report = capacity_report(fleet.feed, materialize(fleet.audit), fleet.tags, TRIAL_DATE)
+    for rows, total in ((report, 3_375_000), (REPORTS["join_vm_storage"](spark, folder), 4_000_000)):
+        sizes = rows_per_task(rows)
+        assert sum(sizes) == total and max(sizes) < total / 3
+
+
 def test_storage_report_pushes_the_snapshot_into_the_scan(plan_of):
     (scan,) = scans(plan_of("cluster_storage"), "chargeback_fact")
     assert re.search(r"In\(datetk, \[(100,2|2,100)\]\)", scan)
