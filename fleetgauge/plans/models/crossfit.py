@@ -17,11 +17,6 @@ from fleetgauge.workspace import concurrently, materialize
 FOLDS = 5
 _UNLABELLED = FOLDS
 
-# Categories are hashed into this many features, so a model's size does not depend on the data.
-_FEATURES = 512
-# A measure counts as lying at most this many standard deviations from its mean.
-_MAX_SCORE = 5.0
-
 
 def cross_fit(
     rows: DataFrame,
@@ -31,17 +26,18 @@ def cross_fit(
     measures: Mapping[str, Column],
     estimator: Callable[[], Estimator],
     response: Callable[[Column], Column] = lambda weighted_sum: weighted_sum,
+    features: int = 512,
 ) -> DataFrame:
     """Add ``prediction`` to rows with a unique ``key``: the ``response`` to a linear model's weighted sum.
 
     Labelled rows are divided into folds by a hash of the key, and each fold is scored by a model of the
     others. Rows whose label is null are scored by a model of all folds. A prediction stays within the range
     of its model's labels, and is null where no other row has one. The models are fitted side by side, and
-    all are applied in one pass.
+    all are applied in one pass. Categories are hashed into ``features`` weights, which bounds a model's size.
     """
     rows = materialize(rows)
-    scores = {name: clamp(z, -_MAX_SCORE, _MAX_SCORE) for name, z in standard_scores(rows, measures).items()}
-    hasher = FeatureHasher(inputCols=[*categories, *scores], outputCol="features", numFeatures=_FEATURES)
+    scores = standard_scores(rows, measures)
+    hasher = FeatureHasher(inputCols=[*categories, *scores], outputCol="features", numFeatures=features)
     examples, folds = _with_folds(hasher.transform(rows.withColumns({**scores, "label": label})), key)
 
     def fit_without(held_out: int) -> dict | None:

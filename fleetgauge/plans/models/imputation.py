@@ -11,7 +11,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import clamp
 from fleetgauge.operators.joins import lookup
 from fleetgauge.plans.capacity.hosts import cluster_members
 from fleetgauge.plans.compute.inventory import host_loads
@@ -19,8 +18,6 @@ from fleetgauge.plans.models.crossfit import cross_fit
 from fleetgauge.plans.models.features import feed_features, hardware_features
 from fleetgauge.policy import LINUX, WINDOWS
 
-# Far beyond any real number of vCPUs per core. It keeps a wild reading from bending the whole model.
-_DENSITY_LIMIT = 1_000.0
 # Results are rounded so that reruns agree, although Spark adds up partial sums in no fixed order.
 _DECIMALS = 4
 
@@ -65,4 +62,4 @@ def estimate_density(feed: DataFrame, hosts: DataFrame, vms: DataFrame) -> DataF
 
 def _density_level() -> Column:
     """The density on a scale that is logarithmic for ordinary values, since its causes multiply."""
-    return F.asinh(clamp(F.col("density"), -_DENSITY_LIMIT, _DENSITY_LIMIT))
+    return F.asinh("density")

@@ -1,10 +1,13 @@
 """Size classes of clusters, as a basis for standard builds."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import json
+import logging
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import exact_sum
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.plans.compute.inventory import audited_clusters
 from fleetgauge.plans.models.features import standard_scores
@@ -12,21 +15,33 @@ from fleetgauge.workspace import materialize
 
 _SIZES = ("host_count", "vm_count", "memorysize")
 _AXES = ("hosts_score", "vms_score", "memory_score")
-_POINTS_PER_TASK = 500_000
+_DECIMALS = 6
+
+Centres = list[tuple[float, ...]]
 
+log = logging.getLogger(__name__)
 
-def size_segments(audit: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
+
+def size_segments(
+    audit: DataFrame, segments: int = 6, seed: int = 0, tolerance: float = 0.01, max_iterations: int = 300
+) -> DataFrame:
     """Group the audited clusters by k-means on standardised log hosts, log VMs and host memory.
 
     Segments are numbered from the smallest build to the largest. ``centre_distance`` is a cluster's distance
-    from the mean of its segment, in standard deviations.
+    from the mean of its segment, in standard deviations. Seeds are drawn by hash and sums are exact, so the
+    grouping does not depend on the partitioning. The fit ends once no centre moves by more than ``tolerance``,
+    or with a warning after ``max_iterations``.
     """
     audited = audited_clusters(audit).withColumnRenamed("MemorySize", "memorysize")
     clusters = materialize(audited.where(all_present("memorysize")).select("cluster_name", *_SIZES))
     measures = dict(zip(_AXES, (F.ln("host_count"), F.log1p("vm_count"), F.col("memorysize"))))
     points = clusters.withColumns(standard_scores(clusters, measures))
 
-    grouped = _with_segment(points.withColumn("features", array_to_vector(F.array(*_AXES))), segments, seed)
+    # The distinct sizes grow far more slowly than the fleet.
+    weighted = materialize(points.groupBy(*_SIZES, *_AXES).agg(F.count("*").alias("clusters")))
+    fitted = _refine(weighted, _draw_seeds(weighted, segments, seed), tolerance, max_iterations)
+
+    grouped = points.withColumn("segment", _nearest(sorted(fitted, key=sum))["segment"])
     centres = grouped.groupBy("segment").agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in _AXES))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in _AXES))
     # There is one centre per segment.
@@ -34,18 +49,34 @@ def size_segments(audit: DataFrame, segments: int = 6, seed: int = 0) -> DataFra
     return measured.select("cluster_name", *_SIZES, "segment", distance.alias("centre_distance"))
 
 
-def _with_segment(points: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Fit on the distinct sizes, weighted by their clusters: they grow far more slowly than the fleet."""
-    distinct = materialize(points.groupBy(*_SIZES, "features").agg(F.count("*").alias("clusters")))
-    count = distinct.count()
-    if count < 2:
-        return points.withColumn("segment", F.lit(0))
+def _draw_seeds(points: DataFrame, segments: int, seed: int) -> Centres:
+    """k-means++. Each point waits a hashed exponential time, shorter the heavier and further off it is."""
+    centres: Centres = []
+    for turn in range(segments):
+        weight = F.col("clusters") * (_nearest(centres)["squared_distance"] if centres else 1)
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(turn), *_SIZES), F.lit(2**52)) + 1) / 2**52
+        centres += map(tuple, points.where(weight > 0).orderBy(-F.ln(uniform) / weight, *_SIZES).select(*_AXES).take(1))
+    return centres
+
+
+def _refine(points: DataFrame, centres: Centres, tolerance: float, max_iterations: int) -> Centres:
+    """Lloyd's algorithm. A centre that attracts no point stays where it is."""
+    means = [exact_sum(F.col(axis) * F.col("clusters"), _DECIMALS) / F.sum("clusters") for axis in _AXES]
+    for _ in range(max_iterations):
+        moved = {row[0]: row[1:] for row in points.groupBy(_nearest(centres)["segment"]).agg(*means).collect()}
+        earlier, centres = centres, [moved.get(segment, centre) for segment, centre in enumerate(centres)]
+        if all(math.dist(*step) <= tolerance for step in zip(earlier, centres)):
+            return centres
+    log.warning("The size segments had not converged after %d iterations", max_iterations)
+    return centres
+
+
+def _nearest(centres: Centres) -> Column:
+    """The ``squared_distance`` to the nearest centre, and its index as ``segment``."""
 
-    # Seeding samples each partition in order, so both are fixed by the data and not by the cluster's size.
-    arranged = distinct.repartition(count // _POINTS_PER_TASK + 1, *_SIZES).sortWithinPartitions(*_SIZES)
-    model = KMeans(k=min(segments, count), weightCol="clusters", seed=seed, maxIter=50, tol=0.01).fit(arranged)
+    def measured(centre: Column, index: Column) -> Column:
+        squared = sum((F.col(axis) - centre[position]) ** 2 for position, axis in enumerate(_AXES))
+        return F.struct(squared.alias("squared_distance"), index.alias("segment"))
 
-    size = [sum(centre) for centre in model.clusterCenters()]
-    by_size = sorted(range(len(size)), key=size.__getitem__)
-    numbers = F.lit([by_size.index(index) for index in range(len(size))])
-    return model.transform(points).withColumn("segment", numbers[F.col("prediction")])
+    # As one literal the centres stay out of the generated code, which is then compiled only once.
+    return F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), measured))

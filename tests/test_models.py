@@ -110,10 +110,16 @@ def test_segments_are_tight_and_measured_from_their_means(spark, request, fleet)
     assert np.mean(own**2) <= 1.2
 
 
-def test_segments_do_not_depend_on_the_partitioning(spark, sample_fleet, request):
+def test_segments_do_not_depend_on_the_partitioning(spark, sample_fleet, request, caplog):
     first = rows_of(cluster_segments(spark, sample_fleet))
     request.getfixturevalue("as_if_large")
     assert_rows(cluster_segments(spark, sample_fleet), first)
+    assert "converged" not in caplog.text
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, sample_fleet, caplog):
+    size_segments(Fleet.open(spark, sample_fleet).audit, max_iterations=1)
+    assert "had not converged" in caplog.text
 
 
 @pytest.mark.parametrize("host_counts", [[], [4], [4, 4], [2, 2, 9]])
