@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.names import site_of
 from fleetgauge.functions.numbers import exact_sum
-from fleetgauge.functions.predicates import all_present
+from fleetgauge.functions.predicates import all_present, holds
 from fleetgauge.functions.units import GB_DECIMALS
 from fleetgauge.operators.grouping import complete_rows, top_per_group
 from fleetgauge.operators.joins import lookup
@@ -67,20 +67,25 @@ def zone_balance(feed: DataFrame, zones: DataFrame) -> DataFrame:
 def failover_capacity(feed: DataFrame, hosts: DataFrame, zones: DataFrame) -> DataFrame:
     """Per data centre and zone: the memory in use there, and whether the other zone could take it over.
 
-    A cluster uses what its hosts have installed, less what the feed calls allocable. Clusters for which
-    either is unknown add no use, and are counted as ``unmeasured_clusters``.
+    A cluster uses what its hosts have installed, less what the feed calls allocable. If either is unknown it is
+    one of the ``unmeasured_clusters``. A zoned cluster that the feed lacks, or gives no data centre, is listed under
+    a null one; since it may stand anywhere, it is also one of the ``unplaced_clusters`` of every row of its zone.
+
+    ``absorbed`` is false if the measured use already exceeds the spare memory. Otherwise it is null while any
+    cluster is unmeasured or unplaced, and true only if none is.
     """
-    sized = hosts.where(all_present("fullname", "memorysize")).groupBy("cluster", "fullname")
+    named = hosts.where(all_present("fullname")).groupBy("cluster", "fullname")
+    all_sized = F.bool_and(holds(F.col("gb") > 0))
     installed = (
-        sized.agg(F.max("memorysize").alias("gb"))
+        named.agg(F.max("memorysize").alias("gb"))
         .groupBy(F.col("cluster").alias("cluster_name"))
-        .agg(exact_sum(F.col("gb"), GB_DECIMALS).alias("installed_gb"))
+        .agg(F.when(all_sized, exact_sum(F.col("gb"), GB_DECIMALS)).alias("installed_gb"))
     )
-    clusters = lookup(lookup(_cluster_memory(feed), zones, "cluster_name"), installed, "cluster_name", "left")
+    clusters = _cluster_memory(feed).join(installed, "cluster_name", "full").join(zones, "cluster_name")
 
     used = F.col("installed_gb") - F.col("allocable_gb")
     fails = F.col("zone_tag") == F.col("failed_zone")
-    scenarios = (
+    scenarios = materialize(
         clusters.withColumn("failed_zone", F.explode(F.lit(list(ZONE_TAGS))))
         .groupBy("datacenter", "failed_zone")
         .agg(
@@ -90,7 +95,12 @@ def failover_capacity(feed: DataFrame, hosts: DataFrame, zones: DataFrame) -> Da
             exact_sum(F.when(~fails, F.col("spare_gb")), GB_DECIMALS).alias("surviving_spare_gb"),
         )
     )
-    return scenarios.withColumn("absorbed", F.col("displaced_gb") <= F.col("surviving_spare_gb"))
+    unplaced = F.col("clusters").alias("unplaced_clusters")
+    nowhere = scenarios.where(F.isnull("datacenter")).select("failed_zone", unplaced)
+    all_known = F.col("unmeasured_clusters") + F.col("unplaced_clusters") == 0
+    absorbed = F.when(F.col("displaced_gb") > F.col("surviving_spare_gb"), False).when(all_known, True)
+    counted = lookup(scenarios, nowhere, "failed_zone", "left").fillna({"unplaced_clusters": 0})
+    return counted.withColumn("absorbed", absorbed)
 
 
 def _cluster_memory(feed: DataFrame) -> DataFrame:

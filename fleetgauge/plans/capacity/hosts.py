@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.predicates import all_present
 from fleetgauge.operators.grouping import complete_rows, group_sizes, top_per_group
 from fleetgauge.operators.joins import lookup
 from fleetgauge.operators.ordered import histogram_median, with_running_total
-from fleetgauge.plans.compute.inventory import CONFIG, host_loads
+from fleetgauge.plans.compute.inventory import CONFIG, active_vms, host_loads
+from fleetgauge.workspace import materialize
 
 USUAL_CONFIG = tuple(f"usual_{column}" for column in CONFIG)
 
+_MB_PER_GB = 1024
+
 
 def cluster_members(hosts: DataFrame, *columns: str) -> DataFrame:
     """The distinct ``cluster_name``, ``fullname`` and further columns of the host table, none null."""
@@ -57,6 +61,37 @@ def load_imbalance(hosts: DataFrame, vms: DataFrame) -> DataFrame:
     )
 
 
+def evacuation_cost(hosts: DataFrame, vms: DataFrame, sizing: DataFrame) -> DataFrame:
+    """What must move if a host is drained, and whether the other hosts of its cluster have the memory for it.
+
+    Sizes that are not positive count as unknown. ``absorbed`` is true for a host without VMs and false if the known
+    memory already exceeds ``room_mb``. Otherwise it is null while any VM of the cluster has no known memory.
+    """
+    memory = F.greatest("memorymb", F.lit(0))
+    figures = {
+        "vms": F.count("*"),
+        "unsized_vms": F.count_if(memory == 0),
+        "vcpus": F.sum(F.greatest("vcpus", F.lit(0))),
+        "evacuation_mb": F.sum(memory),
+    }
+    sized = lookup(complete_rows(active_vms(vms), "vmuuid", "fullname"), sizing, "vmuuid", "left")
+    loads = sized.groupBy("fullname").agg(*(figure.alias(name) for name, figure in figures.items()))
+
+    listed = hosts.where(all_present("cluster", "fullname")).groupBy(F.col("cluster").alias("cluster_name"), "fullname")
+    installed = listed.agg(F.floor(F.max("memorysize") * _MB_PER_GB).alias("installed_mb"))
+    own_room = F.greatest(F.col("installed_mb") - F.col("evacuation_mb"), F.lit(0))
+    members = materialize(lookup(installed, loads, "fullname", "left").fillna(0, list(figures)))
+
+    totals = F.sum(own_room).alias("all_room"), F.sum("unsized_vms").alias("doubts")
+    clusters = members.groupBy("cluster_name").agg(*totals)
+    room = F.col("all_room") - own_room
+    too_large = F.col("evacuation_mb") > room
+    absorbed = F.when(F.col("vms") == 0, True).when(too_large, False).when(F.col("doubts") == 0, True)
+    return lookup(members, clusters, "cluster_name").select(
+        "cluster_name", "fullname", *figures, room.alias("room_mb"), absorbed.alias("absorbed")
+    )
+
+
 def audit_sample(hosts: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Draw one in ``one_in`` of each cluster's hosts, rounded up.
 

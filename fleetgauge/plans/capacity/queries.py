@@ -41,12 +41,18 @@ def host_load_imbalance(spark: SparkSession, sources: str) -> DataFrame:
     return hosts.load_imbalance(fleet["host_hw"], fleet["vm_inv"])
 
 
+def host_evacuation_cost(spark: SparkSession, sources: str) -> DataFrame:
+    """What must move when a host is drained or fails, and whether the rest of its cluster can take it."""
+    fleet = Fleet.open(spark, sources)
+    return hosts.evacuation_cost(fleet["host_hw"], fleet["vm_inv"], fleet["vm_sizing"])
+
+
 def host_audit_sample(spark: SparkSession, sources: str, seed: int = 0) -> DataFrame:
     """A repeatable random tenth of each cluster's hosts, for checking the inventory by hand."""
     return hosts.audit_sample(Fleet.open(spark, sources)["host_hw"], seed=seed)
 
 
 def host_rebalance_plan(spark: SparkSession, sources: str) -> DataFrame:
-    """Host moves within a fault zone that make hardware uniform and give short clusters a spare host."""
+    """Host moves within a fault zone towards uniform hardware and spare hosts, and what they leave unresolved."""
     fleet = Fleet.open(spark, sources)
     return rebalance.rebalance_plan(fleet["host_hw"], fleet["vm_inv"], fleet.feed, fleet.zones, fleet.policy)

@@ -9,19 +9,21 @@ configuration is the host's own. A cluster gives hosts away only if it keeps a s
 2. Each cluster that can now afford it sheds its remaining outliers, to the tightest clusters of their pools.
 
 Clusters that are unzoned, out of scope or without a memory reading take no part, nor do hosts whose
-cluster or hardware the inventory leaves in doubt.
+cluster or hardware the inventory leaves in doubt. Every cluster that still has a problem after the moves
+is listed with the reason.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.names import base_name
 from fleetgauge.functions.numbers import exact_sum
-from fleetgauge.functions.predicates import all_present
+from fleetgauge.functions.predicates import all_present, contains_none, not_listed
 from fleetgauge.functions.units import GB_DECIMALS
 from fleetgauge.operators.grouping import drop_repeated, group_sizes
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.operators.ordered import with_running_total
-from fleetgauge.plans.capacity.hosts import USUAL_CONFIG, with_usual_config
+from fleetgauge.plans.capacity.hosts import USUAL_CONFIG, cluster_members, with_usual_config
 from fleetgauge.plans.compute.feed import MEMORY_GB
 from fleetgauge.plans.compute.inventory import CONFIG, host_loads, hosts_in_scope, without_excluded_clusters
 from fleetgauge.policy import DEFAULT_POLICY, Policy
@@ -37,7 +39,12 @@ _POOL = (*_PLACE, *CONFIG)
 def rebalance_plan(
     hosts: DataFrame, vms: DataFrame, feed: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per host to move, with the VMs to evacuate first and what the move achieves."""
+    """The plan, in two kinds of rows told apart by ``action``.
+
+    A ``move`` names a host, the VMs to evacuate first and what the move achieves. An ``unresolved`` row names a
+    ``from_cluster`` that is left with a ``problem`` (``mixed_hardware``, ``overcommitted`` or ``no_spare_host``),
+    and the ``reason`` why the plan could not help.
+    """
     members = materialize(_members(hosts, vms, feed, zones, policy))
     receivers = members.where(~F.col("is_outlier")).groupBy(*_POOL)
     pools = receivers.agg(F.count_distinct("cluster_name").alias("pool_clusters"))
@@ -46,7 +53,8 @@ def rebalance_plan(
 
     covering = materialize(_cover_shortages(movable, clusters))
     unifying = _shed_outliers(movable, clusters, covering)
-    return stack(covering.withColumn("covers_shortage", F.lit(True)), unifying).select(
+    moves = materialize(stack(covering.withColumn("covers_shortage", F.lit(True)), unifying)).select(
+        F.lit("move").alias("action"),
         "fullname",
         F.col("cluster_name").alias("from_cluster"),
         "to_cluster",
@@ -55,6 +63,55 @@ def rebalance_plan(
         F.col("is_outlier").alias("removes_outlier"),
         F.isnotnull("covers_shortage").alias("covers_shortage"),
     )
+    pooled = lookup(members, pools, _POOL, "left")
+    return stack(moves, _unresolved(_outcomes(hosts, feed, zones, pooled, moves), policy))
+
+
+def _outcomes(hosts: DataFrame, feed: DataFrame, zones: DataFrame, members: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every cluster of the inventory or the feed as the moves leave it, whether or not it took part."""
+    staying, usable = (lookup(rows, moves, "fullname", "anti") for rows in (cluster_members(hosts, *CONFIG), members))
+    config, memory = F.struct(*CONFIG).alias("config"), F.col("memorysize")
+    evidence = stack(
+        staying.select("cluster_name", config),
+        usable.select("cluster_name", "allocable_gb", "usual_memorysize", "is_outlier", "pool_clusters"),
+        moves.select(F.col("to_cluster").alias("cluster_name"), memory.alias("gained_gb")),
+        moves.select(F.col("from_cluster").alias("cluster_name"), (-memory).alias("gained_gb")),
+        feed.select(F.col("CL_NAME").alias("cluster_name"), MEMORY_GB, "DATACENTER"),
+        zones,
+    )
+    after_moves = F.min("allocable_gb") + exact_sum(F.col("gained_gb"), GB_DECIMALS)
+    return evidence.groupBy(F.col("cluster_name").alias("cluster")).agg(
+        F.min("zone_tag").alias("zone_tag"),
+        F.bool_or(all_present(MEMORY_GB, "DATACENTER")).alias("has_reading"),
+        (F.min("config") != F.max("config")).alias("is_mixed"),
+        F.coalesce(after_moves, F.min(MEMORY_GB)).alias("left_gb"),
+        F.min("usual_memorysize").alias("host_gb"),
+        F.bool_or("is_outlier").alias("keeps_outlier"),
+        F.bool_or(F.col("is_outlier") & F.isnull("pool_clusters")).alias("outlier_fits_nowhere"),
+    )
+
+
+def _unresolved(outcomes: DataFrame, policy: Policy) -> DataFrame:
+    in_scope = contains_none("cluster", policy.excluded_cluster_marks, policy.ignore_case)
+    skipped = (
+        F.when(~(in_scope & not_listed(base_name("cluster"), policy.excluded_base_names)), "out_of_scope")
+        .when(F.isnull("zone_tag"), "no_single_zone")
+        .when(~F.col("has_reading"), "no_feed_reading")
+        .when(F.isnull("host_gb"), "no_usable_host")
+    )
+    why_mixed = (
+        skipped.when(F.col("outlier_fits_nowhere"), "no_cluster_for_outlier")
+        .when(F.col("keeps_outlier"), "needs_its_outliers")
+        .otherwise("hosts_in_doubt")
+    )
+    shortage = F.when(F.col("left_gb") < 0, "overcommitted").when(F.col("left_gb") < F.col("host_gb"), "no_spare_host")
+    problems = F.stack(
+        F.lit(2), F.when(F.col("is_mixed"), "mixed_hardware"), why_mixed, shortage, skipped.otherwise("pool_exhausted")
+    )
+    named = F.col("cluster").alias("from_cluster")
+    action = F.lit("unresolved").alias("action")
+    listed = outcomes.select(action, named, "zone_tag", problems.alias("problem", "reason"))
+    return listed.where(all_present("from_cluster", "problem"))
 
 
 def _members(hosts: DataFrame, vms: DataFrame, feed: DataFrame, zones: DataFrame, policy: Policy) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.operators.grouping import pivot_presence
 from fleetgauge.operators.joins import lookup, stack
-from fleetgauge.plans.compute.tags import cluster_assignments, cluster_labels, sole_tag
-from fleetgauge.policy import FZ1, FZ2, HOST_ENTITY, OS_TAGS, REPORTED_TAGS, VM_ENTITY, ZONE_TAGS
+from fleetgauge.plans.compute.tags import cluster_assignments, sole_tag
+from fleetgauge.policy import CLUSTER_ENTITY, FZ1, FZ2, HOST_ENTITY, OS_TAGS, REPORTED_TAGS, VM_ENTITY, ZONE_TAGS
 
 
 def tag_audit(hosts: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -39,13 +39,22 @@ def tag_audit(hosts: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def os_mismatches(host_map: DataFrame, assignments: DataFrame) -> DataFrame:
-    """VMs tagged with one operating system whose ``cluster_os`` is the other, or null for both or neither."""
+    """VMs tagged with one operating system whose cluster is not reserved for it.
+
+    ``finding`` is ``opposite_os`` for a misplaced VM. With ``cluster_has_both`` or ``cluster_has_none`` it is the
+    cluster's tags that need attention, and ``cluster_os`` is null.
+    """
     matrix = _pair_matrix(assignments, VM_ENTITY, OS_TAGS)
     vms = matrix.select(F.col("entity").alias("server"), sole_tag(OS_TAGS).alias("vm_os")).where(all_present("vm_os"))
     placed = lookup(host_map.where(all_present("cluster")).withColumnRenamed("cluster", "cluster_name"), vms, "server")
-    clusters = cluster_labels(assignments).withColumnRenamed("os_tag", "cluster_os")
+    clusters = _pair_matrix(assignments, CLUSTER_ENTITY, OS_TAGS).select(
+        F.col("entity").alias("cluster_name"),
+        sole_tag(OS_TAGS).alias("cluster_os"),
+        F.when(all_present(*OS_TAGS), "cluster_has_both").otherwise("opposite_os").alias("finding"),
+    )
     differing = lookup(placed, clusters, "cluster_name", "left").where(~F.equal_null("vm_os", "cluster_os"))
-    return differing.select("cluster_name", "server", "cluster_os", "vm_os").distinct()
+    finding = F.coalesce("finding", F.lit("cluster_has_none")).alias("finding")
+    return differing.select("cluster_name", "server", "cluster_os", "vm_os", finding).distinct()
 
 
 def _pair_matrix(assignments: DataFrame, entity_type: str, pair: tuple[str, str]) -> DataFrame:

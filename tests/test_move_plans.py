@@ -101,7 +101,9 @@ def test_hosts_move_where_they_help(spark, tmp_path):
     )
     plan = host_rebalance_plan(spark, folder)
     assert_rows(
-        plan.select("fullname", "to_cluster", "active_vms", "removes_outlier", "covers_shortage"),
+        plan.where("action = 'move'").select(
+            "fullname", "to_cluster", "active_vms", "removes_outlier", "covers_shortage"
+        ),
         [
             ("mixed2", "short", 1, True, True),
             ("rich2", "short", 0, False, True),
@@ -109,6 +111,40 @@ def test_hosts_move_where_they_help(spark, tmp_path):
             ("tight2", "mixed", 0, True, False),
         ],
     )
+    assert_rows(
+        plan.where("action != 'move'").select("from_cluster", "problem", "reason"),
+        [
+            ("hopeless", "overcommitted", "pool_exhausted"),
+            ("stuck", "mixed_hardware", "needs_its_outliers"),
+            ("other_zone", "mixed_hardware", "no_cluster_for_outlier"),
+        ],
+    )
+
+
+def test_clusters_that_take_no_part_are_listed_with_the_reason(spark, tmp_path):
+    hosts = [
+        ("vc", name, f"{name}{model}", model, "cpu", 100.0) for name in ("NSX", "unzoned", "unread") for model in "AB"
+    ]
+    hosts += [("vc", "doubt", "d1", "A", "cpu", 100.0), ("vc", "doubt", "d2", "A", "cpu", 0.0)]
+    readings = {"NSX": 900, "unzoned": -1, "hostless": -1, "doubt": 50, "healthy": 5}
+    folder = write_fleet(
+        tmp_path,
+        host_hw=hosts,
+        capacity_feed=[(name, "", str(gb * GIB), "", "", "North") for name, gb in readings.items()],
+        tag_assignment=[(name, "FZ1", CLUSTER_ENTITY) for name in ("NSX", "unread", "hostless", "doubt")],
+    )
+    assert_rows(
+        host_rebalance_plan(spark, folder).select("from_cluster", "problem", "reason"),
+        [
+            ("NSX", "mixed_hardware", "out_of_scope"),
+            ("unzoned", "mixed_hardware", "no_single_zone"),
+            ("unzoned", "overcommitted", "no_single_zone"),
+            ("unread", "mixed_hardware", "no_feed_reading"),
+            ("hostless", "overcommitted", "no_usable_host"),
+            ("doubt", "mixed_hardware", "hosts_in_doubt"),
+            ("doubt", "no_spare_host", "pool_exhausted"),
+        ],
+    )
 
 
 @pytest.mark.parametrize("fleet", FLEETS)
@@ -127,7 +163,7 @@ def test_host_moves_keep_zones_hardware_and_spare_hosts(spark, request, fleet):
             configs[host[1]][host[2:]] += 1
     usual = {name: max(sorted(found), key=lambda kind: (found[kind], kind[1:])) for name, found in configs.items()}
 
-    plan = host_rebalance_plan(spark, folder).collect()
+    plan = host_rebalance_plan(spark, folder).where("action = 'move'").collect()
     assert plan or fleet != "sample_fleet"
     assert len({move.fullname for move in plan}) == len(plan)
     for move in plan:
