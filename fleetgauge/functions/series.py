@@ -1,5 +1,8 @@
 """Statistics of one daily series, held in an array. Its length is bounded by the calendar."""
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +22,20 @@ def array_median(values: Column) -> Column:
 def median_slope(points: str, day: str, value: str) -> Column:
     """The Theil-Sen trend: the median change per day between any two points of a series.
 
-    ``points`` is an array of structs with a distinct ``day`` number each, and a ``value``.
+    ``points`` is an array of structs with a distinct ``day`` number each, and a ``value``. The middle slopes are
+    selected, not sorted, and a task holds the slopes of one series at a time: 5 MB for three years of days.
     """
 
-    def slopes_up_to(end: Column, position: Column) -> Column:
-        earlier = F.slice(points, 1, position)
-        return F.transform(earlier, lambda start: (end[value] - start[value]) / (end[day] - start[day]))
+    def differences(series: np.ndarray) -> np.ndarray:
+        # Going round the series as a circle, up to half way, meets every pair once.
+        size = len(series)
+        rotations = sliding_window_view(np.tile(series, 2), size)[1 : size // 2 + 1]
+        return (rotations - series).ravel()[: size * (size - 1) // 2]
 
-    return array_median(F.flatten(F.transform(points, slopes_up_to)))
+    def trends(days: pa.Array, values: pa.Array) -> pa.Array:
+        series = zip(days.to_numpy(zero_copy_only=False), values.to_numpy(zero_copy_only=False))
+        # Adding zero turns -0.0 into 0.0.
+        medians = [np.median(differences(y) / differences(x)) + 0.0 if len(x) > 1 else None for x, y in series]
+        return pa.array(medians, pa.float64())
+
+    return F.arrow_udf(trends, "double")(F.col(points)[day], F.col(points)[value])

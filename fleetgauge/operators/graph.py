@@ -4,6 +4,7 @@ Each pass ends in a scratch table, which keeps plans short and bounds what a los
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.joins import lookup, stack
-from fleetgauge.workspace import materialize
+from fleetgauge.workspace import GrowingTable, materialize
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -49,20 +50,26 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     memberships = memberships.toDF("member", "group")
     start = sources.toDF("member", "origin").withColumns({"hops": F.lit(0), "nearest": F.col("member")})
-    frontier = materialize(start)
-    levels = [frontier]
-    while not frontier.isEmpty():
+    reached = GrowingTable(sources.sparkSession)
+    frontier = previous = reached.append(start)
+    origins = frontier.select("origin").distinct().count()
+    for hops in count(1):
+        if frontier.isEmpty():
+            return reached.read()
+        if is_pruning_step(hops):
+            behind = reached.read().where(F.col("hops") < hops - 1).groupBy("member").count()
+            memberships = materialize(lookup(memberships, behind.where(F.col("count") == origins), "member", "anti"))
         groups = lookup(memberships, frontier, "member").groupBy("group", "origin")
         offers = lookup(memberships, groups.agg(F.min("nearest").alias("nearest")), "group")
         # Hops work both ways, so a member that was reached before lies in one of the last two levels.
-        best = (
-            stack(offers.withColumn("hops", F.lit(len(levels))), *levels[-2:])
-            .groupBy("member", "origin")
-            .agg(F.min("hops").alias("hops"), F.min("nearest").alias("nearest"))
-        )
-        frontier = materialize(best.where(F.col("hops") == len(levels)))
-        levels.append(frontier)
-    return stack(*levels)
+        new = lookup(offers, stack(frontier, previous), ["member", "origin"], "anti").groupBy("member", "origin")
+        level = new.agg(F.lit(hops).alias("hops"), F.min("nearest").alias("nearest"))
+        frontier, previous = reached.append(level), frontier
+
+
+def is_pruning_step(step: int) -> bool:
+    """Steps 4, 8, 16 and so on. Dropping what is settled only then keeps late steps cheap, with few rewrites."""
+    return step >= 4 and step.bit_count() == 1
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:

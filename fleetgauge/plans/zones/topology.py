@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.predicates import all_present
-from fleetgauge.operators.graph import nearest_sources, with_component
+from fleetgauge.operators.graph import is_pruning_step, nearest_sources, with_component
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.plans.compute.tags import in_zone
 from fleetgauge.policy import FZ1, FZ2
-from fleetgauge.workspace import materialize
+from fleetgauge.workspace import GrowingTable, materialize
 
 _VOTES = {"fz1_votes": FZ1, "fz2_votes": FZ2}
 
@@ -58,42 +58,36 @@ def inferred_zones(links: DataFrame, zones: DataFrame) -> DataFrame:
 
     In each ballot a cluster gets one vote per shared array from every zoned cluster, and takes the zone with
     more votes; on a tie it waits. Zones never change, so earlier votes stand and only the clusters that were
-    zoned last cast new ones. Voting ends when a ballot decides nothing.
+    zoned last cast new ones. A cluster that waits is tied, so its new votes alone decide, and a ballot writes
+    only those. Voting ends when a ballot brings no votes.
     """
     links = _zoned_links(links, zones)
-    open_links = links.where(F.isnull("zone_tag")).drop("zone_tag")
+    unzoned = open_links = links.where(F.isnull("zone_tag")).drop("zone_tag")
     voters = links.where(all_present("zone_tag"))
-    tally = open_links.select(
-        "cluster_name",
-        F.lit(None).cast("int").alias("round_no"),
-        *(F.lit(0).cast("bigint").alias(votes) for votes in _VOTES),
-    ).distinct()
 
-    decided = F.isnotnull("round_no")
     lead = F.col("fz1_votes") - F.col("fz2_votes")
     winner = F.when(lead > 0, FZ1).when(lead < 0, FZ2)
+    ballots, waiting = GrowingTable(links.sparkSession), open_links
     for ballot in count(1):
-        counted = _add_votes(tally, open_links, voters)
-        tally = materialize(counted.withColumn("round_no", F.coalesce("round_no", F.when(lead != 0, ballot))))
-        winners = tally.where(F.col("round_no") == ballot).select("cluster_name", winner.alias("zone_tag"))
-        if winners.isEmpty():
+        cast = ballots.append(_votes(waiting, voters).withColumn("round_no", F.when(lead != 0, ballot)))
+        if cast.isEmpty():
             break
+        winners = cast.where(lead != 0).select("cluster_name", winner.alias("zone_tag"))
         voters = lookup(open_links, winners, "cluster_name")
+        waiting = lookup(open_links, ballots.read().where(lead != 0), "cluster_name", "anti")
+        if is_pruning_step(ballot):
+            open_links = waiting = materialize(waiting)
 
-    final_votes = (F.when(decided, F.col(votes)).alias(votes) for votes in _VOTES)
-    return tally.select("cluster_name", winner.alias("suggested_zone"), "round_no", *final_votes)
+    sums = (F.when(F.count("round_no") > 0, F.sum(votes)).alias(votes) for votes in _VOTES)
+    totals = stack(unzoned, ballots.read()).groupBy("cluster_name").agg(F.max("round_no").alias("round_no"), *sums)
+    return totals.select("cluster_name", winner.alias("suggested_zone"), "round_no", *_VOTES)
 
 
-def _add_votes(tally: DataFrame, open_links: DataFrame, voters: DataFrame) -> DataFrame:
+def _votes(waiting: DataFrame, voters: DataFrame) -> DataFrame:
     """Pass the voters' votes through their arrays to the clusters that are still undecided."""
-    by_array = voters.groupBy("array_alias").agg(*(F.count_if(in_zone(z)).alias(z) for z in _VOTES.values()))
-    received = lookup(open_links, by_array, "array_alias").groupBy("cluster_name")
-    new_votes = received.agg(*(F.sum(zone).alias(zone) for zone in _VOTES.values()))
-    totals = {
-        votes: F.col(votes) + F.when(F.isnull("round_no") & F.isnotnull(zone), F.col(zone)).otherwise(0)
-        for votes, zone in _VOTES.items()
-    }
-    return lookup(tally, new_votes, "cluster_name", "left").withColumns(totals).select(*tally.columns)
+    by_array = voters.groupBy("array_alias").agg(*(F.count_if(in_zone(z)).alias(votes) for votes, z in _VOTES.items()))
+    received = lookup(waiting, by_array, "array_alias").groupBy("cluster_name")
+    return received.agg(*(F.sum(votes).alias(votes) for votes in _VOTES))
 
 
 def _zoned_links(links: DataFrame, zones: DataFrame) -> DataFrame:

@@ -64,6 +64,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class GrowingTable:
+    """A scratch table that is added to step by step, and read as a single scan however many steps there were."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._path = spark, scratch_path(spark, "steps")
+        self._schema = None
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, and return them as written."""
+        path, self._schema = f"{self._path}/{uuid4().hex}", rows.schema
+        rows.write.parquet(path)
+        return self._spark.read.schema(self._schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._spark.read.schema(self._schema).parquet(self._path, recursiveFileLookup=True)
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent results side by side."""
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
