@@ -18,7 +18,7 @@ from fleetgauge.workspace import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which no language, learnt from their own labels, holds at least half."""
+    """Drop the documents that are not mostly in one language, as learnt from their own labels."""
     return keep_identified(docs, fit_languages(docs))
 
 
