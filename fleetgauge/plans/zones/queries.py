@@ -58,7 +58,8 @@ def infer_missing_zones(spark: SparkSession, sources: str) -> DataFrame:
 def zone_remediation_plan(spark: SparkSession, sources: str) -> DataFrame:
     """The least storage to move, and where to, so that no array serves both fault zones."""
     fleet = Fleet.open(spark, sources)
-    return remediation.remediation_plan(fleet["vm_cluster"], fleet.host_storage, fleet.zones, fleet.policy)
+    sizes = remediation.array_sizes(fleet["storage_dimension"], fleet["array_capacity"])
+    return remediation.remediation_plan(fleet["vm_cluster"], fleet.host_storage, fleet.zones, sizes, fleet.policy)
 
 
 def cluster_compliance_verdict(spark: SparkSession, sources: str) -> DataFrame:

@@ -3,8 +3,8 @@
 An array that serves both must lose one zone's allocations, and which zone it keeps does not affect any other
 array. So each keeps the zone that has more space on it, and no plan moves less. Unzoned clusters stay put.
 
-The warehouse does not know how large an array is, so the plan cannot check that a move fits. It deals the
-largest moves to the least loaded arrays, and reports the sizes for whoever carries it out.
+The largest moves are dealt to the least loaded arrays. The plan is then held against the physical sizes in the
+asset register, so that whoever carries it out sees which targets need more space first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,12 +30,13 @@ _POOLS = {
 
 
 def remediation_plan(
-    host_map: DataFrame, host_storage: DataFrame, zones: DataFrame, policy: Policy = DEFAULT_POLICY
+    host_map: DataFrame, host_storage: DataFrame, zones: DataFrame, sizes: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """One row per allocation to move.
 
     ``placement`` says how ``to_array`` was found: ``own_array`` if the cluster already uses it and it has the
     right tier, else the most fitting pool that has an array, or ``new_array`` if its zone has none left.
+    ``free_tb`` is what the target has left after all moves: negative if it must grow, null if ``sizes`` lacks it.
     """
     sized = lookup(_allocations(host_map, host_storage), zones, "cluster_name", "left")
     allocations = materialize(sized.withColumn("site", site_of("cluster_name", policy.sites)))
@@ -48,12 +49,26 @@ def remediation_plan(
     own = zoned.where(stays).groupBy("cluster_name", "tier").agg(least_loaded)
     moves = materialize(lookup(zoned.where(~stays), own, ["cluster_name", "tier"], "left", match_nulls=True))
 
-    plan = stack(
-        moves.where(all_present("to_array")).withColumn("placement", F.lit("own_array")),
-        _deal(moves.where(F.isnull("to_array")).drop("to_array"), homes.where(all_present("zone_tag"))),
+    dealt = _deal(moves.where(F.isnull("to_array")).drop("to_array"), homes.where(all_present("zone_tag")))
+    plan = materialize(stack(moves.where(all_present("to_array")).withColumn("placement", F.lit("own_array")), dealt))
+
+    room = stack(
+        sizes.withColumnRenamed("array_alias", "to_array"),
+        homes.select(F.col("array_alias").alias("to_array"), F.col("load_tb").alias("allocated_tb")),
+        plan.select("to_array", "allocated_tb"),
     )
-    source = F.col("array_alias").alias("from_array")
-    return plan.select("cluster_name", "zone_tag", source, "to_array", "tier", "allocated_tb", "placement")
+    free = F.round(F.max("capacity_tb") - exact_sum(F.col("allocated_tb"), TB_DECIMALS), TB_DECIMALS)
+    checked = lookup(plan, room.groupBy("to_array").agg(free.alias("free_tb")), "to_array", "left")
+    move = ("cluster_name", "zone_tag", F.col("array_alias").alias("from_array"), "to_array", "tier", "allocated_tb")
+    return checked.select(*move, "placement", "free_tb")
+
+
+def array_sizes(arrays: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The ``capacity_tb`` behind each ``array_alias``; null unless every array of that alias has a positive one."""
+    known = F.when(F.col("capacitytb") > 0, F.col("capacitytb"))
+    aliases = arrays.select(F.col("tk").alias("storagetk"), F.col("alias").alias("array_alias"))
+    sized = aliases.join(capacities, "storagetk", "left").groupBy("array_alias")
+    return sized.agg(F.when(F.count(known) == F.count("*"), F.sum(known)).alias("capacity_tb"))
 
 
 def _allocations(host_map: DataFrame, host_storage: DataFrame) -> DataFrame:

@@ -72,7 +72,15 @@ def test_zone_that_loses_everywhere_gets_the_cheapest_array(spark, tmp_path):
 
 def test_a_single_shared_array_calls_for_a_new_one(spark, tmp_path):
     plan = storage_plan(spark, tmp_path, [("a1", "p", 9), ("b2", "p", 1)])
-    assert_rows(plan, [("b2", "FZ2", "p", None, "Gold", 1.0, "new_array")])
+    assert_rows(plan, [("b2", "FZ2", "p", None, "Gold", 1.0, "new_array", None)])
+
+
+@pytest.mark.parametrize(("capacity", "free"), [(20, 3.0), (16, -1.0), (0, None)])
+def test_moves_are_held_against_the_size_of_their_target(spark, tmp_path, capacity, free):
+    links = [("a1", "p", 99), ("b2", "p", 4), ("c2", "p", 2), ("d2", "q", 10), ("unzoned", "q", 1)]
+    tables = linked_tables(links, {cluster: f"FZ{cluster[-1]}" for cluster, *_ in links})
+    plan = zone_remediation_plan(spark, write_fleet(tmp_path, **tables, array_capacity=[(1, "North", capacity)]))
+    assert_rows(plan.select("cluster_name", "to_array", "free_tb"), [("b2", "q", free), ("c2", "q", free)])
 
 
 def test_hosts_move_where_they_help(spark, tmp_path):
