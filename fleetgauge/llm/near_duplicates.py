@@ -2,8 +2,8 @@
 
 1. Documents with the same set become one node, however many they are.
 2. Nodes that agree in a band of their signature share a bucket.
-3. Each member of a bucket is compared with the bucket's most central member, which ties a group of near copies
-   together in as many comparisons as it has members.
+3. Each bucket has a most central member, and a node is first compared with the few centres that it meets most often.
+   That ties a group of near copies together in about as many comparisons as it has members.
 4. A bucket whose members now lie in one component can add nothing. The members of all other buckets go through an
    exact prefix filter (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008), which proposes
    only pairs from different components, and none for documents that merely share a passage.
@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.minhash import CirculantMinHash
 from fleetgauge.llm.relational import DOCUMENT_KEY, if_few, keyed, select_documents, whole_text
 from fleetgauge.llm.tasks import text_function
-from fleetgauge.operators.fanout import join_many
 from fleetgauge.operators.graph import with_component
+from fleetgauge.operators.grouping import top_per_group
 from fleetgauge.operators.joins import lookup
 from fleetgauge.workspace import materialize
 
 MIN_PERCENT = 75
 
+_SKETCH = "struct<size: bigint, checksum: bigint, buckets: array<bigint>>"
+_SIZES = "struct<intersection: bigint, union: bigint>"
 _SET_KEY = ["size", "checksum", "signature"]
+_CENTRES_TRIED = 3
+_BLOCK_NODES = 2_000
 
 
 def duplicate_classes(
@@ -36,28 +40,28 @@ def duplicate_classes(
 
     Two documents are linked if the Jaccard similarity of their sets is at least ``min_percent``. ``component_id`` is
     the smallest ``doc_id`` that links reach, and that document is kept. A null text or one without words has an empty
-    set and no links. Repeated rows get the same result. A row without an id is kept only if no row of its class has one.
+    set and no links. Repeated rows get the same result. A row without an id is kept only if its whole class has none.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     texts = keyed(docs.select("doc_id", "text")).withColumn("text", whole_text())
-    sketch = text_function(docs.sparkSession, hashing.sketch, "struct<size: bigint, checksum: bigint, buckets: array<bigint>>")
+    sketch = text_function(docs.sparkSession, hashing.sketch, _SKETCH)
     sketched = texts.select(*DOCUMENT_KEY, sketch("text").alias("sketch")).select(*DOCUMENT_KEY, "sketch.*")
     sketches = materialize(sketched.withColumn("signature", F.xxhash64("buckets")))
 
-    sets = sketches.where(F.col("size") > 0).groupBy(*_SET_KEY)
-    example = [F.min("doc_id").alias("doc_id"), F.coalesce(F.min_by("_version", "doc_id"), F.min("_version")).alias("_version")]
-    nodes = materialize(sets.agg(*example).withColumn("node", F.monotonically_increasing_id()))
+    sets = sketches.where(F.col("size") > 0).groupBy(*_SET_KEY, "buckets")
+    version = F.coalesce(F.min_by("_version", "doc_id"), F.min("_version"))
+    examples = sets.agg(F.min("doc_id").alias("doc_id"), version.alias("_version"))
+    nodes = materialize(examples.withColumn("node", F.monotonically_increasing_id()))
 
-    members = materialize(_bucket_members(lookup(sketches, nodes, [*DOCUMENT_KEY, *_SET_KEY], match_nulls=True)))
-    suspects = materialize(lookup(nodes, members.select("node").distinct(), "node").select(*DOCUMENT_KEY, "node", "size"))
-    suspect_texts = lookup(texts, if_few(suspects), DOCUMENT_KEY, match_nulls=True).select("node", "size", "text")
-    linker = _Linker(materialize(suspect_texts.distinct()), hashing, min_percent)
-    classes = materialize(lookup(nodes, linker.components(members), "node", "left"))
+    members = materialize(_bucket_members(nodes))
+    suspects = members.where("is_first").select(*DOCUMENT_KEY, "node", "size")
+    suspect_texts = lookup(texts, if_few(suspects), DOCUMENT_KEY, match_nulls=True).drop("_version").distinct()
+    linked = _Linker(materialize(suspect_texts), hashing, min_percent).components(members)
 
-    component = F.coalesce("component", "node").alias("component")
-    smallest = classes.groupBy(component).agg(F.min("doc_id").alias("component_id"))
-    by_set = lookup(classes.select(*_SET_KEY, component), smallest, "component")
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    classes = lookup(nodes, lookup(linked.drop("doc_id"), smallest, "component"), "node", "left")
+    by_set = classes.select(*_SET_KEY, F.coalesce("smallest", "doc_id").alias("component_id"))
     component_id = F.coalesce("component_id", "doc_id")
     return lookup(sketches, by_set, _SET_KEY, "left").select(
         *DOCUMENT_KEY,
@@ -77,18 +81,18 @@ def drop_near_duplicates(
     return select_documents(docs, exceptions, "anti").union(repeated)
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that has several, with its ``centrality``: how many nodes it meets in all."""
-    entries = sketches.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("members"), (F.min("node") < F.max("node")).alias("shared"))
-    shared = materialize(sizes.where("shared").drop("shared"))
-    members = lookup(entries, if_few(shared), "bucket").distinct()
-    return members.select("bucket", "node", F.sum("members").over(Window.partitionBy("node")).alias("centrality"))
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """Each node in each ``bucket`` that has several, with its ``centrality``: how many nodes it meets in all."""
+    entries = nodes.select(*DOCUMENT_KEY, "node", "size", F.explode("buckets").alias("bucket"))
+    shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    own = Window.partitionBy("node")
+    summary = {"centrality": F.sum("count").over(own), "is_first": F.col("bucket") == F.min("bucket").over(own)}
+    return lookup(entries, if_few(shared), "bucket").withColumns(summary).drop("count")
 
 
 @dataclass(frozen=True)
 class _Linker:
-    """Links the nodes in ``texts``, which has each ``node`` with its set's ``size`` and one ``text`` of that set."""
+    """Links the nodes in ``texts``, which has each ``node`` with its ``size`` and one ``doc_id`` and ``text``."""
 
     texts: DataFrame
     hashing: CirculantMinHash
@@ -98,24 +102,25 @@ class _Linker:
         # The low bits of the node settle ties alike in every bucket, so that the same few pairs are proposed.
         standing = F.col("centrality") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
         centres = members.groupBy("bucket").agg(F.max_by("node", standing).alias("other"))
-        spokes = lookup(members, centres, "bucket").where(F.col("node") != F.col("other")).select("node", "other")
-        labels = materialize(with_component(self.texts.select("node"), "node", self._confirmed(spokes)))
+        met = lookup(members, centres, "bucket").where(F.col("node") != F.col("other")).groupBy("node", "other").count()
+        spokes = top_per_group(met, ["node"], [F.desc("count"), "other"], _CENTRES_TRIED).select("node", "other")
+        labels = materialize(with_component(self.texts.select("node", "doc_id"), "node", self._confirmed(spokes)))
 
-        placed = lookup(members, labels, "node")
+        placed = lookup(members.select("bucket", "node"), if_few(labels), "node")
         mixed = placed.groupBy("bucket").agg(_differ("component").alias("mixed")).where("mixed").select("bucket")
         unsettled = materialize(lookup(placed, mixed, "bucket").select("node", "component").distinct())
         bridges = self._confirmed(self._remaining_pairs(unsettled), "component", "other_component")
-        merged = with_component(labels.withColumnRenamed("component", "part"), "part", bridges)
-        return merged.select("node", "component")
+        return with_component(labels.withColumnRenamed("component", "part"), "part", bridges).drop("part")
 
     def _confirmed(self, pairs: DataFrame, one_end: str = "node", other_end: str = "other") -> DataFrame:
         """The ends of the pairs whose ``node`` and ``other`` are similar enough."""
         # The hot side is joined last. By then the rows carry a text, so their bytes show Spark what to split.
-        half = lookup(pairs.distinct(), self.texts.select("node", "text"), "node")
+        half = lookup(pairs, self.texts.select("node", "text"), "node")
         both = lookup(half, self.texts.select(F.col("node").alias("other"), F.col("text").alias("other_text")), "other")
-        compare = text_function(pairs.sparkSession, self.hashing.similarities, "struct<intersection: bigint, union: bigint>")
+        compare = text_function(pairs.sparkSession, self.hashing.similarities, _SIZES)
         compared = both.select(one_end, other_end, compare("text", "other_text").alias("sizes"))
-        return compared.where(100 * F.col("sizes.intersection") >= self.min_percent * F.col("sizes.union")).drop("sizes")
+        similar = 100 * F.col("sizes.intersection") >= self.min_percent * F.col("sizes.union")
+        return compared.where(similar).drop("sizes")
 
     def _remaining_pairs(self, unsettled: DataFrame) -> DataFrame:
         """Pairs of nodes from different components, among them every such pair that is similar enough.
@@ -124,21 +129,32 @@ class _Linker:
         either has ``left`` from that shingle on, which rules out most pairs before they are formed.
         """
         prefixes = materialize(self._prefixes(unsettled))
-        smallest = prefixes.groupBy("shingle").agg(F.min("size").alias("smallest"))
-        promising = lookup(prefixes, smallest, "shingle").where(self._suffices("left", "size", "smallest"))
-        entries = materialize(promising.drop("smallest"))
+        pairs_with_its_like = F.count_if(self._suffices("left", "size", "size"))
+        shares = prefixes.groupBy("shingle", "component").agg(
+            F.count("*").alias("holders"), pairs_with_its_like.alias("weight"), F.min("size").alias("smallest")
+        )
+        shingles = shares.groupBy("shingle").agg(
+            _differ("component").alias("mixed"),
+            F.max(F.struct("weight", "component"))["component"].alias("largest"),
+            F.min("smallest").alias("smallest"),
+            F.ceil(F.sum("holders") / _BLOCK_NODES).alias("blocks"),
+        )
+        contested = lookup(prefixes, shingles.where("mixed"), "shingle")
+        entries = materialize(contested.where(self._suffices("left", "size", "smallest")))
 
         # Every pair has a node outside its shingle's largest component, so that component is never joined to itself.
-        shares = entries.groupBy("shingle", "component").count()
-        largest = F.max_by("component", F.struct("count", "component")).alias("largest")
-        contested = shares.groupBy("shingle").agg(largest, _differ("component").alias("mixed")).where("mixed")
-        entries = materialize(lookup(entries, contested.drop("mixed"), "shingle"))
-        renamed = {"node": "other", "component": "other_component", "size": "other_size", "left": "other_left"}
+        # A shingle that many hold is cut into blocks, and each two blocks meet in a task of their own.
+        own, every = F.pmod(F.xxhash64("node"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        facts = {"node": "other", "component": "other_component", "size": "other_size", "left": "other_left"}
         outsiders = entries.where(F.col("component") != F.col("largest"))
-        pairs = join_many(outsiders, [entries.drop("largest").withColumnsRenamed(renamed)], "shingle")
+        ones = outsiders.select("shingle", own.alias("row"), every.alias("column"), *facts, "largest")
+        others = entries.select("shingle", every.alias("row"), own.alias("column"), *facts).withColumnsRenamed(facts)
+        cell, tasks = ["shingle", "row", "column"], int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = ones.repartition(tasks, *cell).join(others, cell)
+
         one_way = (F.col("other_component") == F.col("largest")) | (F.col("component") < F.col("other_component"))
         possible = self._suffices(F.least("left", "other_left"), "size", "other_size")
-        return pairs.where(one_way & possible).select("node", "other", "component", "other_component")
+        return pairs.where(one_way & possible).select("node", "other", "component", "other_component").distinct()
 
     def _prefixes(self, unsettled: DataFrame) -> DataFrame:
         """Each node's first shingles, as many as any similar set must share one of.
