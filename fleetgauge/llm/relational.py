@@ -15,6 +15,7 @@ DOCUMENT_KEY = ["doc_id", "_version"]
 MAX_BROADCAST_KEYS = 1_000_000
 # The same for rows of any width, measured as JSON.
 MAX_BROADCAST_BYTES = 32 << 20
+FILTER_WORDS = 1 << 21
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -40,14 +41,18 @@ def if_few(table: DataFrame) -> DataFrame:
 
 
 def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Before a join to ``wanted``, spare the shuffle those rows whose ``column`` it lacks.
+    """Before a join to ``wanted``, spare the shuffle most rows whose ``column`` it lacks.
 
-    If it has too many values to broadcast, all rows go on to the join, whose result is the same.
+    This is a Bloom filter that sets three bits of one 64-bit word per value. However many values there are, it has
+    ``FILTER_WORDS`` rows at most; a full one merely lets more rows through to the join.
     """
-    keys = materialize(wanted.select(F.xxhash64(column).alias("_wanted")).distinct())
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(keys), F.xxhash64(column) == F.col("_wanted"), "semi")
+    hashed = F.xxhash64(column)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    positions = (F.pmod(F.shiftright(hashed, shift), F.lit(64)).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "semi")
 
 
 def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:

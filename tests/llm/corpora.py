@@ -79,6 +79,6 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     """Extra columns named like the operators' results and working columns."""
     names = (
         "score spans secrets ids n_tokens lang_pred kept size node word term position start end row count part others "
-        "document found findings shard payload vector _version _wanted _row_doc_id"
+        "document found findings shard payload vector _version _word _row_doc_id"
     )
     return docs.withColumns({name: F.lit(name) for name in names.split()})

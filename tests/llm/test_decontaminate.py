@@ -35,6 +35,7 @@ def brute_force(text, benchmark):
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_query_matches_brute_force(spark, tmp_path, monkeypatch, as_if_large, limit):
     monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(relational, "FILTER_WORDS", limit + 1)
     rng = random.Random(0)
     long, other = prose(rng, 40), prose(rng, 13, "fr")
     benchmark = [

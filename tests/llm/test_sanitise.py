@@ -94,7 +94,7 @@ def test_disclosure_is_the_share_of_the_entitys_information(spark):
 
 @pytest.mark.parametrize("limit", [0, 10**6])
 def test_disclosing_terms_are_generalised_or_removed_everywhere(spark, monkeypatch, as_if_large, limit):
-    monkeypatch.setattr(relational, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(relational, "FILTER_WORDS", limit + 1)
     monkeypatch.setattr(relational, "MAX_BROADCAST_BYTES", limit)
     offers = [("Zorbex", "medicine"), ("zorbex", "Stoneward"), ("stoneward", "hospital"), (None, None)]
     taxonomy = spark.createDataFrame(offers, "term string, general string")
