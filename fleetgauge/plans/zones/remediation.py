@@ -3,8 +3,9 @@
 An array that serves both must lose one zone's allocations, and which zone it keeps does not affect any other
 array. So each keeps the zone that has more space on it, and no plan moves less. Unzoned clusters stay put.
 
-The largest moves are dealt to the least loaded arrays. The plan is then held against the physical sizes in the
-asset register, so that whoever carries it out sees which targets need more space first.
+Arrays that the asset register shows to be full take nothing. The largest moves are dealt to the arrays with most room,
+and then to the least loaded of those whose size is unknown. That is no exact packing, so each move says what its
+target has left in the end.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.names import site_of
 from fleetgauge.functions.numbers import exact_sum
-from fleetgauge.functions.predicates import all_present
+from fleetgauge.functions.predicates import all_present, holds
 from fleetgauge.functions.units import TB_DECIMALS
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.operators.ordered import with_running_total
@@ -35,30 +36,29 @@ def remediation_plan(
     """One row per allocation to move.
 
     ``placement`` says how ``to_array`` was found: ``own_array`` if the cluster already uses it and it has the
-    right tier, else the most fitting pool that has an array, or ``new_array`` if its zone has none left.
+    right tier and room, else the most fitting pool that has an array, or ``new_array`` if its zone has none left.
     ``free_tb`` is what the target has left after all moves: negative if it must grow, null if ``sizes`` lacks it.
     """
     sized = lookup(_allocations(host_map, host_storage), zones, "cluster_name", "left")
     allocations = materialize(sized.withColumn("site", site_of("cluster_name", policy.sites)))
-    homes = _array_zones(allocations)
+    room = (F.col("capacity_tb") - F.col("load_tb")).alias("room_tb")
+    homes = materialize(lookup(_array_zones(allocations), sizes, "array_alias", "left").select("*", room))
 
-    kept = homes.select("array_alias", "load_tb", F.col("zone_tag").alias("kept_zone"))
+    kept = homes.select("array_alias", "load_tb", "room_tb", F.col("zone_tag").alias("kept_zone"))
     zoned = lookup(allocations.where(all_present("zone_tag")), kept, "array_alias")
-    stays = F.col("zone_tag") == F.col("kept_zone")
-    least_loaded = F.min(F.struct("load_tb", "array_alias"))["array_alias"].alias("to_array")
-    own = zoned.where(stays).groupBy("cluster_name", "tier").agg(least_loaded)
-    moves = materialize(lookup(zoned.where(~stays), own, ["cluster_name", "tier"], "left", match_nulls=True))
-
-    dealt = _deal(moves.where(F.isnull("to_array")).drop("to_array"), homes.where(all_present("zone_tag")))
+    stays, is_full = F.col("zone_tag") == F.col("kept_zone"), holds(F.col("room_tb") <= 0)
+    least_loaded = F.min(F.struct("load_tb", "array_alias", "room_tb")).alias("own")
+    own = zoned.where(stays & ~is_full).groupBy("cluster_name", "tier").agg(least_loaded)
+    leaving = lookup(zoned.where(~stays), own, ["cluster_name", "tier"], "left", match_nulls=True)
+    own_target = F.when(~holds(F.col("own.room_tb") < F.col("allocated_tb")), F.col("own.array_alias"))
+    moves = materialize(leaving.withColumn("to_array", own_target).drop("own", "room_tb"))
+
+    dealt = _deal(moves.where(F.isnull("to_array")).drop("to_array"), homes.where(all_present("zone_tag") & ~is_full))
     plan = materialize(stack(moves.where(all_present("to_array")).withColumn("placement", F.lit("own_array")), dealt))
 
-    room = stack(
-        sizes.withColumnRenamed("array_alias", "to_array"),
-        homes.select(F.col("array_alias").alias("to_array"), F.col("load_tb").alias("allocated_tb")),
-        plan.select("to_array", "allocated_tb"),
-    )
-    free = F.round(F.max("capacity_tb") - exact_sum(F.col("allocated_tb"), TB_DECIMALS), TB_DECIMALS)
-    checked = lookup(plan, room.groupBy("to_array").agg(free.alias("free_tb")), "to_array", "left")
+    targets = stack(homes.select(F.col("array_alias").alias("to_array"), "room_tb"), plan).groupBy("to_array")
+    free = F.round(F.max("room_tb") - exact_sum(F.col("allocated_tb"), TB_DECIMALS), TB_DECIMALS)
+    checked = lookup(plan, targets.agg(free.alias("free_tb")), "to_array", "left")
     move = ("cluster_name", "zone_tag", F.col("array_alias").alias("from_array"), "to_array", "tier", "allocated_tb")
     return checked.select(*move, "placement", "free_tb")
 
@@ -113,8 +113,8 @@ def _array_zones(allocations: DataFrame) -> DataFrame:
 def _deal(moves: DataFrame, arrays: DataFrame) -> DataFrame:
     """Give each move its best pool that has arrays, and deal each pool's moves over its arrays in turn."""
     pools = F.explode(F.array(*(_pool(rank, name) for rank, name in enumerate(_POOLS)))).alias("pool")
-    members = arrays.select("load_tb", F.col("array_alias").alias("to_array"), pools)
-    seats = with_running_total(members, ["pool"], ["load_tb", "to_array"])
+    members = arrays.select("room_tb", "load_tb", F.col("array_alias").alias("to_array"), pools)
+    seats = with_running_total(members, ["pool"], [F.desc("room_tb"), "load_tb", "to_array"])
     sizes = members.groupBy("pool").agg(F.count("*").alias("seats"))
 
     options = lookup(moves.select("*", pools), sizes, "pool", "left")

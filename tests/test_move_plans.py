@@ -83,6 +83,14 @@ def test_moves_are_held_against_the_size_of_their_target(spark, tmp_path, capaci
     assert_rows(plan.select("cluster_name", "to_array", "free_tb"), [("b2", "q", free), ("c2", "q", free)])
 
 
+def test_moves_pass_over_full_arrays_and_prefer_roomy_ones(spark, tmp_path):
+    links = [("a1", "p", 99), ("b2", "p", 4), ("b2", "q", 1), ("c2", "r", 1), ("d2", "s", 50)]
+    tables = linked_tables(links, {cluster: f"FZ{cluster[-1]}" for cluster, *_ in links})
+    sizes = [(1, "North", 3), (2, "North", 1), (3, "North", 60)]
+    plan = zone_remediation_plan(spark, write_fleet(tmp_path, **tables, array_capacity=sizes))
+    assert_rows(plan.select("cluster_name", "to_array", "free_tb"), [("b2", "s", 6.0)])
+
+
 def test_hosts_move_where_they_help(spark, tmp_path):
     # Per cluster: zone, data centre, allocable GiB, and the models of its hosts, which all have 100 GiB.
     clusters = {
