@@ -1,9 +1,11 @@
 """From raw documents to token ids for training: filter by language, deduplicate, decontaminate, redact, encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns that they were given.
+return the columns that they were given. Submit this file with a corpus folder and a new output folder to run them all.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fleetgauge.llm.near_duplicates import drop_near_duplicates
 from fleetgauge.llm.queries import corpus_table
 from fleetgauge.llm.secret_scan import redact_secrets
 from fleetgauge.llm.vocabularies import PIECE_MODEL, vocabulary_file
+from fleetgauge.session import build_session
 from fleetgauge.workspace import materialize
 
 
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
