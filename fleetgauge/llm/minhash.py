@@ -20,17 +20,17 @@ _VALUES_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class CirculantMinHash:
-    """A signature of ``bands`` times ``band_rows`` coordinates, over shingles of ``shingle_words`` words.
-
-    Sets with similarity s share no band with probability (1 - s ** band_rows) ** bands: by default 2 in a million at
-    0.75, and 5 in a billion at 0.8.
-    """
+    """A signature of ``bands`` times ``band_rows`` coordinates, over shingles of ``shingle_words`` words."""
 
     shingle_words: int = 5
     bands: int = 48
     band_rows: int = 5
     seed: int = 0
 
+    def miss_probability(self, similarity: float) -> float:
+        """The chance that two such sets share no band: by default 2 in a million at 0.75, 5 in a billion at 0.8."""
+        return (1 - similarity**self.band_rows) ** self.bands
+
     def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. Too few words make one shingle, and none make none."""
         words, offsets = lower_words(texts)

@@ -25,6 +25,7 @@ from fleetgauge.operators.joins import lookup
 from fleetgauge.workspace import materialize
 
 MIN_PERCENT = 75
+MAX_MISS_PROBABILITY = 1e-3
 
 _SKETCH = "struct<size: bigint, checksum: bigint, buckets: array<bigint>>"
 _SIZES = "struct<intersection: bigint, union: bigint>"
@@ -44,6 +45,8 @@ def duplicate_classes(
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
+    if hashing.miss_probability(min_percent / 100) > MAX_MISS_PROBABILITY:
+        raise ValueError(f"These bands would miss links at {min_percent}%; use more bands or fewer rows in each")
     texts = keyed(docs.select("doc_id", "text")).withColumn("text", whole_text())
     sketch = text_function(docs.sparkSession, hashing.sketch, _SKETCH)
     sketched = texts.select(*DOCUMENT_KEY, sketch("text").alias("sketch")).select(*DOCUMENT_KEY, "sketch.*")
@@ -99,7 +102,7 @@ class _Linker:
     min_percent: int
 
     def components(self, members: DataFrame) -> DataFrame:
-        # The low bits of the node settle ties alike in every bucket, so that the same few pairs are proposed.
+        # A hash of the node settles ties alike in every bucket, so that the same few pairs are proposed.
         standing = F.col("centrality") + F.pmod(F.xxhash64("node"), F.lit(1 << 20)) / (1 << 20)
         centres = members.groupBy("bucket").agg(F.max_by("node", standing).alias("other"))
         met = lookup(members, centres, "bucket").where(F.col("node") != F.col("other")).groupBy("node", "other").count()
