@@ -53,18 +53,18 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     reached = GrowingTable(sources.sparkSession)
     frontier = previous = reached.append(start)
     origins = frontier.select("origin").distinct().count()
+    least = F.min("hops").alias("hops"), F.min("nearest").alias("nearest")
     for hops in count(1):
         if frontier.isEmpty():
             return reached.read()
         if is_pruning_step(hops):
             behind = reached.read().where(F.col("hops") < hops - 1).groupBy("member").count()
             memberships = materialize(lookup(memberships, behind.where(F.col("count") == origins), "member", "anti"))
-        groups = lookup(memberships, frontier, "member").groupBy("group", "origin")
+        groups = memberships.join(frontier, "member").groupBy("group", "origin")
         offers = lookup(memberships, groups.agg(F.min("nearest").alias("nearest")), "group")
         # Hops work both ways, so a member that was reached before lies in one of the last two levels.
-        new = lookup(offers, stack(frontier, previous), ["member", "origin"], "anti").groupBy("member", "origin")
-        level = new.agg(F.lit(hops).alias("hops"), F.min("nearest").alias("nearest"))
-        frontier, previous = reached.append(level), frontier
+        best = stack(offers.withColumn("hops", F.lit(hops)), frontier, previous).groupBy("member", "origin").agg(*least)
+        frontier, previous = reached.append(best.where(F.col("hops") == hops)), frontier
 
 
 def is_pruning_step(step: int) -> bool:
