@@ -1,5 +1,6 @@
 """Running array code on batches of whole texts inside Spark tasks."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable
@@ -23,6 +24,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 _lock = Lock()
+_malloc_trim = getattr(ctypes.pythonapi, "malloc_trim", None)
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -52,12 +54,21 @@ def text_function(
 
     def per_text(*columns: pa.Array) -> pa.Array:
         parts = blocks(pc.binary_length(columns[0]).to_numpy(), block_bytes)
-        return pa.concat_arrays([shared.value(*(column[part] for column in columns)) for part in parts])
+        results = pa.concat_arrays([shared.value(*(column[part] for column in columns)) for part in parts])
+        _return_freed_memory()
+        return results
 
     # The results are repeatable. The mark only keeps the optimizer from computing them again for a later filter.
     return F.arrow_udf(per_text, returns).asNondeterministic()
 
 
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and allocators would keep a batch's working memory while the JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    if _malloc_trim is not None:
+        _malloc_trim(0)
+
+
 def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
