@@ -14,7 +14,8 @@ from fleetgauge.llm.relational import DOCUMENT_KEY, if_few, keyed, narrowed
 from fleetgauge.operators.joins import lookup, stack
 from fleetgauge.workspace import materialize, scratch_path
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tries the ranges in turn, so the commonest comes first.
+_WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _CANDIDATE = ["phrase_id", "length", *DOCUMENT_KEY, "origin"]
 
