@@ -1,10 +1,11 @@
 """Finding credentials in text, also where they are encoded several times over.
 
-Each text starts a worklist. A layer taken from it is scanned, and whatever the decoders can unwrap in it is added,
-until nothing new appears. A find in any layer is mapped back to the characters of the text that encode it.
+The passages of a text start a worklist. A layer taken from it is scanned, and whatever the decoders can unwrap in it
+is added, until nothing new appears. A find in any layer is mapped back to the characters of the text that encode it.
 """
 
 import re
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,7 +36,11 @@ OPAQUE = "opaque"
 KINDS = [*RULES, OPAQUE]
 
 # No rule or decoder applies to a text without one of these. Access keys and hex strings are base64 runs too.
-_SUSPECT = b"|".join([_ASSIGNMENT, BASE64_RUN, URL_ESCAPE, UNICODE_ESCAPE, rb"\x00"]).decode()
+_SUSPECT = re.compile(b"|".join([_ASSIGNMENT, BASE64_RUN, URL_ESCAPE, UNICODE_ESCAPE, rb"\x00"]))
+# A space between two plain words. A secret has spaces only beside its ":" or "=", and no escape for those ends in a
+# letter after f, so none runs across it in any layer. Two bytes of UTF-8 spell Greek, Cyrillic and similar letters.
+_WIDE_LETTERS = rb"(?:[\xc3-\xdf][\x80-\xbf]){2}"
+_PROSE_BREAK = re.compile(rb" (?<=(?:[a-z]{3}[g-z]|%b) )(?=[a-z]{4}|%b)" % (_WIDE_LETTERS, _WIDE_LETTERS))
 _SECRETS = "array<struct<kind: string, start: int, end: int, layers: array<string>>>"
 _SECRET = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "layers": pa.list_(pa.string())})
 
@@ -80,27 +85,30 @@ def find_secrets(text: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[tu
 
 @dataclass(frozen=True)
 class _Layer:
+    """Some decoding of the passage that begins at the byte ``origin`` of the text."""
+
     data: bytes
+    origin: int
     encodings: tuple[str, ...] = ()
     source_spans: tuple[Callable[[int, int], tuple[int, int]], ...] = ()
 
     def text_span(self, start: int, end: int) -> tuple[int, int]:
         for source_span in reversed(self.source_spans):
             start, end = source_span(start, end)
-        return start, end
+        return self.origin + start, self.origin + end
 
 
 def _layers(text: bytes, max_layer_bytes: int) -> Iterator[tuple[_Layer, bool]]:
     """Every layer, outermost first, and whether the limits let it be read."""
     largest = len(text) + max_layer_bytes
     allowance = _WORK_PER_LAYER_BYTE * largest
-    worklist, seen = deque([_Layer(text)]), set()
+    worklist, seen = deque(_passages(text)), set()
     while worklist:
         outer = worklist.popleft()
         yield outer, True
         for encoding, decoder in DECODERS.items():
             for data, source_span in decoder(outer.data, max(min(largest, allowance), 0) + 1):
-                inner = _Layer(data, (*outer.encodings, encoding), (*outer.source_spans, source_span))
+                inner = _Layer(data, outer.origin, (*outer.encodings, encoding), (*outer.source_spans, source_span))
                 # The same content at the same place: a cycle, or the same decodings in another order.
                 identity = xxh3_128_digest(data), inner.text_span(0, len(data))
                 if not data or identity in seen:
@@ -113,6 +121,19 @@ def _layers(text: bytes, max_layer_bytes: int) -> Iterator[tuple[_Layer, bool]]:
                     worklist.append(inner)
 
 
+def _passages(text: bytes) -> Iterator[_Layer]:
+    """The whole text, cut at the breaks on either side of anything suspect.
+
+    Escapes in different passages are then undone apart. Together they would give a copy of the text for every
+    combination of their depths.
+    """
+    breaks = [0, *(space.start() for space in _PROSE_BREAK.finditer(text)), len(text)]
+    following = {bisect_right(breaks, suspect.start()) for suspect in _SUSPECT.finditer(text)}
+    cuts = {0, len(text), *(cut for index in following for cut in breaks[index - 1 : index + 1])}
+    for start, end in pairwise(sorted(cuts)):
+        yield _Layer(text[start:end], start)
+
+
 def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
     for kind, (pattern, least) in RULES.items():
         yield from ((kind, match.span()) for match in pattern.finditer(data) if len(match[1]) >= least)
@@ -121,7 +142,7 @@ def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
 def _scan(max_layer_bytes: int, texts: pa.Array) -> pa.Array:
     data = texts.cast(pa.binary())
     found: list[list] = [[]] * len(data)
-    for row in np.flatnonzero(pc.match_substring_regex(data, _SUSPECT)).tolist():
+    for row in np.flatnonzero(pc.match_substring_regex(data, _SUSPECT.pattern.decode())).tolist():
         found[row] = find_secrets(data[row].as_py(), max_layer_bytes)
     return pa.array(found, pa.list_(_SECRET))
 
