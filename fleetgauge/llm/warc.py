@@ -14,6 +14,7 @@ import io
 import math
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -210,6 +211,13 @@ class _OpenFile:
             self._folder.move(self._draft, name)
         return self.entry | {"file": name, "sha256": checksum}
 
+    def discard(self) -> None:
+        """Give up the draft, without hiding the failure that is the reason."""
+        with suppress(OSError):
+            self._stream.close()
+        with suppress(OSError):
+            self._folder.delete_file(self._draft)
+
     def _write(self, member: bytes) -> None:
         self._stream.write(member)
         self._checksum.update(member)
@@ -220,13 +228,18 @@ def _write_shards(uri: str, settings: ArchiveSettings, batches: Iterator[pa.Reco
     folder = _open_folder(uri)
     for shard, pages in groupby((page for batch in batches for page in batch.to_pylist()), itemgetter("shard")):
         entries, file = [], _OpenFile(folder, settings, shard, 0)
-        for record in _page_records(pages, settings.date):
-            member = _compressed(record, settings)
-            if file.entry["records"] and file.entry["bytes"] + len(member) > settings.max_file_bytes:
-                entries.append(file.commit())
-                file = _OpenFile(folder, settings, shard, len(entries))
-            file.add(record.headers["Page-ID"], member)
-        yield pa.RecordBatch.from_pylist([*entries, file.commit()], _MANIFEST)
+        try:
+            for record in _page_records(pages, settings.date):
+                member = _compressed(record, settings)
+                if file.entry["records"] and file.entry["bytes"] + len(member) > settings.max_file_bytes:
+                    entries.append(file.commit())
+                    file = _OpenFile(folder, settings, shard, len(entries))
+                file.add(record.headers["Page-ID"], member)
+            entries.append(file.commit())
+        except BaseException:
+            file.discard()
+            raise
+        yield pa.RecordBatch.from_pylist(entries, _MANIFEST)
 
 
 def _page_records(pages: Iterable[dict], date: str) -> Iterator[Record]:

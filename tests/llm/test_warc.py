@@ -6,11 +6,12 @@ import hashlib
 import random
 from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from fleetgauge.filesystem import Location
-from fleetgauge.llm import queries
+from fleetgauge.llm import queries, warc
 from fleetgauge.llm.warc import ArchiveSettings, read_archive, read_manifest, resolve_revisits, write_archive
 from fleetgauge.llm.warc_format import WarcError
 from tests.compare import assert_rows
@@ -113,3 +114,19 @@ def test_damage_is_an_error(spark, tmp_path, damage):
     file.write_bytes(damage(file.read_bytes()))
     with pytest.raises(PythonException, match="damaged"):
         read_archive(spark, str(tmp_path)).collect()
+
+
+def test_a_task_that_fails_keeps_its_finished_files_and_leaves_no_draft(tmp_path):
+    def batches(fails):
+        rng = random.Random(5)
+        for page_id in range(40):
+            page = {"shard": 0, "page_id": page_id, "url": "", "content": b"", "original": None}
+            yield pa.RecordBatch.from_pylist([page | {"payload": prose(rng, 100).encode()}])
+        if fails:
+            raise ConnectionError("The shuffle was lost")
+
+    with pytest.raises(ConnectionError):
+        list(warc._write_shards(tmp_path.as_uri(), SMALL, batches(fails=True)))
+    finished = {file.name for file in tmp_path.iterdir()}
+    (manifest,) = warc._write_shards(tmp_path.as_uri(), SMALL, batches(fails=False))
+    assert finished and finished < set(manifest["file"].to_pylist()) == {file.name for file in tmp_path.iterdir()}
