@@ -72,7 +72,8 @@ class PhraseIndex:
         proposals = lookup(narrowed(self.postings, "term", rarest), if_few(rarest), "term").withColumns(
             {"origin": position - F.col("offset"), "start": position, "end": position + 1}
         )
-        found = materialize(proposals.select(*_CANDIDATE, "start", "end"))
+        # Repeated rows propose a place once; each of them would otherwise meet the postings of all the others.
+        found = materialize(proposals.select(*_CANDIDATE, "start", "end").distinct())
         found = materialize(self._intersect(found, terms, 2, F.lit(2), slop))
         found = self._intersect(found, terms, 3, F.col("length"), slop)
         return found.select("phrase_id", *DOCUMENT_KEY, "start", "end").distinct()

@@ -94,3 +94,10 @@ def test_only_contaminated_documents_go(spark):
     docs, benchmark = frame(spark, rows), frame(spark, [(1, item)], "benchmark")
     assert_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), [rows[1], rows[3], rows[4]])
     assert contamination(docs, benchmark.limit(0)).where("n_hit > 0").isEmpty()
+
+
+def test_a_row_that_repeats_many_times_is_not_paired_with_itself(spark):
+    item, copies = prose(random.Random(2), 13), 60_000
+    docs, benchmark = frame(spark, [(0, item)] * copies + [(1, None)] * 2), frame(spark, [(1, item)], "benchmark")
+    verdicts = contamination(docs, benchmark).groupBy("doc_id", "n_words", "n_hit", "contaminated").count()
+    assert_rows(verdicts, [(0, 13, 13, True, copies), (1, 0, 0, False, 2)])
