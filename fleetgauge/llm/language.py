@@ -100,10 +100,11 @@ def with_language(docs: DataFrame, model: LanguageModel, switch_penalty: float =
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.65, switch_penalty: float = 12.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, switch_penalty: float = 12.0
 ) -> DataFrame:
     """The documents with a language that scores ``min_score`` or more.
 
+    By default that is a simple majority, so a text keeps its place despite a foreign quotation or a licence line.
     A model without languages can only reject the texts that have no letter.
     """
     if not model.languages:

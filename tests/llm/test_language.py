@@ -91,6 +91,12 @@ def test_filter_drops_letterless_and_scattered_texts(spark, model):
     assert_rows(keep_identified(docs, fit_languages(docs)).select("doc_id"), [(0,), (2,)])
 
 
+def test_filter_keeps_a_text_with_a_long_foreign_quotation(spark, model):
+    rng = random.Random(5)
+    text = " ".join(prose(rng, 200, lang)[:length] for lang, length in [("fr", 300), ("en", 420), ("fr", 300)])
+    assert_rows(keep_identified(frame(spark, [(0, text)]), model).select("doc_id"), [(0,)])
+
+
 def test_a_sample_is_the_same_under_any_partitioning(spark):
     docs = frame(spark, labelled_rows())
     one, other, whole = fit_languages(docs, 5), fit_languages(docs.repartition(5), 5), fit_languages(docs)
