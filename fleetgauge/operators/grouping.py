@@ -1,5 +1,6 @@
 """Per-key operators that shrink their input before it is shuffled."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.predicates import all_present
 
+TASK_ROWS = 500_000
+# Keys are counted in this many hash buckets, so the counts take the same memory however many keys there are.
+_BUCKETS = 4_096
+
 
 def drop_repeated(rows: DataFrame, keys: Sequence[str], copies: str | None = None) -> DataFrame:
     """Remove every row whose key occurs more than once; no copy is kept. Null keys equal each other.
@@ -30,13 +35,37 @@ def group_sizes(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def as_series(daily: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def daily_max(rows: DataFrame, keys: Sequence[str], day: str, value: str, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The greatest ``value`` per key and day, partitioned by key. The input is read more than once.
+
+    Where most keys have one row a day, aggregating before the shuffle shrinks nothing and holds a whole input split
+    in memory. So the rows are counted, and shuffled as they are to tasks of about ``task_rows`` each. Only the
+    buckets of keys that would overfill a task are reduced first.
+    """
+
+    def greatest(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, day).agg(F.max(value).alias(value))
+
+    rows = rows.select(*keys, day, value)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    if crowded := [number for number, size in sizes.items() if size > task_rows + 2 * total / _BUCKETS]:
+        rows = rows.where(~bucket.isin(crowded)).unionByName(greatest(rows.where(bucket.isin(crowded))))
+    # A stated number of partitions is never merged.
+    tasks = max(math.ceil(total / task_rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return greatest(rows.repartition(tasks, *keys))
+
+
+def as_series(daily: DataFrame, keys: Sequence[str], name: str, partitioned: bool = False) -> DataFrame:
     """One row per key, with its other columns as an array of structs. The input has one row per key and day.
 
-    Collecting shrinks nothing, so the rows are shuffled as they are instead of as partial arrays.
+    Collecting shrinks nothing, so the rows are shuffled as they are instead of as partial arrays. Rows that are
+    ``partitioned`` by the keys already stay in their tasks.
     """
     point = F.struct(*(column for column in daily.columns if column not in keys))
-    return daily.repartition(*keys).groupBy(*keys).agg(F.collect_list(point).alias(name))
+    by_key = daily if partitioned else daily.repartition(*keys)
+    return by_key.groupBy(*keys).agg(F.collect_list(point).alias(name))
 
 
 def pivot_presence(rows: DataFrame, key: str, column: str, values: Sequence[str]) -> DataFrame:

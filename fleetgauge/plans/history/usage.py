@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.predicates import all_present
 from fleetgauge.functions.series import array_median
-from fleetgauge.operators.grouping import as_series
+from fleetgauge.operators.grouping import as_series, daily_max
 from fleetgauge.plans.storage.warehouse import PAIR, daily_facts
 
 # The fewest days from which a usual level or a trend is taken.
@@ -15,7 +15,7 @@ MIN_DAYS = 7
 def daily_host_use(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Each pair's greatest ``used_mb`` per day, which repeated rows do not change."""
     measured = daily_facts(facts.where(all_present("usedcapacitymb")), dates)
-    return measured.groupBy(*PAIR, "snapshot_day").agg(F.max("usedcapacitymb").alias("used_mb"))
+    return daily_max(measured.withColumn("used_mb", F.col("usedcapacitymb")), PAIR, "snapshot_day", "used_mb")
 
 
 def daily_array_use(facts: DataFrame, dates: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def daily_growth(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def anomalies(facts: DataFrame, dates: DataFrame, threshold: float = 5) -> DataFrame:
     """The days on which a pair's use lies over ``threshold`` median absolute deviations from its median."""
-    series = as_series(daily_host_use(facts, dates), PAIR, "days").where(F.size("days") >= MIN_DAYS)
+    series = as_series(daily_host_use(facts, dates), PAIR, "days", partitioned=True).where(F.size("days") >= MIN_DAYS)
     used, median, deviation = F.col("days.used_mb"), F.col("median_mb"), F.col("mad_mb")
     centred = series.withColumn("median_mb", array_median(used))
     scaled = centred.withColumn("mad_mb", array_median(F.transform(used, lambda mb: F.abs(mb - median))))

@@ -162,3 +162,24 @@ def test_one_edit_apart_finds_every_pair(spark):
         frame(spark, [(word,) for word in [*right, None]], "b string"),
     )
     assert_rows(pairs, [(a, b) for a in left for b in right if is_near(a, b)])
+
+
+@pytest.mark.parametrize("task_rows", [20, 1_000])
+def test_daily_max_equals_a_plain_grouping(skewed, task_rows):
+    rows = skewed.withColumns({"day": F.nullif(F.col("place") % 5, F.lit(0)), "amount": F.nullif("amount", F.lit(7))})
+    expected = rows_of(rows.groupBy("key", "day").agg(F.max("amount")))
+    assert_rows(grouping.daily_max(rows, ["key"], "day", "amount", task_rows), expected)
+
+
+@pytest.mark.parametrize("rows_per_core", [2_000, 10_000])
+def test_daily_max_adds_tasks_as_the_input_grows(spark, rows_per_core):
+    total = rows_per_core * spark.sparkContext.defaultParallelism
+    rows = spark.range(total).selectExpr("id div 4 AS key", "id % 4 AS day", "id AS amount")
+    sizes = rows_per_task(grouping.daily_max(rows, ["key"], "day", "amount", task_rows=1_000))
+    assert sum(sizes) == total and max(sizes) < 1_500
+
+
+def test_daily_max_reduces_a_crowded_key_before_it_meets_in_one_task(skewed):
+    rows = skewed.withColumn("day", F.col("place") % 5)
+    plan = executed_plan(grouping.daily_max(rows, ["key"], "day", "amount", task_rows=200))
+    assert "partial_max" in plan.partition("REPARTITION_BY_NUM")[2]

@@ -78,6 +78,17 @@ def test_snapshot_diff_reads_only_its_two_days(plan_of):
     assert "In(datetk" in scan
 
 
+@pytest.mark.parametrize("name", ["storage_usage_anomalies", "array_daily_growth", "array_growth_forecast"])
+def test_daily_use_is_aggregated_in_counted_tasks_and_not_per_input_split(plan_of, name):
+    shuffle, *scan_stage = plan_of(name).rpartition("- Exchange ")[2].splitlines()
+    assert "Aggregate" not in "".join(scan_stage)
+    assert "REPARTITION_BY_NUM" in shuffle
+
+
+def test_anomalies_shuffle_the_facts_once(plan_of):
+    assert plan_of("storage_usage_anomalies").count("- Exchange ") == 1
+
+
 def test_preview_is_a_top_k_and_not_a_sort(plan_of):
     assert "TakeOrderedAndProject(limit=5" in plan_of("limit_preview")
 
