Stop sorting the postings in benchmark_contamination

Symptom: benchmark_contamination spilled 1010 MB to disk on 0.51 GB of documents.
Evidence: All of it came from the stage that writes the phrase index, where a task held up to 336 MB to sort its postings by term. No search uses that order.
Fix: Write each posting as it is found. Zstandard makes up for the compression that the order gave.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 842 -> 703 s, shuffle 0.47 -> 0.47 GB, spill 1.54 -> 0.00 GB, read 4.69 -> 4.40 GB, longest task 37 -> 21 s, peak JVM execution memory of a task 671 -> 122 MB; at 6 GB of input CPU 5243 -> 3477 s, shuffle 5.11 -> 5.04 GB, spill 18.40 -> 0.00 GB, read 50.48 -> 44.00 GB, longest task 105 -> 50 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 0.6 GB of input CPU 542 -> 506 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.22 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 503 -> 111 MB.

@@ -1,8 +1,9 @@
 """A positional inverted index of a corpus, and the search for phrases in it. Only built-in Spark functions are used.
 
 A word is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case. The index is partitioned
-by document: each task sorts the postings of its own documents by term and writes them, so building it shuffles
-nothing and no common word gathers in one place. A term is stored as the 64-bit hash of its word.
+by document: each task writes the postings of its own documents as it finds them, so building it neither shuffles nor
+sorts, and no common word gathers in one place. A search fetches the lists of all its terms together, by a join that
+needs no order in the files. A term is stored as the 64-bit hash of its word.
 """
 
 from dataclasses import dataclass
@@ -45,7 +46,8 @@ class PhraseIndex:
             *DOCUMENT_KEY, F.posexplode(words_of(F.col("text"))).alias("position", "word")
         )
         postings = words.select(term_of(F.col("word")).alias("term"), *DOCUMENT_KEY, "position")
-        postings.sortWithinPartitions("term").write.option("parquet.enable.dictionary#term", False).parquet(path)
+        # Snappy, the default, does little for hashes that repeat far apart.
+        postings.write.option("parquet.enable.dictionary#term", False).parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 
     @classmethod

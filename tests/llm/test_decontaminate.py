@@ -9,7 +9,7 @@ import pytest
 from fleetgauge.llm import queries, relational
 from fleetgauge.llm.decontaminate import contamination, drop_contaminated
 from fleetgauge.llm.phrase_index import PhraseIndex
-from tests.compare import assert_rows, executed_plan
+from tests.compare import assert_rows, executed_plan, rows_of
 from tests.llm.corpora import frame, prose, with_odd_rows, write_corpus
 
 
@@ -87,6 +87,14 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
         assert_rows(index.search(phrases, slop).select("doc_id", "start", "end"), expected[: slop + 1])
 
 
+def test_every_word_is_posted_as_it_is_found_and_not_held_for_a_sort(spark):
+    long = prose(random.Random(3), 500)
+    rows = [(0, long), (0, long), (0, "same id"), (None, "no id"), (None, None), (1, ""), (2, "?!")]
+    docs = frame(spark, rows).select("doc_id", "text").coalesce(1)
+    in_reading_order = [(doc_id, place) for doc_id, text in rows_of(docs) for place in range(len(words_of(text)))]
+    assert rows_of(PhraseIndex.build(docs).postings.select("doc_id", "position")) == in_reading_order
+
+
 def test_only_contaminated_documents_go(spark):
     rng = random.Random(1)
     item = prose(rng, 20)
