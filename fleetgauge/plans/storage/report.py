Shuffle fewer bytes in cluster_storage_backfill

Symptom: cluster_storage_backfill wrote and read 400 MB of shuffle for 0.08 GB of input.
Evidence: Names were paid for again with each fact. Array and tier names went through the host join (148 MB), and the distinct scattered a volume's nearly equal daily rows, so they compressed badly (147 MB).
Fix: Join hosts before arrays, and partition the distinct by cluster, array and allocated size, which keeps a volume's days together. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 705 s, shuffle 4.68 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.30 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 573 -> 351 MB; at 6 GB of input CPU 3440 -> 2965 s, shuffle 29.90 -> 18.48 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 8.03 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 539 -> 448 MB; with hot keys, at 1 GB of input CPU 957 -> 911 s, shuffle 4.80 -> 3.49 GB, spill 0.02 -> 0.00 GB, read 1.47 -> 1.46 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1208 -> 649 MB.

@@ -22,6 +22,9 @@ from fleetgauge.policy import DEFAULT_POLICY, Policy
 AMOUNTS = ("AllocatedTB", "UsedTB")
 FIGURES = (*AMOUNTS, "Array", "Tier")
 
+# What a volume keeps from day to day. A hot cluster, a hot array or a hot pair of them has many such keys.
+_VOLUME = ("cluster_name", "Array", "AllocatedTB")
+
 
 def cluster_hosts(host_map: DataFrame) -> DataFrame:
     """The distinct pairs of raw ``cluster_name``, which may be null, and short ``ESXiHost``."""
@@ -47,9 +50,12 @@ def cluster_storage(
     warehouse: Warehouse, clustered: DataFrame, policy: Policy = DEFAULT_POLICY, by_day: bool = False
 ) -> DataFrame:
     """The distinct figures behind each cluster; with ``by_day``, those of each ``snapshot_day``."""
-    rows, days = volumes(warehouse.facts, clustered, warehouse.arrays, policy), []
+    rows, days = volumes(warehouse.facts, clustered, warehouse.arrays, policy, hosts_first=by_day), []
     if by_day:
         rows, days = with_snapshot_day(rows, warehouse.dates), ["snapshot_day"]
+        # A volume's days differ little, so they compress well if they are shuffled together. Left to itself, distinct
+        # scatters them, and drops few repeats beforehand because the join has spread a cluster's hosts over the tasks.
+        rows = rows.repartition(*_VOLUME)
     figures = rows.select(*days, "cluster_name", *FIGURES).distinct()
     return figures.select(
         *days, base_name("cluster_name").alias("Cluster"), name_suffix("cluster_name").alias("extra"), *FIGURES

@@ -75,17 +75,22 @@ def reported_arrays(arrays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     return described_arrays(arrays.where(family_in_scope(policy) & microcode_in_scope(policy)))
 
 
-def with_dimensions(facts: DataFrame, hosts: DataFrame, arrays: DataFrame) -> DataFrame:
+def with_dimensions(facts: DataFrame, hosts: DataFrame, arrays: DataFrame, hosts_first: bool = False) -> DataFrame:
     """Facts joined to a table keyed by ``hosttk`` and to one keyed by ``storagetk``.
 
-    Both dimensions grow with the fleet, so neither is broadcast unless Spark finds it small.
+    Both dimensions grow with the fleet, so neither is broadcast unless Spark finds it small. The facts carry the
+    columns of the first one through the second join, so ``hosts_first`` pays if fewer host columns are kept.
     """
+    if hosts_first:
+        return lookup(facts, hosts, "hosttk").join(arrays, "storagetk")
     return lookup(facts.join(arrays, "storagetk"), hosts, "hosttk")
 
 
-def volumes(facts: DataFrame, hosts: DataFrame, arrays: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def volumes(
+    facts: DataFrame, hosts: DataFrame, arrays: DataFrame, policy: Policy = DEFAULT_POLICY, hosts_first: bool = False
+) -> DataFrame:
     """The VM-mapped facts on arrays in scope, in TB, with the columns of ``hosts`` for their ``hosttk``."""
-    mapped = with_dimensions(facts.where(is_set("mappedbyvm")), hosts, reported_arrays(arrays, policy))
+    mapped = with_dimensions(facts.where(is_set("mappedbyvm")), hosts, reported_arrays(arrays, policy), hosts_first)
     return mapped.withColumns({"AllocatedTB": mb_to_tb("provisionedcapacitymb"), "UsedTB": mb_to_tb("usedcapacitymb")})
 
 

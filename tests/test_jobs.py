@@ -16,7 +16,7 @@ from fleetgauge.functions.dates import TRIAL_DATE
 from fleetgauge.jobs import backfill, compute, current, daily, history, storage
 from fleetgauge.sinks.reload import StoreTarget
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.fleets import FIRST_DAY, at, frame
+from tests.fleets import FIRST_DAY, MB_PER_TB, at, frame, write_fleet
 
 
 @pytest.fixture
@@ -163,6 +163,28 @@ def test_backfill_rewrites_only_the_days_asked_for(spark, fleet, tmp_path):
     assert_rows(store.read(backfill.HISTORY), whole)
 
 
+def test_backfill_keeps_nulls_apart_from_blanks_and_lists_equal_figures_once(spark, tmp_path, as_if_large):
+    def fact(host, array, snapshot=1, used=0):
+        return host, array, snapshot, 1, MB_PER_TB, used, at()
+
+    # The same figures again, from another host, under another key of the array or the day, and after rounding.
+    equal = [fact(1, 1), fact(1, 1), fact(2, 1), fact(1, 2), fact(1, 1, snapshot=2), fact(1, 1, used=1)]
+    unmatched = [fact(None, 1), fact(9, 1), fact(1, None), fact(1, 9), fact(1, 3, snapshot=None), fact(1, 4)]
+    arrays = [(1, "A", "Gold", "Basalt"), (2, "A", "Gold", "Basalt"), (3, None, "", "Basalt"), (4, "B", "Gold", "SVC")]
+    folder = write_fleet(
+        tmp_path / "fleet",
+        vm_cluster=[("KC1", "h1"), ("KC1", "h1"), ("KC1", "h2"), ("KC1-", "h2"), (None, "h3"), ("KC2", None)],
+        host_dimension=[(1, "h1"), (2, "h2"), (3, "h3")],
+        storage_dimension=[(*array, "1.0") for array in arrays * 2],
+        date_dimension=[(1, 0, FIRST_DAY), (2, 0, FIRST_DAY)],
+        chargeback_fact=[*equal, *unmatched, *[fact(3, 3, used=None)] * 2],
+    )
+    backfill.run_backfill(Fleet.open(spark, folder), tmp_path / "history")
+    expected = [(FIRST_DAY, "KC1", extra, 1.0, 0.0, "A", "Gold") for extra in (None, "")]
+    written = Store(spark, tmp_path / "history").read(backfill.HISTORY)
+    assert_rows(written, [*expected, (FIRST_DAY, None, None, 1.0, None, None, "")])
+
+
 def test_history_job_replaces_its_table(fleet, tmp_path):
     assert history.run_history_job(fleet, tmp_path).count() > 0
     history.run_history_job(emptied(fleet, "chargeback_fact"), tmp_path)

@@ -8,10 +8,11 @@ from fleetgauge import Fleet
 from fleetgauge.catalog import REPORTS
 from fleetgauge.functions.dates import TRIAL_DATE
 from fleetgauge.plans.compute.report import capacity_report
+from fleetgauge.plans.storage.report import cluster_storage
 from fleetgauge.policy import CLUSTER_ENTITY
 from fleetgauge.workspace import materialize
 from tests.compare import executed_plan, rows_of, rows_per_task
-from tests.fleets import write_fleet
+from tests.fleets import linked_tables, write_fleet
 
 
 @pytest.fixture
@@ -73,6 +74,21 @@ def test_storage_report_pushes_the_snapshot_into_the_scan(plan_of):
     assert "loadedat" not in scan
 
 
+def test_daily_storage_shuffles_a_volumes_days_together_and_names_arrays_last(spark, messy_fleet, as_if_large):
+    fleet = Fleet.open(spark, messy_fleet)
+    plan = executed_plan(cluster_storage(fleet.warehouse, materialize(fleet.clustered_hosts), by_day=True))
+    by_volume, by_array, by_host, *_ = re.findall(r"- Exchange hashpartitioning(.*)", plan)
+    assert re.findall(r"(\w+)#", by_volume) == ["cluster_name", "Array", "AllocatedTB"]
+    assert "storagetk" in by_array and "hosttk" in by_host
+
+
+def test_daily_storage_spreads_one_cluster_on_one_array_over_tasks(spark, tmp_path, as_if_large):
+    tables = linked_tables([("KC1", "ARR", size) for size in range(300)], {})
+    fleet = Fleet.open(spark, write_fleet(tmp_path, **tables))
+    sizes = rows_per_task(cluster_storage(fleet.warehouse, fleet.clustered_hosts, by_day=True))
+    assert sum(sizes) == 300 and max(sizes) < 100
+
+
 def test_snapshot_diff_reads_only_its_two_days(plan_of):
     (scan,) = scans(plan_of("storage_snapshot_diff"), "chargeback_fact")
     assert "In(datetk" in scan
