@@ -16,7 +16,7 @@ import json
 import math
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from itertools import count
 from os import PathLike
@@ -42,6 +42,7 @@ _PARTITION = "part"
 _SIFTED = "sifted_out"
 _UNPARTITIONED = ""
 _SAMPLED_BUCKETS = 5
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,15 @@ class Table:
     """How a table is kept.
 
     ``columns`` is a DDL string; with it the table reads as empty before its first write. ``partition_by`` is
-    a SQL expression giving a date or an integer, never null. Partitions are read and replaced singly.
+    a SQL expression giving a date or an integer, never null. Partitions are read and replaced singly. Their files
+    are ordered by the column ``sort_by``, if there is one, so that a filter on it reads only the pages it needs.
     """
 
     name: str
     columns: str | None = None
     partition_by: str | None = None
     file_format: str = "parquet"
+    sort_by: str | None = None
 
 
 def bucket_of(column: str) -> str:
@@ -78,6 +81,17 @@ def write_files(writer: DataFrameWriter, table: Table, target: Location) -> None
         raise StoreError(f"Unsupported format {table.file_format!r}; expected parquet or csv")
 
 
+@contextmanager
+def _searchable_instants(spark: SparkSession) -> Iterator[None]:
+    """Write instants as integers. Spark's default, INT96, has no statistics by which a scan could skip pages."""
+    before = spark.conf.get(_TIMESTAMP_SETTING)
+    spark.conf.set(_TIMESTAMP_SETTING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(_TIMESTAMP_SETTING, before)
+
+
 class Snapshot:
     """The tables as of one commit. ``labels`` holds what writers noted, such as the last stream batch."""
 
@@ -172,9 +186,14 @@ class Transaction(Snapshot):
             folders.setdefault(value, []).append(folder)
         return self._load(table.name, [str(self._root / folder) for folder in written.values()])
 
-    def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
-        """Upsert: ``combine`` reduces stored and new rows together. Returns the partitions that it rewrote."""
-        touched = self.touched_by(table, rows)
+    def merge(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], summary: DataFrame | None = None
+    ) -> list:
+        """Upsert: ``combine`` reduces stored and new rows together. Returns the partitions that it rewrote.
+
+        The rows are read twice, unless a smaller ``summary`` with a row in each of their partitions is at hand.
+        """
+        touched = self.touched_by(table, rows if summary is None else summary)
         self.replace(table, combine(self.read(table, touched).unionByName(rows)), touched)
         return touched
 
@@ -218,7 +237,9 @@ class Transaction(Snapshot):
 
     def _declared(self, name: str) -> Table:
         entry = self._entry(name)
-        return Table(name, partition_by=entry["partition_by"], file_format=entry["format"])
+        return Table(
+            name, partition_by=entry["partition_by"], file_format=entry["format"], sort_by=entry.get("sort_by")
+        )
 
     def _new_folder(self, table: Table) -> str:
         names = (f"{self._folder}/{table.name}{f'-{number}' if number else ''}" for number in count())
@@ -234,6 +255,8 @@ class Transaction(Snapshot):
         same_columns = self.schema(table.name).simpleString() == schema.simpleString()
         if not same_columns or any(entry[aspect] != value for aspect, value in layout.items()):
             raise StoreError(f"Table {table.name} was published with other columns, partitions or format")
+        if table.sort_by:
+            entry["sort_by"] = table.sort_by
         return entry["folders"]
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
@@ -243,8 +266,11 @@ class Transaction(Snapshot):
         if table.partition_by:
             # Rebalancing gathers each partition's rows into few files, yet splits a large one over tasks.
             placed = rows.withColumn(_PARTITION, self._partition(table)).hint("rebalance", _PARTITION)
+            if table.sort_by:
+                placed = placed.sortWithinPartitions(_PARTITION, table.sort_by)
             writer = placed.write.partitionBy(_PARTITION)
-        write_files(writer, table, target)
+        with _searchable_instants(rows.sparkSession) if table.sort_by else nullcontext():
+            write_files(writer, table, target)
         if not table.partition_by:
             return {_UNPARTITIONED: folder}
         return {child.partition("=")[2]: f"{folder}/{child}" for child in target.children()}

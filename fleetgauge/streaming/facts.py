@@ -1,8 +1,10 @@
 """Jobs on the stream of warehouse facts."""
 
 from datetime import date, timedelta
+from heapq import nlargest
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.fleet import Fleet
@@ -17,6 +19,8 @@ from fleetgauge.workspace import materialize
 
 # A longer pause between two of an array's facts starts a new load run.
 SESSION_GAP = timedelta(minutes=30)
+# A scan is told to skip only the longest pauses between a batch's load times, which keeps its filter short.
+MAX_PUSHED_PAUSES = 32
 
 FIGURES = Table(
     "cluster_storage",
@@ -29,6 +33,7 @@ SEEN_FACTS = Table(
     "datetk bigint, hosttk bigint, storagetk bigint, provisionedcapacitymb bigint, usedcapacitymb bigint, "
     "loadedat timestamp, snapshot_day date",
     partition_by=utc_day_of("loadedat"),
+    sort_by="loadedat",
 )
 TOTALS = Table(
     "array_daily_totals",
@@ -67,10 +72,11 @@ def add_daily_totals(fleet: Fleet, change: Transaction) -> None:
     mapped = fleet["chargeback_fact"].where(is_set("mappedbyvm") & all_present("storagetk"))
     facts = with_snapshot_day(mapped, fleet["date_dimension"]).drop("mappedbyvm")
     minute = F.floor(F.unix_seconds("loadedat") / 60).alias("minute")
-    minutes = materialize(facts.groupBy(minute).agg(F.min("loadedat").alias("loadedat")))
-    same_days = change.read(SEEN_FACTS, change.touched_by(SEEN_FACTS, minutes))
-    seen = lookup(same_days.select("*", minute), minutes.select("minute"), "minute", "semi")
-    fresh = change.append(SEEN_FACTS, lookup(facts.distinct(), seen, facts.columns, "anti", match_nulls=True))
+    minutes = materialize(facts.groupBy(minute, "snapshot_day").count())
+    seen = lookup(_seen_around(change, minutes).select("*", minute), minutes.select("minute"), "minute", "semi")
+    # The join sorts by its keys. With the load time first, it does most of the sorting that the table needs.
+    keys = ["loadedat", *facts.drop("loadedat").columns]
+    fresh = change.append(SEEN_FACTS, lookup(facts.distinct(), seen, keys, "anti", match_nulls=True))
 
     contributions = fresh.select(
         "storagetk",
@@ -81,7 +87,25 @@ def add_daily_totals(fleet: Fleet, change: Transaction) -> None:
         F.col("usedcapacitymb").alias("used_mb"),
         F.col("loadedat").alias("last_loaded"),
     )
-    change.merge(TOTALS, contributions, _add_up)
+    change.merge(TOTALS, contributions, _add_up, summary=minutes)
+
+
+def _seen_around(change: Transaction, minutes: DataFrame) -> DataFrame:
+    """The stored facts of every given ``minute``, and of some in between, by a literal filter that reaches the scan."""
+    by_hour = minutes.where(all_present("minute")).groupBy(F.floor(F.col("minute") / 60))
+    spans = sorted((first, last + 1) for _, first, last in by_hour.agg(F.min("minute"), F.max("minute")).collect())
+    seen = change.read(SEEN_FACTS, {date(1970, 1, 1) + timedelta(minutes=start) for start, _ in spans})
+    if not spans:
+        return seen
+    pauses = [(end, start) for (_, end), (start, _) in pairwise(spans) if end < start]
+    for pause in nlargest(MAX_PUSHED_PAUSES, pauses, key=lambda bounds: bounds[1] - bounds[0]):
+        seen = seen.where(~_loaded_during(*pause))
+    return seen.where(_loaded_during(spans[0][0], spans[-1][1]))
+
+
+def _loaded_during(start_minute: int, end_minute: int) -> Column:
+    start, end = (F.timestamp_seconds(F.lit(60 * minute)) for minute in (start_minute, end_minute))
+    return (F.col("loadedat") >= start) & (F.col("loadedat") < end)
 
 
 def _add_up(totals: DataFrame) -> DataFrame:

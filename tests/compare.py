@@ -24,6 +24,13 @@ def rows_per_task(result: DataFrame) -> list[int]:
     return [count for _, count in result.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query that has one scan and no shuffle, and return how many rows it took from its files."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution settled on."""
     result.collect()

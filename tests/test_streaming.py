@@ -18,7 +18,7 @@ from fleetgauge.schemas import TABLES
 from fleetgauge.sinks.store import BUCKETS_SETTING, Transaction
 from fleetgauge.streaming import facts, feed, inventory, lake
 from fleetgauge.streaming.runner import catch_up, read_arrivals, start_stream
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, rows_of, rows_scanned
 from tests.fleets import FIRST_DAY, GIB, MB_PER_TB, arrow_table, at, linked_tables, write_fleet
 from tests.lake_files import ODD_FILES, read_slowly
 
@@ -249,6 +249,59 @@ def test_daily_totals_skip_redelivered_facts_and_leave_other_days_alone(spark, t
     assert stream.store.snapshot().folders(facts.TOTALS.name, [second_day]) == untouched
 
 
+@pytest.fixture
+def totals_stream(spark, tmp_path):
+    fleet = Fleet.open(spark, write_fleet(tmp_path / "fleet", date_dimension=[(1, 1, FIRST_DAY)]))
+    return Stream(facts.ARRAY_DAILY_TOTALS, fleet, tmp_path)
+
+
+def test_daily_totals_do_not_read_facts_back_to_list_their_days(totals_stream, monkeypatch):
+    opened, touched_by = [], Transaction.touched_by
+
+    def note_files(change, table, rows):
+        opened.extend(rows.inputFiles())
+        return touched_by(change, table, rows)
+
+    monkeypatch.setattr(Transaction, "touched_by", note_files)
+    totals_stream.deliver([(1, 7, 1, 1, 1, 1, at())])
+    assert opened and not any(f"/{facts.SEEN_FACTS.name}/" in file for file in opened)
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_daily_totals_skip_the_stored_facts_of_other_load_times(
+    spark, totals_stream, configure, monkeypatch, compacted
+):
+    configure({"parquet.page.row.count.limit": "100"})
+    loaded = [(host, 7, 1, 1, 1, 1, at(minutes=host / 4)) for host in range(4_000)]
+    totals_stream.deliver(loaded[0::2])
+    totals_stream.deliver(loaded[1::2])
+    if compacted:
+        with totals_stream.store.transaction() as change:
+            change.compact(facts.SEEN_FACTS.name)
+
+    searched, lookup = [], facts.lookup
+    monkeypatch.setattr(facts, "lookup", lambda rows, *on, **how: searched.append(rows) or lookup(rows, *on, **how))
+    assert_rows(totals_stream.deliver([loaded[1_000], loaded[3_000]]).select("facts"), [(4_000,)])
+    assert 0 < rows_scanned(searched[0]) < 1_000
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_daily_totals_find_odd_and_scattered_repeats_in_sorted_and_unsorted_files(totals_stream, monkeypatch):
+    tick = timedelta(microseconds=1)
+    scattered = [at(minutes=90 * number) for number in range(facts.MAX_PUSHED_PAUSES + 3)]
+    loaded = [(None, 7, 1, 1, 1, None, instant) for instant in (at(-30_000) - tick, at() - tick, *scattered)]
+    ignored = [(1, None, 1, 1, 1, 1, at()), (1, 7, None, 1, 1, 1, at()), (1, 7, 1, None, 1, 1, at())]
+    with monkeypatch.context() as unsorted:
+        unsorted.setattr(facts, "SEEN_FACTS", replace(facts.SEEN_FACTS, sort_by=None))
+        totals_stream.deliver(loaded[0::2] * 2)
+    totals_stream.deliver([*loaded, *ignored])
+    totals_stream.deliver(loaded)
+
+    late = sum(instant >= at(1) for instant in scattered)
+    expected = [(7, FIRST_DAY, len(loaded), late, len(loaded), 0, scattered[-1]), (8, FIRST_DAY, 1, 0, 1, 1, None)]
+    assert_rows(totals_stream.deliver([(1, 8, 1, 1, 1, 1, None)] * 2), expected)
+
+
 def test_late_readings_split_and_join_alerts(fleet, tmp_path):
     def deliver(readings):
         return stream.deliver([("KC1", "", str(gb * GIB), "", "", "", at(day)) for day, gb in readings.items()])
